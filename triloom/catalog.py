@@ -38,8 +38,9 @@ def equivalent_sql(function: Query) -> str | None:
     that several files share.
     """
     file = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
-    if not file.exists():
-        return None
-    return _INCLUDE.sub(
-        lambda match: (_SHARED_SQL / f"{match[1]}.sql").read_text("utf-8"), file.read_text("utf-8")
-    )
+    return _expanded(file) if file.exists() else None
+
+
+def _expanded(file: Path) -> str:
+    text = file.read_text("utf-8")
+    return _INCLUDE.sub(lambda match: _expanded(_SHARED_SQL / f"{match[1]}.sql"), text)

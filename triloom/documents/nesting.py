@@ -19,11 +19,12 @@ def nest(parents: DataFrame, children: DataFrame, key: Key, name: str) -> DataFr
     keys = key_columns(key)
     child = F.struct(*(field for field in children.columns if field not in keys))
     lists = children.groupBy(*keys).agg(F.sort_array(F.collect_list(child)).alias(name))
-    return attach_list(parents, lists, keys, name)
+    return attach_list(parents, lists, keys)
 
 
-def attach_list(parents: DataFrame, lists: DataFrame, key: Key, name: str) -> DataFrame:
-    """Add the array ``name`` from the one row of ``lists`` with a parent's key; empty if none."""
+def attach_list(parents: DataFrame, lists: DataFrame, key: Key) -> DataFrame:
+    """Add the array that ends the one row of ``lists`` with a parent's key; empty if none."""
+    name = lists.columns[-1]
     joined = parents.join(lists, key_columns(key), "left")
     return joined.withColumn(name, F.coalesce(name, F.array()))
 

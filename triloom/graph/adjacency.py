@@ -39,8 +39,8 @@ class Adjacency:
         is a chain rather than a tree.
         """
         outgoing = values.withColumnRenamed("node_id", "sender")
-        if self.hubs:
-            outgoing = with_salt(outgoing, "sender", copied=self.hubs)
+        if self.hubs.weights:
+            outgoing = with_salt(outgoing, "sender", copied=self.hubs.weights)
         return self.routes.join(outgoing.hint("merge"), _route_key(self.hubs)).drop(SALT)
 
 
@@ -53,8 +53,8 @@ def adjacency(node_ids: DataFrame, edges: DataFrame, hubs: HotKeys) -> Iterator[
             node_ids.withColumn("sender", F.col("node_id")),
         ]
     )
-    if hubs:
-        routes = with_salt(routes, "sender", dealt=hubs, spread_by="edge_id")
+    if hubs.weights:
+        routes = with_salt(routes, "sender", dealt=hubs.weights, spread_by="edge_id")
     key = _route_key(hubs)
     arranged = routes.repartition(shuffle_partitions(edges.sparkSession), *key)
     with cached(arranged.sortWithinPartitions(*key)) as held:
@@ -78,4 +78,4 @@ def simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _route_key(hubs: HotKeys) -> list[str]:
-    return ["sender", SALT] if hubs else ["sender"]
+    return ["sender", SALT] if hubs.weights else ["sender"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triloom.graph.adjacency import Adjacency, adjacency, adjacency_of, is_own, simple_edges
 from triloom.graph.model import ENDS, PropertyGraph
-from triloom.operators.skew import hot_keys, lookup_join
+from triloom.operators.skew import HotKeys, lookup_join
 from triloom.scratch import materialize, materialize_measuring
 
 # How far a label spreads before the nodes that share one are merged.
@@ -36,7 +36,7 @@ def connected_components(graph: PropertyGraph) -> DataFrame:
         if not remaining:
             break
         nodes = edges.select(F.explode(F.array(*ENDS)).alias("node_id")).distinct()
-        hubs = hot_keys(edges, *ENDS)
+        hubs = HotKeys.of(edges, *ENDS)
 
     roots = passes.pop()
     for labels in reversed(passes):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from triloom.functions.logic import first_that_applies
 from triloom.operators.changes import delete_where
 from triloom.operators.keyed import fetch_by_key
-from triloom.operators.skew import HotKeys, hot_keys, lookup_join
+from triloom.operators.skew import HotKeys, lookup_join
 
 ENDS = ("src", "dst")
 
@@ -32,7 +32,7 @@ class PropertyGraph:
     @cached_property
     def hubs(self) -> HotKeys:
         """The nodes with so many edges that joins must spread them over several tasks."""
-        return hot_keys(self.edges, *ENDS)
+        return HotKeys.of(self.edges, *ENDS)
 
     def node_ids(self, where: Column | None = None, name: str = "node_id") -> DataFrame:
         """The ids of the matching nodes, as a column called ``name``."""

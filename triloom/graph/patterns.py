@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.graph.model import ENDS, PropertyGraph
-from triloom.operators.skew import hot_keys, lookup_join, pair_join
+from triloom.operators.skew import HotKeys, lookup_join, pair_join
 
 Direction = Literal["out", "in", "both"]
 
@@ -81,9 +81,9 @@ def two_hops(
     """
     inward = one_hop(graph, start, first, middle)
     onward = _walks(graph, middle, second, end)
-    hot = ({}, {})
-    if graph.hubs:
-        hot = (hot_keys(inward, middle.id), hot_keys(onward, middle.id))
+    hot = (HotKeys(), HotKeys())
+    if graph.hubs.weights:
+        hot = (HotKeys.of(inward, middle.id), HotKeys.of(onward, middle.id))
     if few_starts:
         reached = inward.select(middle.id).distinct()
         onward = lookup_join(onward, reached, middle.id, "semi", spread_by=second.id, hot=hot[1])

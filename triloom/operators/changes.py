@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from triloom.functions.logic import column, first_that_applies, holds
 from triloom.operators.rows import conform
-from triloom.operators.skew import Key, hot_keys_across, key_columns, lookup_join
+from triloom.operators.skew import HotKeys, Key, key_columns, lookup_join
 
 CHANGE = "_change"
 
@@ -35,7 +35,7 @@ def delete_entities(
     tables: Mapping[str, DataFrame], id_columns: Mapping[str, str], ids: DataFrame
 ) -> dict[str, DataFrame]:
     """What remains of the tables in ``id_columns`` without the rows that name one of ``ids``."""
-    hot = hot_keys_across((tables[name], key) for name, key in id_columns.items())
+    hot = HotKeys((tables[name], key) for name, key in id_columns.items())
     ids = ids.distinct()
     return {
         name: lookup_join(tables[name], ids.toDF(key), key, "anti", hot=hot).select(
@@ -65,6 +65,7 @@ def merge_by_key(stored: DataFrame, delivered: DataFrame, key: Key) -> DataFrame
     return merged.select(*keys, "_body.*", CHANGE)
 
 
-def count_changes(marked: DataFrame) -> dict[str, int]:
-    """How many rows carry each of the few marks."""
-    return dict(marked.where(F.col(CHANGE).isNotNull()).groupBy(CHANGE).count().collect())
+def count_changes(marked: DataFrame, *marks: str) -> dict[str, int]:
+    """How many rows carry each of the marks."""
+    counts = [F.count_if(F.col(CHANGE) == mark).alias(mark) for mark in marks]
+    return marked.agg(*counts).first().asDict()

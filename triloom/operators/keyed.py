@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triloom.functions.logic import column, holds
+from triloom.operators.sizing import is_broadcast_sized
 from triloom.operators.skew import HotKeys, Key, key_columns, lookup_join
 
 
@@ -37,6 +38,18 @@ def fetch_by_key(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Extend each wanted row by the one row of ``keyed`` with its key; ``flag`` says if one exists."""
-    marked = keyed.withColumn(flag, F.lit(True))
+    marked = keyed.select(F.lit(True).alias(flag), "*")
     fetched = lookup_join(wanted, marked, key, "left", spread_by=spread_by, hot=hot)
     return fetched.withColumn(flag, holds(F.col(flag)))
+
+
+def keys_found(wanted: DataFrame, table: DataFrame, key: Key) -> DataFrame:
+    """Distinct keys of a large ``table``, among them all that it shares with ``wanted``.
+
+    If the wanted keys are few enough to broadcast, only the matching rows reach the shuffle.
+    """
+    keys = key_columns(key)
+    held, asked = table.select(*keys), wanted.select(*keys)
+    if is_broadcast_sized(asked):
+        held = held.join(F.broadcast(asked), keys, "semi")
+    return held.distinct()

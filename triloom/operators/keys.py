@@ -15,7 +15,7 @@ from triloom.functions.logic import first_that_applies
 from triloom.operators.keyed import fetch_by_key
 from triloom.operators.rows import union_all
 from triloom.operators.screening import quarantine_rows
-from triloom.operators.skew import hot_keys, hot_keys_across, lookup_join
+from triloom.operators.skew import HotKeys, lookup_join
 
 Tables = Mapping[str, DataFrame]
 
@@ -89,7 +89,7 @@ def violating_values(tables: Tables, keys: Sequence[TableKey]) -> DataFrame:
 
 def violating_rows(tables: Tables, keys: Sequence[TableKey]) -> DataFrame:
     """One row for each key and table row that breaks it, with the whole row as JSON."""
-    hot = hot_keys_across((tables[key.table], key.columns) for key in keys)
+    hot = HotKeys((tables[key.table], key.columns) for key in keys)
 
     def rows_breaking(key: TableKey) -> DataFrame:
         rows = tables[key.table]
@@ -129,7 +129,7 @@ def judge_inserts(
     ``duplicate_key`` and ``inserted``. ``order`` is a unique column that says which row is first.
     """
     key = list(primary_key.columns)
-    hot = hot_keys(new_rows, key, *(foreign.columns for foreign in foreign_keys.values()))
+    hot = HotKeys.of(new_rows, key, *(foreign.columns for foreign in foreign_keys.values()))
     checked = find_orphans(new_rows, tables, foreign_keys, hot=hot)
     winners = (
         checked.where(F.col("reason").isNull())

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triloom.operators.sizing import estimated_bytes
 from triloom.operators.skew import Key, key_columns
 from triloom.scratch import materialize
 from triloom.sources.literals import literal_table
 
+_BYTES_PER_RANGE = 128 * 1024 * 1024
+_MIN_RANGES = 16
+
 
 def numbered(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number the rows from ``start`` without gaps, in the order that they have.
@@ -37,6 +41,16 @@ def ranked(rows: DataFrame, *order: Column | str, name: str = "position") -> Dat
     return numbered(rows.orderBy(*order), name)
 
 
+def clustered(table: DataFrame, by: str, unique: str) -> DataFrame:
+    """Cut a stored table into sorted ranges of one column, to be written as one file each.
+
+    A filter on that column then skips files and pages by their least and greatest values. The
+    ``unique`` column lets a common value span several ranges.
+    """
+    ranges = max(_MIN_RANGES, estimated_bytes(table) // _BYTES_PER_RANGE)
+    return table.repartitionByRange(ranges, by, unique).sortWithinPartitions(by)
+
+
 def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in an order, led by their ``position`` from 1."""
     position = F.row_number().over(Window.orderBy(*order)).alias("position")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.operators.ordering import top_per_group
-from triloom.operators.skew import hot_keys, lookup_join, pair_join
+from triloom.operators.skew import HotKeys, lookup_join, pair_join
 from triloom.scratch import materialize
 
 # Pairing up a basket with more items than this costs more than giving the basket a bit.
@@ -22,7 +22,7 @@ def union_sizes(owned: DataFrame, members: DataFrame) -> DataFrame:
     An owner's largest set counts by its size. Only the other sets are listed, to find the members
     that it lacks, so a huge set that very many owners share is never multiplied by them.
     """
-    hot = hot_keys(owned, "set_id", "owner")
+    hot = HotKeys.of(owned, "set_id", "owner")
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     totals = materialize(
         lookup_join(owned, sizes, "set_id", spread_by="owner", hot=hot)
@@ -38,7 +38,7 @@ def union_sizes(owned: DataFrame, members: DataFrame) -> DataFrame:
         members,
         "set_id",
         spread_by=("owner", "member"),
-        hot=(hot, hot_keys(members, "set_id")),
+        hot=(hot, HotKeys.of(members, "set_id")),
     )
     further = (
         listed.select("owner", F.col("largest").alias("set_id"), "member")
@@ -80,7 +80,7 @@ def top_partners(links: DataFrame, count: int) -> DataFrame:
 
 def _partners_in_baskets(links: DataFrame, some_are_wide: bool) -> DataFrame:
     """The full count, masked baskets included, for items that meet in an unmasked basket."""
-    hot = hot_keys(links, "basket") if some_are_wide else {}
+    hot = HotKeys.of(links, "basket") if some_are_wide else HotKeys()
     others = links.select("basket", F.col("item").alias("partner"), F.col("mask").alias("other"))
     meetings = pair_join(links, others, "basket", spread_by=("item", "partner"), hot=(hot, hot))
     in_masks = F.max(F.bit_count(F.col("mask").bitwiseAND(F.col("other"))))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triloom.functions.logic import column
-from triloom.sources.literals import literal_table
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -22,19 +21,19 @@ def count_table(label: str, counted: Mapping[str, Mapping[str, DataFrame]]) -> D
     Each entry of ``counted`` gives a row, named in the column ``label``, and each of the entry's
     tables gives a column with its count. A column that an entry lacks is null there.
     """
-    cells = [(name, column_name) for name, tables in counted.items() for column_name in tables]
-    tallies = union_all(
-        counted[name][column_name].select(
-            F.lit(name).alias(label), F.lit(column_name).alias("cell"), F.lit(1).alias("rows")
-        )
-        for name, column_name in cells
+    cells = [(row, name) for row, tables in counted.items() for name in tables]
+    marks = union_all(
+        counted[row][name].select(F.lit(index).alias("cell"))
+        for index, (row, name) in enumerate(cells)
     )
-    zeros = literal_table(tallies.sparkSession, [(*cell, 0) for cell in cells], tallies.schema)
-    sums = [
-        F.sum(F.when(F.col("cell") == column_name, F.col("rows"))).alias(column_name)
-        for column_name in dict.fromkeys(column_name for _, column_name in cells)
-    ]
-    return tallies.unionByName(zeros).groupBy(label).agg(*sums)
+    counts = {cell: F.count_if(F.col("cell") == index) for index, cell in enumerate(cells)}
+    names, no_count = dict.fromkeys(name for _, name in cells), F.lit(None).cast("bigint")
+
+    def grid_row(row: str) -> Column:
+        values = [counts.get((row, name), no_count).alias(name) for name in names]
+        return F.struct(F.lit(row).alias(label), *values)
+
+    return marks.agg(F.array(*map(grid_row, counted)).alias("grid")).select(F.inline("grid"))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,47 +2,61 @@
 
 Adaptive execution splits a large join partition only when both inputs come straight from a
 shuffle. That is not so when one side was just grouped by the join key, the usual case here, nor
-does it notice a small input that makes a huge output. These joins count the keys first. Rows of
-a hot key are dealt out over many salts, and their partners are copied to each salt. All other
-rows join as usual, and without hot keys the plan is a plain join. Nothing is hinted for
-broadcast: Spark decides that from the sizes it measures.
+does it notice a small input that makes a huge output. So these joins look for hot keys first.
+Rows of a hot key are dealt out over many salts, and their partners are copied to each salt. All
+other rows join as usual, and without hot keys the plan is a plain join.
 """
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.operators.rows import union_all
+from triloom.operators.sizing import is_broadcast_sized
 from triloom.session import shuffle_partitions
 
 Key = str | Sequence[str]
-# The number of rows of each hot key, by a 64-bit fingerprint of the key's value.
-HotKeys = dict[int, int]
 
 SALT = "_salt"
-HOT_KEY_ROWS = 2_000
-# A key outside the heaviest thousand holds less than a thousandth of the rows.
+HOT_KEY_ROWS = 1_000
+# A key outside the heaviest thousand holds less than a thousandth of the rows, and needs no salt.
 MAX_HOT_KEYS = 1_000
 _MIN_SALTS = 64
+_PROBED_SHARE = 0.02
 
 
 def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def hot_keys(rows: DataFrame, *keys: Key) -> HotKeys:
-    """The values that very many rows hold in any of ``keys``."""
-    return hot_keys_across((rows, key) for key in keys)
+class HotKeys:
+    """The values that very many rows hold in some tables' keys, found when first needed.
 
+    They only decide which task a row goes to, never whether it joins. So an estimate from a small
+    share of the key columns is enough, and it may come from any table with similar keys.
+    """
+
+    def __init__(self, sources: Iterable[tuple[DataFrame, Key]] = ()):
+        self._sources = list(sources)
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: Key) -> "HotKeys":
+        """The hot values of one table's keys."""
+        return cls((rows, key) for key in keys)
 
-def hot_keys_across(sources: Iterable[tuple[DataFrame, Key]]) -> HotKeys:
-    """The hot values of several tables' keys, from one job that reads only those columns."""
-    fingerprints = union_all(
-        rows.select(F.xxhash64(*key_columns(key)).alias("fingerprint")) for rows, key in sources
-    )
-    counts = fingerprints.groupBy("fingerprint").count().where(F.col("count") >= HOT_KEY_ROWS)
-    return dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    @cached_property
+    def weights(self) -> dict[int, int]:
+        """A number in proportion to each hot key's rows, by a 64-bit fingerprint of the key."""
+        if not self._sources:
+            return {}
+        fingerprints = union_all(
+            rows.select(_fingerprint(key).alias("fingerprint")) for rows, key in self._sources
+        )
+        counts = fingerprints.sample(_PROBED_SHARE, seed=0).groupBy("fingerprint").count()
+        hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
+        return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
 
 
 def with_salt(
@@ -80,17 +94,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with one or few rows for each key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Pass ``hot`` to reuse a count, or to take
-    it from a table that is cheaper to read than ``rows``; it steers rows and never changes them.
+    A lookup within the session's broadcast limit is broadcast, so the rows stay where they are.
+    Beyond it, hot keys are salted. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Pass
+    ``hot`` to share one search, or to search a table that is cheaper to read than ``rows``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     keys = _shared_key(rows, lookup, on)
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    if is_broadcast_sized(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    heavy = (hot or HotKeys.of(rows, keys)).weights
+    if not heavy:
         return rows.join(lookup, keys, how)
-    dealt = with_salt(rows, keys, dealt=hot, spread_by=spread_by)
-    return dealt.join(with_salt(lookup, keys, copied=hot), [*keys, SALT], how).drop(SALT)
+    dealt = with_salt(rows, keys, dealt=heavy, spread_by=spread_by)
+    return dealt.join(with_salt(lookup, keys, copied=heavy), [*keys, SALT], how).drop(SALT)
 
 
 def pair_join(
@@ -106,10 +123,11 @@ def pair_join(
     ``spread_by`` and ``hot`` hold one entry for each side.
     """
     keys = _shared_key(left, right, on)
-    left_hot, right_hot = hot or (hot_keys(left, keys), hot_keys(right, keys))
+    sides = hot or (HotKeys.of(left, keys), HotKeys.of(right, keys))
+    left_hot, right_hot = (side.weights for side in sides)
     if not left_hot and not right_hot:
         return left.join(right, keys)
-    left_heavy = {key for key, count in left_hot.items() if count > right_hot.get(key, 0)}
+    left_heavy = {key for key, weight in left_hot.items() if weight > right_hot.get(key, 0)}
     right_heavy = right_hot.keys() - left_heavy
     left = with_salt(left, keys, dealt=left_heavy, copied=right_heavy, spread_by=spread_by[0])
     right = with_salt(right, keys, dealt=right_heavy, copied=left_heavy, spread_by=spread_by[1])
@@ -120,8 +138,12 @@ def pair_join(
     return left.join(right, [*keys, SALT]).drop(SALT)
 
 
+def _fingerprint(key: Key) -> Column:
+    return F.xxhash64(*key_columns(key))
+
+
 def _is_among(key: Key, fingerprints: Collection[int]) -> Column:
-    return F.xxhash64(*key_columns(key)).isin(sorted(fingerprints))
+    return _fingerprint(key).isin(sorted(fingerprints))
 
 
 def _shared_key(left: DataFrame, right: DataFrame, on: Key) -> list[str]:

@@ -9,14 +9,15 @@ from triloom.documents.nesting import Collection, search_children
 from triloom.documents.search import find
 from triloom.operators.keyed import fetch_by_key
 from triloom.operators.keys import Tables
-from triloom.operators.skew import hot_keys, lookup_join, pair_join
+from triloom.operators.skew import HotKeys, lookup_join, pair_join
 from triloom.plans.college import model
 from triloom.sinks.loading import receipts, receive
 from triloom.sinks.merged import MergedTable
 from triloom.sinks.warehouse import Warehouse
+from triloom.sources.csv_feeds import WRITING_ORDER
 from triloom.sources.tables import read_table
 
-CLASS_DOCUMENTS = MergedTable.latest_wins("class_documents", "cno", ["written_at", "line_id"])
+CLASS_DOCUMENTS = MergedTable.latest_wins("class_documents", "cno", WRITING_ORDER)
 
 
 def student_collection(tables: Tables) -> Collection:
@@ -29,7 +30,7 @@ def student_collection(tables: Tables) -> Collection:
         "sid",
         "semi",
         spread_by="cno",
-        hot=hot_keys(model.of_people(class_rows, "sid"), "sid"),
+        hot=HotKeys.of(model.of_people(class_rows, "sid"), "sid"),
     )
     students = model.people(tables["students"], "sid")
     return Collection("student", "sid", students, {"classes": classes})
@@ -37,7 +38,7 @@ def student_collection(tables: Tables) -> Collection:
 
 def instructor_collection(tables: Tables) -> Collection:
     """One document for each instructor, with the classes that they teach as children."""
-    hot = hot_keys(tables["teaches"], "tid", "cno")
+    hot = HotKeys.of(tables["teaches"], "tid", "cno")
     known = model.of_people(tables["instructors"], "tid").select("tid").distinct()
     links = model.distinct_links(tables["teaches"], "tid")
     links = lookup_join(links, known, "tid", "semi", spread_by="cno", hot=hot)
@@ -55,7 +56,7 @@ def upsert_catalog(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     feed = model.CATALOG_FEED.requiring("cno")
     with receive(landing, [feed], warehouse) as delivery:
-        writes = delivery.records(feed.name, "line_id", "written_at")
+        writes = delivery.records(feed.name, *WRITING_ORDER)
         warehouse.commit(CLASS_DOCUMENTS.update(warehouse, writes), *receipts(delivery))
     return CLASS_DOCUMENTS.read(warehouse)
 
@@ -118,7 +119,7 @@ def student_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every id that is enrolled in a class: whether there is such a student, and who it is."""
     tables = model.imported_tables(spark, data_dir)
     ids = tables["class_rows"].select("sid").where(F.col("sid").isNotNull()).distinct()
-    return fetch_by_key(ids, model.people(tables["students"], "sid"), "sid", hot={})
+    return fetch_by_key(ids, model.people(tables["students"], "sid"), "sid", hot=HotKeys())
 
 
 @query

@@ -9,7 +9,7 @@ from triloom.graph.model import PropertyGraph
 from triloom.graph.storage import store_graph
 from triloom.operators.keys import Tables
 from triloom.operators.rows import union_all
-from triloom.operators.skew import hot_keys_across, lookup_join
+from triloom.operators.skew import HotKeys, lookup_join
 from triloom.plans.college import model
 from triloom.sinks.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def college_graph(imported: Tables) -> PropertyGraph:
         for key, rows in sources.items()
     )
 
-    hot = hot_keys_across([(wide.dropna(subset="sid"), "sid"), (teaches, "tid"), (teaches, "cno")])
+    hot = HotKeys([(wide.dropna(subset="sid"), "sid"), (teaches, "tid"), (teaches, "cno")])
 
     def with_known(links: DataFrame, key: str) -> DataFrame:
         known = sources[key].select(key).distinct()

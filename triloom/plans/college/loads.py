@@ -16,7 +16,7 @@ from triloom.plans.college.model import RAW_FEEDS, STUDENT_FEED
 from triloom.plans.copies import warehouse_with
 from triloom.plans.key_checks import audit_rows, breaking
 from triloom.sinks.loading import LOADED_FILES, REJECTED_ROWS, held, receipts, receive
-from triloom.sinks.warehouse import Append, Create, Rename, Replace, Warehouse
+from triloom.sinks.warehouse import Append, Create, Replace, Warehouse
 from triloom.sources.csv_feeds import CsvDelivery, Feed
 from triloom.sources.tables import read_table
 
@@ -152,8 +152,7 @@ def college_load_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def student_reload_jagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student table after its copy with text dates is replaced by a typed reload."""
-    warehouse = warehouse_with(spark, data_dir, "student_reload_jagged", "students")
-    warehouse.commit(Rename("students", to="student"))
+    warehouse = warehouse_with(spark, data_dir, "student_reload_jagged", student="students")
     return reload_students(read_table(spark, data_dir, "landing_lines"), warehouse)
 
 

@@ -9,14 +9,13 @@ from triloom.operators.screening import is_header_row
 from triloom.sources.csv_feeds import Feed
 from triloom.sources.tables import read_tables
 
-STUDENT_FEED = Feed("student", dict.fromkeys(["sid", "fname", "lname", "dob", "status"], "string"))
-CLASS_FEED = Feed(
-    "class",
-    {"sid": "string", "cno": "string", "cname": "string", "credits": "bigint", "grade": "string"},
+STUDENT_FEED = Feed.of_text("student", ["sid", "fname", "lname", "dob", "status"])
+CLASS_FEED = Feed.of_text("class", ["sid", "cno", "cname", "credits", "grade"]).with_types(
+    credits="bigint"
 )
-INSTRUCTOR_FEED = Feed("instructor", dict.fromkeys(["tid", "name", "dept"], "string"))
-TEACHES_FEED = Feed("teaches", dict.fromkeys(["tid", "cno"], "string"))
-CATALOG_FEED = Feed("catalog", {"cno": "string", "cname": "string", "credits": "bigint"})
+INSTRUCTOR_FEED = Feed.of_text("instructor", ["tid", "name", "dept"])
+TEACHES_FEED = Feed.of_text("teaches", ["tid", "cno"])
+CATALOG_FEED = Feed.of_text("catalog", ["cno", "cname", "credits"]).with_types(credits="bigint")
 RAW_FEEDS = (STUDENT_FEED, CLASS_FEED, INSTRUCTOR_FEED, TEACHES_FEED)
 
 # The imported tables, each with the column that names a person and came first in its files.

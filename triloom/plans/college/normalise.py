@@ -8,7 +8,7 @@ from triloom.operators.changes import delete_where
 from triloom.operators.keys import ForeignKey, PrimaryKey, Tables, find_orphans, has_null
 from triloom.operators.rows import count_table, union_all
 from triloom.operators.screening import quarantine_rows, screen
-from triloom.operators.skew import hot_keys_across, lookup_join
+from triloom.operators.skew import HotKeys, lookup_join
 from triloom.plans.college import model
 from triloom.plans.copies import warehouse_with
 from triloom.plans.key_checks import audit_rows, audit_values, breaking, missing_parents
@@ -100,7 +100,7 @@ def repair_keys(imported: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
             "unknown_class": ForeignKey("teaches", ["cno"], "classes"),
         },
     }
-    hot = hot_keys_across(
+    hot = HotKeys(
         (candidates[name], key.columns) for name, keys in checks.items() for key in keys.values()
     )
     for name, keys in checks.items():

@@ -14,7 +14,7 @@ from triloom.catalog import query
 from triloom.operators.ordering import ranked, top_per_group
 from triloom.operators.overlap import top_partners
 from triloom.operators.rows import union_all
-from triloom.operators.skew import hot_keys, lookup_join
+from triloom.operators.skew import HotKeys, lookup_join
 from triloom.plans.college import model
 from triloom.scratch import materialize
 from triloom.sinks.warehouse import Replace, Warehouse
@@ -97,7 +97,7 @@ def withhold_latest(class_rows: DataFrame) -> DataFrame:
     pairs = rows.groupBy("sid", "cno").agg(F.max("row_no").alias("row_no"))
     latest = F.when(F.count("*") >= MIN_CLASSES_TO_WITHHOLD, F.max("row_no")).alias("latest")
     marked = lookup_join(
-        pairs, pairs.groupBy("sid").agg(latest), "sid", spread_by="cno", hot=hot_keys(rows, "sid")
+        pairs, pairs.groupBy("sid").agg(latest), "sid", spread_by="cno", hot=HotKeys.of(rows, "sid")
     )
     return marked.select("sid", "cno", F.col("row_no").eqNullSafe(F.col("latest")).alias("withheld"))
 

@@ -12,7 +12,7 @@ from triloom.plans.copies import warehouse_with
 from triloom.scratch import materialize
 from triloom.sinks.loading import receipts, receive
 from triloom.sinks.warehouse import Append, Replace, Warehouse
-from triloom.sources.csv_feeds import LINE_COLUMNS, rejected_lines
+from triloom.sources.csv_feeds import LINE_COLUMNS, WRITING_ORDER, rejected_lines
 from triloom.sources.tables import read_table
 
 STUDENT_DOCUMENTS = "student_documents"
@@ -31,9 +31,10 @@ def merge_students(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Within the delivery, a student's line written last wins and replaces the document whole.
     """
-    feed, newest = model.STUDENT_FEED.requiring("sid"), ["written_at", "line_id"]
+    feed = model.STUDENT_FEED.requiring("sid")
     with receive(landing, [feed], warehouse) as delivery:
-        delivered = latest_per_key(delivery.records(feed.name, *newest), "sid", newest).drop(*newest)
+        records = delivery.records(feed.name, *WRITING_ORDER)
+        delivered = latest_per_key(records, "sid", WRITING_ORDER).drop(*WRITING_ORDER)
         merged = merge_by_key(warehouse.table(STUDENT_DOCUMENTS), delivered, "sid")
         written = warehouse.commit(Replace(STUDENT_DOCUMENTS, merged), *receipts(delivery))
     return written[STUDENT_DOCUMENTS].withColumnRenamed(CHANGE, "action")

@@ -7,17 +7,18 @@ from triloom.sinks.warehouse import Create, Warehouse
 from triloom.sources.tables import SCHEMAS, table_path
 
 
-def warehouse_with(spark: SparkSession, data_dir: str, purpose: str, *names: str) -> Warehouse:
-    """A fresh warehouse that starts out with the named source tables.
+def warehouse_with(
+    spark: SparkSession, data_dir: str, purpose: str, *sources: str, **renamed: str
+) -> Warehouse:
+    """A fresh warehouse that starts out with source tables, under their own or other names.
 
     The copies share the sources' files, so making them moves no data, and changing them leaves the
     sources as they are.
     """
     warehouse = Warehouse.fresh(spark, purpose)
-    warehouse.commit(
-        *(
-            Create(name, StructType.fromDDL(SCHEMAS[name]), [table_path(data_dir, name)])
-            for name in names
-        )
-    )
+    copies = [
+        Create(table, StructType.fromDDL(SCHEMAS[source]), [table_path(data_dir, source)])
+        for table, source in {**dict(zip(sources, sources)), **renamed}.items()
+    ]
+    warehouse.commit(*copies)
     return warehouse

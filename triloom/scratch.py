@@ -9,19 +9,19 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from triloom.files import Location
-from triloom.session import runs_in_one_process
+from triloom.session import runs_on_one_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session that runs in one process may do without the setting.
+    Only a session that runs on one machine may do without the setting.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not runs_in_one_process(spark):
+    if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="triloom-"))
     return context.getCheckpointDir()

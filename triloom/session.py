@@ -1,8 +1,9 @@
 """The Spark session: its settings, and running several jobs on it at once."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,8 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -28,6 +29,27 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors share this machine's disks, as with every ``local`` master."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM, as with ``local[8]``."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -40,6 +62,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's last tasks do not idle the cluster."""
+    jobs = list(jobs)
+    if len(jobs) < 2:
+        return [job() for job in jobs]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

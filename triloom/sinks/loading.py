@@ -64,8 +64,8 @@ def load_documents(landing: DataFrame, feed: JsonFeed, warehouse: Warehouse) ->
     with every delivered member. A collection that lacks any of these columns gains them.
     """
     first_id = next_id(warehouse.table(feed.name)) if feed.name in warehouse else 1
-    elements = array_elements(unloaded_lines(landing, warehouse), feed.name)
-    elements = numbered(elements, DOC_ID, start=first_id)
+    with array_elements(unloaded_lines(landing, warehouse), feed.name) as parsed:
+        elements = numbered(parsed, DOC_ID, start=first_id)
     documents = feed.with_columns(documents_among(elements)).select(
         DOC_ID, *feed.columns, "document", "line_id", "position"
     )

@@ -27,9 +27,9 @@ class MergedTable:
         """A table of upserts: the row with the greatest ``order`` stands, whenever it arrived."""
         return cls(name, lambda rows: latest_per_key(rows, key, order))
 
-    def update(self, warehouse: Warehouse, rows: DataFrame) -> Write:
-        """The action that merges ``rows`` into the table."""
-        merged = self.merge(rows)
+    def update(self, warehouse: Warehouse, rows: DataFrame, *, one_per_key: bool = False) -> Write:
+        """The action that merges ``rows`` into the table. ``one_per_key`` saves them a shuffle."""
+        merged = rows if one_per_key else self.merge(rows)
         if len(warehouse.folders(self.name)) <= self.max_pending:
             return Append(self.name, merged)
         return Replace(self.name, self.merge(warehouse.table(self.name).unionByName(merged)))

@@ -14,6 +14,8 @@ from triloom.operators.rows import computed_once, union_all
 from triloom.operators.skew import lookup_join
 
 LINE_COLUMNS = ("line_id", "feed", "file_name", "line_no", "line", "written_at")
+# Of two lines with one key, the greater by these columns is the newer.
+WRITING_ORDER = ("written_at", "line_id")
 
 _READERS = {"bigint": integer, "double": decimal_number, "date": dashed_date}
 
@@ -43,6 +45,11 @@ class Feed:
     required: tuple[str, ...] = ()
     jagged: bool = False
 
+    @classmethod
+    def of_text(cls, name: str, columns: Iterable[str]) -> "Feed":
+        """A feed whose fields are all strings."""
+        return cls(name, dict.fromkeys(columns, "string"))
+
     def requiring(self, *names: str) -> "Feed":
         return replace(self, required=names)
 
@@ -73,6 +80,11 @@ class Feed:
         return first_that_applies(faults)
 
 
+def lines_of(landing: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
+    """The landing lines of some feeds."""
+    return landing.where(F.col("feed").isin([feed.name for feed in feeds])).select(*LINE_COLUMNS)
+
+
 @dataclass(frozen=True)
 class CsvDelivery:
     """The lines of some feeds, split and judged in one pass over the landing lines.
@@ -90,7 +102,7 @@ class CsvDelivery:
     ) -> "CsvDelivery":
         """Judge the lines of ``feeds``. With ``every_line``, none is skipped: headers are data."""
         by_name = {feed.name: feed for feed in feeds}
-        lines = landing.where(F.col("feed").isin(*by_name)).select(*LINE_COLUMNS)
+        lines = lines_of(landing, by_name.values())
         skipped = F.lit(False) if every_line else (F.col("line_no") == 1) | (F.col("line") == "")
         faults = [
             F.when(F.col("feed") == name, feed.fault(F.col("fields")))
@@ -127,38 +139,43 @@ class CsvDelivery:
             F.sum(F.when(_accepted(), nulls).otherwise(0)).alias("null_fields"),
         )
 
+    def keyed_lines(self, key_columns: Mapping[str, str]) -> DataFrame:
+        """The accepted lines of some feeds, with the value of one column of each as ``key``."""
+        keys = [
+            F.when(F.col("feed") == feed, self.feeds[feed].values(F.col("fields"))[name])
+            for feed, name in key_columns.items()
+        ]
+        lines = self.accepted_lines().where(F.col("feed").isin(*key_columns))
+        return lines.withColumn("key", F.coalesce(*keys))
+
+    def judged_again(self, feeds: Iterable[str], lines: DataFrame, reason: Column) -> "CsvDelivery":
+        """The delivery with ``lines``, all accepted lines of ``feeds``, given a new ``reason``."""
+        others = self.lines.where(~(_accepted() & F.col("feed").isin(*feeds)))
+        judged = lines.withColumn("reason", reason).select(*others.columns)
+        return replace(self, lines=others.unionByName(judged))
+
     def unique_by(self, key: str, stored: Mapping[str, DataFrame]) -> "CsvDelivery":
         """In the feeds that have the column ``key``, reject each line whose key is taken.
 
         A key is taken by a row of the feed's table in ``stored``, or else by the accepted line
         with the least id.
         """
-        keys = {
-            name: feed.values(F.col("fields"))[key]
-            for name, feed in self.feeds.items()
-            if key in feed.columns
-        }
-        competes = _accepted() & F.col("feed").isin(*keys)
-        claims = self.lines.where(competes).withColumn(
-            "key", F.coalesce(*(F.when(F.col("feed") == name, keys[name]) for name in keys))
-        )
-        held = [
-            stored[name].select(F.lit(name).alias("feed"), F.col(key).alias("key"))
-            for name in keys.keys() & stored.keys()
+        feeds = [name for name, feed in self.feeds.items() if key in feed.columns]
+        claims = self.keyed_lines(dict.fromkeys(feeds, key))
+        taken = [
+            stored[feed].select(F.lit(feed).alias("feed"), F.col(key).alias("key"))
+            for feed in feeds
+            if feed in stored
         ]
         is_free = F.count("line_id") == F.count("*")
         winners = (
-            union_all([claims.select("feed", "key", "line_id"), *held])
+            union_all([claims.select("feed", "key", "line_id"), *taken])
             .groupBy("feed", "key")
             .agg(F.when(is_free, F.min("line_id")).alias("winner"))
         )
+        lines = lookup_join(claims, winners, ["feed", "key"], "left", spread_by="line_id")
         lost = ~F.col("line_id").eqNullSafe(F.col("winner"))
-        judged = (
-            lookup_join(claims, winners, ["feed", "key"], "left", spread_by="line_id")
-            .withColumn("reason", F.when(lost, f"duplicate_{key}"))
-            .select(*self.lines.columns)
-        )
-        return replace(self, lines=self.lines.where(~competes).unionByName(judged))
+        return self.judged_again(feeds, lines, F.when(lost, f"duplicate_{key}"))
 
 
 def _accepted() -> Column:

@@ -1,6 +1,7 @@
 """CSV feeds without declared schemas: names come from the header, types from every value."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from triloom.functions.dates import iso_date
 from triloom.functions.logic import first_that_applies
 from triloom.functions.numbers import decimal_number, integer
 from triloom.operators.rows import collect_few
-from triloom.sources.csv_feeds import CsvDelivery
+from triloom.sources.csv_feeds import CsvDelivery, Feed
 
 MAX_FEEDS = 10_000
 
@@ -38,8 +39,23 @@ def column_names(header: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
-def infer_types(delivery: CsvDelivery) -> DataFrame:
-    """For each feed and position with values: how many, and the narrowest type that fits all."""
+@dataclass(frozen=True)
+class InferredTypes:
+    """The type and the number of values of each column that has any, by feed and position."""
+
+    columns: Mapping[tuple[str, int], tuple[str, int]]
+
+    def column(self, feed: str, position: int) -> tuple[str, int]:
+        return self.columns.get((feed, position), ("string", 0))
+
+    def typed(self, feed: Feed) -> Feed:
+        """The feed with the types that were found for its columns."""
+        positions = enumerate(feed.columns, start=1)
+        return replace(feed, columns={name: self.column(feed.name, at)[0] for at, name in positions})
+
+
+def infer_types(delivery: CsvDelivery) -> InferredTypes:
+    """Find the narrowest type that fits all values of each column. One row a column is fetched."""
     value = F.col("value")
     narrowest = first_that_applies(
         {
@@ -65,6 +81,5 @@ def infer_types(delivery: CsvDelivery) -> DataFrame:
         },
         otherwise="string",
     )
-    return tallies.groupBy("feed", "position").agg(
-        inferred_type.alias("inferred_type"), F.sum("count").alias("filled_rows")
-    )
+    columns = tallies.groupBy("feed", "position").agg(inferred_type, F.sum("count")).collect()
+    return InferredTypes({column[:2]: column[2:] for column in columns})

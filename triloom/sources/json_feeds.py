@@ -1,6 +1,7 @@
 """JSON feeds: each file is one array of documents whose fields come and go."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,20 +9,25 @@ from pyspark.sql import functions as F
 
 from triloom.functions.json import json_array, json_members, json_value
 from triloom.functions.logic import first_that_applies
+from triloom.operators.keyed import latest_per_key
 from triloom.operators.rows import computed_once
+from triloom.scratch import materialize
+from triloom.session import configured
 
+WRITING_ORDER = ("written_at", "line_id", "position")
 
-def array_elements(landing: DataFrame, *feeds: str) -> DataFrame:
+
+@contextmanager
+def array_elements(landing: DataFrame, *feeds: str) -> Iterator[DataFrame]:
     """One row for each array element in the files of ``feeds``.
 
     ``document`` is the element as a variant and ``position`` its place, from 1. ``reason`` is set
     on elements that are no objects. A file without elements has one row with a null position; if
     it is no valid JSON array, that row has a reason and the file's text as ``broken_text``.
 
-    Of a member repeated within an object, the last counts. Spark takes that rule from the session,
-    so it is switched on here.
+    Of a member repeated within an object, the last counts. Spark takes that rule from a session
+    setting, so whatever reads the elements has to run inside the ``with`` block.
     """
-    landing.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     files = landing.where(F.col("feed").isin(*feeds))
     origin = ["line_id", "feed", "file_name", "written_at"]
     broken_text = F.when(F.col("elements").isNull(), F.col("line")).alias("broken_text")
@@ -37,7 +43,8 @@ def array_elements(landing: DataFrame, *feeds: str) -> DataFrame:
         }
     )
     position = (F.col("index") + 1).alias("position")
-    return elements.select(*origin, position, "document", "broken_text", reason.alias("reason"))
+    with configured(landing.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        yield elements.select(*origin, position, "document", "broken_text", reason.alias("reason"))
 
 
 def documents_among(elements: DataFrame) -> DataFrame:
@@ -69,6 +76,13 @@ class JsonFeed:
             }
         )
 
-    def documents(self, landing: DataFrame) -> DataFrame:
-        """This feed's delivered documents, with their origin and the declared columns."""
-        return self.with_columns(documents_among(array_elements(landing, self.name)))
+    def latest(self, landing: DataFrame, key: str, value: str, *, filled: bool) -> DataFrame:
+        """For each non-null ``key``, the ``value`` of the document that was written last.
+
+        With ``filled``, only documents that have the value count.
+        """
+        with array_elements(landing, self.name) as elements:
+            documents = self.with_columns(documents_among(elements))
+            usable = documents.dropna(subset=[key, value] if filled else [key])
+            newest = latest_per_key(usable.select(key, value, *WRITING_ORDER), key, WRITING_ORDER)
+            return materialize(newest.select(key, value))

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triloom.files import Location
-
 SCHEMAS = {
     "students": "row_no bigint, sid string, fname string, lname string, dob string, status string",
     "class_rows": (
@@ -40,8 +38,6 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -71,18 +67,3 @@ def table_or_query(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     return spark.table(source) if len(source.split()) == 1 else spark.sql(source)
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a small scan, ahead of work that is costly for each row.
-
-    A Parquet row group is read by one task, so a table too small to have a row group for each
-    core leaves cores idle. Larger tables are returned as they are, without a shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(Location.of_uri(spark, file).size() for file in files)
-    return rows.repartition(cores) if size < cores * _ROW_GROUP_BYTES // 2 else rows
