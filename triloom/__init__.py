@@ -1,3 +1,10 @@
 """Load, clean, check and query tables, documents and property graphs on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package travel with their tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,11 @@ from triloom.graph.patterns import oriented
 from triloom.operators.rows import union_all
 from triloom.operators.skew import SALT, HotKeys, with_salt
 from triloom.scratch import cached
-from triloom.session import shuffle_partitions
+from triloom.session import configured, shuffle_partitions
+
+# By default Spark generates a class for each stage, and the JVM warms each up anew. With this, the
+# like stages of a chain of steps share one.
+_SHARED_STAGE_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 
 def is_own() -> Column:
@@ -55,9 +59,9 @@ def adjacency(node_ids: DataFrame, edges: DataFrame, hubs: HotKeys) -> Iterator[
     )
     if hubs.weights:
         routes = with_salt(routes, "sender", dealt=hubs.weights, spread_by="edge_id")
-    key = _route_key(hubs)
-    arranged = routes.repartition(shuffle_partitions(edges.sparkSession), *key)
-    with cached(arranged.sortWithinPartitions(*key)) as held:
+    spark, key = edges.sparkSession, _route_key(hubs)
+    arranged = routes.repartition(shuffle_partitions(spark), *key).sortWithinPartitions(*key)
+    with configured(spark, _SHARED_STAGE_CODE), cached(arranged) as held:
         # The planner relies on a cache's partitioning only once the cache is filled.
         held.count()
         yield Adjacency(held, hubs)

@@ -1,6 +1,8 @@
 """Measures of every node at once. Edges of any type count in both directions."""
 
 import math
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,44 +76,50 @@ def page_rank(graph: PropertyGraph, damping: float = 0.85, tolerance: float = 0.
     node's neighbours. If no node misses its equation by more than ``tolerance * (1 - damping)``,
     every score is within the share ``tolerance`` of the solution; the iteration ends only then.
 
-    On an undirected graph the system's eigenvalues are real and within ``1 ± damping``, so
-    Chebyshev step sizes apply. They need about a third of the steps that plain iteration does.
+    On an undirected graph the system's eigenvalues are real and within ``±damping``, so Chebyshev
+    acceleration applies. It needs about a third of the steps that plain iteration does.
     """
     target = tolerance * (1 - damping)
     gain_per_step = math.log(damping / (1 - math.sqrt(1 - damping**2)))
-    edges = simple_edges(graph.whole_edges())
-    with adjacency(graph.node_ids(), edges, graph.hubs) as neighbours:
+    weights, steps = _chebyshev_weights(damping), _STEPS_PER_PLAN
+    with adjacency(graph.node_ids(), simple_edges(graph.whole_edges()), graph.hubs) as neighbours:
         degrees = neighbours.routes.groupBy(F.col("sender").alias("node_id")).agg(
             F.count("edge_id").alias("neighbours")
         )
-        scores, steps = degrees.withColumn("score", F.lit(1.0)), _STEPS_PER_PLAN
+        guesses = degrees.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)})
         while True:
-            for step in range(steps):
-                size = 1 / (1 + damping * math.cos(math.pi * (step + 0.5) / steps))
-                scores = _rank_step(neighbours, scores, damping, size)
-            scores, worst = materialize_measuring(
-                _rank_step(neighbours, scores, damping, 1.0), F.max(F.abs("miss"))
-            )
+            for weight in islice(weights, steps):
+                guesses = _rank_step(neighbours, guesses, damping, weight)
+            miss = F.abs(F.col("score") - F.col("last_guess"))
+            guesses, worst = materialize_measuring(guesses, F.max(miss))
             if worst is None or worst <= target:
-                return scores.drop("miss")
-            steps = min(_STEPS_PER_PLAN, math.ceil(math.log(2 * worst / target) / gain_per_step))
+                return guesses.select("node_id", "neighbours", "score")
+            steps = min(_STEPS_PER_PLAN, 1 + math.ceil(math.log(worst / target) / gain_per_step))
 
 
-def _rank_step(neighbours: Adjacency, scores: DataFrame, damping: float, size: float) -> DataFrame:
-    """Move each score by ``size`` times its ``miss``, the amount by which its equation fails."""
-    share = F.try_divide("score", "neighbours")
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - radius**2 * weight / 4)
+        yield weight
+
+
+def _rank_step(neighbours: Adjacency, guesses: DataFrame, damping: float, weight: float) -> DataFrame:
+    """Put the guesses into the equation for ``score``, and overshoot that by ``weight``."""
     received = (
-        neighbours.send(scores.select("node_id", "score", share.alias("share")))
+        neighbours.send(guesses.select("node_id", "neighbours", "guess", "last_guess"))
         .groupBy("node_id")
         .agg(
-            F.count("edge_id").alias("neighbours"),
-            F.max(F.when(is_own(), F.col("score"))).alias("score"),
-            F.sum(F.when(is_own(), 0.0).otherwise(F.col("share"))).alias("inflow"),
+            F.expr("count(edge_id) AS neighbours"),
+            F.expr("sum(if(edge_id IS NULL, 0, guess / neighbours)) AS inflow"),
+            F.expr("sum(if(edge_id IS NULL, guess, 0)) AS last_guess"),
+            F.expr("sum(if(edge_id IS NULL, last_guess, 0)) AS guess_before"),
         )
     )
-    miss = (1 - damping) + damping * F.col("inflow") - F.col("score")
-    moved = (F.col("score") + size * miss).alias("score")
-    return received.select("node_id", "neighbours", moved, miss.alias("miss"))
+    scored = received.selectExpr("*", f"{1 - damping}d + {damping}d * inflow AS score")
+    next_guess = f"guess_before + {weight}d * (score - guess_before) AS guess"
+    return scored.selectExpr("node_id", "neighbours", "score", "last_guess", next_guess)
 
 
 def reach_estimates(graph: PropertyGraph, hops: int) -> DataFrame:

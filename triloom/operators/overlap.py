@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from triloom.operators.ordering import top_per_group
 from triloom.operators.skew import HotKeys, lookup_join, pair_join
+from triloom.operators.tallies import leading_tallies, top_tallies
 from triloom.scratch import materialize
 
-# Pairing up a basket with more items than this costs more than giving the basket a bit.
+# A basket with more items than this is never held as one array.
 WIDE_BASKET_ITEMS = 256
 _MASK_BITS = 63
 
@@ -57,37 +58,47 @@ def top_partners(links: DataFrame, count: int) -> DataFrame:
     ``links`` holds distinct, non-null pairs of ``basket`` and ``item`` and is read several times.
     The result has ``item``, ``partner``, ``shared`` and ``position``; ties go to the least partner.
 
-    Items are paired only within ordinary baskets. The widest baskets become bits in a mask on each
-    item instead, and two masks tell how many of those baskets two items share.
+    An ordinary basket is sent to each of its items as one short array. The widest baskets become
+    bits in a mask on each item instead, and two masks tell how many of those two items share.
     """
-    sizes = links.groupBy("basket").count().where(F.col("count") > WIDE_BASKET_ITEMS)
-    wide = [row.basket for row in sizes.orderBy(F.desc("count")).limit(_MASK_BITS).collect()]
-    if wide:
-        is_wide = F.col("basket").isin(wide)
-        bit = _bit(F.array_position(F.lit(wide), F.col("basket")) - 1)
-        masks = materialize(links.where(is_wide).groupBy("item").agg(F.bit_or(bit).alias("mask")))
-        ordinary = lookup_join(links.where(~is_wide), masks, "item", "left", spread_by="basket")
-        candidates = (
-            _partners_in_baskets(ordinary.fillna({"mask": 0}), len(wide) == _MASK_BITS)
-            .unionByName(_partners_by_mask(masks, count))
-            .groupBy("item", "partner")
-            .agg(F.max("shared").alias("shared"))
-        )
+    wide = links.groupBy("basket").count().where(F.col("count") > WIDE_BASKET_ITEMS)
+    widest = [row.basket for row in wide.orderBy(F.desc("count")).limit(_MASK_BITS + 1).collect()]
+    if not widest:
+        tallies = leading_tallies(_ballots_of_narrow(links), count)
     else:
-        candidates = _partners_in_baskets(links.withColumn("mask", F.lit(0)), False)
-    return top_per_group(candidates, "item", count, F.desc("shared"), "partner")
-
-
-def _partners_in_baskets(links: DataFrame, some_are_wide: bool) -> DataFrame:
-    """The full count, masked baskets included, for items that meet in an unmasked basket."""
-    hot = HotKeys.of(links, "basket") if some_are_wide else HotKeys()
-    others = links.select("basket", F.col("item").alias("partner"), F.col("mask").alias("other"))
-    meetings = pair_join(links, others, "basket", spread_by=("item", "partner"), hot=(hot, hot))
-    in_masks = F.max(F.bit_count(F.col("mask").bitwiseAND(F.col("other"))))
-    return (
-        meetings.where(F.col("item") != F.col("partner"))
-        .groupBy("item", "partner")
-        .agg((F.count("*") + in_masks).alias("shared"))
+        masked = widest[:_MASK_BITS]
+        is_masked = F.col("basket").isin(masked)
+        bit = _bit(F.array_position(F.lit(masked), F.col("basket")) - 1)
+        masks = materialize(links.where(is_masked).groupBy("item").agg(F.bit_or(bit).alias("mask")))
+        others = lookup_join(links.where(~is_masked), masks, "item", "left", spread_by="basket")
+        ballots = _ballots_with_masks(others.fillna({"mask": 0}), wide)
+        tallies = leading_tallies(ballots, count).unionByName(_partners_by_mask(masks, count))
+    return top_tallies(tallies, count).toDF("item", "partner", "shared", "position")
+
+
+def _ballots_of_narrow(links: DataFrame) -> DataFrame:
+    baskets = links.groupBy(F.col("basket").alias("voter")).agg(F.collect_list("item").alias("names"))
+    ballots = baskets.withColumn("owner", F.explode("names"))
+    return ballots.withColumn("names", F.array_remove("names", F.col("owner")))
+
+
+def _ballots_with_masks(links: DataFrame, wide: DataFrame) -> DataFrame:
+    """The bonus is the masked baskets shared. A wide basket that got no bit travels in pieces."""
+    hot = HotKeys.of(links, "basket")
+    pieces = F.ceil(F.coalesce("count", F.lit(1)) / WIDE_BASKET_ITEMS)
+    baskets = (
+        lookup_join(links, wide, "basket", "left", spread_by="item", hot=hot)
+        .groupBy("basket", F.pmod(F.xxhash64("item"), pieces).alias("piece"))
+        .agg(F.collect_list(F.struct("item", "mask")).alias("members"))
+    )
+    visits = pair_join(links, baskets, "basket", spread_by=("item", "piece"), hot=(hot, HotKeys()))
+    partners = F.filter("members", lambda member: member["item"] != F.col("item"))
+    in_common = F.transform(partners["mask"], lambda mask: mask.bitwiseAND(F.col("mask")))
+    return visits.select(
+        F.col("item").alias("owner"),
+        F.struct("basket", "piece").alias("voter"),
+        partners["item"].alias("names"),
+        F.transform(in_common, lambda mask: F.bit_count(mask)).alias("bonuses"),
     )
 
 
@@ -109,7 +120,9 @@ def _partners_by_mask(masks: DataFrame, count: int) -> DataFrame:
     )
     winners = top_per_group(overlaps, "mask", count + 1, F.desc("shared"), "partner")
     partners = lookup_join(masks, winners, "mask", spread_by="item")
-    return partners.where(F.col("item") != F.col("partner")).select("item", "partner", "shared")
+    return partners.where(F.col("item") != F.col("partner")).selectExpr(
+        "item AS owner", "partner AS name", "0 AS votes", "shared AS bonus"
+    )
 
 
 def _bit(place: Column) -> Column:

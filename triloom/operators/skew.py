@@ -23,8 +23,8 @@ SALT = "_salt"
 HOT_KEY_ROWS = 1_000
 # A key outside the heaviest thousand holds less than a thousandth of the rows, and needs no salt.
 MAX_HOT_KEYS = 1_000
+PROBED_SHARE = 0.02
 _MIN_SALTS = 64
-_PROBED_SHARE = 0.02
 
 
 def key_columns(key: Key) -> list[str]:
@@ -54,8 +54,8 @@ class HotKeys:
         fingerprints = union_all(
             rows.select(_fingerprint(key).alias("fingerprint")) for rows, key in self._sources
         )
-        counts = fingerprints.sample(_PROBED_SHARE, seed=0).groupBy("fingerprint").count()
-        hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
+        counts = fingerprints.sample(PROBED_SHARE, seed=0).groupBy("fingerprint").count()
+        hot = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBED_SHARE)
         return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
 
 

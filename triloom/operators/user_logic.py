@@ -11,12 +11,10 @@ from itertools import chain, groupby, islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-import triloom
 from triloom.operators.skew import Key, key_columns
 
 Record = dict[str, Any]
@@ -25,9 +23,6 @@ Schema = StructType | str
 _BATCH_ROWS = 10_000
 _STATE = "_state"
 
-# Functions of this package travel with their tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(triloom)
-
 
 def map_rows(rows: DataFrame, logic: Callable[[Record], Record], schema: Schema) -> DataFrame:
     """Turn each row into exactly one row of ``schema``."""

@@ -119,6 +119,8 @@ def _deliver(
 ) -> None:
     """Repeating a ``run_id`` appends nothing again, which makes a retry safe."""
     change = run_id and f"clean-{name}-{run_id}"
+    if change and warehouse.has_applied(change):
+        return
     actions = [Append(table, rows) for table, rows in clean.items()]
     actions.append(Append(REJECTED_ROWS, quarantine_rows(name, rejected)))
     folder = run_folder(f"{warehouse.root}/logs")

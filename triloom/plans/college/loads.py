@@ -108,6 +108,7 @@ def import_and_key(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     Headers land as data, as with a database's plain CSV import, and are deleted in a second step.
     Returns the counts for each feed.
     """
+    create_text_tables(warehouse)
     names = [feed.name for feed in RAW_FEEDS]
     feeds = [Feed(name, dict(warehouse.table(name).dtypes)) for name in names]
     with receive(landing, feeds, warehouse, every_line=True) as delivery:
@@ -159,6 +160,5 @@ def student_reload_jagged(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def college_import_and_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the college files as plain text, delete their headers and count broken keys."""
-    warehouse = Warehouse.fresh(spark, "college_import_and_key")
-    create_text_tables(warehouse)
-    return import_and_key(read_table(spark, data_dir, "landing_lines"), warehouse)
+    landing = read_table(spark, data_dir, "landing_lines")
+    return import_and_key(landing, Warehouse.fresh(spark, "college_import_and_key"))

@@ -6,6 +6,7 @@ Votes are whole numbers, so they add up alike in any order and every run gives t
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from triloom.catalog import query
 from triloom.operators.ordering import ranked, top_per_group
 from triloom.operators.overlap import top_partners
-from triloom.operators.rows import union_all
+from triloom.operators.rows import count_table, union_all
 from triloom.operators.skew import HotKeys, lookup_join
+from triloom.operators.tallies import leading_tallies, top_tallies
 from triloom.plans.college import model
-from triloom.scratch import materialize
+from triloom.scratch import materialize, materialize_measuring
+from triloom.session import concurrently
 from triloom.sinks.warehouse import Replace, Warehouse
 from triloom.sources.tables import read_table
 
@@ -25,13 +28,15 @@ COMPANIONS = 15
 MIN_CLASSES_TO_WITHHOLD = 3
 
 _VOTES_PER_CLASS = 1_000_000
+# The votes that a class casts on itself, which no number of other classes can make up for.
+_VETO = -(2**62)
 # Imagined further students of every class, which damps the chance pairings of tiny classes.
 _SHRINKAGE = 10
 
 
 @dataclass(frozen=True)
 class ClassRecommender:
-    """``companions`` has ``cno``, ``companion`` and ``votes``; ``popularity`` ranks all classes."""
+    """Two tables by ``cno``: arrays of ``companions`` with their ``votes``, and each ``rank``."""
 
     companions: DataFrame
     popularity: DataFrame
@@ -40,13 +45,22 @@ class ClassRecommender:
     def fit(cls, enrolments: DataFrame) -> "ClassRecommender":
         """Learn from distinct pairs of ``sid`` and ``cno``."""
         takers = enrolments.groupBy("cno").agg(F.count("*").alias("takers"))
-        popularity = ranked(takers, F.desc("takers"), "cno", name="rank")
-        partners = top_partners(enrolments.select("sid", "cno").toDF("basket", "item"), COMPANIONS)
-        votes = F.ceil(_VOTES_PER_CLASS * F.col("shared") / (F.col("takers") + _SHRINKAGE))
+        links = enrolments.select("sid", "cno").toDF("basket", "item")
+        popularity, partners = concurrently(
+            enrolments.sparkSession,
+            [
+                partial(ranked, takers, F.desc("takers"), "cno", name="rank"),
+                partial(top_partners, links, COMPANIONS),
+            ],
+        )
+        closest = F.sort_array(F.collect_list(F.struct("partner", "shared"))).alias("closest")
+        votes_each = _VOTES_PER_CLASS / (F.col("takers") + _SHRINKAGE)
+        votes = F.transform("closest.shared", lambda shared: F.ceil(shared * votes_each))
         companions = (
-            partners.withColumnsRenamed({"item": "cno", "partner": "companion"})
+            partners.groupBy(F.col("item").alias("cno"))
+            .agg(closest)
             .join(popularity, "cno")
-            .select("cno", "companion", votes.alias("votes"))
+            .select("cno", F.col("closest.partner").alias("companions"), votes.alias("votes"))
         )
         return cls(companions, popularity)
 
@@ -56,39 +70,75 @@ class ClassRecommender:
 
     def store(self, warehouse: Warehouse) -> "ClassRecommender":
         warehouse.commit(
-            Replace("class_companions", self.companions), Replace("class_popularity", self.popularity)
+            Replace("class_companions", self.companions),
+            Replace("class_popularity", self.popularity),
         )
         return self.open(warehouse)
 
     def suggest(self, enrolments: DataFrame) -> DataFrame:
         """The best classes that each student has not taken, with ``position`` and ``score``."""
-        voted = lookup_join(enrolments, self.companions, "cno", spread_by="sid").select(
-            "sid", F.col("companion").alias("cno"), "votes"
+        hot = HotKeys.of(enrolments, "sid", "cno")
+        voted = materialize(self._voted(enrolments, hot))
+        served = voted.where(F.col("position") == SUGGESTIONS).select("sid")
+        unserved, any_left = materialize_measuring(
+            lookup_join(enrolments, served, "sid", "anti", spread_by="cno", hot=hot), F.count("*")
+        )
+        lists = [voted, self._fillers(unserved, voted)] if any_left else [voted]
+        score = (F.zeroifnull("votes") / _VOTES_PER_CLASS).alias("score")
+        return union_all(lists).select("sid", "position", "cno", score)
+
+    def most_taken_hits(self, enrolments: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The students whose one ``wanted`` class is among the most-taken five that they lack."""
+        hot, ranks = HotKeys.of(enrolments, "sid", "cno"), self.popularity.select("cno", "rank")
+        goals = lookup_join(wanted, ranks, "cno", spread_by="sid", hot=hot)
+        goals = goals.select("sid", F.col("rank").alias("goal"))
+        own = lookup_join(enrolments, ranks, "cno", spread_by="sid", hot=hot)
+        return (
+            lookup_join(own, goals, "sid", spread_by="cno", hot=hot)
+            .groupBy("sid", "goal")
+            .agg(F.count_if(F.col("rank") < F.col("goal")).alias("passed_over"))
+            .where(F.col("goal") - F.col("passed_over") <= SUGGESTIONS)
         )
-        return _best_untaken(enrolments, union_all([voted, self._most_taken(enrolments)]))
 
-    def suggest_most_taken(self, enrolments: DataFrame) -> DataFrame:
-        """What ``suggest`` would give without votes: the baseline that it has to beat."""
-        return _best_untaken(enrolments, self._most_taken(enrolments))
+    def _voted(self, enrolments: DataFrame, hot: HotKeys) -> DataFrame:
+        voters = lookup_join(enrolments, self.companions, "cno", "left", spread_by="sid", hot=hot)
+        ballots = voters.select(
+            F.col("sid").alias("owner"),
+            F.col("cno").alias("voter"),
+            F.array_append(F.coalesce("companions", F.array()), F.col("cno")).alias("names"),
+            F.array_append(F.coalesce("votes", F.array()), _VETO).alias("votes"),
+        )
+        best = top_tallies(leading_tallies(ballots, SUGGESTIONS), SUGGESTIONS)
+        return best.where(F.col("total") > 0).toDF("sid", "cno", "votes", "position")
+
+    def _fillers(self, enrolments: DataFrame, voted: DataFrame) -> DataFrame:
+        """The most-taken classes that complete the voted lists of these enrolments' students."""
+        begun = voted.join(enrolments.select("sid").distinct(), "sid", "semi")
+        candidates = (
+            union_all([begun, self._most_taken(enrolments)])
+            .groupBy("sid", "cno")
+            .agg(F.max("votes").alias("votes"), F.max("rank").alias("rank"))
+        )
+        order = F.desc_nulls_last("votes"), "rank"
+        return top_per_group(candidates, "sid", SUGGESTIONS, *order).where(F.col("votes").isNull())
 
     def _most_taken(self, enrolments: DataFrame) -> DataFrame:
-        """For each student, enough of the top classes that five are not the student's own."""
-        ranks = F.explode(F.sequence(F.lit(1), F.col("count") + SUGGESTIONS)).alias("rank")
-        wanted = enrolments.groupBy("sid").count().select("sid", ranks)
-        offered = lookup_join(wanted, self.popularity, "rank", spread_by="sid")
-        return offered.select("sid", "cno", "rank", F.lit(0).alias("votes"))
-
-
-def _best_untaken(enrolments: DataFrame, offers: DataFrame) -> DataFrame:
-    candidates = (
-        union_all([offers, enrolments.select("sid", "cno", F.lit(True).alias("taken"))])
-        .groupBy("sid", "cno")
-        .agg(F.sum("votes").alias("votes"), F.min("rank").alias("rank"), F.max("taken").alias("taken"))
-        .where(F.col("taken").isNull())
-    )
-    order = F.desc("votes"), F.asc_nulls_last("rank"), "cno"
-    score = (F.col("votes") / _VOTES_PER_CLASS).alias("score")
-    return top_per_group(candidates, "sid", SUGGESTIONS, *order).select("sid", "position", "cno", score)
+        """Classes that each student lacks, among them the five of least ``rank``.
+
+        Each of those five is one of the top five, or at most five ranks behind a class of the
+        student's own. So no list has to grow with the number of classes that a student has.
+        """
+        ranks = self.popularity.select("cno", "rank")
+        own = lookup_join(enrolments, ranks, "cno", "left", spread_by="sid")
+        steps, rank = F.sequence(F.lit(1), F.lit(SUGGESTIONS)), F.zeroifnull("rank")
+        nearby = F.array_union(steps, F.sequence(rank, rank + SUGGESTIONS))
+        free = (
+            own.select("sid", rank.alias("own"), F.explode(nearby).alias("rank"))
+            .groupBy("sid", "rank")
+            .agg(F.bool_or(F.col("rank") == F.col("own")).alias("taken"))
+            .where(~F.col("taken"))
+        )
+        return lookup_join(free, ranks, "rank", spread_by="sid")
 
 
 def withhold_latest(class_rows: DataFrame) -> DataFrame:
@@ -99,27 +149,25 @@ def withhold_latest(class_rows: DataFrame) -> DataFrame:
     marked = lookup_join(
         pairs, pairs.groupBy("sid").agg(latest), "sid", spread_by="cno", hot=HotKeys.of(rows, "sid")
     )
-    return marked.select("sid", "cno", F.col("row_no").eqNullSafe(F.col("latest")).alias("withheld"))
-
-
-def hit_rates(withheld: DataFrame, lists: dict[str, DataFrame]) -> dict[str, float | None]:
-    """For each named set of suggestions, the share of the withheld pairs that it holds."""
-    for name, suggestions in lists.items():
-        hits = suggestions.select("sid", "cno", F.lit(1.0).alias(name))
-        withheld = withheld.join(hits, ["sid", "cno"], "left")
-    rates = [F.avg(F.zeroifnull(name)).alias(name) for name in lists]
-    return withheld.agg(F.count("*").alias("withheld_pairs"), *rates).first().asDict()
+    withheld = F.col("row_no").eqNullSafe(F.col("latest")).alias("withheld")
+    return marked.select("sid", "cno", withheld)
 
 
 def recommend_classes(class_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn and store the model, store and return its suggestions, and report how well it does."""
     enrolments = materialize(withhold_latest(class_rows))
-    learning = enrolments.where(~F.col("withheld"))
+    learning, withheld = enrolments.where(~F.col("withheld")), enrolments.where("withheld")
     recommender = ClassRecommender.fit(learning).store(warehouse)
     warehouse.commit(Replace("class_suggestions", recommender.suggest(learning)))
     suggestions = warehouse.table("class_suggestions")
-    lists = {"hit_rate": suggestions, "most_taken_hit_rate": recommender.suggest_most_taken(learning)}
-    warehouse.report("class_suggestions", hit_rates(enrolments.where("withheld"), lists))
+
+    hits = {
+        "hit_rate": withheld.join(suggestions, ["sid", "cno"]),
+        "most_taken_hit_rate": recommender.most_taken_hits(learning, withheld),
+    }
+    counts = count_table("rate", {name: {"hits": hits[name], "of": withheld} for name in hits})
+    rates = counts.select("rate", F.try_divide("hits", "of"))
+    warehouse.report("class_suggestions", dict(rates.collect()))
     return suggestions
 
 
