@@ -39,7 +39,7 @@ def test_column_cardinality(spark, data):
         assert (rows, nulls, estimate) == (*exact[:2], pytest.approx(exact[2], rel=0.05))
 
 
-def test_frequent_words(spark, data):
+def test_frequent_words(spark, data, at_scale):
     texts = duck(data).sql("SELECT text FROM documents WHERE text IS NOT NULL").fetchall()
     counts = Counter(word for (text,) in texts for word in text.split())
     margin, estimates = counts.total() * 0.0005, dict(approx_frequent_words(spark, data).collect())

@@ -22,7 +22,7 @@ from triloom.plans.college import cleansing, documents, loads, normalise, update
 from triloom.plans.college.model import PERSON_COLUMNS
 from triloom.plans.copies import warehouse_with
 from triloom.plans.deliveries.discovery import load_inferred
-from triloom.plans.key_checks import audit_values
+from triloom.plans.key_checks import audit_keys
 from triloom.plans.museum import changes as museum_changes
 from triloom.plans.museum.loads import load_artists
 from triloom.plans.texts import values, words
@@ -54,12 +54,19 @@ def test_rejected_lines_carry_file_number_and_reason(spark, warehouse):
     loads.load_raw(landing_of(spark, {"class": lines}), warehouse)
     reasons = ["too_few_fields", "too_many_fields", "bad_quoting", "bad_credits"]
     assert_same_rows(
-        warehouse.table("rejected_lines"),
+        warehouse.table("rejected_lines").drop("job"),
         [("class", "day1", at, lines[at - 1], reason) for at, reason in enumerate(reasons, start=4)],
     )
     assert_same_rows(warehouse.table("raw_class").drop("line_id"), [("s", "C", "N", 3, "A")])
 
 
+def test_two_jobs_on_one_warehouse_each_load_a_file(spark, warehouse):
+    landing = landing_of(spark, {"teaches": ["tid,cno", "t1,C1"]})
+    loads.load_raw(landing, warehouse)
+    loads.import_and_key(landing, warehouse)
+    assert sizes(warehouse, "raw_teaches", "teaches") == {"raw_teaches": 1, "teaches": 1}
+
+
 @pytest.mark.parametrize("commit", [1, 2])
 def test_stopped_college_flow_finishes_without_doubling(spark, small_data, warehouse, stopping, commit):
     landing = read_table(spark, small_data, "landing_lines")
@@ -83,7 +90,7 @@ def test_stopped_remodel_finishes_the_swap(spark, small_data, stopping, commit):
 
 def test_each_key_is_reported_as_passed_or_failed(table, warehouse):
     tables = {"students": table("sid string", ["a"], ["a"]), "instructors": table("tid string", ["t"])}
-    audit_values(tables, normalise.IMPORTED_PRIMARY_KEYS[:2], warehouse)
+    audit_keys(tables, normalise.IMPORTED_PRIMARY_KEYS[:2], warehouse)
     (report,) = Path(warehouse.root, "reports").glob("keys-*.json")
     assert json.loads(report.read_text()) == {
         "students(sid)": {"passed": False, "bad_rows": 2},

@@ -1,5 +1,7 @@
 """Every named query that has SQL gives that SQL's rows."""
 
+import re
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -16,8 +18,11 @@ def test_on_sample_tables(spark, small_data, query):
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_data, at_scale, query):
+def test_on_awkward_tables_without_broadcasts(spark, awkward_data, at_scale, capsys, query):
     settings = spark.conf.getAll
-    assert_matches_sql(query(spark, awkward_data), query, awkward_data)
+    result = query(spark, awkward_data)
+    assert_matches_sql(result, query, awkward_data)
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
     assert spark.conf.getAll == settings
     assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from triloom.graph.model import PropertyGraph
 from triloom.graph.patterns import oriented
 from triloom.operators.rows import union_all
+from triloom.operators.sizing import task_count
 from triloom.operators.skew import SALT, HotKeys, with_salt
 from triloom.scratch import cached
-from triloom.session import configured, shuffle_partitions
-
-# By default Spark generates a class for each stage, and the JVM warms each up anew. With this, the
-# like stages of a chain of steps share one.
-_SHARED_STAGE_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+from triloom.session import configured
 
 
 def is_own() -> Column:
@@ -49,8 +46,10 @@ class Adjacency:
 
 
 @contextmanager
-def adjacency(node_ids: DataFrame, edges: DataFrame, hubs: HotKeys) -> Iterator[Adjacency]:
-    """Hold the adjacency of edges whose ends are all among ``node_ids``."""
+def adjacency(
+    node_ids: DataFrame, edges: DataFrame, hubs: HotKeys, tasks: int
+) -> Iterator[Adjacency]:
+    """Hold, in ``tasks`` partitions, the adjacency of edges whose ends are among ``node_ids``."""
     routes = union_all(
         [
             oriented(edges.select("edge_id", "src", "dst"), "both", "sender", "node_id"),
@@ -59,17 +58,24 @@ def adjacency(node_ids: DataFrame, edges: DataFrame, hubs: HotKeys) -> Iterator[
     )
     if hubs.weights:
         routes = with_salt(routes, "sender", dealt=hubs.weights, spread_by="edge_id")
-    spark, key = edges.sparkSession, _route_key(hubs)
-    arranged = routes.repartition(shuffle_partitions(spark), *key).sortWithinPartitions(*key)
-    with configured(spark, _SHARED_STAGE_CODE), cached(arranged) as held:
+    key = _route_key(hubs)
+    settings = {
+        # Each step's result must be partitioned like the routes, or it would be shuffled again.
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Like steps then share one generated class, which the JVM has to warm up only once.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    arranged = routes.repartition(tasks, *key).sortWithinPartitions(*key)
+    with configured(edges.sparkSession, settings), cached(arranged) as held:
         # The planner relies on a cache's partitioning only once the cache is filled.
         held.count()
         yield Adjacency(held, hubs)
 
 
-def adjacency_of(graph: PropertyGraph) -> AbstractContextManager[Adjacency]:
-    """Hold the adjacency of a whole graph."""
-    return adjacency(graph.node_ids(), graph.whole_edges(), graph.hubs)
+def adjacency_of(graph: PropertyGraph, simple: bool = False) -> AbstractContextManager[Adjacency]:
+    """Hold the adjacency of a whole graph; if ``simple``, without loops and parallel edges."""
+    edges = simple_edges(graph.whole_edges()) if simple else graph.whole_edges()
+    return adjacency(graph.node_ids(), edges, graph.hubs, task_count(graph.edges))
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:

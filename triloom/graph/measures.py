@@ -28,17 +28,16 @@ def connected_components(graph: PropertyGraph) -> DataFrame:
     shrinks even a long chain by a steady factor, so the passes grow only with the logarithm of the
     graph's size, and all but the first work on a fraction of it.
     """
-    nodes, edges, hubs = graph.node_ids(), graph.whole_edges(), graph.hubs
-    passes = []
+    nodes, remaining_graph, passes = graph.node_ids(), adjacency_of(graph), []
     while True:
-        with adjacency(nodes, edges, hubs) as neighbours:
+        with remaining_graph as neighbours:
             labels = materialize(_local_labels(neighbours, nodes, seed=len(passes)))
             edges, remaining = materialize_measuring(_contracted(neighbours, labels), F.count("*"))
         passes.append(labels)
         if not remaining:
             break
         nodes = edges.select(F.explode(F.array(*ENDS)).alias("node_id")).distinct()
-        hubs = HotKeys.of(edges, *ENDS)
+        remaining_graph = adjacency(nodes, edges, HotKeys.of(edges, *ENDS), task_count(edges))
 
     roots = passes.pop()
     for labels in reversed(passes):
@@ -82,7 +81,7 @@ def page_rank(graph: PropertyGraph, damping: float = 0.85, tolerance: float = 0.
     target = tolerance * (1 - damping)
     gain_per_step = math.log(damping / (1 - math.sqrt(1 - damping**2)))
     weights, steps = _chebyshev_weights(damping), _STEPS_PER_PLAN
-    with adjacency(graph.node_ids(), simple_edges(graph.whole_edges()), graph.hubs) as neighbours:
+    with adjacency_of(graph, simple=True) as neighbours:
         degrees = neighbours.routes.groupBy(F.col("sender").alias("node_id")).agg(
             F.count("edge_id").alias("neighbours")
         )

@@ -18,6 +18,11 @@ def has_label(label: str) -> Column:
     return F.array_contains("labels", label)
 
 
+def label_set(labels: str = "labels") -> Column:
+    """A node's distinct labels in ascending order."""
+    return F.sort_array(F.array_distinct(F.array_compact(labels)))
+
+
 @dataclass(frozen=True)
 class PropertyGraph:
     """Two tables, whose further columns are properties.
@@ -40,9 +45,8 @@ class PropertyGraph:
         return nodes.select(F.col("node_id").alias(name))
 
     def label_counts(self) -> DataFrame:
-        """The number of ``nodes`` for each ``label_set``: distinct labels in ascending order."""
-        label_set = F.array_sort(F.array_distinct(F.array_compact("labels")))
-        return self.nodes.groupBy(label_set.alias("label_set")).agg(F.count("*").alias("nodes"))
+        """The number of ``nodes`` for each ``label_set``."""
+        return self.nodes.groupBy(label_set().alias("label_set")).agg(F.count("*").alias("nodes"))
 
     def whole_edges(self) -> DataFrame:
         """The edges that have both their ends."""

@@ -16,6 +16,7 @@ from triloom.operators.keyed import fetch_by_key
 from triloom.operators.rows import union_all
 from triloom.operators.screening import quarantine_rows
 from triloom.operators.skew import HotKeys, lookup_join
+from triloom.sources.literals import literal_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -79,7 +80,7 @@ def violating_values(tables: Tables, keys: Sequence[TableKey]) -> DataFrame:
             F.lit(key.name).alias("key_name"),
             F.lit(key.table).alias("table_name"),
             F.lit(list(key.columns)).alias("key_columns"),
-            F.array(*(F.col(name).cast("string") for name in key.columns)).alias("key_values"),
+            _as_text(key.columns).alias("key_values"),
             "row_count",
             "reason",
         )
@@ -87,19 +88,19 @@ def violating_values(tables: Tables, keys: Sequence[TableKey]) -> DataFrame:
     )
 
 
-def violating_rows(tables: Tables, keys: Sequence[TableKey]) -> DataFrame:
-    """One row for each key and table row that breaks it, with the whole row as JSON."""
-    hot = HotKeys((tables[key.table], key.columns) for key in keys)
+def violating_rows(tables: Tables, keys: Sequence[TableKey], values: DataFrame) -> DataFrame:
+    """The rows that hold the stored ``violating_values`` of some keys, each whole as JSON.
 
-    def rows_breaking(key: TableKey) -> DataFrame:
-        rows = tables[key.table]
-        broken = lookup_join(rows, key.violations(tables).drop("row_count"), key.columns, hot=hot)
-        if isinstance(key, PrimaryKey):
-            unkeyed = rows.where(has_null(key.columns)).withColumn("reason", F.lit("null_key"))
-            broken = broken.unionByName(unkeyed)
-        return quarantine_rows(key.table, broken).select(F.lit(key.name).alias("key_name"), "*")
-
-    return union_all(rows_breaking(key) for key in keys)
+    Those values are usually few, and then no table has to be shuffled.
+    """
+    layout = "key_name string, table_name string, reason string, record string"
+    found = [literal_table(values.sparkSession, [], layout)]
+    for key in keys:
+        rows = tables[key.table].withColumn("key_values", _as_text(key.columns))
+        faults = values.where(F.col("key_name") == key.name).select("key_values", "reason")
+        broken = lookup_join(rows, faults, "key_values").drop("key_values")
+        found.append(quarantine_rows(key.table, broken).withColumn("key_name", F.lit(key.name)))
+    return union_all(found)
 
 
 def find_orphans(
@@ -109,9 +110,7 @@ def find_orphans(
     checked, faults = rows, {}
     for reason, key in foreign_keys.items():
         flag = f"_passes_{reason}"
-        checked = fetch_by_key(
-            checked, key.parent_values(tables), key.columns, flag, spread_by=rows.columns, hot=hot
-        )
+        checked = fetch_by_key(checked, key.parent_values(tables), key.columns, flag, hot=hot)
         faults[reason] = ~F.col(flag) & ~has_null(key.columns)
     return checked.select(*rows.columns, first_that_applies(faults).alias("reason"))
 
@@ -146,5 +145,9 @@ def judge_inserts(
     return judged.select(*new_rows.columns, outcome.alias("outcome"))
 
 
+def _as_text(columns: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in columns))
+
+
 def _tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))

@@ -27,7 +27,8 @@ def numbered(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     for part, first_seq, size in sorted(partitions):
         shifts.append((part, start - first_seq))
         start += size
-    shifted = staged.join(literal_table(rows.sparkSession, shifts, "_part int, _shift bigint"), "_part")
+    one_per_partition = literal_table(rows.sparkSession, shifts, "_part int, _shift bigint")
+    shifted = staged.join(F.broadcast(one_per_partition), "_part")
     number = (F.col("_seq") + F.col("_shift")).alias(name)
     return shifted.select(number, "*").drop("_part", "_seq", "_shift")
 

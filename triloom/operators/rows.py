@@ -15,25 +15,28 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def count_table(label: str, counted: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+def count_table(label: str, counted: Mapping[str, Mapping[str, DataFrame | int]]) -> DataFrame:
     """A grid of row counts, taken in one job.
 
-    Each entry of ``counted`` gives a row, named in the column ``label``, and each of the entry's
-    tables gives a column with its count. A column that an entry lacks is null there.
+    Each entry of ``counted`` gives a row, named in the column ``label``. Each of the entry's tables
+    gives a column with its count; a count that is known already is given as a number. A column that
+    an entry lacks is null there.
     """
-    cells = [(row, name) for row, tables in counted.items() for name in tables]
-    marks = union_all(
-        counted[row][name].select(F.lit(index).alias("cell"))
-        for index, (row, name) in enumerate(cells)
-    )
-    counts = {cell: F.count_if(F.col("cell") == index) for index, cell in enumerate(cells)}
-    names, no_count = dict.fromkeys(name for _, name in cells), F.lit(None).cast("bigint")
-
-    def grid_row(row: str) -> Column:
-        values = [counts.get((row, name), no_count).alias(name) for name in names]
-        return F.struct(F.lit(row).alias(label), *values)
-
-    return marks.agg(F.array(*map(grid_row, counted)).alias("grid")).select(F.inline("grid"))
+    cells = [cell for row in counted.values() for cell in row.values()]
+    tables = list(dict.fromkeys(cell for cell in cells if isinstance(cell, DataFrame)))
+    marks = union_all(rows.selectExpr(f"{index} AS mark") for index, rows in enumerate(tables))
+    names = dict.fromkeys(name for row in counted.values() for name in row)
+
+    def count(cell: DataFrame | int | None) -> Column:
+        if isinstance(cell, DataFrame):
+            return F.expr(f"count_if(mark = {tables.index(cell)})")
+        return F.lit(cell).cast("bigint")
+
+    grid = [
+        F.struct(F.lit(title).alias(label), *(count(row.get(name)).alias(name) for name in names))
+        for title, row in counted.items()
+    ]
+    return marks.agg(F.array(*grid).alias("grid")).select(F.inline("grid"))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Choices that depend on how large a table is, made from the planner's estimate without a job."""
+"""Choices that depend on how large a table is, made from Spark's own plan without a job."""
 
 from pyspark.sql import DataFrame
 
+from triloom.session import shuffle_partitions
+
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 256 * 1024
+_USUAL_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -11,20 +14,35 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, and so are cheap and the same at every read."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.children().isEmpty() and len(rows._jdf.inputFiles()) > 0
+
+
 def is_broadcast_sized(rows: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return limit >= 0 and estimated_bytes(rows) <= limit
 
 
-def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+def task_count(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if the table is too small to fill them."""
+    spark = rows.sparkSession
+    useful = estimated_bytes(rows) // _USUAL_BYTES_PER_TASK
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, useful))
+
+
+def on_all_cores(rows: DataFrame, spread_by: str, size: int | None = None) -> DataFrame:
     """Deal out the rows of a small scan by a unique column, ahead of costly work on each row.
 
     A Parquet row group is read by one task, so a table too small to have a row group for each
-    core leaves cores idle. Larger tables are returned as they are, without a shuffle.
+    core leaves cores idle. Larger tables are returned as they are, without a shuffle. A stream
+    has no estimate, so it needs its ``size`` in bytes.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows) if size is None else size
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size > cores * _ROW_GROUP_BYTES // 2:
+    if tasks < 2 or size > cores * _ROW_GROUP_BYTES // 8:
         return rows
     return rows.repartition(tasks, spread_by)

@@ -46,13 +46,14 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     most = F.lit(math.ceil(2 / share))
     partial = (
         rows.where(column(name).isNotNull())
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .agg(
             F.call_function("approx_top_k_accumulate", column(name), counters).alias("sketch"),
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key, a task that receives no sketch would fail to pass on its empty one.
+    merged = partial.groupBy(F.floor(F.col("group") / _MERGE_GROUPS)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -12,7 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
+from triloom.functions.logic import column
 from triloom.operators.rows import union_all
 from triloom.operators.sizing import is_broadcast_sized
 from triloom.session import shuffle_partitions
@@ -25,6 +27,7 @@ HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
 PROBED_SHARE = 0.02
 _MIN_SALTS = 64
+_PLAIN_TYPES = (StringType, NumericType)
 
 
 def key_columns(key: Key) -> list[str]:
@@ -69,11 +72,12 @@ def with_salt(
 ) -> DataFrame:
     """Add the salt: one of many for ``dealt`` keys, each of them for ``copied`` keys, else 0.
 
-    Rows are dealt by the hash of ``spread_by``, or, where no column tells a key's rows apart, by
-    the partition they are read in. Either way a retried task deals them alike.
+    Rows are dealt by the hash of ``spread_by``. Where no column tells a key's rows apart, they go
+    by all their plain values and the partition they are read in. A retried task deals them alike.
     """
     salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    identity = key_columns(spread_by) if spread_by else [F.spark_partition_id()]
+    plain = [column(field.name) for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)]
+    identity = key_columns(spread_by) if spread_by else [*plain, F.spark_partition_id()]
     salt = F.lit(0)
     if dealt:
         salt = F.when(_is_among(key, dealt), F.pmod(F.hash(*identity), salts)).otherwise(salt)

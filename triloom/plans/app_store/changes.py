@@ -8,12 +8,12 @@ from triloom.functions.logic import first_that_applies
 from triloom.functions.numbers import is_positive
 from triloom.operators.changes import CHANGE, count_changes, delete_entities, update_where
 from triloom.operators.keys import Tables
-from triloom.operators.rows import count_table, row_counts, union_all
+from triloom.operators.rows import count_table, union_all
 from triloom.operators.skew import lookup_join
 from triloom.plans.app_store import model
 from triloom.plans.copies import warehouse_with
 from triloom.scratch import materialize
-from triloom.sinks.loading import held, receipts, receive
+from triloom.sinks.loading import Ledger, held
 from triloom.sinks.warehouse import Append, Replace, Warehouse
 from triloom.sources.csv_feeds import CsvDelivery
 from triloom.sources.tables import read_table
@@ -81,17 +81,17 @@ def add_apps(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
         for feed in model.FEEDS
         if feed.name in model.APP_COLUMNS
     ]
-    with receive(landing, feeds, warehouse) as arrived:
+    ledger, is_inserted = Ledger(warehouse, "add_apps"), F.col("outcome") == "inserted"
+    with ledger.receive(landing, feeds) as arrived:
         bundles = materialize(judge_bundles(arrived, warehouse.tables("apps", "pricing_plans")))
-        outcomes = bundles.select(F.col("app_id").alias("key"), "outcome")
+        refusals = bundles.where(~is_inserted).select(F.col("app_id").alias("key"), "outcome")
         lines = arrived.keyed_lines(model.APP_COLUMNS)
-        lines = lookup_join(lines, outcomes, "key", spread_by="line_id")
-        refusal = F.nullif("outcome", F.lit("inserted"))
-        with held(arrived.judged_again(arrived.feeds, lines, refusal)) as delivery:
+        lines = lookup_join(lines, refusals, "key", "left", spread_by="line_id")
+        with held(arrived.judged_again(arrived.feeds, lines, F.col("outcome"))) as delivery:
             tables = [Append(feed, delivery.records(feed)) for feed in delivery.feeds]
-            written = warehouse.commit(*tables, *receipts(delivery))
-    inserted = row_counts({table: written[table] for table in model.APP_COLUMNS})
-    warehouse.report("inserted_rows", dict(inserted.collect()))
+            warehouse.commit(*tables, *ledger.receipts(delivery))
+    totals = [F.zeroifnull(F.sum(count)).alias(table) for table, count in BUNDLE_COUNTS.items()]
+    warehouse.report("inserted_rows", bundles.where(is_inserted).agg(*totals).first().asDict())
     return bundles
 
 

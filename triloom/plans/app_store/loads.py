@@ -12,7 +12,7 @@ from triloom.operators.rows import count_table, union_all
 from triloom.plans.app_store import model
 from triloom.session import runs_in_one_process
 from triloom.sinks.database import Database
-from triloom.sinks.loading import REJECTED_LINES, held, receipts, receive
+from triloom.sinks.loading import REJECTED_LINES, Ledger, held
 from triloom.sinks.warehouse import Append, Warehouse
 from triloom.sources.literals import literal_table
 from triloom.sources.tables import read_table
@@ -21,26 +21,28 @@ DATABASE_URL_SETTING = "spark.triloom.database.url"
 
 
 def bulk_load(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the new files of the six feeds to their tables, and count what each table gained.
+    """Append the new files of the six feeds to their tables, and count what each table holds.
 
     In a table with an ``id``, the first line with an id takes it and later ones are rejected.
     """
-    stored = {feed.name: warehouse.table(feed.name) for feed in model.FEEDS if feed.name in warehouse}
+    ledger, feeds = Ledger(warehouse, "bulk_load"), [feed.name for feed in model.FEEDS]
+    stored = {feed: warehouse.table(feed) for feed in feeds if feed in warehouse}
     with (
-        receive(landing, model.FEEDS, warehouse) as arrived,
+        ledger.receive(landing, model.FEEDS) as arrived,
         held(arrived.unique_by("id", stored)) as delivery,
     ):
-        tables = [Append(feed, delivery.records(feed)) for feed in delivery.feeds]
-        written = warehouse.commit(*tables, *receipts(delivery))
+        tables = [Append(feed, delivery.records(feed)) for feed in feeds]
+        warehouse.commit(*tables, *ledger.receipts(delivery))
 
     def loaded(feed: str) -> DataFrame:
-        nulls = sum(F.col(name).isNull().cast("int") for name in written[feed].columns)
-        return written[feed].select(F.lit(feed).alias("feed"), nulls.alias("nulls"))
+        rows = warehouse.table(feed)
+        nulls = sum(F.isnull(name).cast("int") for name in rows.columns)
+        return rows.select(F.lit(feed).alias("feed"), nulls.alias("nulls"))
 
-    every_feed = literal_table(warehouse.spark, ([feed] for feed in delivery.feeds), "feed string")
-    rejected = written[REJECTED_LINES].select("feed", "reason")
+    every_feed = literal_table(warehouse.spark, ([feed] for feed in feeds), "feed string")
+    rejected = ledger.entries(REJECTED_LINES).select("feed", "reason")
     return (
-        union_all([every_feed, rejected, *map(loaded, delivery.feeds)])
+        union_all([every_feed, rejected, *map(loaded, feeds)])
         .groupBy("feed")
         .agg(
             F.count("nulls").alias("loaded_rows"),

@@ -12,7 +12,7 @@ from triloom.operators.ordering import clustered
 from triloom.operators.sketches import quantiles_by
 from triloom.operators.skew import HotKeys, lookup_join, pair_join
 from triloom.plans.app_store import model
-from triloom.plans.key_checks import audit_values, missing_parents
+from triloom.plans.key_checks import audit_keys
 from triloom.sinks.warehouse import Replace, Warehouse
 from triloom.sources.tables import read_table
 
@@ -128,4 +128,16 @@ def app_store_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apps and plans that child rows name but that do not exist, which block foreign keys."""
     warehouse = Warehouse.fresh(spark, "app_store_reference_audit")
     store = model.store_tables(spark, data_dir)
-    return missing_parents(audit_values(store, model.FOREIGN_KEYS, warehouse))
+    return audit_keys(store, model.FOREIGN_KEYS, warehouse).missing_parents()
+
+
+@query
+def misfiled_plan_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features filed under another app than their plan's, which deleting by app would miss."""
+    store = model.store_tables(spark, data_dir)
+    features = store["pricing_plan_features"]
+    filings = features.groupBy("pricing_plan_id", "app_id").agg(F.count("*").alias("feature_rows"))
+    owners = store["pricing_plans"].select("id", "app_id").toDF("pricing_plan_id", "plan_app_id")
+    hot = HotKeys.of(features, "pricing_plan_id")
+    checked = lookup_join(filings, owners, "pricing_plan_id", spread_by="app_id", hot=hot)
+    return checked.where(F.col("app_id") != F.col("plan_app_id"))

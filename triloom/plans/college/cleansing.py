@@ -17,6 +17,7 @@ from triloom.functions.text import person_name
 from triloom.operators.keyed import latest_per_key
 from triloom.operators.rows import computed_once, union_all
 from triloom.operators.screening import Screened, quarantine_rows, screen
+from triloom.operators.sizing import is_file_scan
 from triloom.scratch import materialize
 from triloom.session import concurrently
 from triloom.sinks.loading import REJECTED_ROWS
@@ -104,9 +105,10 @@ def clean_classes(
 
 
 def _input(source: DataFrame | str, warehouse: Warehouse, trial: bool) -> DataFrame:
-    """A trial's rows are stored, since a limit may pick other rows for each output."""
+    """All but a plain scan is stored first, so that every output comes from the same rows."""
     rows = table_or_query(warehouse.spark, source)
-    return materialize(rows.limit(TRIAL_ROWS)) if trial else rows
+    rows = rows.limit(TRIAL_ROWS) if trial else rows
+    return rows if is_file_scan(rows) else materialize(rows)
 
 
 def _deliver(

@@ -11,7 +11,7 @@ from triloom.operators.keyed import fetch_by_key
 from triloom.operators.keys import Tables
 from triloom.operators.skew import HotKeys, lookup_join, pair_join
 from triloom.plans.college import model
-from triloom.sinks.loading import receipts, receive
+from triloom.sinks.loading import Ledger
 from triloom.sinks.merged import MergedTable
 from triloom.sinks.warehouse import Warehouse
 from triloom.sources.csv_feeds import WRITING_ORDER
@@ -54,10 +54,10 @@ def upsert_catalog(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The line written last wins whole, so the order in which files are loaded does not matter.
     """
-    feed = model.CATALOG_FEED.requiring("cno")
-    with receive(landing, [feed], warehouse) as delivery:
+    feed, ledger = model.CATALOG_FEED.requiring("cno"), Ledger(warehouse, "upsert_catalog")
+    with ledger.receive(landing, [feed]) as delivery:
         writes = delivery.records(feed.name, *WRITING_ORDER)
-        warehouse.commit(CLASS_DOCUMENTS.update(warehouse, writes), *receipts(delivery))
+        warehouse.commit(CLASS_DOCUMENTS.update(warehouse, writes), *ledger.receipts(delivery))
     return CLASS_DOCUMENTS.read(warehouse)
 
 

@@ -14,8 +14,8 @@ from triloom.operators.screening import is_header_row, quarantine_rows
 from triloom.plans.college import cleansing
 from triloom.plans.college.model import RAW_FEEDS, STUDENT_FEED
 from triloom.plans.copies import warehouse_with
-from triloom.plans.key_checks import audit_rows, breaking
-from triloom.sinks.loading import LOADED_FILES, REJECTED_ROWS, held, receipts, receive
+from triloom.plans.key_checks import audit_keys
+from triloom.sinks.loading import LOADED_FILES, REJECTED_ROWS, Ledger, held
 from triloom.sinks.warehouse import Append, Create, Replace, Warehouse
 from triloom.sources.csv_feeds import CsvDelivery, Feed
 from triloom.sources.tables import read_table
@@ -38,10 +38,12 @@ CLEAN_TABLE_FEEDS = {
 
 
 def load_raw(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the new files of the four feeds to ``raw_FEED`` tables; return what each file gave."""
-    with receive(landing, RAW_FEEDS, warehouse) as delivery:
+    """Append new files of the four feeds to ``raw_FEED`` tables; return what every file gave."""
+    ledger = Ledger(warehouse, "load_raw")
+    with ledger.receive(landing, RAW_FEEDS) as delivery:
         tables = [Append(f"raw_{feed}", delivery.records(feed, "line_id")) for feed in delivery.feeds]
-        return warehouse.commit(*tables, *receipts(delivery))[LOADED_FILES]
+        warehouse.commit(*tables, *ledger.receipts(delivery))
+    return ledger.entries(LOADED_FILES)
 
 
 def load_and_clean(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -111,9 +113,10 @@ def import_and_key(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     create_text_tables(warehouse)
     names = [feed.name for feed in RAW_FEEDS]
     feeds = [Feed(name, dict(warehouse.table(name).dtypes)) for name in names]
-    with receive(landing, feeds, warehouse, every_line=True) as delivery:
+    ledger = Ledger(warehouse, "import_and_key")
+    with ledger.receive(landing, feeds, every_line=True) as delivery:
         appends = [Append(name, delivery.records(name)) for name in names]
-        imported = warehouse.commit(*appends, *receipts(delivery))
+        imported = warehouse.commit(*appends, *ledger.receipts(delivery))
 
     before = warehouse.tables(*names)
     is_header = {name: is_header_row(rows.columns[0]) for name, rows in before.items()}
@@ -121,7 +124,7 @@ def import_and_key(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
         *(Replace(name, delete_where(before[name], is_header[name])) for name in names)
     )
 
-    broken = audit_rows(final, [*IMPORT_PRIMARY_KEYS, IMPORT_FOREIGN_KEY], warehouse)
+    audit = audit_keys(final, [*IMPORT_PRIMARY_KEYS, IMPORT_FOREIGN_KEY], warehouse, keep_rows=True)
     counted = {
         name: {
             "imported_rows": imported[name],
@@ -131,8 +134,8 @@ def import_and_key(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
         for name in names
     }
     for key in IMPORT_PRIMARY_KEYS:
-        counted[key.table]["bad_key_rows"] = breaking(broken, key)
-    counted[IMPORT_FOREIGN_KEY.table]["orphan_rows"] = breaking(broken, IMPORT_FOREIGN_KEY)
+        counted[key.table]["bad_key_rows"] = audit.bad_rows[key.name]
+    counted[IMPORT_FOREIGN_KEY.table]["orphan_rows"] = audit.bad_rows[IMPORT_FOREIGN_KEY.name]
     return count_table("feed", counted)
 
 

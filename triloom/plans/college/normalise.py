@@ -11,7 +11,7 @@ from triloom.operators.screening import quarantine_rows, screen
 from triloom.operators.skew import HotKeys, lookup_join
 from triloom.plans.college import model
 from triloom.plans.copies import warehouse_with
-from triloom.plans.key_checks import audit_rows, audit_values, breaking, missing_parents
+from triloom.plans.key_checks import audit_keys
 from triloom.scratch import materialize
 from triloom.sinks.loading import REJECTED_ROWS
 from triloom.sinks.warehouse import Drop, Rename, Replace, Warehouse
@@ -57,7 +57,7 @@ def remodel(warehouse: Warehouse, outdated: Column) -> DataFrame:
     warehouse.commit(Drop("class_rows"), Rename("new_classes", to="classes"), change="remodel-swap")
 
     tables = warehouse.tables(*(key.table for key in model.NORMALISED_PRIMARY_KEYS))
-    broken = audit_rows(tables, model.NORMALISED_KEYS, warehouse)
+    audit = audit_keys(tables, model.NORMALISED_KEYS, warehouse, keep_rows=True)
     counted = {name: {"row_count": rows} for name, rows in tables.items()}
     faults = {
         "bad_key_rows": model.NORMALISED_PRIMARY_KEYS,
@@ -66,7 +66,7 @@ def remodel(warehouse: Warehouse, outdated: Column) -> DataFrame:
     }
     for fault, keys in faults.items():
         for key in keys:
-            counted[key.table][fault] = breaking(broken, key)
+            counted[key.table][fault] = audit.bad_rows[key.name]
     return count_table("table_name", counted)
 
 
@@ -111,7 +111,7 @@ def repair_keys(imported: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
     replacements = [Replace(name, rows) for name, rows in tables.items()]
     warehouse.commit(*replacements, Replace(REJECTED_ROWS, union_all(rejected)))
     written = warehouse.tables(*tables)
-    if not audit_values(written, model.NORMALISED_KEYS, warehouse).isEmpty():
+    if any(audit_keys(written, model.NORMALISED_KEYS, warehouse).bad_rows.values()):
         raise RuntimeError(f"keys are still broken; see the reports in {warehouse.root}")
     return written
 
@@ -141,7 +141,7 @@ def college_primary_key_violations(spark: SparkSession, data_dir: str) -> DataFr
     """The null and repeated values that stand in the way of primary keys on the college tables."""
     warehouse = Warehouse.fresh(spark, "college_primary_key_violations")
     tables = model.imported_tables(spark, data_dir)
-    return audit_values(tables, IMPORTED_PRIMARY_KEYS, warehouse).select(
+    return audit_keys(tables, IMPORTED_PRIMARY_KEYS, warehouse).values.select(
         "table_name",
         F.get("key_values", 0).alias("person_id"),
         F.get("key_values", 1).alias("cno"),
@@ -155,7 +155,7 @@ def college_foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFr
     """The students, instructors and classes that college rows name but that do not exist."""
     warehouse = Warehouse.fresh(spark, "college_foreign_key_violations")
     tables = model.imported_tables(spark, data_dir)
-    return missing_parents(audit_values(tables, IMPORTED_FOREIGN_KEYS, warehouse))
+    return audit_keys(tables, IMPORTED_FOREIGN_KEYS, warehouse).missing_parents()
 
 
 @query

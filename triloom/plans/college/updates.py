@@ -10,7 +10,7 @@ from triloom.operators.keys import ForeignKey, PrimaryKey, judge_inserts
 from triloom.plans.college import model
 from triloom.plans.copies import warehouse_with
 from triloom.scratch import materialize
-from triloom.sinks.loading import receipts, receive
+from triloom.sinks.loading import Ledger
 from triloom.sinks.warehouse import Append, Replace, Warehouse
 from triloom.sources.csv_feeds import LINE_COLUMNS, WRITING_ORDER, rejected_lines
 from triloom.sources.tables import read_table
@@ -31,12 +31,12 @@ def merge_students(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Within the delivery, a student's line written last wins and replaces the document whole.
     """
-    feed = model.STUDENT_FEED.requiring("sid")
-    with receive(landing, [feed], warehouse) as delivery:
+    feed, ledger = model.STUDENT_FEED.requiring("sid"), Ledger(warehouse, "merge_students")
+    with ledger.receive(landing, [feed]) as delivery:
         records = delivery.records(feed.name, *WRITING_ORDER)
         delivered = latest_per_key(records, "sid", WRITING_ORDER).drop(*WRITING_ORDER)
         merged = merge_by_key(warehouse.table(STUDENT_DOCUMENTS), delivered, "sid")
-        written = warehouse.commit(Replace(STUDENT_DOCUMENTS, merged), *receipts(delivery))
+        written = warehouse.commit(Replace(STUDENT_DOCUMENTS, merged), *ledger.receipts(delivery))
     return written[STUDENT_DOCUMENTS].withColumnRenamed(CHANGE, "action")
 
 
@@ -45,8 +45,8 @@ def insert_assignments(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     A line that would break the primary key or names an unknown instructor is quarantined.
     """
-    feed = model.TEACHES_FEED
-    with receive(landing, [feed], warehouse) as delivery:
+    feed, ledger = model.TEACHES_FEED, Ledger(warehouse, "insert_assignments")
+    with ledger.receive(landing, [feed]) as delivery:
         judged = judge_inserts(
             delivery.records(feed.name, *LINE_COLUMNS),
             warehouse.tables("teaches", "instructors"),
@@ -57,7 +57,7 @@ def insert_assignments(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
         judged, is_inserted = materialize(judged), F.col("outcome") == "inserted"
         refused = rejected_lines(judged, F.when(~is_inserted, F.col("outcome")))
         inserted = judged.where(is_inserted).select(*feed.columns)
-        warehouse.commit(Append("teaches", inserted), *receipts(delivery, refused))
+        warehouse.commit(Append("teaches", inserted), *ledger.receipts(delivery, refused))
     return judged.select("line_id", *feed.columns, "outcome")
 
 

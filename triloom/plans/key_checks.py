@@ -1,8 +1,9 @@
 """Validating keys: what breaks them is stored, and each key is reported as passed or failed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triloom.operators.keys import TableKey, Tables, violating_rows, violating_values
@@ -12,41 +13,33 @@ VIOLATING_VALUES = "key_violations"
 VIOLATING_ROWS = "key_violating_rows"
 
 
-def audit_values(tables: Tables, keys: Sequence[TableKey], warehouse: Warehouse) -> DataFrame:
-    """Store and return the values that break any of the keys."""
-    warehouse.commit(Replace(VIOLATING_VALUES, violating_values(tables, keys)))
-    return _with_verdicts(VIOLATING_VALUES, F.sum("row_count"), keys, warehouse)
-
-
-def audit_rows(tables: Tables, keys: Sequence[TableKey], warehouse: Warehouse) -> DataFrame:
-    """Store and return the whole rows that break any of the keys."""
-    warehouse.commit(Replace(VIOLATING_ROWS, violating_rows(tables, keys)))
-    return _with_verdicts(VIOLATING_ROWS, F.count("*"), keys, warehouse)
+class KeyAudit(NamedTuple):
+    """The stored ``values`` that break keys, and the number of ``bad_rows`` by key name."""
 
+    values: DataFrame
+    bad_rows: Mapping[str, int]
 
-def breaking(violations: DataFrame, key: TableKey) -> DataFrame:
-    """The part of an audit's result that concerns one key."""
-    return violations.where(F.col("key_name") == key.name)
+    def missing_parents(self) -> DataFrame:
+        """The values that break single-column foreign keys, laid out for a reader."""
+        return self.values.select(
+            F.col("table_name").alias("child_table"),
+            F.get("key_columns", 0).alias("child_column"),
+            F.get("key_values", 0).alias("missing_value"),
+            F.col("row_count").alias("child_rows"),
+        )
 
 
-def missing_parents(violations: DataFrame) -> DataFrame:
-    """The values that break single-column foreign keys, laid out for a reader."""
-    return violations.select(
-        F.col("table_name").alias("child_table"),
-        F.get("key_columns", 0).alias("child_column"),
-        F.get("key_values", 0).alias("missing_value"),
-        F.col("row_count").alias("child_rows"),
-    )
-
-
-def _with_verdicts(
-    table: str, rows: Column, keys: Sequence[TableKey], warehouse: Warehouse
-) -> DataFrame:
-    violations = warehouse.table(table)
-    bad_rows = dict(violations.groupBy("key_name").agg(rows).collect())
-    verdicts = {
-        key.name: {"passed": key.name not in bad_rows, "bad_rows": bad_rows.get(key.name, 0)}
-        for key in keys
-    }
+def audit_keys(
+    tables: Tables, keys: Sequence[TableKey], warehouse: Warehouse, *, keep_rows: bool = False
+) -> KeyAudit:
+    """Store the values that break any of the keys and, with ``keep_rows``, their whole rows."""
+    warehouse.commit(Replace(VIOLATING_VALUES, violating_values(tables, keys)))
+    values = warehouse.table(VIOLATING_VALUES)
+    bad_rows = {key.name: 0 for key in keys}
+    bad_rows.update(values.groupBy("key_name").agg(F.sum("row_count")).collect())
+    verdicts = {name: {"passed": count == 0, "bad_rows": count} for name, count in bad_rows.items()}
     warehouse.report("keys", verdicts)
-    return violations
+    if keep_rows:
+        broken = [key for key in keys if bad_rows[key.name]]
+        warehouse.commit(Replace(VIOLATING_ROWS, violating_rows(tables, broken, values)))
+    return KeyAudit(values, bad_rows)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triloom.catalog import query
-from triloom.graph.model import PropertyGraph
+from triloom.graph.model import PropertyGraph, label_set
 from triloom.graph.patterns import Edge, Node, one_hop, two_hops
 from triloom.plans.movies.model import HUB_ACTOR, movie, movie_graph, person, titled
 
@@ -122,3 +122,26 @@ def graph_coactors(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_two_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone who is linked to the same movies as the hub actor, and in what capacity."""
     return colleagues(movie_graph(spark, data_dir), HUB_ACTOR)
+
+
+@query
+def actor_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the hub actor acted in, in order of release."""
+    return filmographies(movie_graph(spark, data_dir), HUB_ACTOR).sort(F.asc_nulls_last("released"))
+
+
+@query
+def actor_coactors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hub actor's co-actors in order of name, once for each movie that they share."""
+    return coactors(movie_graph(spark, data_dir), HUB_ACTOR).sort(F.asc_nulls_last("coactor"))
+
+
+@query
+def graph_edge_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of node each type of edge joins, which shows edges entered the wrong way."""
+    matches = one_hop(movie_graph(spark, data_dir), Node("from"), Edge(direction="out"), Node("to"))
+    return matches.groupBy(
+        label_set("from_labels").alias("src_labels"),
+        F.col("edge_rel_type").alias("rel_type"),
+        label_set("to_labels").alias("dst_labels"),
+    ).agg(F.count("*").alias("edges"))

@@ -109,3 +109,15 @@ def artworks_by_other_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artworks credited to none of the featured artists, uncredited works included."""
     credited = Field("artist").is_not_in(FEATURED_ARTISTS)
     return find(read_table(spark, data_dir, "artworks"), credited, include=CREDIT_FIELDS)
+
+
+@query
+def repeated_artworks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works stored under several ids with all fields alike, as a repeated insert leaves them."""
+    artworks = read_table(spark, data_dir, "artworks")
+    return (
+        artworks.groupBy(*artworks.drop("doc_id").columns)
+        .agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("first_doc_id", "title", "copies")
+    )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from triloom.catalog import query
 from triloom.functions.json import json_record
 from triloom.functions.text import words
-from triloom.operators.keyed import gather
 from triloom.operators.sizing import on_all_cores
 from triloom.operators.sketches import frequent_values
 from triloom.scratch import materialize, new_folder
@@ -43,9 +42,13 @@ def count_words(spark: SparkSession, texts: Texts, folder: str) -> DataFrame:
 
 
 def group_words(spark: SparkSession, texts: Texts, folder: str) -> DataFrame:
-    """Write and return each word with the list ``ones``, which holds a 1 for each occurrence."""
-    pairs = word_rows(as_column_table(spark, texts, "text string")).withColumn("one", F.lit(1))
-    groups = materialize(gather(pairs, "word", "one", "ones"))
+    """Write and return each word with the list ``ones``, which holds a 1 for each occurrence.
+
+    The values are all alike, so they cross the shuffle as a count and are spelled out at the end.
+    """
+    totals = materialize(word_totals(as_column_table(spark, texts, "text string")))
+    ones = F.array_repeat(F.lit(1), F.col("occurrences").cast("int"))
+    groups = totals.select("word", ones.alias("ones"))
     write_lines(groups, json_record("*"), folder)
     return groups
 

@@ -1,12 +1,12 @@
 """Loading delivered files into a warehouse, each file once.
 
-A load commits its rows, its rejects and the names of its files together. The next load passes
-over the files so named, which makes it safe to run again after a stop or on a growing folder.
+A load commits its rows, its rejects and the names of its files together. Its next run passes over
+the files so named, which makes it safe to run again after a stop or on a growing folder.
 """
 
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +26,6 @@ REJECTED_DOCUMENTS = "rejected_documents"
 REJECTED_ROWS = "rejected_rows"
 
 
-def unloaded_lines(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The landing lines of the files that the warehouse has not taken in yet."""
-    if LOADED_FILES not in warehouse:
-        return landing
-    file = ["feed", "file_name"]
-    loaded = warehouse.table(LOADED_FILES).select(*file)
-    return lookup_join(landing, loaded, file, "anti", spread_by="line_id")
-
-
 @contextmanager
 def held(delivery: CsvDelivery) -> Iterator[CsvDelivery]:
     """The delivery, read and split only once for all the outputs of a ``with`` block."""
@@ -42,19 +33,41 @@ def held(delivery: CsvDelivery) -> Iterator[CsvDelivery]:
         yield replace(delivery, lines=lines)
 
 
-def receive(
-    landing: DataFrame, feeds: Iterable[Feed], warehouse: Warehouse, *, every_line: bool = False
-) -> AbstractContextManager[CsvDelivery]:
-    """The new files of ``feeds`` as a ``held`` delivery. Commit its ``receipts`` with its rows."""
-    return held(CsvDelivery.of(unloaded_lines(landing, warehouse), feeds, every_line=every_line))
+@dataclass(frozen=True)
+class Ledger:
+    """One job's entries in the tables of loaded files and of rejects, which all jobs share."""
+
+    warehouse: Warehouse
+    job: str
+
+    def entry(self, table: str, *rows: DataFrame) -> Append:
+        """The action that adds rows to a shared table under this job's name."""
+        return Append(table, union_all(rows).select(F.lit(self.job).alias("job"), "*"), widen=True)
+
+    def entries(self, table: str) -> DataFrame:
+        """This job's rows of a shared table, from all its runs."""
+        return self.warehouse.table(table).where(F.col("job") == self.job).drop("job")
+
+    def new_lines(self, landing: DataFrame) -> DataFrame:
+        """The landing lines of the files that this job has not loaded yet."""
+        if LOADED_FILES not in self.warehouse:
+            return landing
+        file = ["feed", "file_name"]
+        loaded = self.entries(LOADED_FILES).select(*file)
+        return lookup_join(landing, loaded, file, "anti", spread_by="line_id")
 
+    def receive(
+        self, landing: DataFrame, feeds: Iterable[Feed], *, every_line: bool = False
+    ) -> AbstractContextManager[CsvDelivery]:
+        """The new files of ``feeds`` as a ``held`` delivery, to commit with its ``receipts``."""
+        return held(CsvDelivery.of(self.new_lines(landing), feeds, every_line=every_line))
 
-def receipts(delivery: CsvDelivery, *further_rejects: DataFrame) -> list[Append]:
-    """The actions that quarantine a delivery's rejected lines and note its files as loaded."""
-    return [
-        Append(REJECTED_LINES, union_all([delivery.rejects(), *further_rejects])),
-        Append(LOADED_FILES, delivery.file_report(), widen=True),
-    ]
+    def receipts(self, delivery: CsvDelivery, *further_rejects: DataFrame) -> list[Append]:
+        """The actions that quarantine a delivery's rejected lines and note its files as loaded."""
+        return [
+            self.entry(REJECTED_LINES, delivery.rejects(), *further_rejects),
+            self.entry(LOADED_FILES, delivery.file_report()),
+        ]
 
 
 def load_documents(landing: DataFrame, feed: JsonFeed, warehouse: Warehouse) -> DataFrame:
@@ -63,8 +76,9 @@ def load_documents(landing: DataFrame, feed: JsonFeed, warehouse: Warehouse) ->
     Each gets a ``doc_id`` above all stored ones, the declared columns, and ``document``, a variant
     with every delivered member. A collection that lacks any of these columns gains them.
     """
+    ledger = Ledger(warehouse, f"load_{feed.name}")
     first_id = next_id(warehouse.table(feed.name)) if feed.name in warehouse else 1
-    with array_elements(unloaded_lines(landing, warehouse), feed.name) as parsed:
+    with array_elements(ledger.new_lines(landing), feed.name) as parsed:
         elements = numbered(parsed, DOC_ID, start=first_id)
     documents = feed.with_columns(documents_among(elements)).select(
         DOC_ID, *feed.columns, "document", "line_id", "position"
@@ -75,7 +89,7 @@ def load_documents(landing: DataFrame, feed: JsonFeed, warehouse: Warehouse) ->
     )
     warehouse.commit(
         Append(feed.name, documents, widen=True),
-        Append(REJECTED_DOCUMENTS, rejects_among(elements)),
-        Append(LOADED_FILES, files),
+        ledger.entry(REJECTED_DOCUMENTS, rejects_among(elements)),
+        ledger.entry(LOADED_FILES, files),
     )
     return warehouse.table(feed.name)

@@ -89,15 +89,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._version = 0
+        names = Location(spark, f"{self.root}/manifests").names()
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._version = max(versions, default=0)
         self._tables: dict[str, dict] = {}
         self._changes: dict[str, dict] = {}
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
-        names = Location(self.spark, f"{self.root}/manifests").names()
-        self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        while self._manifest_file(self._version + 1).exists():
+            self._version += 1
         if self._version:
             manifest = json.loads(self._manifest_file(self._version).read_text())
             self._tables, self._changes = manifest["tables"], manifest["changes"]

@@ -12,7 +12,7 @@ from triloom.plans.college import model
 from triloom.plans.college.cleansing import INSTRUCTOR_COLUMNS, split_names
 from triloom.plans.copies import warehouse_with
 from triloom.scratch import cached
-from triloom.sinks.loading import REJECTED_LINES, held
+from triloom.sinks.loading import REJECTED_LINES, Ledger, held
 from triloom.sinks.merged import MergedTable
 from triloom.sinks.warehouse import Append, Warehouse
 from triloom.sources.csv_feeds import (
@@ -34,16 +34,16 @@ def ingest_classes(
     landing: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append arriving class lines with integer credits to a table, and quarantine the others."""
-    feed = model.CLASS_FEED.requiring("credits")
+    feed, ledger = model.CLASS_FEED.requiring("credits"), Ledger(warehouse, "class_ingest")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         with held(CsvDelivery.of(batch, [feed])) as delivery:
             commit(
                 Append(ENROLMENTS, delivery.records(feed.name, "line_id")),
-                Append(REJECTED_LINES, delivery.rejects()),
+                ledger.entry(REJECTED_LINES, delivery.rejects()),
             )
 
-    return start_stream(lines_of(landing, [feed]), apply, warehouse, "class_ingest", interval)
+    return start_stream(lines_of(landing, [feed]), apply, warehouse, ledger.job, interval)
 
 
 def upsert_instructors(
@@ -51,17 +51,18 @@ def upsert_instructors(
 ) -> StreamingQuery:
     """Keep the line written last for each instructor, with the name split; quarantine bad lines."""
     feed = model.INSTRUCTOR_FEED.requiring("tid", "name")
+    ledger = Ledger(warehouse, "instructor_upsert")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         with held(CsvDelivery.of(batch, [feed])) as delivery:
             named, unsplittable = split_names(delivery.records(feed.name, *LINE_COLUMNS))
-            rejects = delivery.rejects().unionByName(rejected_lines(unsplittable, F.col("reason")))
+            rejects = delivery.rejects(), rejected_lines(unsplittable, F.col("reason"))
             commit(
                 INSTRUCTORS.update(warehouse, named.select(*INSTRUCTOR_COLUMNS, *WRITING_ORDER)),
-                Append(REJECTED_LINES, rejects),
+                ledger.entry(REJECTED_LINES, *rejects),
             )
 
-    return start_stream(lines_of(landing, [feed]), apply, warehouse, "instructor_upsert", interval)
+    return start_stream(lines_of(landing, [feed]), apply, warehouse, ledger.job, interval)
 
 
 def check_enrolments(

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triloom.catalog import query
+from triloom.operators.sizing import estimated_bytes, on_all_cores
 from triloom.plans.texts.words import word_totals
 from triloom.sinks.merged import MergedTable
 from triloom.sinks.warehouse import Warehouse
-from triloom.sources.tables import stream_table
+from triloom.sources.tables import read_table, stream_table
 from triloom.streaming.batches import Commit, start_stream
 
 LATE_AFTER = timedelta(hours=24)
@@ -70,5 +71,7 @@ def stream_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of each word after all documents have been streamed."""
     warehouse = Warehouse.fresh(spark, "stream_word_count")
-    count_arriving_words(stream_table(spark, data_dir, "documents"), warehouse).awaitTermination()
+    size = estimated_bytes(read_table(spark, data_dir, "documents"))
+    texts = on_all_cores(stream_table(spark, data_dir, "documents"), "doc_id", size)
+    count_arriving_words(texts, warehouse).awaitTermination()
     return WORD_COUNTS.read(warehouse)
