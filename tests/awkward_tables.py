@@ -24,7 +24,7 @@ NAN, INFINITY = float("nan"), float("inf")
 # A third of all draws from a pool take its first value.
 SIDS = ["s0", None, "sid", "", " s1", "S1", *(f"s{n}" for n in range(1, 30))]
 TIDS = ["staff", None, "tid", "", *(f"t{n}" for n in range(12))]
-CNOS = ["GEN101", None, "cno", "", "gen101", "Ａ", "\U0001d400", *(f"C{n}" for n in range(12))]
+CNOS = ["GEN101", None, "cno", "", "gen101", "\uff21", "\U0001d400", *(f"C{n}" for n in range(12))]
 CLASS_NAMES = ["Ways of Reckoning", "Ways of Reckoning (Old)", None, "", 'Say "so", then']
 CREDITS = [3, None, 0, -1, 4, 2**61]
 GRADES = ["A", "A-", "B+", "F", "W", "a", None]
@@ -32,10 +32,13 @@ NAMES = ["Ann Lee", "Lee,Ann", "Lee, Ann", "A B C", "Ann  Lee", "Lee,", ",", "An
 BIRTH_DATES = [
     *("1999-05-10", "1999-5-1", "May-10-1999", "Ma-1-1999", "may-10-1999", "-10-1999", "n-2-2000"),
     *("05/10/1999", "5/1/1999/x", "5/1/99", "1999-02-30", "0000-01-01", "0001-01-01", "2/29/1900"),
-    *("1582-10-10", " 1999-05-10", "1999-05-10 x", "١999-05-10", "1-2/3/2000", "", None),
+    *("1582-10-10", " 1999-05-10", "1999-05-10 x", "\u0661999-05-10", "1-2/3/2000", "", None),
 ]
 STATUSES = ["CUR", "cur", "GRD", None]
-TEXTS = ["the cat", "", " ", None, "a\xa0b c\x1cd\x85e", "zero​width", "The, the \"the\""]
+TEXTS = [
+    *("the cat", "", " ", None),
+    *("a\xa0b\u2028c\x1cd\x85e", "zero\u200bwidth", 'The, the "the"'),
+]
 ARTIST_NAMES = [*FEATURED_ARTISTS, UNKNOWN_ARTIST, None, "", "Zo\xeb", "zo\xeb", "Mo"]
 ARTIST_IDS = [71, 72, None, -1, *range(8)]
 APP_IDS = [f"a{n}" for n in range(60)]
@@ -46,7 +49,13 @@ LABELS = [["Person"], ["Movie"], ["Movie", None], ["Movie", "Person", "Movie"],
 INTEGER_FIELDS = ["3", " 3 ", "+4", "03", "-1", "3.0", "three", "", "\t3", str(2**63), "1e3", "4"]
 DECIMAL_FIELDS = ["4.5", "5", " -0.25 ", "", ".5", "5.", "1e3", "NaN", "0"]
 CSV_POOLS = {
-    "student": {"sid": SIDS, "fname": NAMES, "lname": NAMES, "dob": BIRTH_DATES, "status": STATUSES},
+    "student": {
+        "sid": SIDS,
+        "fname": NAMES,
+        "lname": NAMES,
+        "dob": BIRTH_DATES,
+        "status": STATUSES,
+    },
     "class": {
         "sid": SIDS,
         "cno": CNOS,

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from triloom.catalog import Query, equivalent_sql
 from triloom.sources.tables import SCHEMAS, table_path
 
+Rows = DataFrame | Iterable[Any]
+
 
 def comparable(value: Any) -> Any:
     """A hashable form in which rows, structs and lists from Spark and DuckDB are alike."""
@@ -24,15 +26,17 @@ def comparable(value: Any) -> Any:
     return value
 
 
-def bag(rows: DataFrame | Iterable[Any]) -> Counter:
+def bag(rows: Rows) -> Counter:
     return Counter(map(comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Any], expected: DataFrame | Iterable[Any]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     got, wanted = bag(actual), bag(expected)
     extra, missing = list((got - wanted).items()), list((wanted - got).items())
     if extra or missing:
-        raise AssertionError(f"{len(extra)} extra {extra[:3]}, {len(missing)} missing {missing[:3]}")
+        raise AssertionError(
+            f"{len(extra)} extra rows {extra[:3]}, {len(missing)} missing rows {missing[:3]}"
+        )
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

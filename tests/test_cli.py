@@ -22,7 +22,8 @@ def folder(tmp_path):
 
 def test_list_describes_every_query(capsys):
     main(["list"])
-    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split(":")[0] for line in lines] == list(all_queries())
 
 
 def test_query_writes_its_result(spark, small_data, tmp_path):

@@ -26,7 +26,8 @@ def tagged(table):
 
 @pytest.fixture
 def people(table):
-    return table("doc_id bigint, name string, born int", (5, "Mo", 1950), (2, "Mo", 1960), (3, None, 0))
+    rows = [(5, "Mo", 1950), (2, "Mo", 1960), (3, None, 0)]
+    return table("doc_id bigint, name string, born int", *rows)
 
 
 @pytest.mark.parametrize(
@@ -79,7 +80,8 @@ def test_each_edit_sees_the_one_before(people):
             (7, "Al", None, None, "South"),
         ],
     )
-    assert_same_rows(edited.steps, [(1, 1, 3), (2, 0, 3), (3, 1, 4), (4, 1, 4), (5, 1, 5), (6, 1, 4)])
+    steps = [(1, 1, 3), (2, 0, 3), (3, 1, 4), (4, 1, 4), (5, 1, 5), (6, 1, 4)]
+    assert_same_rows(edited.steps, steps)
 
 
 def test_a_long_list_of_edits(people):
@@ -113,9 +115,11 @@ def test_storing_a_collection_twice_adds_no_copies(table, warehouse):
 
 def test_children_with_different_fields_are_searched_together(table):
     parents = table("id string", ["a"])
+    grades = table("id string, grade string", ("a", "B"))
+    rooms = table("id string, room int", ("a", 7))
     collections = [
-        Collection("graded", "id", parents, {"classes": table("id string, grade string", ("a", "B"))}),
-        Collection("plain", "id", parents, {"classes": table("id string, room int", ("a", 7))}),
+        Collection("graded", "id", parents, {"classes": grades}),
+        Collection("plain", "id", parents, {"classes": rooms}),
         Collection("childless", "id", parents, {}),
     ]
     found = search_children(collections, "classes", Field("grade").equals(None))

@@ -78,15 +78,17 @@ def test_preview_shows_real_rows(spark, awkward_data):
     for name, rows in imported_tables(spark, awkward_data).items():
         records = {row.position: json.loads(row.record) for row in shown if row.table_name == name}
         assert sorted(records) == [1, 2, 3, 4, 5]
-        assert bag([list(map(record.get, rows.columns)) for record in records.values()]) <= bag(rows)
+        parsed = [list(map(record.get, rows.columns)) for record in records.values()]
+        assert bag(parsed) <= bag(rows)
 
 
 def test_exported_records_parse_back(spark, awkward_data):
     exported = {row.row_no: row for row in class_records_export(spark, awkward_data).collect()}
     for row in read_table(spark, awkward_data, "class_rows").collect():
         _, key, record = exported.pop(row.row_no)
-        members = [(name, row[name]) for name in ("cno", "cname", "credits") if row[name] is not None]
-        assert (key, list(json.loads(record).items())) == (row.cno, members)
+        filled = [name for name in ("cno", "cname", "credits") if row[name] is not None]
+        assert list(json.loads(record).items()) == [(name, row[name]) for name in filled]
+        assert key == row.cno
     assert not exported
 
 
@@ -136,7 +138,8 @@ def test_recommendations_do_not_depend_on_partitioning(spark, awkward_data, requ
 def test_short_lists_are_filled_with_the_most_taken_classes(table, warehouse):
     choices = {"pair": "AB", "half": "A", "loner": "Z", "keen": "ACDEFGQ", "c": "C", "d": "D"}
     pairs = [(sid, cno) for sid, classes in choices.items() for cno in classes]
-    class_rows = table("row_no int, sid string, cno string", *((n, *p) for n, p in enumerate(pairs)))
+    rows = [(row_no, *pair) for row_no, pair in enumerate(pairs)]
+    class_rows = table("row_no int, sid string, cno string", *rows)
     checked_hits(class_rows, recommendations.recommend_classes(class_rows, warehouse))
 
 

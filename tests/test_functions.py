@@ -70,7 +70,7 @@ def test_strict_dates(check):
 
 
 def test_numbers_are_read_strictly(check):
-    refused = dict.fromkeys(["three", "1e3", "NaN", "3d", "\t3", "3\n", ".5", "5.", "٣", ""])
+    refused = dict.fromkeys(["three", "1e3", "NaN", "3d", "\t3", "3\n", ".5", "5.", "\u0663", ""])
     limits = {str(2**63): None, str(-(2**63)): -(2**63)}
     check(integer, {" 3 ": 3, "03": 3, "+4": 4, "3.0": None, **limits, **refused})
     check(decimal_number, {" -0.25": -0.25, "7": 7.0, **refused})
@@ -102,7 +102,8 @@ def test_csv_fields_of_a_very_long_line(check):
 
 def test_json_array_must_be_the_whole_text(check):
     broken = ["", "{}", "null", '"[]"', "[1,]", "[1", "[1]]", "[1] x", "[1],[2]", "['a']", "[NaN]"]
-    check(lambda text: F.array_size(json_array(text)), {" [] ": 0, "[1, {}]": 2} | dict.fromkeys(broken))
+    sizes = {" [] ": 0, "[1, {}]": 2, **dict.fromkeys(broken)}
+    check(lambda text: F.array_size(json_array(text)), sizes)
 
 
 def test_json_values_are_not_coerced(check):

@@ -134,7 +134,8 @@ def test_shortest_path_along_a_chain(islands, table, at_scale, length):
 
 @pytest.mark.parametrize("target", [2001, -1], ids=["other_island", "missing_node"])
 def test_no_path_gives_no_rows(islands, table, target):
-    assert shortest_path(islands.on_spark(table), F.col(NODE) == 1000, F.col(NODE) == target).isEmpty()
+    path = shortest_path(islands.on_spark(table), F.col(NODE) == 1000, F.col(NODE) == target)
+    assert path.isEmpty()
 
 
 def test_components(islands, table, at_scale):

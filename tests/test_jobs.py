@@ -37,7 +37,7 @@ def sizes(warehouse, *names) -> dict[str, int]:
 
 
 def text_lines(folder) -> list[str]:
-    return [line for file in Path(folder).glob("part-*") for line in file.read_text().split("\n")[:-1]]
+    return "".join(file.read_text() for file in Path(folder).glob("part-*")).split("\n")[:-1]
 
 
 def test_lines_of_a_file_read_in_blocks_are_numbered_in_order(spark, tmp_path):
@@ -55,7 +55,7 @@ def test_rejected_lines_carry_file_number_and_reason(spark, warehouse):
     reasons = ["too_few_fields", "too_many_fields", "bad_quoting", "bad_credits"]
     assert_same_rows(
         warehouse.table("rejected_lines").drop("job"),
-        [("class", "day1", at, lines[at - 1], reason) for at, reason in enumerate(reasons, start=4)],
+        [("class", "day1", at, lines[at - 1], reason) for at, reason in enumerate(reasons, 4)],
     )
     assert_same_rows(warehouse.table("raw_class").drop("line_id"), [("s", "C", "N", 3, "A")])
 
@@ -68,7 +68,7 @@ def test_two_jobs_on_one_warehouse_each_load_a_file(spark, warehouse):
 
 
 @pytest.mark.parametrize("commit", [1, 2])
-def test_stopped_college_flow_finishes_without_doubling(spark, small_data, warehouse, stopping, commit):
+def test_stopped_college_flow_doubles_no_row(spark, small_data, warehouse, stopping, commit):
     landing = read_table(spark, small_data, "landing_lines")
     with stopping(commit, after=True):
         loads.load_and_clean(landing, warehouse)
@@ -84,18 +84,26 @@ def test_stopped_remodel_finishes_the_swap(spark, small_data, stopping, commit):
     with stopping(commit):
         normalise.remodel(warehouse, outdated)
     warehouse.refresh()
-    assert_matches_sql(normalise.remodel(warehouse, outdated), normalise.college_remodel, small_data)
+    counts = normalise.remodel(warehouse, outdated)
+    assert_matches_sql(counts, normalise.college_remodel, small_data)
     assert "class_rows" not in warehouse
 
 
 def test_each_key_is_reported_as_passed_or_failed(table, warehouse):
-    tables = {"students": table("sid string", ["a"], ["a"]), "instructors": table("tid string", ["t"])}
-    audit_keys(tables, normalise.IMPORTED_PRIMARY_KEYS[:2], warehouse)
+    tables = {
+        "students": table("sid string", ["a"], ["a"], [None], ["b"]),
+        "instructors": table("tid string", ["t"]),
+    }
+    audit_keys(tables, normalise.IMPORTED_PRIMARY_KEYS[:2], warehouse, keep_rows=True)
     (report,) = Path(warehouse.root, "reports").glob("keys-*.json")
     assert json.loads(report.read_text()) == {
-        "students(sid)": {"passed": False, "bad_rows": 2},
+        "students(sid)": {"passed": False, "bad_rows": 3},
         "instructors(tid)": {"passed": True, "bad_rows": 0},
     }
+    assert_same_rows(
+        warehouse.table("key_violating_rows").select("reason", "record"),
+        [("duplicate_key", '{"sid":"a"}'), ("duplicate_key", '{"sid":"a"}'), ("null_key", "{}")],
+    )
 
 
 def test_catalog_files_give_the_same_documents_in_any_order(spark, warehouse):
@@ -103,7 +111,8 @@ def test_catalog_files_give_the_same_documents_in_any_order(spark, warehouse):
     older = landing_of(spark, {"catalog": ["header", "C1,Old,3", "C2,Kept,4"]}, day=1)
     for landing in (newer, older, older.union(newer)):
         stored = documents.upsert_catalog(landing, warehouse)
-    assert_same_rows(stored.select("cno", "cname", "credits"), [("C1", None, None), ("C2", "Kept", 4)])
+    expected = [("C1", None, None), ("C2", "Kept", 4)]
+    assert_same_rows(stored.select("cno", "cname", "credits"), expected)
     assert_same_rows(warehouse.table("rejected_lines").select("reason"), [["missing_cno"]])
 
 

@@ -43,7 +43,8 @@ def test_salted_lookup_equals_a_plain_join(table, at_scale, how):
     rows = table("id int, key string", *enumerate(keys))
     lookup = table("key string, value int", ("hot", 1), ("hot", 2), ("a", 3), (None, 4))
     assert len(HotKeys.of(rows, "key").weights) == 3
-    assert_same_rows(lookup_join(rows, lookup, "key", how, spread_by="id"), rows.join(lookup, "key", how))
+    salted = lookup_join(rows, lookup, "key", how, spread_by="id")
+    assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
 def test_salted_pairs_equal_a_plain_join(table, at_scale):
@@ -64,8 +65,9 @@ def test_join_keys_of_different_types_are_refused(table):
 
 
 def test_latest_row_is_taken_whole(table):
-    rows = table("key string, at int, a int, b int", ("x", 1, 9, 9), ("x", 2, None, 1), (None, 3, 5, 5))
-    assert_same_rows(latest_per_key(rows, "key", "at"), [("x", 2, None, 1), (None, 3, 5, 5)])
+    latest = [("x", 2, None, 1), (None, 3, 5, 5)]
+    rows = table("key string, at int, a int, b int", ("x", 1, 9, 9), *latest)
+    assert_same_rows(latest_per_key(rows, "key", "at"), latest)
 
 
 def test_gathered_values_keep_repeats_and_nulls(table):
@@ -123,12 +125,15 @@ def test_union_sizes_equal_set_unions(table, at_scale):
     chance = random.Random(3)
     sets = {name: set(chance.sample(range(40), chance.randrange(20))) for name in range(12)}
     owned = {owner: {0, *chance.sample(range(14), chance.randrange(10))} for owner in range(15)}
-    held = {owner: [sets.get(name, set()) for name in names] for owner, names in owned.items()}
+    holdings = [(owner, name) for owner in owned for name in owned[owner]]
+    members = [(name, member) for name in sets for member in sets[name]]
+    listed = defaultdict(list)
+    for owner, name in holdings:
+        listed[owner] += sets.get(name, ())
     sizes = overlap.union_sizes(
-        table("owner int, set_id int", *((o, name) for o, names in owned.items() for name in names)),
-        table("set_id int, member int", *((name, m) for name in sets for m in sets[name])),
+        table("owner int, set_id int", *holdings), table("set_id int, member int", *members)
     )
-    expected = [(o, sum(map(len, own)), len(set().union(*own))) for o, own in held.items() if any(own)]
+    expected = [(owner, len(own), len(set(own))) for owner, own in listed.items() if own]
     assert_same_rows(sizes, expected)
 
 

@@ -40,7 +40,9 @@ STREAMS = [
 @pytest.mark.parametrize(
     ("query", "job", "source", "output"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS]
 )
-def test_shuffled_batches_and_stops(spark, awkward_data, tmp_path, stopping, query, job, source, output):
+def test_shuffled_batches_and_stops(
+    spark, awkward_data, tmp_path, stopping, query, job, source, output
+):
     rows = pq.read_table(table_path(awkward_data, source))
     order = np.random.default_rng(7).permutation(len(rows))
     parts = np.split(order, [1, len(rows) // 3, len(rows) // 2])

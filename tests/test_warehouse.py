@@ -56,7 +56,7 @@ def test_a_job_that_missed_a_commit_is_refused(spark, table, warehouse):
 
 
 def test_a_merged_table_is_rewritten_only_now_and_then(table, warehouse):
-    totals = MergedTable("t", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), max_pending=2)
+    totals = MergedTable("t", lambda rows: rows.groupBy("k").sum("n").toDF("k", "n"), max_pending=2)
     folders = []
     for _ in range(5):
         warehouse.commit(totals.update(warehouse, table("k string, n bigint", ("x", 1), ("x", 1))))

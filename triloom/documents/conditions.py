@@ -54,7 +54,14 @@ class Field:
     def is_in(self, values: Iterable[Any]) -> Condition:
         """Equal to at least one of ``values``."""
         values = list(values)
-        listed = self._matches(lambda value: value.isin([v for v in values if v is not None]))
+        known = [value for value in values if value is not None]
+
+        def is_listed(documents: DataFrame) -> Column:
+            if self.is_array_in(documents):
+                return F.arrays_overlap(self.of(documents), F.lit(known))
+            return self.of(documents).isin(known)
+
+        listed = Condition(is_listed)
         if None not in values:
             return listed
         missing = Condition(lambda documents: self.of(documents).isNull())

@@ -111,7 +111,8 @@ def apply_edits(
             documents = materialize(documents)
         marked = edit.mark(documents)
         watched = [
-            F.count_if(stays & where.on(marked)).alias(name) for name, where in (watch or {}).items()
+            F.count_if(stays & where.on(marked)).alias(name)
+            for name, where in (watch or {}).items()
         ]
         counts = marked.agg(
             F.count(CHANGE).alias("affected_docs"), F.count_if(stays).alias("total_docs"), *watched

@@ -51,7 +51,7 @@ class Location:
         return not target.exists() and self._system.rename(self._path, target._path)
 
     def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the session's JVM ends."""
+        """Create this folder, which must be new, and have it removed when the JVM ends."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)

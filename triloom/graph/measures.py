@@ -7,8 +7,9 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triloom.graph.adjacency import Adjacency, adjacency, adjacency_of, is_own, simple_edges
+from triloom.graph.adjacency import Adjacency, adjacency, adjacency_of, simple_edges
 from triloom.graph.model import ENDS, PropertyGraph
+from triloom.operators.sizing import task_count
 from triloom.operators.skew import HotKeys, lookup_join
 from triloom.scratch import materialize, materialize_measuring
 
@@ -41,7 +42,8 @@ def connected_components(graph: PropertyGraph) -> DataFrame:
 
     roots = passes.pop()
     for labels in reversed(passes):
-        merged = lookup_join(labels, roots.toDF("label", "root"), "label", "left", spread_by="node_id")
+        later = roots.toDF("label", "root")
+        merged = lookup_join(labels, later, "label", "left", spread_by="node_id")
         roots = merged.select("node_id", F.coalesce("root", "label").alias("label"))
     roots = materialize(roots)
     components = roots.groupBy("label").agg(
@@ -60,12 +62,10 @@ def _local_labels(neighbours: Adjacency, nodes: DataFrame, seed: int) -> DataFra
 
 def _contracted(neighbours: Adjacency, labels: DataFrame) -> DataFrame:
     """The edges between different labels, with the labels as their ends."""
-    halves = neighbours.send(labels.toDF("node_id", "src")).where(F.col("sender") < F.col("node_id"))
-    return simple_edges(
-        lookup_join(
-            halves, labels.toDF("node_id", "dst"), "node_id", spread_by="edge_id", hot=neighbours.hubs
-        )
-    )
+    sources, targets = labels.toDF("node_id", "src"), labels.toDF("node_id", "dst")
+    halves = neighbours.send(sources).where(F.col("sender") < F.col("node_id"))
+    edges = lookup_join(halves, targets, "node_id", spread_by="edge_id", hot=neighbours.hubs)
+    return simple_edges(edges)
 
 
 def page_rank(graph: PropertyGraph, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -75,8 +75,8 @@ def page_rank(graph: PropertyGraph, damping: float = 0.85, tolerance: float = 0.
     node's neighbours. If no node misses its equation by more than ``tolerance * (1 - damping)``,
     every score is within the share ``tolerance`` of the solution; the iteration ends only then.
 
-    On an undirected graph the system's eigenvalues are real and within ``±damping``, so Chebyshev
-    acceleration applies. It needs about a third of the steps that plain iteration does.
+    On an undirected graph the system's eigenvalues are real and no larger than ``damping``, so
+    Chebyshev acceleration applies. It needs about a third of the steps that plain iteration does.
     """
     target = tolerance * (1 - damping)
     gain_per_step = math.log(damping / (1 - math.sqrt(1 - damping**2)))
@@ -104,7 +104,9 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
-def _rank_step(neighbours: Adjacency, guesses: DataFrame, damping: float, weight: float) -> DataFrame:
+def _rank_step(
+    neighbours: Adjacency, guesses: DataFrame, damping: float, weight: float
+) -> DataFrame:
     """Put the guesses into the equation for ``score``, and overshoot that by ``weight``."""
     received = (
         neighbours.send(guesses.select("node_id", "neighbours", "guess", "last_guess"))

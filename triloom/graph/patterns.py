@@ -60,7 +60,8 @@ def oriented(edges: DataFrame, direction: Direction, tail: str, head: str) -> Da
 
 def one_hop(graph: PropertyGraph, start: Node, edge: Edge, end: Node) -> DataFrame:
     """All matches of start, edge, end. Put the more selective node first: it is joined first."""
-    return _with_node(graph, _with_node(graph, _walks(graph, start, edge, end), start, edge), end, edge)
+    from_start = _with_node(graph, _walks(graph, start, edge, end), start, edge)
+    return _with_node(graph, from_start, end, edge)
 
 
 def two_hops(

@@ -30,7 +30,8 @@ def reload_graph(export: PropertyGraph, warehouse: Warehouse) -> DataFrame:
     """
     with cached(export.judged_edges()) as edges:
         whole = PropertyGraph(export.nodes, edges.where(F.col("reason").isNull()).drop("reason"))
-        graph = store_graph(whole, warehouse, Replace(REJECTED_EDGES, edges.dropna(subset="reason")))
+        quarantine = Replace(REJECTED_EDGES, edges.dropna(subset="reason"))
+        graph = store_graph(whole, warehouse, quarantine)
     node_counts = graph.nodes.agg(
         F.lit("node").alias("element"),
         F.count("*").alias("loaded_rows"),
@@ -48,7 +49,7 @@ def reload_graph(export: PropertyGraph, warehouse: Warehouse) -> DataFrame:
 
 
 def delete_nodes(warehouse: Warehouse, where: Column | None = None) -> dict[str, int]:
-    """Remove matching nodes and their edges from the stored graph, or all of it; report how many."""
+    """Remove the matching stored nodes, or all, with their edges, and report how many."""
     old = stored_graph(warehouse)
     new = store_graph(old.detach_delete(where), warehouse)
     counts = count_table(

@@ -22,7 +22,7 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     The condition and all values see the old row. A new column is null on the other rows.
     """
     old = {name: column(name) for name in rows.columns}
-    new = {name: F.when(condition, value).otherwise(old.get(name)) for name, value in values.items()}
+    new = {name: F.when(condition, values[name]).otherwise(old.get(name)) for name in values}
     return rows.withColumns({**new, CHANGE: F.when(condition, "updated")})
 
 

@@ -37,7 +37,7 @@ def fetch_by_key(
     spread_by: Key | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Extend each wanted row by the one row of ``keyed`` with its key; ``flag`` says if one exists."""
+    """Extend each wanted row by the one ``keyed`` row with its key; ``flag`` says if it exists."""
     marked = keyed.select(F.lit(True).alias(flag), "*")
     fetched = lookup_join(wanted, marked, key, "left", spread_by=spread_by, hot=hot)
     return fetched.withColumn(flag, holds(F.col(flag)))

@@ -63,5 +63,5 @@ def top_per_group(rows: DataFrame, group: Key, count: int, *order: Column | str)
 
     Spark applies the limit in each task before the shuffle, so a hot group arrives small.
     """
-    window = Window.partitionBy(*key_columns(group)).orderBy(*order)
-    return rows.withColumn("position", F.row_number().over(window)).where(F.col("position") <= count)
+    position = F.row_number().over(Window.partitionBy(*key_columns(group)).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)

@@ -77,7 +77,8 @@ def top_partners(links: DataFrame, count: int) -> DataFrame:
 
 
 def _ballots_of_narrow(links: DataFrame) -> DataFrame:
-    baskets = links.groupBy(F.col("basket").alias("voter")).agg(F.collect_list("item").alias("names"))
+    """Only for links that were checked to have no wide basket, which bounds every array."""
+    baskets = links.groupBy("basket").agg(F.collect_list("item")).toDF("voter", "names")
     ballots = baskets.withColumn("owner", F.explode("names"))
     return ballots.withColumn("names", F.array_remove("names", F.col("owner")))
 

@@ -45,7 +45,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Fit rows to a schema by column name. Unnamed columns become null; unknown ones are refused."""
+    """Fit rows to a schema by name. Unnamed columns become null; unknown ones are refused."""
     unknown = [name for name in rows.columns if name not in schema.names]
     if unknown:
         raise ValueError(f"the table has no column {', '.join(unknown)}")

@@ -18,7 +18,8 @@ class Screened(NamedTuple):
 
 def screen(rows: DataFrame, passes: Column, reason: str) -> Screened:
     """Accept the rows for which ``passes`` is true and reject the others for ``reason``."""
-    return Screened(rows.where(passes), rows.where(~holds(passes)).withColumn("reason", F.lit(reason)))
+    rejected = rows.where(~holds(passes)).withColumn("reason", F.lit(reason))
+    return Screened(rows.where(passes), rejected)
 
 
 def quarantine_rows(table_name: str, rejected: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Estimates from mergeable sketches: one pass, and a shuffle that does not grow with the data."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.functions.logic import column
+from triloom.operators.rows import union_all
 from triloom.operators.skew import Key, key_columns
+from triloom.sources.literals import as_column_table
 
 # 2^14 registers give a standard error of 0.8%.
 _CARDINALITY_PRECISION = 14
@@ -17,23 +19,28 @@ _QUANTILE_ACCURACY = 1_000
 _MERGE_GROUPS = 256
 
 
-def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_profile(rows: DataFrame) -> DataFrame:
     """For each column: the exact numbers of rows and nulls, and an estimate of distinct values."""
 
-    def profile(name: str):
+    def summary(name: str) -> Column:
         value = column(name)
         # Hashing makes every type fit the sketch, which would also pass over empty strings.
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        sketch = F.hll_sketch_agg(hashed, _CARDINALITY_PRECISION)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.hll_sketch_agg(hashed, _CARDINALITY_PRECISION).alias("sketch"),
         )
 
-    profiles = rows.agg(F.array(*map(profile, columns)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    summaries = rows.groupBy(_merge_group()).agg(F.array(*map(summary, rows.columns)).alias("all"))
+    every_column = as_column_table(rows.sparkSession, rows.columns, "column_name string")
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "null_count")]
+    return (
+        union_all([every_column, summaries.select(F.inline("all"))])
+        .groupBy("column_name")
+        .agg(*counts, F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
+    )
 
 
 def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
@@ -46,7 +53,7 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     most = F.lit(math.ceil(2 / share))
     partial = (
         rows.where(column(name).isNotNull())
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy(_merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", column(name), counters).alias("sketch"),
             F.count("*").alias("total"),
@@ -74,3 +81,7 @@ def quantiles_by(
     summary = rows.groupBy(*keys).agg(F.count(value).alias("value_count"), estimates.alias("_all"))
     named = [F.get("_all", index).alias(name) for index, name in enumerate(quantiles)]
     return summary.select(*keys, "value_count", *named)
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group")

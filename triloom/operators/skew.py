@@ -8,7 +8,7 @@ other rows join as usual, and without hot keys the plan is a plain join.
 """
 
 from collections.abc import Collection, Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType, StringType
 from triloom.functions.logic import column
 from triloom.operators.rows import union_all
 from triloom.operators.sizing import is_broadcast_sized
-from triloom.session import shuffle_partitions
+from triloom.session import concurrently, shuffle_partitions
 
 Key = str | Sequence[str]
 
@@ -76,8 +76,8 @@ def with_salt(
     by all their plain values and the partition they are read in. A retried task deals them alike.
     """
     salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    plain = [column(field.name) for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)]
-    identity = key_columns(spread_by) if spread_by else [*plain, F.spark_partition_id()]
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES))
+    identity = key_columns(spread_by or [*map(column, plain), F.spark_partition_id()])
     salt = F.lit(0)
     if dealt:
         salt = F.when(_is_among(key, dealt), F.pmod(F.hash(*identity), salts)).otherwise(salt)
@@ -128,7 +128,8 @@ def pair_join(
     """
     keys = _shared_key(left, right, on)
     sides = hot or (HotKeys.of(left, keys), HotKeys.of(right, keys))
-    left_hot, right_hot = (side.weights for side in sides)
+    searches = [partial(getattr, side, "weights") for side in sides]
+    left_hot, right_hot = concurrently(left.sparkSession, searches)
     if not left_hot and not right_hot:
         return left.join(right, keys)
     left_heavy = {key for key, weight in left_hot.items() if weight > right_hot.get(key, 0)}

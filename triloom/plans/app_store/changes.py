@@ -113,8 +113,8 @@ def halve_prices(warehouse: Warehouse, campaign: str) -> DataFrame:
 
     Returns the plans as the campaign left them, with the flag ``updated``.
     """
-    price = F.col("price")
-    halved = update_where(warehouse.table("pricing_plans"), is_positive(price), {"price": price / 2})
+    stored, price = warehouse.table("pricing_plans"), F.col("price")
+    halved = update_where(stored, is_positive(price), {"price": price / 2})
     written = warehouse.commit(Replace("pricing_plans", halved), change=f"halve-prices-{campaign}")
     plans = written["pricing_plans"]
     warehouse.report("halved_prices", count_changes(plans, "updated"))
@@ -123,7 +123,7 @@ def halve_prices(warehouse: Warehouse, campaign: str) -> DataFrame:
 
 @query
 def app_store_add_apps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add delivered apps to a copy of the store, each whole or not at all, and say which went in."""
+    """Add delivered apps to a copy of the store, each whole or not at all, with the outcomes."""
     warehouse = model.store_copy(spark, data_dir, "app_store_add_apps")
     return add_apps(read_table(spark, data_dir, "landing_lines"), warehouse)
 

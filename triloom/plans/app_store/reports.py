@@ -39,9 +39,10 @@ def listings(store: Tables) -> DataFrame:
     features = lookup_join(features, plans.select(*plan_key), plan_key, "semi", hot=hot)
     plans = attach_list(plans, gather(features, plan_key, "feature", "features"), plan_key)
     categories = of_known_apps(model.memberships(store["apps_categories"]), "category_id")
+    category_lists = gather(categories, "app_id", "category_id", "category_ids")
     benefits = store["key_benefits"].groupBy("app_id").agg(F.count("*").alias("benefits"))
 
-    documents = attach_list(apps, gather(categories, "app_id", "category_id", "category_ids"), "app_id")
+    documents = attach_list(apps, category_lists, "app_id")
     documents = documents.join(benefits, "app_id", "left").fillna({"benefits": 0})
     return nest(documents, plans, "app_id", "plans").withColumnRenamed("app_id", "id")
 
@@ -74,7 +75,7 @@ def category_summary(store: Tables) -> DataFrame:
 
 
 def price_spread(store: Tables) -> DataFrame:
-    """For each category: the exact number of paid plans, and estimated quantiles of their prices."""
+    """For each category: the exact number of paid plans, and estimated price quantiles."""
     paid = store["pricing_plans"].where(is_positive_finite(F.col("price"))).drop("title")
     categories = store["apps_categories"]
     prices = pair_join(

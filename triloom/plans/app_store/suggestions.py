@@ -32,14 +32,14 @@ _SMOOTHING = 20
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``cues`` has ``term``, ``category_id`` and ``votes``; ``sizes`` has each category's ``apps``."""
+    """Two tables by ``category_id``: each ``term`` with its ``votes``, and a count of ``apps``."""
 
     cues: DataFrame
     sizes: DataFrame
 
     @classmethod
     def fit(cls, texts: DataFrame, labels: DataFrame) -> "CategoryModel":
-        """Learn from rows of ``app_id`` and ``text``, and distinct ``app_id`` and ``category_id``."""
+        """Learn from the ``text`` rows and distinct ``category_id`` rows of each ``app_id``."""
         sizes, label_count = materialize_measuring(
             labels.groupBy("category_id").agg(F.count("*").alias("apps")), F.sum("apps")
         )

@@ -44,7 +44,8 @@ def repair_birth_dates(students: DataFrame) -> Screened:
     """Turn the text in ``dob`` into a date; reject rows where it is none."""
     dated = computed_once(students, "_date", repaired_date(F.col("dob")))
     accepted, rejected = screen(dated, F.col("_date").isNotNull(), "unusable_dob")
-    return Screened(accepted.withColumn("dob", F.col("_date")).drop("_date"), rejected.drop("_date"))
+    repaired = accepted.withColumn("dob", F.col("_date"))
+    return Screened(repaired.drop("_date"), rejected.drop("_date"))
 
 
 class SplitClasses(NamedTuple):

@@ -126,9 +126,11 @@ def student_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_class_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student row paired with every class row of the same student id."""
     tables = model.imported_tables(spark, data_dir)
-    students = model.of_people(tables["students"], "sid").withColumnRenamed("row_no", "student_row_no")
-    classes = model.of_people(tables["class_rows"], "sid").withColumnRenamed("row_no", "class_row_no")
     row_numbers = ("student_row_no", "class_row_no")
+    students, classes = (
+        model.of_people(tables[name], "sid").withColumnRenamed("row_no", row_no)
+        for name, row_no in zip(("students", "class_rows"), row_numbers)
+    )
     return pair_join(students, classes, "sid", spread_by=row_numbers).select(
         *row_numbers, "sid", "fname", "lname", "cno", "cname", "credits", "grade"
     )

@@ -24,7 +24,11 @@ def college_graph(imported: Tables) -> PropertyGraph:
     """
     tables = model.without_headers(imported)
     wide, teaches = tables["class_rows"], tables["teaches"]
-    sources = {"sid": tables["students"], "tid": tables["instructors"], "cno": wide.drop("sid", "grade")}
+    sources = {
+        "sid": tables["students"],
+        "tid": tables["instructors"],
+        "cno": wide.drop("sid", "grade"),
+    }
     nodes = union_all(
         model.latest_rows(rows, key).select(
             _node_id(key).alias("node_id"), F.lit([LABELS[key]]).alias("labels"), "*"

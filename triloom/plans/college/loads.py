@@ -41,8 +41,8 @@ def load_raw(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append new files of the four feeds to ``raw_FEED`` tables; return what every file gave."""
     ledger = Ledger(warehouse, "load_raw")
     with ledger.receive(landing, RAW_FEEDS) as delivery:
-        tables = [Append(f"raw_{feed}", delivery.records(feed, "line_id")) for feed in delivery.feeds]
-        warehouse.commit(*tables, *ledger.receipts(delivery))
+        raw = [Append(f"raw_{feed}", delivery.records(feed, "line_id")) for feed in delivery.feeds]
+        warehouse.commit(*raw, *ledger.receipts(delivery))
     return ledger.entries(LOADED_FILES)
 
 

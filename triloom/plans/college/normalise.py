@@ -168,4 +168,5 @@ def class_variant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.max("row_no").alias("last_row_no"))
     )
     counts = variants.groupBy("cno").agg(F.count("*").alias("variants"))
-    return lookup_join(variants, counts.where(F.col("variants") > 1), "cno", spread_by="last_row_no")
+    disputed = counts.where(F.col("variants") > 1)
+    return lookup_join(variants, disputed, "cno", spread_by="last_row_no")

@@ -38,7 +38,8 @@ def transcripts(tables: Tables, grade_points: Mapping[str, float]) -> DataFrame:
     credits count as classes, but not towards the average.
     """
     class_rows = tables["class_rows"].drop("cname")
-    scale = literal_table(class_rows.sparkSession, grade_points.items(), "grade string, points double")
+    spark = class_rows.sparkSession
+    scale = literal_table(spark, grade_points.items(), "grade string, points double")
     credits = F.when(F.col("points").isNotNull() & (F.col("credits") > 0), F.col("credits"))
     totals = (
         model.latest_rows(class_rows, "sid", "cno")
@@ -55,7 +56,7 @@ def transcripts(tables: Tables, grade_points: Mapping[str, float]) -> DataFrame:
 
 
 def teaching_load(tables: Tables) -> DataFrame:
-    """Each instructor's ``classes``, the ``enrolments`` in them, and their ``distinct_students``."""
+    """Each instructor's ``classes``, with their ``enrolments`` and ``distinct_students``."""
     taught = model.distinct_links(tables["teaches"], "tid")
     enrolled = materialize(model.distinct_links(tables["class_rows"], "sid"))
     audiences = union_sizes(taught.toDF("owner", "set_id"), enrolled.toDF("member", "set_id"))

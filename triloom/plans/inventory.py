@@ -49,6 +49,6 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and estimated distinct values of each college column, to spot candidate keys."""
     return union_all(
-        column_profile(rows, rows.drop("row_no").columns).select(F.lit(name).alias("table_name"), "*")
+        column_profile(rows.drop("row_no")).select(F.lit(name).alias("table_name"), "*")
         for name, rows in imported_tables(spark, data_dir).items()
     )

@@ -23,7 +23,7 @@ def load_artworks(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 @query
 def artists_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered arrays of artists into a new collection, and return their known fields."""
+    """Load delivered arrays of artists into a new collection, and return their known fields."""
     landing = read_table(spark, data_dir, "landing_lines")
     artists = load_artists(landing, Warehouse.fresh(spark, "artists_json_load"))
     return artists.select("line_id", "position", *ARTISTS_FEED.columns)
@@ -31,7 +31,7 @@ def artists_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def artworks_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered arrays of artworks into a new collection, and return their known fields."""
+    """Load delivered arrays of artworks into a new collection, and return their known fields."""
     landing = read_table(spark, data_dir, "landing_lines")
     artworks = load_artworks(landing, Warehouse.fresh(spark, "artworks_json_load"))
     return artworks.select("line_id", "position", *ARTWORKS_FEED.columns)

@@ -113,7 +113,7 @@ def artworks_by_other_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def repeated_artworks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The works stored under several ids with all fields alike, as a repeated insert leaves them."""
+    """The works stored under several ids with all fields alike, as after a repeated insert."""
     artworks = read_table(spark, data_dir, "artworks")
     return (
         artworks.groupBy(*artworks.drop("doc_id").columns)

@@ -17,7 +17,9 @@ FROM marked
 UNION ALL
 SELECT 2, 1, count(*), count(*) FILTER (american AND NOT (unknown AND first)) FROM marked
 UNION ALL
-SELECT 3, count(*) FILTER (featured), count(*), count(*) FILTER (american AND NOT (unknown AND first))
+SELECT
+    3, count(*) FILTER (featured), count(*),
+    count(*) FILTER (american AND NOT (unknown AND first))
 FROM marked
 UNION ALL
 SELECT

@@ -51,7 +51,8 @@ class InferredTypes:
     def typed(self, feed: Feed) -> Feed:
         """The feed with the types that were found for its columns."""
         positions = enumerate(feed.columns, start=1)
-        return replace(feed, columns={name: self.column(feed.name, at)[0] for at, name in positions})
+        types = {name: self.column(feed.name, position)[0] for position, name in positions}
+        return replace(feed, columns=types)
 
 
 def infer_types(delivery: CsvDelivery) -> InferredTypes:

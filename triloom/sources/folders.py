@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from triloom.operators.rows import union_all
 from triloom.scratch import materialize
+from triloom.sources.csv_feeds import LINE_COLUMNS
 
 
 def csv_folder_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -19,7 +20,8 @@ def csv_folder_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFra
     A large file is read in many blocks at once. Each block counts its own lines, and only those
     counts are added up along the file, so no task sees a whole file.
     """
-    lines = materialize(_read_text(spark, folders).withColumn("seq", F.monotonically_increasing_id()))
+    text = _read_text(spark, folders)
+    lines = materialize(text.withColumn("seq", F.monotonically_increasing_id()))
     block = ["feed", "file_name", "block_start"]
     along_file = Window.partitionBy("feed", "file_name").orderBy("block_start")
     shifts = (
@@ -53,6 +55,4 @@ def _read_text(
 def _landing_lines(lines: DataFrame, line_no: Column) -> DataFrame:
     """Ids rise from a 62-bit hash of the file's path, so a line has the same id in every run."""
     line_id = F.shiftrightunsigned(F.xxhash64("feed", "file_name"), 2) + line_no
-    return lines.select(
-        line_id.alias("line_id"), "feed", "file_name", line_no.alias("line_no"), "line", "written_at"
-    )
+    return lines.withColumns({"line_id": line_id, "line_no": line_no}).select(*LINE_COLUMNS)

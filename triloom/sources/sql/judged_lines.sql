@@ -2,7 +2,8 @@
 WITH numbers AS (
     SELECT
         *,
-        [if(regexp_full_match(x, ' *[+-]?[0-9]+ *'), try_cast(x AS BIGINT), NULL) FOR x IN f] AS ints,
+        [if(regexp_full_match(x, ' *[+-]?[0-9]+ *'), try_cast(x AS BIGINT), NULL) FOR x IN f]
+            AS ints,
         [
             if(regexp_full_match(x, ' *[+-]?[0-9]+(\.[0-9]+)? *'), try_cast(x AS DOUBLE), NULL)
             FOR x IN f

@@ -22,7 +22,9 @@ LATE_AFTER = timedelta(hours=24)
 
 # Counts only rise, so of a key's stored rows the one with the greatest count is the current one.
 WORD_COUNTS = MergedTable.latest_wins("word_counts", "word", "occurrences")
-DAILY_DELIVERIES = MergedTable.latest_wins("daily_deliveries", ["feed", "written_day"], "line_count")
+DAILY_DELIVERIES = MergedTable.latest_wins(
+    "daily_deliveries", ["feed", "written_day"], "line_count"
+)
 
 
 def daily_figures(landing: DataFrame) -> DataFrame:
