@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from triloom.operators import skew
+from tests.large_paths import LARGE_TABLE_SETTINGS, salting_small_tables
 from triloom.session import build_session, configured
 from triloom.sinks.warehouse import Warehouse
 from triloom.sources.literals import literal_table
@@ -61,16 +61,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, and salts for common keys."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
-    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "25",
-    }
-    with configured(spark, settings):
+def at_scale(spark) -> Iterator[None]:
+    """Make small tables take the paths of large ones."""
+    with salting_small_tables(), configured(spark, LARGE_TABLE_SETTINGS):
         yield
 
 

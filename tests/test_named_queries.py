@@ -1,28 +1,63 @@
-"""Every named query that has SQL gives that SQL's rows."""
+"""Every named query that has SQL gives that SQL's rows.
+
+One query on small tables leaves most cores idle, so several run at a time, each in its own session.
+"""
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.comparing import assert_matches_sql
+from tests.large_paths import LARGE_TABLE_SETTINGS, salting_small_tables
 from triloom.catalog import all_queries, equivalent_sql
+from triloom.session import configured
+
+QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
+
+
+def check(spark: SparkSession, name: str, data_dir: str, settings: Mapping[str, str]) -> None:
+    with configured(spark, settings):
+        before = spark.conf.getAll
+        result = QUERIES[name](spark, data_dir)
+        assert spark.conf.getAll == before
+        assert_matches_sql(result, QUERIES[name], data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+
+
+def check_selected(request, data_dir: str, settings: Mapping[str, str]) -> dict[str, Future]:
+    """Check the queries of all selected tests that use the requesting fixture."""
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        checks = {
+            name: pool.submit(check, spark.newSession(), name, data_dir, settings)
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    return checks
 
-WITH_SQL = [
-    pytest.param(query, id=name) for name, query in all_queries().items() if equivalent_sql(query)
-]
 
+@pytest.fixture(scope="module")
+def sample_checks(request, small_data):
+    return check_selected(request, small_data, {})
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_on_sample_tables(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), query, small_data)
 
+@pytest.fixture(scope="module")
+def awkward_checks(request, awkward_data):
+    settings = {**LARGE_TABLE_SETTINGS, "spark.sql.session.timeZone": "America/New_York"}
+    with salting_small_tables():
+        return check_selected(request, awkward_data, settings)
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_data, at_scale, capsys, query):
-    settings = spark.conf.getAll
-    result = query(spark, awkward_data)
-    assert_matches_sql(result, query, awkward_data)
-    result.explain()
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
-    assert spark.conf.getAll == settings
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_sample_tables(sample_checks, name):
+    sample_checks[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_tables_without_broadcasts(awkward_checks, name):
+    awkward_checks[name].result()

@@ -8,7 +8,6 @@ from triloom.catalog import all_queries
 from triloom.graph.adjacency import adjacency_of
 from triloom.plans.movies.model import movie_graph
 from triloom.scratch import materialize, shared_folder
-from triloom.session import configured
 
 
 @pytest.fixture
@@ -46,7 +45,7 @@ def test_first_rows_need_no_full_sort(plan_of, name):
 def test_a_graph_step_is_one_shuffle_and_leaves_the_edges_in_place(spark, small_data):
     graph = movie_graph(spark, small_data)
     values = graph.node_ids()
-    with configured(spark, {"spark.sql.adaptive.enabled": "false"}), adjacency_of(graph) as edges:
+    with adjacency_of(graph) as edges:
         for _ in range(3):
             values = edges.send(values).groupBy("node_id").count()
         nodes, shuffles = [values._jdf.queryExecution().executedPlan()], 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from triloom.documents.conditions import EVERY_DOCUMENT, Condition
 from triloom.documents.search import find
+from triloom.operators.keyed import unmatched
 from triloom.operators.rows import union_all
 from triloom.operators.skew import Key, key_columns, lookup_join
 from triloom.sinks.warehouse import Replace, Warehouse
@@ -76,7 +77,7 @@ class Collection:
     def walk(self, name: str) -> DataFrame:
         """One row for each document and child, and one with nulls for a childless document."""
         children = self.children[name]
-        childless = self.documents.join(children.select(self.key).distinct(), self.key, "anti")
+        childless = unmatched(self.documents, children, self.key)
         paired = lookup_join(children, self.documents, self.key, spread_by=children.columns)
         return union_all([childless, paired])
 

@@ -60,15 +60,14 @@ def adjacency(
         routes = with_salt(routes, "sender", dealt=hubs.weights, spread_by="edge_id")
     key = _route_key(hubs)
     settings = {
-        # Each step's result must be partitioned like the routes, or it would be shuffled again.
+        # Each step's result must stay partitioned like the routes, or it would be shuffled again.
         "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
         # Like steps then share one generated class, which the JVM has to warm up only once.
         "spark.sql.codegen.useIdInClassName": "false",
     }
     arranged = routes.repartition(tasks, *key).sortWithinPartitions(*key)
     with configured(edges.sparkSession, settings), cached(arranged) as held:
-        # The planner relies on a cache's partitioning only once the cache is filled.
-        held.count()
         yield Adjacency(held, hubs)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.graph.model import ENDS, PropertyGraph
-from triloom.operators.skew import HotKeys, lookup_join, pair_join
+from triloom.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join, pair_join
 
 Direction = Literal["out", "in", "both"]
 
@@ -82,7 +82,7 @@ def two_hops(
     """
     inward = one_hop(graph, start, first, middle)
     onward = _walks(graph, middle, second, end)
-    hot = (HotKeys(), HotKeys())
+    hot = (NO_HOT_KEYS, NO_HOT_KEYS)
     if graph.hubs.weights:
         hot = (HotKeys.of(inward, middle.id), HotKeys.of(onward, middle.id))
     if few_starts:

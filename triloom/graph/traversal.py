@@ -86,36 +86,36 @@ def _search(
     Yields the nodes newly found in each stretch of hops. In an undirected graph a level borders
     only on the levels next to it, so a stretch needs just the last two levels of the one before.
     """
-    hops = F.col("hops")
+    hops, own, visit = F.col("hops"), is_own(), _first_visit()
     known = seeds.withColumn("hops", F.lit(0))
     for depth in count(0, _HOPS_PER_STRETCH):
         last = depth + _HOPS_PER_STRETCH
         known = known.withColumns({"parent": F.lit(None), "parent_edge": F.lit(None)})
         for hop in range(depth + 1, last + 1):
-            known = _advance(neighbours, known, hop)
-        open_sides = F.bit_count(F.bit_or(F.when(hops == last, F.col("side") + 1)))
-        stored, still_open = materialize_measuring(
-            known.select("side", "node_id", "hops", *trace), open_sides
+            arrivals = neighbours.send(known).where(own | (hops == hop - 1))
+            known = arrivals.groupBy("side", "node_id").agg(*visit)
+        frontiers = [F.count_if((hops == last) & (F.col("side") == side)) for side in range(sides)]
+        stored, frontier_sizes = materialize_measuring(
+            known.select("side", "node_id", "hops", *trace), F.array(*frontiers)
         )
         yield stored.where(hops > depth) if depth else stored
-        if still_open != sides:
+        if not all(frontier_sizes):
             return
         known = stored.where(hops >= last - 1)
 
 
-def _advance(neighbours: Adjacency, known: DataFrame, hop: int) -> DataFrame:
-    """Add level ``hop``. A known node keeps its row; a new one takes its edge of least id."""
+def _first_visit() -> list[Column]:
+    """Of all arrivals at a node: a known node keeps its row, a new one takes its least edge."""
 
     def kept_or(name: str, new: Column) -> Column:
         kept = F.max(F.when(is_own(), F.col(name)))
         return F.when(F.bool_or(is_own()), kept).otherwise(new).alias(name)
 
-    arrivals = neighbours.send(known).where(is_own() | (F.col("hops") == hop - 1))
-    return arrivals.groupBy("side", "node_id").agg(
-        kept_or("hops", F.lit(hop)),
+    return [
+        kept_or("hops", F.min("hops") + 1),
         kept_or("parent", F.min_by("sender", "edge_id")),
         kept_or("parent_edge", F.min("edge_id")),
-    )
+    ]
 
 
 def _best_meeting(visits: DataFrame) -> list[Row] | None:

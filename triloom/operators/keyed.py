@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from triloom.functions.logic import column, holds
 from triloom.operators.sizing import is_broadcast_sized
-from triloom.operators.skew import HotKeys, Key, key_columns, lookup_join
+from triloom.operators.skew import NO_HOT_KEYS, HotKeys, Key, key_columns, lookup_join
 
 
 def latest_per_key(rows: DataFrame, key: Key, order: Key) -> DataFrame:
@@ -43,6 +43,16 @@ def fetch_by_key(
     return fetched.withColumn(flag, holds(F.col(flag)))
 
 
+def unmatched(grouped: DataFrame, table: DataFrame, key: Key) -> DataFrame:
+    """Those rows of ``grouped``, which has one for each key, whose key is not in ``table``.
+
+    Spark moves a plain anti join ahead of the grouping if it expects to broadcast the table, and
+    shuffles the ungrouped rows if it then changes its mind. Here that choice is made once.
+    """
+    keys = key_columns(key)
+    return lookup_join(grouped, table.select(*keys).distinct(), keys, "anti", hot=NO_HOT_KEYS)
+
+
 def keys_found(wanted: DataFrame, table: DataFrame, key: Key) -> DataFrame:
     """Distinct keys of a large ``table``, among them all that it shares with ``wanted``.
 

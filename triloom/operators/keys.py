@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.functions.logic import first_that_applies
-from triloom.operators.keyed import fetch_by_key
+from triloom.operators.keyed import fetch_by_key, unmatched
 from triloom.operators.rows import union_all
 from triloom.operators.screening import quarantine_rows
 from triloom.operators.skew import HotKeys, lookup_join
@@ -66,7 +66,7 @@ class ForeignKey:
     def violations(self, tables: Tables) -> DataFrame:
         """The values that have no parent, with ``row_count`` and ``reason``."""
         values = _tally(tables[self.table].where(~has_null(self.columns)), self.columns)
-        orphans = values.join(self.parent_values(tables), list(self.columns), "anti")
+        orphans = unmatched(values, self.parent_values(tables), self.columns)
         return orphans.withColumn("reason", F.lit("missing_parent"))
 
 
@@ -130,12 +130,8 @@ def judge_inserts(
     key = list(primary_key.columns)
     hot = HotKeys.of(new_rows, key, *(foreign.columns for foreign in foreign_keys.values()))
     checked = find_orphans(new_rows, tables, foreign_keys, hot=hot)
-    winners = (
-        checked.where(F.col("reason").isNull())
-        .groupBy(*key)
-        .agg(F.min(order).alias("_winner"))
-        .join(tables[primary_key.table].select(*key).distinct(), key, "anti")
-    )
+    firsts = checked.where(F.isnull("reason")).groupBy(*key).agg(F.min(order).alias("_winner"))
+    winners = unmatched(firsts, tables[primary_key.table], key)
     outcome = F.coalesce(
         F.when(has_null(key), "null_key"),
         F.col("reason"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.operators.ordering import top_per_group
-from triloom.operators.skew import HotKeys, lookup_join, pair_join
+from triloom.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join, pair_join
 from triloom.operators.tallies import leading_tallies, top_tallies
 from triloom.scratch import materialize
 
@@ -92,7 +92,9 @@ def _ballots_with_masks(links: DataFrame, wide: DataFrame) -> DataFrame:
         .groupBy("basket", F.pmod(F.xxhash64("item"), pieces).alias("piece"))
         .agg(F.collect_list(F.struct("item", "mask")).alias("members"))
     )
-    visits = pair_join(links, baskets, "basket", spread_by=("item", "piece"), hot=(hot, HotKeys()))
+    visits = pair_join(
+        links, baskets, "basket", spread_by=("item", "piece"), hot=(hot, NO_HOT_KEYS)
+    )
     partners = F.filter("members", lambda member: member["item"] != F.col("item"))
     in_common = F.transform(partners["mask"], lambda mask: mask.bitwiseAND(F.col("mask")))
     return visits.select(

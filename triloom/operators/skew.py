@@ -41,7 +41,7 @@ class HotKeys:
     share of the key columns is enough, and it may come from any table with similar keys.
     """
 
-    def __init__(self, sources: Iterable[tuple[DataFrame, Key]] = ()):
+    def __init__(self, sources: Iterable[tuple[DataFrame, Key]]):
         self._sources = list(sources)
 
     @classmethod
@@ -62,6 +62,10 @@ class HotKeys:
         return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
 
 
+# For rows that are known to have few of each key.
+NO_HOT_KEYS = HotKeys([])
+
+
 def with_salt(
     rows: DataFrame,
     key: Key,

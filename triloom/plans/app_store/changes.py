@@ -7,6 +7,7 @@ from triloom.catalog import query
 from triloom.functions.logic import first_that_applies
 from triloom.functions.numbers import is_positive
 from triloom.operators.changes import CHANGE, count_changes, delete_entities, update_where
+from triloom.operators.keyed import keys_found, unmatched
 from triloom.operators.keys import Tables
 from triloom.operators.rows import count_table, union_all
 from triloom.operators.skew import lookup_join
@@ -37,23 +38,17 @@ def judge_bundles(delivery: CsvDelivery, store: Tables) -> DataFrame:
     plan id is null or not new and unique), ``unknown_plan`` (a feature names a plan outside the
     bundle) and ``inserted``.
     """
+    apps = delivery.records("apps")
     plans = delivery.records("pricing_plans", "line_id").select("line_id", "id", "app_id")
-    plan_ids = plans.groupBy("id").count()
-    taken_ids = union_all(
-        [plan_ids.where(F.col("count") > 1), store["pricing_plans"].join(plan_ids, "id", "semi")]
-    ).select("id")
-    featured = delivery.records("pricing_plan_features").select(
-        F.col("pricing_plan_id").alias("id"), "app_id"
-    )
+    features = delivery.records("pricing_plan_features").withColumnRenamed("pricing_plan_id", "id")
+    repeated_ids = plans.groupBy("id").count().where(F.col("count") > 1).select("id")
+    taken_ids = repeated_ids.union(keys_found(plans, store["pricing_plans"], "id"))
+    plan_key = ["id", "app_id"]
     faults = {
-        "stored_app": store["apps"]
-        .join(delivery.records("apps").select("id").distinct(), "id", "semi")
-        .withColumnRenamed("id", "app_id"),
+        "stored_app": keys_found(apps, store["apps"], "id").toDF("app_id"),
         "null_plan": plans.where(F.col("id").isNull()),
         "taken_plan": lookup_join(plans, taken_ids, "id", "semi", spread_by="line_id"),
-        "unknown_plan": featured.dropna()
-        .distinct()
-        .join(plans.select("id", "app_id").distinct(), ["id", "app_id"], "anti"),
+        "unknown_plan": unmatched(features.select(plan_key).dropna().distinct(), plans, plan_key),
     }
     lines = delivery.keyed_lines(model.APP_COLUMNS).select("key", "feed").toDF("app_id", "fact")
     facts = [rows.select("app_id", F.lit(fault).alias("fact")) for fault, rows in faults.items()]
@@ -71,7 +66,8 @@ def judge_bundles(delivery: CsvDelivery, store: Tables) -> DataFrame:
         otherwise="inserted",
     )
     counts = [times(feed).alias(name) for feed, name in BUNDLE_COUNTS.items()]
-    return union_all([lines, *facts]).groupBy("app_id").agg(outcome.alias("outcome"), *counts)
+    bundles = union_all([lines, *facts]).groupBy("app_id").agg(outcome.alias("outcome"), *counts)
+    return bundles.where(F.greatest(*BUNDLE_COUNTS.values()) > 0)
 
 
 def add_apps(landing: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from triloom.documents.nesting import Collection, search_children
 from triloom.documents.search import find
 from triloom.operators.keyed import fetch_by_key
 from triloom.operators.keys import Tables
-from triloom.operators.skew import HotKeys, lookup_join, pair_join
+from triloom.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join, pair_join
 from triloom.plans.college import model
 from triloom.sinks.loading import Ledger
 from triloom.sinks.merged import MergedTable
@@ -119,7 +119,7 @@ def student_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every id that is enrolled in a class: whether there is such a student, and who it is."""
     tables = model.imported_tables(spark, data_dir)
     ids = tables["class_rows"].select("sid").where(F.col("sid").isNotNull()).distinct()
-    return fetch_by_key(ids, model.people(tables["students"], "sid"), "sid", hot=HotKeys())
+    return fetch_by_key(ids, model.people(tables["students"], "sid"), "sid", hot=NO_HOT_KEYS)
 
 
 @query

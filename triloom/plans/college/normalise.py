@@ -1,5 +1,8 @@
 """Checking the college's keys, and reshaping its tables so that keys can hold."""
 
+from collections.abc import Mapping
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from triloom.operators.skew import HotKeys, lookup_join
 from triloom.plans.college import model
 from triloom.plans.copies import warehouse_with
 from triloom.plans.key_checks import audit_keys
-from triloom.scratch import materialize
+from triloom.scratch import cached, materialize
 from triloom.sinks.loading import REJECTED_ROWS
 from triloom.sinks.warehouse import Drop, Rename, Replace, Warehouse
 from triloom.sources.tables import read_table
@@ -28,6 +31,15 @@ IMPORTED_FOREIGN_KEYS = (
     ForeignKey("teaches", ["tid"], "instructors"),
     ForeignKey("teaches", ["cno"], "class_rows"),
 )
+# The reason given to a link that breaks each key. An enrolment cannot lack its class, since the
+# classes are made from the same rows.
+PARENT_CHECKS = {
+    "takes": {"unknown_student": ForeignKey("takes", ["sid"], "students")},
+    "teaches": {
+        "unknown_instructor": ForeignKey("teaches", ["tid"], "instructors"),
+        "unknown_class": ForeignKey("teaches", ["cno"], "classes"),
+    },
+}
 OUTDATED_VARIANT = {"cno": "GEN101", "cname": "Ways of Reckoning (Old)"}
 
 
@@ -92,24 +104,17 @@ def repair_keys(imported: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
         tables[key.table] = model.latest_rows(keyed, *key.columns) if ordered else keyed.distinct()
         rejected.append(quarantine_rows(key.table, unkeyed))
 
-    # An enrolment cannot lack its class, since the classes are made from the same rows.
-    checks = {
-        "takes": {"unknown_student": ForeignKey("takes", ["sid"], "students")},
-        "teaches": {
-            "unknown_instructor": ForeignKey("teaches", ["tid"], "instructors"),
-            "unknown_class": ForeignKey("teaches", ["cno"], "classes"),
-        },
-    }
-    hot = HotKeys(
-        (candidates[name], key.columns) for name, keys in checks.items() for key in keys.values()
-    )
-    for name, keys in checks.items():
-        links = materialize(find_orphans(tables[name], candidates, keys, hot=hot))
-        tables[name] = links.where(F.col("reason").isNull()).drop("reason")
-        rejected.append(quarantine_rows(name, links.dropna(subset="reason")))
-
-    replacements = [Replace(name, rows) for name, rows in tables.items()]
-    warehouse.commit(*replacements, Replace(REJECTED_ROWS, union_all(rejected)))
+    def judged(links: str, keys: Mapping[str, ForeignKey]) -> DataFrame:
+        hot = HotKeys.of(candidates[links], *(key.columns for key in keys.values()))
+        return find_orphans(tables[links], candidates, keys, hot=hot)
+
+    with ExitStack() as held:
+        for name, keys in PARENT_CHECKS.items():
+            links = held.enter_context(cached(judged(name, keys)))
+            tables[name] = links.where(F.col("reason").isNull()).drop("reason")
+            rejected.append(quarantine_rows(name, links.dropna(subset="reason")))
+        replacements = [Replace(name, rows) for name, rows in tables.items()]
+        warehouse.commit(*replacements, Replace(REJECTED_ROWS, union_all(rejected)))
     written = warehouse.tables(*tables)
     if any(audit_keys(written, model.NORMALISED_KEYS, warehouse).bad_rows.values()):
         raise RuntimeError(f"keys are still broken; see the reports in {warehouse.root}")
