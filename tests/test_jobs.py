@@ -140,6 +140,15 @@ def test_json_load_keeps_every_field_and_each_file_once(spark, warehouse):
     assert_same_rows(rejected, [("7", "not_an_object"), ("[{", "not_a_json_array")])
 
 
+def test_one_odd_value_changes_no_other_document(spark, warehouse):
+    delivered = [{"BeginDate": 1990}, {"BeginDate": 1990.5}, {"ArtistBio": "x" * 21_000_000}]
+    artists = load_artists(landing_of(spark, {"artists": [json.dumps(delivered)]}), warehouse)
+    assert_same_rows(
+        artists.select("begin_date", F.length("artist_bio")),
+        [(1990, None), (None, None), (None, 21_000_000)],
+    )
+
+
 def test_bulk_load_refuses_an_id_from_an_earlier_delivery(spark, warehouse):
     monday = landing_of(spark, {"categories": ["id,title", "c1,First", "c1,Second"]})
     tuesday = landing_of(spark, {"categories": ["id,title", "c1,Third", "c2,New"]}, day=2)

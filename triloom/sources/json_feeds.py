@@ -16,6 +16,14 @@ from triloom.session import configured
 
 WRITING_ORDER = ("written_at", "line_id", "position")
 
+_EXACT_VARIANTS = {
+    # Of a member that is repeated within an object, the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Shredding would store a member's integers as decimals if any document has a fraction there.
+    "spark.sql.variant.writeShredding.enabled": "false",
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
 
 @contextmanager
 def array_elements(landing: DataFrame, *feeds: str) -> Iterator[DataFrame]:
@@ -25,8 +33,8 @@ def array_elements(landing: DataFrame, *feeds: str) -> Iterator[DataFrame]:
     on elements that are no objects. A file without elements has one row with a null position; if
     it is no valid JSON array, that row has a reason and the file's text as ``broken_text``.
 
-    Of a member repeated within an object, the last counts. Spark takes that rule from a session
-    setting, so whatever reads the elements has to run inside the ``with`` block.
+    Spark takes the rules for parsing and storing variants from the session, so whatever reads or
+    writes the elements has to run inside the ``with`` block.
     """
     files = landing.where(F.col("feed").isin(*feeds))
     origin = ["line_id", "feed", "file_name", "written_at"]
@@ -43,7 +51,7 @@ def array_elements(landing: DataFrame, *feeds: str) -> Iterator[DataFrame]:
         }
     )
     position = (F.col("index") + 1).alias("position")
-    with configured(landing.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with configured(landing.sparkSession, _EXACT_VARIANTS):
         yield elements.select(*origin, position, "document", "broken_text", reason.alias("reason"))
 
 
