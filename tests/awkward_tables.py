@@ -169,7 +169,7 @@ def write_awkward_tables(folder: str, seed: int) -> None:
     details = kinds, ["x", "y", "", None], NAMES, TEXTS, some_plans, NAMES
     keyed("app_details", [pick(some_apps) for _ in range(300)], *details)
 
-    people = ["Mo", HUB_ACTOR, DISTANT_ACTOR, None, *NAMES]
+    people = ["Mo", HUB_ACTOR, DISTANT_ACTOR, None, ""]
     keyed("movie_nodes", range(-2, 60), LABELS, people, NAMES, [1989, 1990, 2000, 2001, None])
     ends, kinds = list(range(-2, 63)), ["ACTED_IN", "DIRECTED", "acted_in", "FOLLOWS"]
     keyed("movie_edges", range(-1, 90), ends, ends[::2], kinds, [["Lead"], None, [], [None]])

@@ -1,5 +1,8 @@
 """The command line, on folders of files."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import assert_same_rows
@@ -41,6 +44,17 @@ def test_csv_folders_become_clean_tables(warehouse, folder, capsys):
     assert "|1999-05-10|Logic, I|" in capsys.readouterr().out
 
 
+def test_files_older_than_since_are_left_out(warehouse, folder):
+    root = folder("teaches", "tid,cno\nt1,C1\n")
+    old = Path(root, "old")
+    old.write_text("tid,cno\nt0,C0\n")
+    os.utime(old, (0, 0))
+    options = ["--since", "2020-01-01", "--warehouse", warehouse.root]
+    main(["load", "college-raw", f"teaches={root}", *options])
+    warehouse.refresh()
+    assert_same_rows(warehouse.table("raw_teaches").drop("line_id"), [("t1", "C1")])
+
+
 def test_import_by_position_needs_no_preparation(warehouse, folder):
     feed = "teaches=" + folder("teaches", "tid,cno\nt1,C1\n")
     main(["load", "college-import", feed, "--warehouse", warehouse.root])

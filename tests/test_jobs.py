@@ -174,6 +174,17 @@ def test_apps_are_added_whole_and_once(spark, small_data, stopping):
     }
 
 
+def test_a_stopped_removal_changes_no_table_and_a_restart_all(spark, small_data, stopping):
+    warehouse = store_copy(spark, small_data, "test")
+    before, departing = sizes(warehouse), F.col("developer") == store_changes.DEPARTING_DEVELOPER
+    with stopping():
+        store_changes.remove_apps(warehouse.tables(), departing, warehouse)
+    assert sizes(warehouse) == before
+    counts = store_changes.remove_apps(warehouse.tables(), departing, warehouse)
+    assert_matches_sql(counts, store_changes.app_store_remove_apps, small_data)
+    assert sizes(warehouse) == before | {name: left for name, _, left in counts.collect()}
+
+
 def test_prices_are_halved_once_for_each_campaign(spark, small_data, stopping):
     warehouse = warehouse_with(spark, small_data, "test", "pricing_plans")
     with stopping(after=True):

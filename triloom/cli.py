@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,7 +77,8 @@ def run_load(options: argparse.Namespace) -> None:
     """Load folders of delivered files into a warehouse. After a stop, run it again."""
     job, read_lines = LOADS[options.job]
     warehouse = _warehouse(options)
-    _deliver(job(read_lines(warehouse.spark, dict(options.feeds)), warehouse), options)
+    landing = read_lines(warehouse.spark, dict(options.feeds), options.since)
+    _deliver(job(landing, warehouse), options)
 
 
 def run_cleansing(options: argparse.Namespace) -> None:
@@ -131,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("load", run_load, "--warehouse", "--output")
     load.add_argument("job", choices=LOADS)
     load.add_argument("feeds", type=_pair, nargs="+", metavar="FEED=FOLDER")
+    load.add_argument("--since", type=datetime.fromisoformat, help="leave out older files unread")
 
     clean = command("clean", run_cleansing, "--warehouse")
     clean.add_argument("job", choices=CLEANSING_JOBS)

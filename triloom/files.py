@@ -1,7 +1,5 @@
 """Small files and listings on whatever file system Spark is configured to reach."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -13,11 +11,6 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
-        """The location of a percent-encoded URI, which is how Spark names input files."""
-        return cls(spark, unquote(uri))
-
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -27,10 +20,6 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
-    def size(self) -> int:
-        """The bytes held in this file, or in all files under this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

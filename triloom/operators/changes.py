@@ -34,9 +34,8 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
 def delete_entities(
     tables: Mapping[str, DataFrame], id_columns: Mapping[str, str], ids: DataFrame
 ) -> dict[str, DataFrame]:
-    """What remains of the tables in ``id_columns`` without the rows that name one of ``ids``."""
+    """What remains of the tables in ``id_columns`` without the rows of some distinct ``ids``."""
     hot = HotKeys((tables[name], key) for name, key in id_columns.items())
-    ids = ids.distinct()
     return {
         name: lookup_join(tables[name], ids.toDF(key), key, "anti", hot=hot).select(
             *tables[name].columns

@@ -1,6 +1,7 @@
 """Primary and foreign keys, as checks that return what breaks them.
 
-Every check groups by the key first, so a hot value costs one row for each task.
+A check groups the rows that use a value with the rows that provide it. So it needs no join, any
+number of keys share one shuffle, and a hot value costs one row for each task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,9 +21,12 @@ from triloom.sources.literals import literal_table
 
 Tables = Mapping[str, DataFrame]
 
+# The part that a row plays for a value. The greatest part among a value's rows decides its fault.
+_KEYED, _UNKEYED, _CHILD, _PARENT = range(4)
+
 
 def has_null(columns: Sequence[str]) -> Column:
-    return reduce(or_, (F.col(name).isNull() for name in columns))
+    return reduce(or_, map(F.isnull, columns))
 
 
 @dataclass(frozen=True)
@@ -38,11 +42,12 @@ class PrimaryKey:
 
     def violations(self, tables: Tables) -> DataFrame:
         """The values that break the key, with ``row_count`` and ``reason``."""
-        reason = first_that_applies(
-            {"null_key": has_null(self.columns), "duplicate_key": F.col("row_count") > 1}
-        )
-        values = _tally(tables[self.table], self.columns)
-        return values.withColumn("reason", reason).dropna(subset="reason")
+        return _faulty_values(self.uses(tables))
+
+    def uses(self, tables: Tables) -> DataFrame:
+        """The key's value in each row that bears on it, and the part that the row plays."""
+        role = F.when(has_null(self.columns), _UNKEYED).otherwise(_KEYED)
+        return tables[self.table].select(role.alias("_role"), *self.columns)
 
 
 @dataclass(frozen=True)
@@ -59,15 +64,21 @@ class ForeignKey:
         return f"{self.table}({', '.join(self.columns)}) -> {self.parent}"
 
     def parent_values(self, tables: Tables) -> DataFrame:
-        """The parent's distinct values, under the child's column names."""
+        """The value in each of the parent's rows, under the child's column names."""
         values = tables[self.parent].select(*(self.parent_columns or self.columns))
-        return values.toDF(*self.columns).distinct()
+        return values.toDF(*self.columns)
 
     def violations(self, tables: Tables) -> DataFrame:
         """The values that have no parent, with ``row_count`` and ``reason``."""
-        values = _tally(tables[self.table].where(~has_null(self.columns)), self.columns)
-        orphans = unmatched(values, self.parent_values(tables), self.columns)
-        return orphans.withColumn("reason", F.lit("missing_parent"))
+        return _faulty_values(self.uses(tables))
+
+    def uses(self, tables: Tables) -> DataFrame:
+        """The key's value in each row that bears on it, and the part that the row plays."""
+        children = tables[self.table].where(~has_null(self.columns))
+        return union_all(
+            rows.select(F.lit(role).alias("_role"), *self.columns)
+            for rows, role in ((children, _CHILD), (self.parent_values(tables), _PARENT))
+        )
 
 
 TableKey = PrimaryKey | ForeignKey
@@ -75,16 +86,21 @@ TableKey = PrimaryKey | ForeignKey
 
 def violating_values(tables: Tables, keys: Sequence[TableKey]) -> DataFrame:
     """One row for each key and value that breaks it; the value's parts are given as text."""
-    return union_all(
-        key.violations(tables).select(
-            F.lit(key.name).alias("key_name"),
-            F.lit(key.table).alias("table_name"),
-            F.lit(list(key.columns)).alias("key_columns"),
-            _as_text(key.columns).alias("key_values"),
-            "row_count",
-            "reason",
-        )
-        for key in keys
+    parts = [f"part_{place}" for place in range(max(len(key.columns) for key in keys))]
+
+    def numbered_uses(number: int, key: TableKey) -> DataFrame:
+        texts = [F.col(name).cast("string").alias(part) for name, part in zip(key.columns, parts)]
+        return key.uses(tables).select("_role", F.lit(number).alias("key"), *texts)
+
+    faulty = _faulty_values(union_all(numbered_uses(*entry) for entry in enumerate(keys)))
+    key_columns = F.lit([list(key.columns) for key in keys])[F.col("key")]
+    return faulty.select(
+        F.lit([key.name for key in keys])[F.col("key")].alias("key_name"),
+        F.lit([key.table for key in keys])[F.col("key")].alias("table_name"),
+        key_columns.alias("key_columns"),
+        F.slice(F.array(*parts), 1, F.size(key_columns)).alias("key_values"),
+        "row_count",
+        "reason",
     )
 
 
@@ -93,13 +109,19 @@ def violating_rows(tables: Tables, keys: Sequence[TableKey], values: DataFrame)
 
     Those values are usually few, and then no table has to be shuffled.
     """
+    on = ["key_name", "key_values"]
+
+    def claim(key: TableKey) -> Column:
+        texts = [F.col(name).cast("string") for name in key.columns]
+        return F.struct(F.lit(key.name), F.array(*texts))
+
     layout = "key_name string, table_name string, reason string, record string"
     found = [literal_table(values.sparkSession, [], layout)]
-    for key in keys:
-        rows = tables[key.table].withColumn("key_values", _as_text(key.columns))
-        faults = values.where(F.col("key_name") == key.name).select("key_values", "reason")
-        broken = lookup_join(rows, faults, "key_values").drop("key_values")
-        found.append(quarantine_rows(key.table, broken).withColumn("key_name", F.lit(key.name)))
+    for table in dict.fromkeys(key.table for key in keys):
+        claims = F.array(*(claim(key) for key in keys if key.table == table))
+        rows = tables[table].select("*", F.inline(claims).alias(*on))
+        broken = lookup_join(rows, values.select(*on, "reason"), on).drop("key_values")
+        found.append(quarantine_rows(table, broken, beside=["key_name"]))
     return union_all(found)
 
 
@@ -109,8 +131,8 @@ def find_orphans(
     """Add ``reason``: the name in ``foreign_keys`` of the first key that a row breaks, or null."""
     checked, faults = rows, {}
     for reason, key in foreign_keys.items():
-        flag = f"_passes_{reason}"
-        checked = fetch_by_key(checked, key.parent_values(tables), key.columns, flag, hot=hot)
+        flag, parents = f"_passes_{reason}", key.parent_values(tables).distinct()
+        checked = fetch_by_key(checked, parents, key.columns, flag, hot=hot)
         faults[reason] = ~F.col(flag) & ~has_null(key.columns)
     return checked.select(*rows.columns, first_that_applies(faults).alias("reason"))
 
@@ -141,9 +163,14 @@ def judge_inserts(
     return judged.select(*new_rows.columns, outcome.alias("outcome"))
 
 
-def _as_text(columns: Sequence[str]) -> Column:
-    return F.array(*(F.col(name).cast("string") for name in columns))
-
-
-def _tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+def _faulty_values(uses: DataFrame) -> DataFrame:
+    rows, role = F.count("*"), F.max("_role")
+    reason = first_that_applies(
+        {
+            "duplicate_key": (role == _KEYED) & (rows > 1),
+            "null_key": role == _UNKEYED,
+            "missing_parent": role == _CHILD,
+        }
+    )
+    values = uses.groupBy(*uses.drop("_role").columns)
+    return values.agg(rows.alias("row_count"), reason.alias("reason")).dropna(subset="reason")

@@ -1,5 +1,6 @@
 """Setting bad rows aside, so that one of them neither stops a job nor vanishes."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,14 @@ def screen(rows: DataFrame, passes: Column, reason: str) -> Screened:
     return Screened(rows.where(passes), rejected)
 
 
-def quarantine_rows(table_name: str, rejected: DataFrame) -> DataFrame:
-    """Rejected rows in a layout that all tables share: table, reason and the row as JSON."""
-    fields = [column(name) for name in rejected.columns if name != "reason"]
-    return rejected.select(
-        F.lit(table_name).alias("table_name"), "reason", json_record(*fields).alias("record")
-    )
+def quarantine_rows(table_name: str, rejected: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
+    """Rejected rows in a layout that all tables share: table, reason and the row as JSON.
+
+    The columns in ``beside`` stay columns, like the reason.
+    """
+    notes = ["reason", *beside]
+    record = json_record(*(column(name) for name in rejected.columns if name not in notes))
+    return rejected.select(F.lit(table_name).alias("table_name"), *notes, record.alias("record"))
 
 
 def is_header_row(first_column: str) -> Column:

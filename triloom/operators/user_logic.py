@@ -107,6 +107,19 @@ def _runs(records: Iterator[Record], keys: list[str]) -> Iterator[tuple[Record,
     return groupby(records, lambda record: {name: record[name] for name in keys})
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[Record]:
+    names = batch.column_names
+    return (dict(zip(names, row)) for row in zip(*map(_python_values, batch.columns)))
+
+
+def _python_values(values: pa.Array) -> list:
+    """Going through NumPy is several times faster, where it keeps every value as it is."""
+    whole_integers = pa.types.is_integer(values.type) and not values.null_count
+    if whole_integers or pa.types.is_string(values.type):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    return values.to_pylist()
+
+
 def _map_partitions(
     rows: DataFrame, logic: Callable[[Iterator[Record]], Iterator[Record]], schema: Schema
 ) -> DataFrame:
@@ -114,7 +127,7 @@ def _map_partitions(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = logic(record for batch in batches for record in batch.to_pylist())
+        results = logic(chain.from_iterable(map(_records, batches)))
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 

@@ -91,14 +91,16 @@ def add_apps(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     return bundles
 
 
-def remove_apps(warehouse: Warehouse, where: Column) -> DataFrame:
-    """Delete the matching apps and the rows that name them; return the counts for each table."""
-    old = warehouse.tables(*model.APP_COLUMNS)
-    ids = materialize(old["apps"].where(where).select("id"))
-    remaining = delete_entities(old, model.APP_COLUMNS, ids)
+def remove_apps(store: Tables, where: Column, warehouse: Warehouse) -> DataFrame:
+    """Store the five tables without the matching apps and their rows; return each table's counts.
+
+    ``store`` may be the warehouse's own tables, which are then replaced.
+    """
+    ids = materialize(store["apps"].where(where).select("id"))
+    remaining = delete_entities(store, model.APP_COLUMNS, ids)
     new = warehouse.commit(*(Replace(table, rows) for table, rows in remaining.items()))
     counts = count_table(
-        "table_name", {table: {"old": old[table], "remaining_rows": new[table]} for table in old}
+        "table_name", {table: {"old": store[table], "remaining_rows": new[table]} for table in new}
     )
     deleted = (F.col("old") - F.col("remaining_rows")).alias("deleted_rows")
     return counts.select("table_name", deleted, "remaining_rows")
@@ -127,8 +129,9 @@ def app_store_add_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def app_store_remove_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove one developer's apps from a copy of the store, and count what each table lost."""
-    warehouse = model.store_copy(spark, data_dir, "app_store_remove_apps")
-    return remove_apps(warehouse, F.col("developer") == DEPARTING_DEVELOPER)
+    warehouse = Warehouse.fresh(spark, "app_store_remove_apps")
+    is_departing = F.col("developer") == DEPARTING_DEVELOPER
+    return remove_apps(model.store_tables(spark, data_dir), is_departing, warehouse)
 
 
 @query

@@ -23,7 +23,8 @@ def graph_shortest_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shortest chain of people and movies from the hub actor to a distant one."""
     graph = movie_graph(spark, data_dir)
     path = shortest_path(graph, person(HUB_ACTOR), person(DISTANT_ACTOR))
-    return path.join(graph.nodes, "node_id").select("step", "node_id", "edge_id", "name", "title")
+    named = path.join(graph.nodes, "node_id")
+    return named.select("step", "node_id", "edge_id", "name", "title").orderBy("step")
 
 
 @query

@@ -2,9 +2,13 @@
 
 Every load takes landing lines: ``line_id``, ``feed``, ``file_name``, ``line_no``, ``line`` and
 ``written_at``. They come either from a landing table or, through this module, from plain files.
+
+A load passes over the files that it has taken before, but only after reading them. On a folder
+that keeps growing, ``since`` saves that work by leaving out the files last changed before then.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,13 +18,15 @@ from triloom.scratch import materialize
 from triloom.sources.csv_feeds import LINE_COLUMNS
 
 
-def csv_folder_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def csv_folder_lines(
+    spark: SparkSession, folders: Mapping[str, str], since: datetime | None = None
+) -> DataFrame:
     """The numbered lines of the files in each feed's folder.
 
     A large file is read in many blocks at once. Each block counts its own lines, and only those
     counts are added up along the file, so no task sees a whole file.
     """
-    text = _read_text(spark, folders)
+    text = _read_text(spark, folders, since, whole_files=False)
     lines = materialize(text.withColumn("seq", F.monotonically_increasing_id()))
     block = ["feed", "file_name", "block_start"]
     along_file = Window.partitionBy("feed", "file_name").orderBy("block_start")
@@ -32,16 +38,22 @@ def csv_folder_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFra
     return _landing_lines(lines.join(shifts, block), F.col("seq") + F.col("shift"))
 
 
-def json_folder_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def json_folder_lines(
+    spark: SparkSession, folders: Mapping[str, str], since: datetime | None = None
+) -> DataFrame:
     """The files in each feed's folder, each whole as line 1, however it is laid out."""
-    return _landing_lines(_read_text(spark, folders, whole_files=True), F.lit(1).cast("bigint"))
+    files = _read_text(spark, folders, since, whole_files=True)
+    return _landing_lines(files, F.lit(1).cast("bigint"))
 
 
 def _read_text(
-    spark: SparkSession, folders: Mapping[str, str], whole_files: bool = False
+    spark: SparkSession, folders: Mapping[str, str], since: datetime | None, whole_files: bool
 ) -> DataFrame:
+    options = {"wholetext": whole_files, "recursiveFileLookup": True}
+    if since:
+        options["modifiedAfter"] = since.isoformat()
     return union_all(
-        spark.read.text(folder, wholetext=whole_files, recursiveFileLookup=True).select(
+        spark.read.text(folder, **options).select(
             F.lit(feed).alias("feed"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
