@@ -44,6 +44,13 @@ def test_csv_folders_become_clean_tables(warehouse, folder, capsys):
     assert "|1999-05-10|Logic, I|" in capsys.readouterr().out
 
 
+def test_a_table_is_created_and_rebuilt_from_queries(warehouse):
+    for statement in ("SELECT id FROM range(3)", "SELECT id * 2 AS id FROM numbers WHERE id > 0"):
+        main(["sql", statement, "--into", "numbers", "--warehouse", warehouse.root])
+    warehouse.refresh()
+    assert_same_rows(warehouse.table("numbers"), [[2], [4]])
+
+
 def test_files_older_than_since_are_left_out(warehouse, folder):
     root = folder("teaches", "tid,cno\nt1,C1\n")
     old = Path(root, "old")

@@ -143,8 +143,11 @@ def test_short_lists_are_filled_with_the_most_taken_classes(table, warehouse):
     checked_hits(class_rows, recommendations.recommend_classes(class_rows, warehouse))
 
 
-def test_category_suggestions_beat_every_constant(spark, medium_data, warehouse):
+def test_category_suggestions_beat_every_constant_despite_wordy_apps(spark, medium_data, warehouse):
     store = store_tables(spark, medium_data)
+    wordy = [row.app_id for row in store["apps_categories"].dropna().sort("app_id").take(3)]
+    copies = store["key_benefits"].withColumn("app_id", F.explode(F.lit(wordy)))
+    store["key_benefits"] = store["key_benefits"].unionByName(copies)
     rows = suggestions.suggest_categories(store, warehouse).collect()
     labels = set(map(tuple, store["apps_categories"].dropna().collect()))
     held_out = {row.app_id: row.category_id for row in rows if row.held_out}

@@ -17,7 +17,7 @@ from triloom.plans.deliveries import discovery
 from triloom.plans.museum import loads as museum_loads
 from triloom.plans.texts.words import count_words
 from triloom.session import build_session
-from triloom.sinks.warehouse import Warehouse
+from triloom.sinks.warehouse import Replace, Warehouse
 from triloom.sources.folders import csv_folder_lines, json_folder_lines
 from triloom.sources.tables import stream_table
 from triloom.streaming import app_store, college, totals
@@ -67,10 +67,13 @@ def run_query(options: argparse.Namespace) -> None:
 
 
 def run_sql(options: argparse.Namespace) -> None:
-    """Run Spark SQL over the tables of a warehouse."""
+    """Run Spark SQL over the tables of a warehouse, and optionally store the result there."""
     warehouse = _warehouse(options)
     warehouse.register_views()
-    _deliver(warehouse.spark.sql(options.statement), options)
+    result = warehouse.spark.sql(options.statement)
+    if options.into:
+        result = warehouse.commit(Replace(options.into, result))[options.into]
+    _deliver(result, options)
 
 
 def run_load(options: argparse.Namespace) -> None:
@@ -128,7 +131,9 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", run_query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="a name from the list")
 
-    command("sql", run_sql, "--warehouse", "--output").add_argument("statement")
+    sql = command("sql", run_sql, "--warehouse", "--output")
+    sql.add_argument("statement")
+    sql.add_argument("--into", metavar="TABLE", help="create or replace this table from the result")
 
     load = command("load", run_load, "--warehouse", "--output")
     load.add_argument("job", choices=LOADS)

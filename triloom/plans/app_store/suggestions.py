@@ -1,13 +1,15 @@
 """Suggesting an app's category from the wording of its key benefits.
 
-The model is a table of cues: a word is a cue for a category if it is used there clearly more often
-than the category's size explains. An app's words vote by their cues. Votes are whole numbers, so
-they add up alike in any order and every run gives the same suggestions.
+The model is a sparse naive Bayes. A word is a cue for a category if the apps that use it are there
+clearly more often than the category's size explains. An app's words vote by their cues, each word
+once, so one very wordy app cannot sway the model. Votes are whole numbers, so they add up alike in
+any order and every run gives the same suggestions.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triloom.catalog import query
@@ -16,6 +18,7 @@ from triloom.operators.rows import union_all
 from triloom.operators.skew import HotKeys, lookup_join, pair_join
 from triloom.plans.app_store import model
 from triloom.scratch import materialize, materialize_measuring
+from triloom.session import concurrently
 from triloom.sinks.warehouse import Replace, Warehouse
 
 # One labelled app in this many is held out, chosen by the hash of its id.
@@ -38,13 +41,13 @@ class CategoryModel:
     sizes: DataFrame
 
     @classmethod
-    def fit(cls, texts: DataFrame, labels: DataFrame) -> "CategoryModel":
-        """Learn from the ``text`` rows and distinct ``category_id`` rows of each ``app_id``."""
+    def fit(cls, terms: DataFrame, labels: DataFrame) -> "CategoryModel":
+        """Learn from ``app_terms`` and from distinct pairs of ``app_id`` and ``category_id``."""
         sizes, label_count = materialize_measuring(
             labels.groupBy("category_id").agg(F.count("*").alias("apps")), F.sum("apps")
         )
-        examples = pair_join(texts, labels, "app_id", spread_by=("text", "category_id"))
-        uses = materialize(_with_terms(examples).groupBy("term", "category_id").count())
+        examples = pair_join(terms, labels, "app_id", spread_by=("term", "category_id"))
+        uses = materialize(examples.groupBy("term", "category_id").count())
         totals = uses.groupBy("term").agg(F.sum("count").alias("total"))
         hot = HotKeys.of(uses, "term", "category_id")
         uses = lookup_join(uses, totals, "term", spread_by="category_id", hot=hot)
@@ -53,8 +56,8 @@ class CategoryModel:
         usual_share = F.col("apps") / F.lit(label_count)
         lift = (F.col("count") / usual_share + _SMOOTHING) / (F.col("total") + _SMOOTHING)
         is_cue = (F.col("count") >= LEAST_CUE_SHARE * F.col("total")) & (lift >= LEAST_CUE_LIFT)
-        votes = F.ceil(_VOTES_PER_LOG_LIFT * F.log(lift)).alias("votes")
-        return cls(uses.where(is_cue).select("term", "category_id", votes), sizes)
+        cues = uses.where(is_cue).select("term", "category_id", _as_votes(lift).alias("votes"))
+        return cls(cues, sizes)
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "CategoryModel":
@@ -64,40 +67,52 @@ class CategoryModel:
         warehouse.commit(Replace("category_cues", self.cues), Replace("category_sizes", self.sizes))
         return self.open(warehouse)
 
-    def suggest(self, apps: DataFrame, texts: DataFrame) -> DataFrame:
-        """Add to each app the ``category_id`` with most votes, and their share as ``confidence``.
+    def suggest(self, apps: DataFrame, terms: DataFrame) -> DataFrame:
+        """Add each app's best ``category_id``, and its share of the votes as ``confidence``.
 
-        An app without any cue gets the largest category, with no confidence.
+        A larger category has a head start, and the largest is a candidate even without a cue.
         """
-        cued = lookup_join(_with_terms(texts), self.cues, "term")
-        tallies = cued.groupBy("app_id", "category_id").agg(F.sum("votes").alias("votes"))
-        winners = tallies.groupBy("app_id").agg(
-            F.max(F.struct("votes", "category_id"))["category_id"].alias("category_id"),
-            (F.max("votes") / F.sum("votes")).alias("confidence"),
+        cued = lookup_join(terms, self.cues, "term", spread_by="app_id")
+        standing = [
+            apps.select("app_id", F.lit(largest.category_id).alias("category_id"))
+            for largest in self.sizes.orderBy(F.desc("apps"), "category_id").take(1)
+        ]
+        tallies = (
+            union_all([cued, *standing])
+            .groupBy("app_id", "category_id")
+            .agg(F.zeroifnull(F.sum("votes")).alias("votes"))
         )
-        suggestions = apps.join(winners, "app_id", "left")
-        largest = self.sizes.orderBy(F.desc("apps"), "category_id").first()
-        if largest is None:
-            return suggestions
-        return suggestions.fillna({"category_id": largest.category_id, "confidence": 0.0})
+        score = F.col("votes") + _as_votes(F.col("apps"))
+        best = F.max(F.struct(score, "category_id", "votes"))
+        confidence = F.zeroifnull(F.try_divide(best["votes"], F.sum("votes")))
+        winners = (
+            lookup_join(tallies, self.sizes, "category_id", spread_by="app_id")
+            .groupBy("app_id")
+            .agg(best["category_id"].alias("category_id"), confidence.alias("confidence"))
+        )
+        return apps.join(winners, "app_id", "left")
+
+
+def _as_votes(factor: Column) -> Column:
+    return F.ceil(_VOTES_PER_LOG_LIFT * F.log(factor))
 
 
-def _with_terms(texts: DataFrame) -> DataFrame:
-    terms = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
-    return texts.withColumn("term", F.explode(terms)).drop("text")
+def _worded(key_benefits: DataFrame) -> DataFrame:
+    return key_benefits.dropna(how="all", subset=["title", "description"]).dropna(subset="app_id")
 
 
-def benefit_texts(key_benefits: DataFrame) -> DataFrame:
-    """The ``app_id`` and ``text`` of each benefit that has a title or a description."""
-    worded = key_benefits.dropna(how="all", subset=["title", "description"]).dropna(subset="app_id")
-    return worded.select("app_id", F.concat_ws(" ", "title", "description").alias("text"))
+def app_terms(key_benefits: DataFrame) -> DataFrame:
+    """Each distinct lower-case ``term`` in the benefits of each ``app_id``."""
+    text = F.lower(F.concat_ws(" ", "title", "description"))
+    term = F.explode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("term")
+    return _worded(key_benefits).select("app_id", term).distinct()
 
 
 def described_apps(store: Tables) -> DataFrame:
     """The known apps that have text, with the flags ``labelled`` and ``held_out``."""
     facts = {
         "known": store["apps"].withColumnRenamed("id", "app_id"),
-        "described": benefit_texts(store["key_benefits"]),
+        "described": _worded(store["key_benefits"]),
         "labelled": store["apps_categories"].dropna(),
     }
     apps = (
@@ -132,12 +147,13 @@ def accuracy(suggestions: DataFrame, labels: DataFrame) -> dict[str, float | Non
 
 def suggest_categories(store: Tables, warehouse: Warehouse) -> DataFrame:
     """Learn and store the model, store and return its suggestions, and report how well it does."""
-    texts, apps = benefit_texts(store["key_benefits"]), materialize(described_apps(store))
+    inputs = app_terms(store["key_benefits"]), described_apps(store)
+    terms, apps = concurrently(warehouse.spark, [partial(materialize, rows) for rows in inputs])
     hot = HotKeys.of(store["apps_categories"], "app_id")
     labels = model.memberships(store["apps_categories"])
     labels = materialize(lookup_join(labels, apps, "app_id", spread_by="category_id", hot=hot))
-    learned = CategoryModel.fit(texts, labels.where(~F.col("held_out"))).store(warehouse)
-    warehouse.commit(Replace("category_suggestions", learned.suggest(apps, texts)))
+    learned = CategoryModel.fit(terms, labels.where(~F.col("held_out"))).store(warehouse)
+    warehouse.commit(Replace("category_suggestions", learned.suggest(apps, terms)))
     suggestions = warehouse.table("category_suggestions")
     held_out = accuracy(suggestions.where("held_out"), labels.where("held_out"))
     warehouse.report("category_suggestions", held_out)

@@ -1,7 +1,8 @@
 """Loading delivered files into a warehouse, each file once.
 
 A load commits its rows, its rejects and the names of its files together. Its next run passes over
-the files so named, which makes it safe to run again after a stop or on a growing folder.
+the files so named, which makes it safe to run again after a stop or on a growing folder. A file
+is expected to land whole and never to change.
 """
 
 from collections.abc import Iterable, Iterator

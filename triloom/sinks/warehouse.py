@@ -107,7 +107,9 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Warehouse":
         """An empty warehouse in the session's shared folder."""
-        return cls(spark, new_folder(spark, purpose))
+        root = new_folder(spark, purpose)
+        logger.info("%s stores its tables in %s", purpose, root)
+        return cls(spark, root)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables

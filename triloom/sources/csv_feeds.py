@@ -20,12 +20,6 @@ WRITING_ORDER = ("written_at", "line_id")
 _READERS = {"bigint": integer, "double": decimal_number, "date": dashed_date}
 
 
-def typed_value(fields: Column, index: int, data_type: str) -> Column:
-    """The field at ``index`` as a ``string``, ``bigint``, ``double`` or ``date``, or else null."""
-    text = csv_value(fields, index)
-    return text if data_type == "string" else _READERS[data_type](text)
-
-
 def rejected_lines(lines: DataFrame, reason: Column) -> DataFrame:
     """The lines that have a reason, in the layout of the quarantine table."""
     described = lines.select("feed", "file_name", "line_no", "line", reason.alias("reason"))
@@ -56,12 +50,10 @@ class Feed:
     def with_types(self, **types: str) -> "Feed":
         return replace(self, columns={**self.columns, **types})
 
-    def values(self, fields: Column) -> dict[str, Column]:
-        """The typed value of each column."""
-        return {
-            name: typed_value(fields, index, data_type)
-            for index, (name, data_type) in enumerate(self.columns.items())
-        }
+    def value(self, fields: Column, name: str) -> Column:
+        """One column's typed value; null if its field is empty, missing or of another type."""
+        text, data_type = csv_value(fields, list(self.columns).index(name)), self.columns[name]
+        return text if data_type == "string" else _READERS[data_type](text)
 
     def fault(self, fields: Column) -> Column:
         """Why a line with these fields cannot load; null if it can."""
@@ -76,7 +68,7 @@ class Feed:
                 faults[f"missing_{name}"] = csv_value(fields, index).isNull()
             if data_type != "string":
                 filled = csv_value(fields, index).isNotNull()
-                faults[f"bad_{name}"] = filled & typed_value(fields, index, data_type).isNull()
+                faults[f"bad_{name}"] = filled & self.value(fields, name).isNull()
         return first_that_applies(faults)
 
 
@@ -118,9 +110,9 @@ class CsvDelivery:
 
     def records(self, feed: str, *line_columns: str) -> DataFrame:
         """One feed's accepted lines as typed rows, after any landing columns asked for."""
-        values = self.feeds[feed].values(F.col("fields"))
-        lines = self.accepted_lines().where(F.col("feed") == feed)
-        return lines.select(*line_columns, *(value.alias(name) for name, value in values.items()))
+        layout, fields = self.feeds[feed], F.col("fields")
+        values = [layout.value(fields, name).alias(name) for name in layout.columns]
+        return self.accepted_lines().where(F.col("feed") == feed).select(*line_columns, *values)
 
     def rejects(self) -> DataFrame:
         """The rejected lines, each with its file, line number and reason."""
@@ -142,7 +134,7 @@ class CsvDelivery:
     def keyed_lines(self, key_columns: Mapping[str, str]) -> DataFrame:
         """The accepted lines of some feeds, with the value of one column of each as ``key``."""
         keys = [
-            F.when(F.col("feed") == feed, self.feeds[feed].values(F.col("fields"))[name])
+            F.when(F.col("feed") == feed, self.feeds[feed].value(F.col("fields"), name))
             for feed, name in key_columns.items()
         ]
         lines = self.accepted_lines().where(F.col("feed").isin(*key_columns))
