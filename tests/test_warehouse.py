@@ -42,7 +42,7 @@ def test_one_failed_write_undoes_the_whole_commit(spark, table, warehouse):
 
 def test_a_named_change_happens_once(spark, table, warehouse):
     for value in (1, 2):
-        rows = table("a int, _note string", (value, "noted"))
+        rows = table("_id int, _change string", (value, "noted"))
         written = Warehouse(spark, warehouse.root).commit(Append("t", rows), change="first")
         assert_same_rows(written["t"], [(1, "noted")])
     warehouse.refresh()

@@ -44,6 +44,11 @@ class Adjacency:
             outgoing = with_salt(outgoing, "sender", copied=self.hubs.weights)
         return self.routes.join(outgoing.hint("merge"), _route_key(self.hubs)).drop(SALT)
 
+    def around_each_node(self, *aggregates: Column) -> DataFrame:
+        """Aggregate, for each ``node_id``, the ``neighbour`` over each ``edge_id`` and itself."""
+        around = self.routes.selectExpr("sender AS node_id", "node_id AS neighbour", "edge_id")
+        return around.groupBy("node_id").agg(*aggregates)
+
 
 @contextmanager
 def adjacency(

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.graph.adjacency import Adjacency, adjacency, adjacency_of, simple_edges
@@ -29,10 +29,10 @@ def connected_components(graph: PropertyGraph) -> DataFrame:
     shrinks even a long chain by a steady factor, so the passes grow only with the logarithm of the
     graph's size, and all but the first work on a fraction of it.
     """
-    nodes, remaining_graph, passes = graph.node_ids(), adjacency_of(graph), []
+    remaining_graph, passes = adjacency_of(graph), []
     while True:
         with remaining_graph as neighbours:
-            labels = materialize(_local_labels(neighbours, nodes, seed=len(passes)))
+            labels = materialize(_local_labels(neighbours, seed=len(passes)))
             edges, remaining = materialize_measuring(_contracted(neighbours, labels), F.count("*"))
         passes.append(labels)
         if not remaining:
@@ -52,11 +52,13 @@ def connected_components(graph: PropertyGraph) -> DataFrame:
     return lookup_join(roots, components, "label", spread_by="node_id").drop("label")
 
 
-def _local_labels(neighbours: Adjacency, nodes: DataFrame, seed: int) -> DataFrame:
-    labels = nodes.withColumn("label", F.col("node_id"))
-    least = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
-    for _ in range(_CONTRACTION_RADIUS):
-        labels = neighbours.send(labels).groupBy("node_id").agg(least)
+def _local_labels(neighbours: Adjacency, seed: int) -> DataFrame:
+    def least(name: str) -> Column:
+        return F.min_by(name, F.xxhash64(F.lit(seed), name)).alias("label")
+
+    labels = neighbours.around_each_node(least("neighbour"))
+    for _ in range(_CONTRACTION_RADIUS - 1):
+        labels = neighbours.send(labels).groupBy("node_id").agg(least("label"))
     return labels
 
 
@@ -82,10 +84,12 @@ def page_rank(graph: PropertyGraph, damping: float = 0.85, tolerance: float = 0.
     gain_per_step = math.log(damping / (1 - math.sqrt(1 - damping**2)))
     weights, steps = _chebyshev_weights(damping), _STEPS_PER_PLAN
     with adjacency_of(graph, simple=True) as neighbours:
-        degrees = neighbours.routes.groupBy(F.col("sender").alias("node_id")).agg(
-            F.count("edge_id").alias("neighbours")
+        degrees, mean_degree = materialize_measuring(
+            neighbours.around_each_node(F.count("edge_id").alias("neighbours")),
+            F.avg(F.nullifzero("neighbours")),
         )
-        guesses = degrees.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)})
+        by_degree = 1 - damping + damping * F.col("neighbours") / (mean_degree or 1)
+        guesses = degrees.withColumns({"guess": by_degree, "last_guess": by_degree})
         while True:
             for weight in islice(weights, steps):
                 guesses = _rank_step(neighbours, guesses, damping, weight)
@@ -129,10 +133,12 @@ def reach_estimates(graph: PropertyGraph, hops: int) -> DataFrame:
     A node's surroundings are a HyperLogLog sketch, and one hop merges the sketches of neighbours.
     So the work follows the number of edges, not the number of pairs within reach.
     """
-    own_id = F.hll_sketch_agg(F.xxhash64("node_id"), _REACH_PRECISION)
-    sketches = graph.nodes.groupBy("node_id").agg(own_id.alias("sketch"))
+    if hops < 1:
+        raise ValueError("the reach needs at least one hop")
+    nearest = F.hll_sketch_agg(F.xxhash64("neighbour"), _REACH_PRECISION).alias("sketch")
     with adjacency_of(graph) as neighbours:
-        for hop in range(1, hops + 1):
+        sketches = neighbours.around_each_node(nearest)
+        for hop in range(2, hops + 1):
             merged = F.hll_union_agg("sketch").alias("sketch")
             sketches = neighbours.send(sketches).groupBy("node_id").agg(merged)
             if hop % _STEPS_PER_PLAN == 0:

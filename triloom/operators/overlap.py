@@ -62,11 +62,10 @@ def top_partners(links: DataFrame, count: int) -> DataFrame:
     bits in a mask on each item instead, and two masks tell how many of those two items share.
     """
     wide = links.groupBy("basket").count().where(F.col("count") > WIDE_BASKET_ITEMS)
-    widest = [row.basket for row in wide.orderBy(F.desc("count")).limit(_MASK_BITS + 1).collect()]
-    if not widest:
+    masked = [row.basket for row in wide.orderBy(F.desc("count")).take(_MASK_BITS)]
+    if not masked:
         tallies = leading_tallies(_ballots_of_narrow(links), count)
     else:
-        masked = widest[:_MASK_BITS]
         is_masked = F.col("basket").isin(masked)
         bit = _bit(F.array_position(F.lit(masked), F.col("basket")) - 1)
         masks = materialize(links.where(is_masked).groupBy("item").agg(F.bit_or(bit).alias("mask")))

@@ -8,7 +8,7 @@ other rows join as usual, and without hot keys the plan is a plain join.
 """
 
 from collections.abc import Collection, Iterable, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,8 +131,8 @@ def pair_join(
     ``spread_by`` and ``hot`` hold one entry for each side.
     """
     keys = _shared_key(left, right, on)
-    sides = hot or (HotKeys.of(left, keys), HotKeys.of(right, keys))
-    searches = [partial(getattr, side, "weights") for side in sides]
+    left_keys, right_keys = hot or (HotKeys.of(left, keys), HotKeys.of(right, keys))
+    searches = [lambda: left_keys.weights, lambda: right_keys.weights]
     left_hot, right_hot = concurrently(left.sparkSession, searches)
     if not left_hot and not right_hot:
         return left.join(right, keys)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from triloom.files import Location
+from triloom.operators.changes import CHANGE
 from triloom.operators.rows import conform
 from triloom.scratch import new_folder
 from triloom.session import concurrently
@@ -82,8 +83,8 @@ Action = Write | Create | Drop | Rename
 class Warehouse:
     """The tables under one root folder, as they stood when it was opened plus its own commits.
 
-    Columns whose names begin with an underscore are a job's notes on the rows it writes.
-    ``commit`` returns them, but they are no part of the table.
+    A column ``_change`` says what a job did to each row that it writes. ``commit`` returns it, but
+    it is no part of the table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -169,10 +170,10 @@ class Warehouse:
             further = [
                 field
                 for field in rows.schema
-                if field.name not in known.names and (write.widen or _is_note(field.name))
+                if field.name not in known.names and (write.widen or field.name == CHANGE)
             ]
             rows = conform(rows, StructType([*known, *further]))
-        folder = f"tables/{quote(write.table, safe='')}-{uuid.uuid4().hex}"
+        folder = f"tables/{quote(write.table, safe=''):.100}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
         return {"schema": rows.schema.toNullable().jsonValue(), "folders": [folder], "shared": []}
 
@@ -189,11 +190,11 @@ class Warehouse:
                 case Create(table, schema, paths):
                     tables[table] = {"schema": schema.jsonValue(), "folders": [], "shared": paths}
                 case Append(table) if table in tables:
-                    old, new = tables[table], _without_notes(written[table])
+                    old, new = tables[table], _without_marks(written[table])
                     folders = old["folders"] + new["folders"]
                     tables[table] = {**old, "schema": new["schema"], "folders": folders}
                 case Append(table) | Replace(table):
-                    tables[table] = _without_notes(written[table])
+                    tables[table] = _without_marks(written[table])
         return tables
 
     def _publish(self, tables: dict, changes: dict) -> None:
@@ -218,10 +219,6 @@ class Warehouse:
         return {table: self._read(entry) for table, entry in entries.items()}
 
 
-def _is_note(column_name: str) -> bool:
-    return column_name.startswith("_")
-
-
-def _without_notes(entry: dict) -> dict:
-    fields = [field for field in entry["schema"]["fields"] if not _is_note(field["name"])]
+def _without_marks(entry: dict) -> dict:
+    fields = [field for field in entry["schema"]["fields"] if field["name"] != CHANGE]
     return {**entry, "schema": {**entry["schema"], "fields": fields}}

@@ -10,6 +10,7 @@ from triloom.functions.csv import csv_fields
 from triloom.functions.dates import iso_date
 from triloom.functions.logic import first_that_applies
 from triloom.functions.numbers import decimal_number, integer
+from triloom.operators.changes import CHANGE
 from triloom.operators.rows import collect_few
 from triloom.sources.csv_feeds import CsvDelivery, Feed
 
@@ -32,8 +33,8 @@ def column_names(header: Sequence[str]) -> list[str]:
     """Header fields as table columns: an empty or repeated one gets its position added."""
     names: dict[str, str] = {}
     for position, field in enumerate(header, start=1):
-        name = field.lstrip("_") or f"column_{position}"
-        while name.lower() in names:
+        name = field or f"column_{position}"
+        while name.lower() in names or name == CHANGE:
             name = f"{name}_{position}"
         names[name.lower()] = name
     return list(names.values())
