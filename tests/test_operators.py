@@ -14,7 +14,7 @@ from triloom.operators.keyed import gather, latest_per_key
 from triloom.operators.keys import ForeignKey, PrimaryKey
 from triloom.operators.ordering import ranked
 from triloom.operators.rows import collect_few, count_table
-from triloom.operators.skew import HotKeys, lookup_join, pair_join
+from triloom.operators.skew import HOT_KEY_ROWS, HotKeys, lookup_join, pair_join, with_salt
 from triloom.operators.user_logic import GroupLogic, flat_map_rows, map_groups, reduce_groups
 from triloom.session import configured
 
@@ -59,6 +59,14 @@ def test_a_hot_key_is_spread_over_the_tasks(lopsided):
     assert largest_task_share(lookup_join(lopsided, lookup, "key", spread_by="id")) < 0.15
 
 
+def test_a_barely_hot_key_gets_few_copies_of_its_partners(table):
+    lookup = table("key string", ["cold"], ["warm"], ["hot"])
+    fingerprints = dict(lookup.select("key", F.xxhash64("key")).collect())
+    weights = {fingerprints["warm"]: HOT_KEY_ROWS, fingerprints["hot"]: 10**9}
+    copies = with_salt(lookup, "key", copied=weights).groupBy("key").count()
+    assert_same_rows(copies, [("cold", 1), ("warm", 4), ("hot", 64)])
+
+
 def test_join_keys_of_different_types_are_refused(table):
     with pytest.raises(TypeError, match="bigint and int"):
         lookup_join(table("key int"), table("key bigint"), "key")

@@ -6,8 +6,9 @@ import pytest
 
 from triloom.catalog import all_queries
 from triloom.graph.adjacency import adjacency_of
+from triloom.operators.user_logic import map_rows
 from triloom.plans.movies.model import movie_graph
-from triloom.scratch import materialize, shared_folder
+from triloom.scratch import cached, materialize, shared_folder
 
 
 @pytest.fixture
@@ -55,6 +56,14 @@ def test_a_graph_step_is_one_shuffle_and_leaves_the_edges_in_place(spark, small_
     assert shuffles == 1 + 3
 
 
+def test_a_cache_is_filled_once_before_its_first_use(spark):
+    reads = spark.sparkContext.accumulator(0)
+    rows = map_rows(spark.range(10), lambda row: reads.add(1) or row, "id bigint")
+    with cached(rows) as held:
+        assert reads.value == 10
+        assert len(held.collect()) == reads.value == 10
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())

@@ -7,7 +7,9 @@ Rows of a hot key are dealt out over many salts, and their partners are copied t
 other rows join as usual, and without hot keys the plan is a plain join.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +22,14 @@ from triloom.operators.sizing import is_broadcast_sized
 from triloom.session import concurrently, shuffle_partitions
 
 Key = str | Sequence[str]
+Weights = Mapping[int, int]
 
 SALT = "_salt"
 HOT_KEY_ROWS = 1_000
 # A key outside the heaviest thousand holds less than a thousandth of the rows, and needs no salt.
 MAX_HOT_KEYS = 1_000
 PROBED_SHARE = 0.02
-_MIN_SALTS = 64
+_MIN_SALT_LIMIT = 64
 _PLAIN_TYPES = (StringType, NumericType)
 
 
@@ -50,16 +53,17 @@ class HotKeys:
         return cls((rows, key) for key in keys)
 
     @cached_property
-    def weights(self) -> dict[int, int]:
-        """A number in proportion to each hot key's rows, by a 64-bit fingerprint of the key."""
+    def weights(self) -> Weights:
+        """About how many rows each hot key has, by a 64-bit fingerprint of the key."""
         if not self._sources:
             return {}
         fingerprints = union_all(
             rows.select(_fingerprint(key).alias("fingerprint")) for rows, key in self._sources
         )
-        counts = fingerprints.sample(PROBED_SHARE, seed=0).groupBy("fingerprint").count()
-        hot = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBED_SHARE)
-        return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+        weight = F.ceil(F.count("*") / PROBED_SHARE).alias("weight")
+        weights = fingerprints.sample(PROBED_SHARE, seed=0).groupBy("fingerprint").agg(weight)
+        hot = weights.where(F.col("weight") >= HOT_KEY_ROWS)
+        return dict(hot.orderBy(F.desc("weight")).take(MAX_HOT_KEYS))
 
 
 # For rows that are known to have few of each key.
@@ -70,24 +74,22 @@ def with_salt(
     rows: DataFrame,
     key: Key,
     *,
-    dealt: Collection[int] = (),
-    copied: Collection[int] = (),
+    dealt: Weights | None = None,
+    copied: Weights | None = None,
     spread_by: Key | None = None,
 ) -> DataFrame:
-    """Add the salt: one of many for ``dealt`` keys, each of them for ``copied`` keys, else 0.
+    """Add the salt: one of a key's salts if it is ``dealt``, each if it is ``copied``, else 0.
 
+    A key's weight decides its number of salts, so both sides of a join need the same weights.
     Rows are dealt by the hash of ``spread_by``. Where no column tells a key's rows apart, they go
     by all their plain values and the partition they are read in. A retried task deals them alike.
     """
-    salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    most = max(_MIN_SALT_LIMIT, shuffle_partitions(rows.sparkSession))
     plain = (field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES))
     identity = key_columns(spread_by or [*map(column, plain), F.spark_partition_id()])
-    salt = F.lit(0)
-    if dealt:
-        salt = F.when(_is_among(key, dealt), F.pmod(F.hash(*identity), salts)).otherwise(salt)
+    salt = F.pmod(F.hash(*identity), _salt_count(key, dealt, most)) if dealt else F.lit(0)
     if copied:
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        salt = F.explode(F.when(_is_among(key, copied), every_salt).otherwise(F.array(salt)))
+        salt = F.explode(F.sequence(salt, salt + _salt_count(key, copied, most) - 1))
     return rows.withColumn(SALT, salt)
 
 
@@ -136,8 +138,8 @@ def pair_join(
     left_hot, right_hot = concurrently(left.sparkSession, searches)
     if not left_hot and not right_hot:
         return left.join(right, keys)
-    left_heavy = {key for key, weight in left_hot.items() if weight > right_hot.get(key, 0)}
-    right_heavy = right_hot.keys() - left_heavy
+    left_heavy = {key: rows for key, rows in left_hot.items() if rows > right_hot.get(key, 0)}
+    right_heavy = {key: rows for key, rows in right_hot.items() if key not in left_heavy}
     left = with_salt(left, keys, dealt=left_heavy, copied=right_heavy, spread_by=spread_by[0])
     right = with_salt(right, keys, dealt=right_heavy, copied=left_heavy, spread_by=spread_by[1])
     if left_hot.keys() & right_hot.keys():
@@ -151,8 +153,17 @@ def _fingerprint(key: Key) -> Column:
     return F.xxhash64(*key_columns(key))
 
 
-def _is_among(key: Key, fingerprints: Collection[int]) -> Column:
-    return _fingerprint(key).isin(sorted(fingerprints))
+def _salt_count(key: Key, weights: Weights, most: int) -> Column:
+    """Every salt costs a copy of the key's partners, so a key gets only as many as it can fill.
+
+    The counts are powers of four, which keeps this to a few set lookups for each row.
+    """
+    keys_by_count = defaultdict(list)
+    for fingerprint, weight in sorted(weights.items()):
+        count = 4 ** (1 + math.ceil(math.log(weight / HOT_KEY_ROWS, 4)))
+        keys_by_count[min(most, count)].append(fingerprint)
+    counts = [F.when(_fingerprint(key).isin(keys), count) for count, keys in keys_by_count.items()]
+    return F.coalesce(*counts, F.lit(1))
 
 
 def _shared_key(left: DataFrame, right: DataFrame, on: Key) -> list[str]:

@@ -54,9 +54,13 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""
+    """Keep ``rows`` in the executors' cache for the length of a ``with`` block.
+
+    The cache is filled first, or jobs that run side by side would each compute the rows.
+    """
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
