@@ -182,6 +182,7 @@ def write_awkward_tables(folder: str, seed: int) -> None:
     ]
     for feed, pools in JSON_POOLS.items():
         files += [(feed, [line]) for line in [*BROKEN_JSON, *(json_line(pools) for _ in range(6))]]
+    files += [("unnamed", ["", "1"]), ("misquoted", ['"open', "1"]), ("odd/[name]", ["a.`b", "1"])]
     files += [files[0], files[0], (files[1][0], files[1][1][::-1])]
     lines = []
     for number, (feed, texts) in enumerate(files):

@@ -8,6 +8,8 @@ import pytest
 from tests.comparing import assert_same_rows
 from triloom.catalog import all_queries
 from triloom.cli import main
+from triloom.plans.college.model import PERSON_COLUMNS
+from triloom.plans.copies import warehouse_with
 from triloom.sources.tables import table_path
 
 
@@ -85,6 +87,32 @@ def test_a_trial_takes_fifty_rows_of_a_query(warehouse, small_data):
     assert_same_rows(classes.select("cno"), takes.select("cno").distinct())
 
 
+def test_a_loaded_store_is_changed_in_place(warehouse, folder):
+    apps = folder("apps", "header\na1,,,Stays,,,,\na2,,,Goes,,,,\n")
+    plans = folder("plans", "header\np1,a1,Pro,14.99\np2,a2,Pro,5\n")
+    where = ["--warehouse", warehouse.root]
+    main(["load", "app-store", f"apps={apps}", f"pricing_plans={plans}", *where])
+    main(["halve-prices", "spring", *where])
+    main(["remove-apps", "--where", "developer = 'Goes'", *where])
+    main(["halve-prices", "spring", *where])
+    warehouse.refresh()
+    assert_same_rows(warehouse.table("pricing_plans"), [("p1", "a1", "Pro", 7.495)])
+
+
+def test_remodel_deletes_the_named_variants(spark, small_data):
+    warehouse = warehouse_with(spark, small_data, "test", *PERSON_COLUMNS)
+    main(["remodel", "--outdated", "credits <> 3", "--warehouse", warehouse.root])
+    warehouse.refresh()
+    assert_same_rows(warehouse.table("classes").select("credits").distinct(), [[3], [None]])
+
+
+def test_a_graph_is_loaded_and_pruned(warehouse, small_data):
+    main(["reload-graph", "--data", small_data, "--warehouse", warehouse.root])
+    main(["delete-nodes", "--where", "title IS NOT NULL", "--warehouse", warehouse.root])
+    warehouse.refresh()
+    assert_same_rows(warehouse.table("nodes").select("title").distinct(), [[None]])
+
+
 def test_word_count(spark, folder, tmp_path):
     main(["word-count", folder("texts", "to be\nor not to be\n"), str(tmp_path / "counts")])
     counts = spark.read.json(str(tmp_path / "counts")).select("word", "occurrences")

@@ -1,4 +1,4 @@
-"""The command line: named queries, loads, cleansing jobs, word counts and streams."""
+"""The command line: named queries, loads, cleansing jobs, changes, word counts and streams."""
 
 import argparse
 import inspect
@@ -7,13 +7,16 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triloom.catalog import all_queries
+from triloom.graph.storage import delete_nodes, reload_graph
 from triloom.plans.app_store import changes as store_changes
 from triloom.plans.app_store import loads as store_loads
-from triloom.plans.college import cleansing, documents, updates
+from triloom.plans.college import cleansing, documents, normalise, updates
 from triloom.plans.college import loads as college_loads
 from triloom.plans.deliveries import discovery
+from triloom.plans.movies.model import movie_graph
 from triloom.plans.museum import loads as museum_loads
 from triloom.plans.texts.words import count_words
 from triloom.session import build_session
@@ -92,6 +95,34 @@ def run_cleansing(options: argparse.Namespace) -> None:
     job(options.source, warehouse, trial=options.trial, run_id=options.run_id)
 
 
+def run_remodel(options: argparse.Namespace) -> None:
+    """Normalise the college tables of a warehouse and check their keys."""
+    _deliver(normalise.remodel(_warehouse(options), F.expr(options.outdated)), options)
+
+
+def run_price_halving(options: argparse.Namespace) -> None:
+    """Halve the price of every paid plan in a warehouse, once for each campaign."""
+    store_changes.halve_prices(_warehouse(options), options.campaign)
+
+
+def run_app_removal(options: argparse.Namespace) -> None:
+    """Remove some apps and all their rows from the five store tables of a warehouse."""
+    warehouse = _warehouse(options)
+    counts = store_changes.remove_apps(warehouse.tables(), F.expr(options.where), warehouse)
+    _deliver(counts, options)
+
+
+def run_graph_reload(options: argparse.Namespace) -> None:
+    """Replace the graph of a warehouse by exported nodes and edges."""
+    warehouse = _warehouse(options)
+    _deliver(reload_graph(movie_graph(warehouse.spark, options.data), warehouse), options)
+
+
+def run_node_deletion(options: argparse.Namespace) -> None:
+    """Remove some nodes and their edges from the graph of a warehouse."""
+    delete_nodes(_warehouse(options), F.expr(options.where))
+
+
 def run_word_count(options: argparse.Namespace) -> None:
     """Count the words in text files, and write one line for each word."""
     spark = _session(options)
@@ -116,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared = {
         "--data": {"required": True, "help": "the folder of source tables"},
         "--warehouse": {"required": True, "help": "the folder of stored tables"},
+        "--where": {"required": True, "help": "a SQL condition that picks the rows"},
         "--output": {"help": "a new folder for the result as Parquet; else some rows are shown"},
     }
 
@@ -146,6 +178,14 @@ def build_parser() -> argparse.ArgumentParser:
     clean.add_argument("--trial", action="store_true", help=f"take {cleansing.TRIAL_ROWS} rows")
     clean.add_argument("--run-id", help="a name for this run; repeating it appends nothing again")
 
+    remodel = command("remodel", run_remodel, "--warehouse", "--output")
+    remodel.add_argument("--outdated", default="false", help="SQL that picks variants to delete")
+
+    command("halve-prices", run_price_halving, "--warehouse").add_argument("campaign")
+    command("remove-apps", run_app_removal, "--where", "--warehouse", "--output")
+    command("reload-graph", run_graph_reload, "--data", "--warehouse", "--output")
+    command("delete-nodes", run_node_deletion, "--where", "--warehouse")
+
     word_count = command("word-count", run_word_count)
     word_count.add_argument("input", help="a text file or a folder of them")
     word_count.add_argument("output", help="a new folder")

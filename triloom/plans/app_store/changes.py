@@ -67,6 +67,7 @@ def judge_bundles(delivery: CsvDelivery, store: Tables) -> DataFrame:
     )
     counts = [times(feed).alias(name) for feed, name in BUNDLE_COUNTS.items()]
     bundles = union_all([lines, *facts]).groupBy("app_id").agg(outcome.alias("outcome"), *counts)
+    # The stored ids may include apps that no delivered line names.
     return bundles.where(F.greatest(*BUNDLE_COUNTS.values()) > 0)
 
 

@@ -26,8 +26,8 @@ def load_inferred(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     A new value can change a column's type, so each run reads all files and replaces the tables.
     The lines of a feed without a usable header are quarantined.
     """
-    headers = {feed: header for feed, header in read_headers(landing).items() if header}
-    headless = rejected_lines(landing, F.when(~F.col("feed").isin(*headers), "no_header"))
+    headers = read_headers(landing)
+    headless = rejected_lines(landing.where(~F.col("feed").isin(*headers)), F.lit("no_header"))
     quarantine = f"inferred_{REJECTED_LINES}"
     if not headers:
         warehouse.commit(Replace(quarantine, headless))

@@ -17,16 +17,16 @@ from triloom.sources.csv_feeds import CsvDelivery, Feed
 MAX_FEEDS = 10_000
 
 
-def read_headers(landing: DataFrame) -> dict[str, list[str] | None]:
-    """Each feed's header fields, from its first line 1; None if that is missing or unusable."""
-    is_header = F.col("line_no") == 1
-    header = F.min_by(F.when(is_header, F.col("line")), F.when(is_header, F.col("line_id")))
+def read_headers(landing: DataFrame) -> dict[str, list[str]]:
+    """The fields of each feed's first line 1, unless that line is empty or badly quoted."""
     headers = (
-        landing.groupBy("feed")
-        .agg(header.alias("line"))
-        .select("feed", F.when(F.col("line") != "", csv_fields(F.col("line"))))
+        landing.where(F.col("line_no") == 1)
+        .groupBy("feed")
+        .agg(F.min_by("line", "line_id").alias("line"))
+        .where(F.col("line") != "")
+        .select("feed", csv_fields(F.col("line")).alias("fields"))
     )
-    return dict(sorted(collect_few(headers, MAX_FEEDS, "feeds")))
+    return dict(sorted(collect_few(headers.dropna(), MAX_FEEDS, "feeds")))
 
 
 def column_names(header: Sequence[str]) -> list[str]:
