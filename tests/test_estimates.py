@@ -125,7 +125,7 @@ def test_recommendations_beat_the_most_taken_classes(spark, medium_data, warehou
     withheld, hits, baseline_hits = checked_hits(class_rows, suggested)
     assert hits > baseline_hits
     rates = {"hit_rate": hits / withheld, "most_taken_hit_rate": baseline_hits / withheld}
-    assert only_report(warehouse) == pytest.approx(rates)
+    assert only_report(warehouse) == pytest.approx({"withheld_pairs": withheld, **rates})
 
 
 def test_recommendations_do_not_depend_on_partitioning(spark, awkward_data, request):

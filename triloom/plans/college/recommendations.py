@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from triloom.catalog import query
 from triloom.operators.ordering import ranked, top_per_group
 from triloom.operators.overlap import top_partners
-from triloom.operators.rows import count_table, union_all
+from triloom.operators.rows import union_all
 from triloom.operators.skew import HotKeys, lookup_join
 from triloom.operators.tallies import leading_tallies, top_tallies
 from triloom.plans.college import model
@@ -155,20 +155,20 @@ def withhold_latest(class_rows: DataFrame) -> DataFrame:
 
 def recommend_classes(class_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn and store the model, store and return its suggestions, and report how well it does."""
-    enrolments = materialize(withhold_latest(class_rows))
-    learning, withheld = enrolments.where(~F.col("withheld")), enrolments.where("withheld")
+    is_withheld = F.col("withheld")
+    enrolments, trials = materialize_measuring(withhold_latest(class_rows), F.count_if(is_withheld))
+    learning, withheld = enrolments.where(~is_withheld), enrolments.where(is_withheld)
     recommender = ClassRecommender.fit(learning).store(warehouse)
-    warehouse.commit(Replace("class_suggestions", recommender.suggest(learning)))
-    suggestions = warehouse.table("class_suggestions")
-
-    hits = {
-        "hit_rate": withheld.join(suggestions, ["sid", "cno"]),
-        "most_taken_hit_rate": recommender.most_taken_hits(learning, withheld),
-    }
-    counts = count_table("rate", {name: {"hits": hits[name], "of": withheld} for name in hits})
-    rates = counts.select("rate", F.try_divide("hits", "of"))
-    warehouse.report("class_suggestions", dict(rates.collect()))
-    return suggestions
+
+    def store_and_count_hits() -> int:
+        warehouse.commit(Replace("class_suggestions", recommender.suggest(learning)))
+        return withheld.join(warehouse.table("class_suggestions"), ["sid", "cno"]).count()
+
+    counts = [store_and_count_hits, recommender.most_taken_hits(learning, withheld).count]
+    own, baseline = (hits / max(trials, 1) for hits in concurrently(warehouse.spark, counts))
+    figures = {"withheld_pairs": trials, "hit_rate": own, "most_taken_hit_rate": baseline}
+    warehouse.report("class_suggestions", figures)
+    return warehouse.table("class_suggestions")
 
 
 @query
