@@ -27,8 +27,9 @@ from triloom.plans.museum import changes as museum_changes
 from triloom.plans.museum.loads import load_artists
 from triloom.plans.texts import values, words
 from triloom.session import configured
+from triloom.sinks.warehouse import Append
 from triloom.sources.folders import csv_folder_lines
-from triloom.sources.tables import read_table
+from triloom.sources.tables import SCHEMAS, read_table
 
 
 def sizes(warehouse, *names) -> dict[str, int]:
@@ -89,6 +90,32 @@ def test_stopped_remodel_finishes_the_swap(spark, small_data, stopping, commit):
     assert "class_rows" not in warehouse
 
 
+def test_import_goes_by_the_existing_table(spark, table, warehouse):
+    warehouse.commit(Append("teaches", table("tid string, cno int", ("t0", 1))))
+    loads.import_and_key(landing_of(spark, {"teaches": ["t1,2", "t2,two"]}), warehouse)
+    assert_same_rows(warehouse.table("teaches"), [("t0", 1), ("t1", 2)])
+
+
+def test_key_repair_sets_aside_what_it_drops(table, warehouse):
+    enrolments = [("s1", "C1"), ("ghost", "C1"), (None, "C2")]
+    rows = {
+        "students": [(1, "s1", None, None, None, None)],
+        "instructors": [(1, "t1", None, None)],
+        "class_rows": [(n, *pair, None, None, None) for n, pair in enumerate(enrolments)],
+        "teaches": [("t1", "C2"), ("t1", "C9"), ("t9", "C1"), ("tid", "cno")],
+    }
+    normalise.repair_keys({name: table(SCHEMAS[name], *rows[name]) for name in rows}, warehouse)
+    assert_same_rows(
+        warehouse.table("key_repair_rejects"),
+        [
+            ("takes", "null_key", '{"row_no":2,"cno":"C2"}'),
+            ("takes", "unknown_student", '{"sid":"ghost","cno":"C1"}'),
+            ("teaches", "unknown_class", '{"tid":"t1","cno":"C9"}'),
+            ("teaches", "unknown_instructor", '{"tid":"t9","cno":"C1"}'),
+        ],
+    )
+
+
 def test_each_key_is_reported_as_passed_or_failed(table, warehouse):
     tables = {
         "students": table("sid string", ["a"], ["a"], [None], ["b"]),

@@ -16,7 +16,6 @@ from triloom.plans.college import model
 from triloom.plans.copies import warehouse_with
 from triloom.plans.key_checks import audit_keys
 from triloom.scratch import cached, materialize
-from triloom.sinks.loading import REJECTED_ROWS
 from triloom.sinks.warehouse import Drop, Rename, Replace, Warehouse
 from triloom.sources.tables import read_table
 
@@ -114,7 +113,7 @@ def repair_keys(imported: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
             tables[name] = links.where(F.col("reason").isNull()).drop("reason")
             rejected.append(quarantine_rows(name, links.dropna(subset="reason")))
         replacements = [Replace(name, rows) for name, rows in tables.items()]
-        warehouse.commit(*replacements, Replace(REJECTED_ROWS, union_all(rejected)))
+        warehouse.commit(*replacements, Replace("key_repair_rejects", union_all(rejected)))
     written = warehouse.tables(*tables)
     if any(audit_keys(written, model.NORMALISED_KEYS, warehouse).bad_rows.values()):
         raise RuntimeError(f"keys are still broken; see the reports in {warehouse.root}")

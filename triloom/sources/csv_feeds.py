@@ -17,6 +17,7 @@ LINE_COLUMNS = ("line_id", "feed", "file_name", "line_no", "line", "written_at")
 # Of two lines with one key, the greater by these columns is the newer.
 WRITING_ORDER = ("written_at", "line_id")
 
+# The types that are read more strictly than by Spark's casts.
 _READERS = {"bigint": integer, "double": decimal_number, "date": dashed_date}
 
 
@@ -53,7 +54,7 @@ class Feed:
     def value(self, fields: Column, name: str) -> Column:
         """One column's typed value; null if its field is empty, missing or of another type."""
         text, data_type = csv_value(fields, list(self.columns).index(name)), self.columns[name]
-        return text if data_type == "string" else _READERS[data_type](text)
+        return _READERS[data_type](text) if data_type in _READERS else text.try_cast(data_type)
 
     def fault(self, fields: Column) -> Column:
         """Why a line with these fields cannot load; null if it can."""
