@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -22,14 +23,29 @@ _REACH_PRECISION = 10
 
 
 def connected_components(graph: PropertyGraph) -> DataFrame:
-    """Every node's ``component_id``, the least id in its component, and ``component_size``.
+    """Every node's ``component_id``, the least id in its component, and ``component_size``."""
+    roots = _contract_fully(adjacency_of(graph))
+    components = roots.groupBy("label").agg(
+        F.min("node_id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return lookup_join(roots, components, "label", spread_by="node_id").drop("label")
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each ``node_id`` that is a link's ``src`` or ``dst``, with one ``label`` per component."""
+    edges = links.select(*ENDS, F.xxhash64(*ENDS).alias("edge_id"))
+    return _contract_fully(_adjacency_of_edges(materialize(simple_edges(edges))))
+
+
+def _contract_fully(remaining_graph: AbstractContextManager[Adjacency]) -> DataFrame:
+    """A stored table of ``node_id`` and ``label``, which is one node of its component.
 
     Nodes take the label that is least by hash within a few hops, nodes with one label become one
     node, and the same is done to the smaller graph until no edge is left. A new hash in each pass
     shrinks even a long chain by a steady factor, so the passes grow only with the logarithm of the
     graph's size, and all but the first work on a fraction of it.
     """
-    remaining_graph, passes = adjacency_of(graph), []
+    passes = []
     while True:
         with remaining_graph as neighbours:
             labels = materialize(_local_labels(neighbours, seed=len(passes)))
@@ -37,19 +53,19 @@ def connected_components(graph: PropertyGraph) -> DataFrame:
         passes.append(labels)
         if not remaining:
             break
-        nodes = edges.select(F.explode(F.array(*ENDS)).alias("node_id")).distinct()
-        remaining_graph = adjacency(nodes, edges, HotKeys.of(edges, *ENDS), task_count(edges))
+        remaining_graph = _adjacency_of_edges(edges)
 
     roots = passes.pop()
     for labels in reversed(passes):
         later = roots.toDF("label", "root")
         merged = lookup_join(labels, later, "label", "left", spread_by="node_id")
         roots = merged.select("node_id", F.coalesce("root", "label").alias("label"))
-    roots = materialize(roots)
-    components = roots.groupBy("label").agg(
-        F.min("node_id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return lookup_join(roots, components, "label", spread_by="node_id").drop("label")
+    return materialize(roots) if passes else roots
+
+
+def _adjacency_of_edges(edges: DataFrame) -> AbstractContextManager[Adjacency]:
+    nodes = edges.select(F.explode(F.array(*ENDS)).alias("node_id")).distinct()
+    return adjacency(nodes, edges, HotKeys.of(edges, *ENDS), task_count(edges))
 
 
 def _local_labels(neighbours: Adjacency, seed: int) -> DataFrame:

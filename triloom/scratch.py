@@ -32,6 +32,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/triloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared one, which lasts as long as the session."""
+    folder = new_folder(spark, purpose)
+    Location(spark, folder).make_temporary_folder()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which lasts as long as the session.
 
@@ -39,8 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     column and tells the planner its true size, so that joins against it are chosen well.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    Location(spark, folder).make_temporary_folder()
+    folder = temporary_folder(spark, "scratch")
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
