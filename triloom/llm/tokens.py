@@ -1,15 +1,18 @@
 """Token ids of whole texts, exactly as the ``tokenizers`` library gives them.
 
 Byte-level BPE splits a text by a pattern first and never merges across those splits. Both supported
-patterns always split where white space follows another character. So a text's ids are those of its
-words in turn, and a word that a worker has met before need not be encoded again.
+patterns always split where white space follows another character, or punctuation a letter. So a
+text's ids are those of its words in turn, and a word that a worker has met is not encoded again.
 """
 
+import codecs
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -49,15 +52,19 @@ _LOWER_CASING = {
 }
 _SUPPORTED = [(None, _SPACE_KEEPING), (_LOWER_CASING, _SPACE_DROPPING)]
 
-# The last two bytes of each white-space character outside ASCII.
-_WIDE_SPACE_ENDS = [
-    int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()
-]
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and number the others from 256.
 _INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
-_BYTE_SPELLING = {byte: 256 + rank for rank, byte in enumerate(_INVISIBLE_BYTES)}
+_BYTE_SPELLING = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 # Latin-1 letters are in normal form, and a run of them is one split under both patterns.
-_PLAIN_WORD = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]+$"
+_WIDE_SPACES = "".join(filter(str.isspace, map(chr, range(128, 0x3001))))
+# Markers such as <|endoftext|> must stay whole, so no word is cut before a sign that they may hold.
+_MARKER = r"<[|A-Za-z0-9_]+>"
+_CUTTING_SIGNS = "".join(sign for sign in string.punctuation if sign not in "|_>")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -75,7 +82,7 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
 def _check_supported(definition: dict, path: str) -> None:
     steps = (definition["normalizer"], definition["pre_tokenizer"])
     plain_markers = all(
-        re.fullmatch(r"<[!-~]+>", token["content"])
+        re.fullmatch(_MARKER, token["content"])
         and not any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
         for token in definition["added_tokens"]
     )
@@ -91,7 +98,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.post_processor = None
-        self._merge = self._tokenizer.model.tokenize
+        self._model = self._tokenizer.model
         self._remembered: dict[str, bytes] = {}
         self.normalises = self._tokenizer.normalizer is not None
         markers = self._tokenizer.get_added_tokens_decoder().values()
@@ -105,42 +112,31 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds)
         words = cut_bytes(data, cuts).view(pa.string()).dictionary_encode()
-        known = self._remembered.get
-        distinct = [known(word) or self._word_ids(word) for word in np.asarray(words.dictionary)]
-        id_bytes, word_bounds = flat_bytes(pa.array(distinct, pa.binary()).take(words.indices))
+        id_bytes, word_bounds = flat_bytes(self._word_ids(words.dictionary).take(words.indices))
         ids = cut_bytes(id_bytes, word_bounds[np.searchsorted(cuts, bounds)])
         return ids if end_id is None else pc.binary_join_element_wise(ids, _packed([end_id]), b"")
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = self._remembered.get(word)
-        if ids is None:
-            ids = self._encode_word(word)
-            self._remember(word, ids)
-        return ids
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        ids = pa.array(list(map(self._remembered.get, np.asarray(words))), pa.binary())
+        new_words = words.filter(ids.is_null())
+        spellings = np.asarray(new_words)
+        is_plain = np.asarray(pc.match_substring_regex(new_words, _PLAIN_WORD)).tolist()
+        new_ids = list(map(self._encode_word, spellings, is_plain))
+        is_short = np.asarray(pc.binary_length(new_words)) <= _LONGEST_REMEMBERED_WORD
+        self._remembered.update(compress(zip(spellings, new_ids), is_short.tolist()))
+        # Common words are met early, so a full memory forgets its latest ones.
+        if len(self._remembered) > REMEMBERED_WORDS:
+            for _ in range(len(self._remembered) - REMEMBERED_WORDS * 3 // 4):
+                self._remembered.popitem()
+        return pc.replace_with_mask(ids, ids.is_null(), pa.array(new_ids, pa.binary()))
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: str, is_plain: bool) -> bytes:
         """Plain words go straight to the merges, which is several times faster."""
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
+        if not is_plain:
             return _packed(self.with_offsets(word).ids)
-        space, letters, marks = plain.groups()
-        if self.normalises:
-            space, stem = "", " " + letters.lower()
-        else:
-            space, stem = ("", space + letters) if space == " " else (space, letters)
-        if stem != word:
-            return self._word_ids(space) + self._word_ids(stem) + self._word_ids(marks)
-        split = letters if self.normalises else stem
-        spelling = split.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return _packed([token.id for token in self._merge(spelling)])
-
-    def _remember(self, word: str, ids: bytes) -> None:
-        """Common words are met early, so a full memory forgets its later half."""
-        if len(self._remembered) >= REMEMBERED_WORDS:
-            for _ in range(REMEMBERED_WORDS // 2):
-                self._remembered.popitem()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self._remembered[word] = ids
+        split = word.lstrip().lower() if self.normalises else word
+        spelling, _ = codecs.charmap_decode(split.encode(), "strict", _BYTE_SPELLING)
+        return _packed([token.id for token in self._model.tokenize(spelling)])
 
 
 def id_counts(ids: pa.Array) -> np.ndarray:
@@ -153,11 +149,27 @@ def _packed(ids: list[int]) -> bytes:
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each place where ASCII white space follows a visible character."""
-    is_space = (data == 32) | ((data >= 9) & (data <= 13))
-    places = np.flatnonzero(is_space[1:] & (data[:-1] > 32)) + 1
-    before = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
+    """The texts' bounds, and places at which both patterns split whatever else the text holds."""
+    is_letter = _byte_set(string.ascii_letters)
+    places = np.flatnonzero(_byte_set(string.whitespace + _CUTTING_SIGNS).take(data[1:])) + 1
+    spaces, signs = places[data[places] <= 32], places[data[places] > 32]
+    spaces = spaces[(data[spaces - 1] > 32) & ~_follows(data, spaces, _WIDE_SPACES)]
+    signs = signs[is_letter[data[signs - 1]] | _follows(data, signs, _PLAIN_LETTERS)]
+    # Unlike a space, a lone line break does not join the word after it.
+    breaks = spaces[(data[spaces] != 32) & is_letter[data.take(spaces + 1, mode="clip")]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places[~np.isin(before, _WIDE_SPACE_ENDS, kind="table")]] = True
-    is_cut[bounds] = True
+    is_cut[np.concatenate([bounds, spaces, signs, breaks + 1])] = True
     return np.flatnonzero(is_cut)
+
+
+def _byte_set(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+def _follows(data: np.ndarray, places: np.ndarray, characters: str) -> np.ndarray:
+    """Whether the two bytes before each place are those that end one of the non-ASCII characters."""
+    endings = np.zeros((256, 256), bool)
+    for character in characters:
+        if not character.isascii():
+            endings[tuple(character.encode()[-2:])] = True
+    return endings[data[places - 2], data[places - 1]]
