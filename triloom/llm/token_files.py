@@ -32,7 +32,6 @@ from triloom.files import Location
 from triloom.llm.corpus import whole_text
 from triloom.llm.tasks import Batches, text_slices
 from triloom.llm.tokens import ID_TYPE, Encoder, shared_encoder
-from triloom.operators.sizing import task_count
 from triloom.operators.skew import NO_HOT_KEYS, lookup_join
 from triloom.sources.literals import literal_table
 
@@ -103,7 +102,7 @@ def write_token_files(
     # With the partition that a row is read in, even identical rows can be cut into several ranges.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("origin")]
     ranges = texts.withColumn("origin", F.spark_partition_id())
-    ranges = ranges.repartitionByRange(task_count(texts), *order).sortWithinPartitions(*order)
+    ranges = ranges.repartitionByRange(*order).sortWithinPartitions(*order)
     encode = partial(_encode_part, shared_encoder(spark, tokenizer_path), end_id, layout)
     parts = ranges.select(F.spark_partition_id().alias("part"), "doc_id", "text")
     chunks = parts.mapInArrow(encode, from_arrow_schema(_CHUNKS))
