@@ -28,8 +28,9 @@ MAX_STEPS = 15
 RIDGE = 1e-4
 _TOLERANCE = 5e-4
 _SCORE_BINS = 200
-# How much an estimate of the prior is distrusted for resting on few trusted texts.
-_CAUTION = 1.25
+# How much an estimate of the prior is distrusted for resting on few texts. This is about twice the
+# usual confidence bound, because the scores were fitted to the same texts.
+_CAUTION = 3.0
 
 # Ratios of measurements, each cut off at 1.
 _RATIOS = (
