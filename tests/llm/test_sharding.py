@@ -5,6 +5,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -85,7 +86,10 @@ def test_spark_applies_the_plan_and_writes_the_shards(spark, table, tmp_path, at
     stored = spark.read.parquet(f"{tmp_path}/shards")
     in_order = sorted(stored.collect(), key=lambda row: (-row.size, row.doc_id))
     assert [row.shard for row in in_order] == one_by_one(sizes, 50)
-    assert len(stored.inputFiles()) == len(checked_shards(in_order))
+    for shard, own in checked_shards(in_order).items():
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/part-*"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(len(own)))
 
 
 def test_odd_rows_and_a_hot_group(corpus, at_scale):
@@ -105,7 +109,8 @@ def test_an_empty_table_and_missing_bounds(corpus):
 
 
 def test_the_sample_corpus_gives_even_shards(spark, medium_data):
-    texts = {row.doc_id: row.text.encode() for row in read_corpus_table(spark, medium_data).collect()}
+    documents = read_corpus_table(spark, medium_data).collect()
+    texts = {row.doc_id: row.text.encode() for row in documents}
     rows = shard_assignment(spark, medium_data).collect()
     assert_same_rows(
         [(row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in rows],

@@ -75,8 +75,11 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write each shard as one Parquet file in slot order, under a new folder ``path/shard=N``."""
-    arranged = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write each shard under a new folder ``path/shard=N``, as Parquet files in slot order.
+
+    A large shard is written by several tasks, whose files follow each other by name.
+    """
+    arranged = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     arranged.write.partitionBy("shard").parquet(path)
 
 
