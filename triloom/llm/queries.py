@@ -50,7 +50,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = Ledger.record(read_corpus_table(spark, data_dir)).judged()
     base_failed = (~BASE_POLICY.keeps(F.col("failure_bits"))).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, base_failed, "kept")
+    return judged.select("doc_id", *counts, base_failed, "kept", "failure_bits")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +129,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
     good_ids = good.select(F.col("doc_id").cast(features.schema["doc_id"].dataType)).distinct()
     model = QualityModel.fit(lookup_join(corpus, good_ids, "doc_id", "semi"), corpus)
-    scored = features.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    scored = features.select("doc_id", is_held_out(), model.score())
+    scored = scored.toDF("doc_id", "held_out", "score")
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))

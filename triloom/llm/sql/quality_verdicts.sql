@@ -35,17 +35,24 @@ WITH texts AS (
         len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2])) AS stutters,
         len(regexp_extract_all(text, '\x{FFFD}')) AS damaged
     FROM split LEFT JOIN covered USING (entry)
+), failures AS (
+    SELECT *, [
+        n_words < 20,
+        100 * n_repeat_words > 30 * n_words,
+        5 * n_symbols > n_words,
+        2 * capitals > n_words,
+        10 * stutters > 3 * n_words,
+        100 * damaged > word_chars,
+        5 * lettered < 4 * n_words,
+        word_chars < 3 * n_words OR word_chars > 10 * n_words,
+        10 * n_dup_lines > 3 * n_lines,
+        10 * bullets > 9 * n_lines,
+        10 * ellipses > 3 * n_lines
+    ]::INT[] AS fails
+    FROM counts
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
-    NOT base_failed
-        AND 5 * n_symbols <= n_words
-        AND 2 * capitals <= n_words
-        AND 10 * stutters <= 3 * n_words
-        AND 100 * damaged <= word_chars
-        AND (5 * lettered < 4 * n_words)::INT
-            + (word_chars < 3 * n_words OR word_chars > 10 * n_words)::INT
-            + (10 * n_dup_lines > 3 * n_lines)::INT
-            + (10 * bullets > 9 * n_lines)::INT
-            + (10 * ellipses > 3 * n_lines)::INT <= 1 AS kept
-FROM counts
+    list_sum(fails[:2]) > 0 AS base_failed,
+    list_sum(fails[:6]) = 0 AND list_sum(fails[7:]) <= 1 AS kept,
+    list_sum(list_transform(fails, lambda failed, n: failed << (n - 1)))::BIGINT AS failure_bits
+FROM failures
