@@ -8,8 +8,8 @@ _WORDS = ["".join(_chance.choices("abcdeéfgnorstü", k=_chance.randint(2, 8)))
 
 def prose(seed: int, words: int) -> str:
     """Invented words, with a line break now and then."""
-    chance = random.Random(seed)
-    return "".join(chance.choice(_WORDS) + chance.choice(" " * 15 + "\n") for _ in range(words))[:-1]
+    chance, gaps = random.Random(seed), " " * 15 + "\n"
+    return "".join(chance.choice(_WORDS) + chance.choice(gaps) for _ in range(words))[:-1]
 
 
 ODD_TEXTS = [

@@ -33,7 +33,7 @@ def test_flags_equal_trying_every_alignment(corpus, table, at_scale, monkeypatch
     for number in range(150):
         rate, item = chance.choice([0, 0.1, 0.2, 0.3]), chance.choice(items)
         quoted = ["other" if chance.random() < rate else word for word in item]
-        before, after = (prose(1000 + number + side, chance.randrange(4)).split() for side in (0, 1))
+        before, after = (prose(number + n, chance.randrange(4)).split() for n in (1000, 1001))
         texts.append(before + quoted + after)
     flagged = flag_contaminated(
         corpus(*enumerate(map(" ".join, texts))), table(ITEMS, *enumerate(map(" ".join, items)))

@@ -23,8 +23,8 @@ WORDS = [b"a", b"abababa", b"bbbbbb", "abéba".encode(), b"xyz"]
 def segmentations(word: bytes) -> list[list[int]]:
     if not word:
         return [[]]
-    starts = [(n, len(piece)) for n, piece in enumerate(VOCABULARY.pieces) if word.startswith(piece)]
-    return [[n, *rest] for n, size in starts for rest in segmentations(word[size:])]
+    starts = [(n, piece) for n, piece in enumerate(VOCABULARY.pieces) if word.startswith(piece)]
+    return [[n, *rest] for n, piece in starts for rest in segmentations(word.removeprefix(piece))]
 
 
 @pytest.fixture
@@ -83,7 +83,8 @@ def test_odd_documents_get_a_defined_answer(table, corpus, odd_corpus, at_scale)
 
 def test_without_labels_every_language_is_undetermined(corpus):
     model = LanguageModel.fit(corpus(), tokenizer_file(LANGUAGE_VOCABULARY), iterations=1)
-    assert_same_rows(model.predict(corpus((1, "word"))).select("lang_pred", "score"), [("und", 0.0)])
+    predicted = model.predict(corpus((1, "word")))
+    assert_same_rows(predicted.select("lang_pred", "score"), [("und", 0.0)])
 
 
 def test_held_out_languages_are_right_though_their_labels_are_hidden(spark, medium_data, tmp_path):

@@ -14,7 +14,8 @@ QUESTION = prose(99, 20)
 
 @pytest.fixture
 def data_dir(table, tmp_path) -> str:
-    table("item_id bigint, text string", (1, QUESTION)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = table("item_id bigint, text string", (1, QUESTION))
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

@@ -17,7 +17,8 @@ def test_the_prior_and_the_classes_are_recovered(table, prior):
 
     def drawn(is_good: np.ndarray):
         points = chance.normal(0.3, 0.1, (len(is_good), 3)) + np.outer(is_good, [0.35, 0.25, 0])
-        return table("good boolean, features array<double>", *zip(is_good.tolist(), points.tolist()))
+        rows = zip(is_good.tolist(), points.tolist())
+        return table("good boolean, features array<double>", *rows)
 
     model = QualityModel.fit(drawn(np.ones(1500, bool)), drawn(chance.random(5000) < prior))
     assert model.prior == pytest.approx(prior, abs=0.04)
@@ -42,7 +43,8 @@ def test_with_nothing_to_learn_every_score_is_a_half(corpus):
 
 
 def test_held_out_quality_needs_neither_its_own_labels_nor_bad_ones(spark, medium_data, tmp_path):
-    labels, scores = read_corpus_table(spark, medium_data, "labels"), quality_scores(spark, medium_data)
+    labels = read_corpus_table(spark, medium_data, "labels")
+    scores = quality_scores(spark, medium_data)
     outcomes = scores.where("held_out").join(labels, "doc_id").groupBy("quality").avg("predicted")
     predicted_good = dict(outcomes.collect())
     assert predicted_good[1] >= 0.97 and predicted_good[0] <= 0.2

@@ -70,8 +70,8 @@ def test_links_connect_what_all_pairs_connect(table, at_scale, distance, cell_li
 
 def test_odd_documents_and_near_copies(corpus, at_scale):
     words = prose(9, 400).split()
-    edits = [(100 + n, " ".join(words[:n] + ["changed"] + words[n + 1 :])) for n in range(0, 400, 8)]
-    rows = [*ODD_ROWS, *edits, *((n, "one text") for n in range(1000, 1040))]
+    edits = [" ".join([*words[:n], "changed", *words[n + 1 :]]) for n in range(0, 400, 8)]
+    rows = [*ODD_ROWS, *enumerate(edits, 100), *((n, "one text") for n in range(1000, 1040))]
     expected = [(i, signed(value), least) for i, value, least in plain_groups(rows)]
     assert_same_rows(near_duplicate_groups(corpus(*rows)), expected)
 

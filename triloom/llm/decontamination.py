@@ -1,8 +1,9 @@
 """Find documents that quote a benchmark, even with some words changed, by spaced seeds.
 
-A seed is the hash of the tokens that a mask such as ``1101`` selects at some position. The masks are
-chosen so that, wherever the changed words of a quotation fall, one of them steps over all of these.
-Seeds of the corpus are joined to those of the benchmark, and the tokens around each hit are compared.
+A seed is the hash of the tokens that a mask such as ``1101`` selects at some position. The masks
+are chosen so that, wherever the changed words of a quotation fall, one of them steps over all of
+these. Seeds of the corpus are joined to those of the benchmark, and the tokens around each hit are
+compared.
 
 Tokens are runs of letters and digits in lower case, and single Chinese or Japanese characters, so
 case, punctuation and spacing hide nothing.
@@ -27,7 +28,7 @@ from triloom.operators.sizing import on_all_cores
 from triloom.operators.skew import lookup_join
 from triloom.scratch import materialize, materialize_measuring
 
-# The Bloom filter is broadcast. At its largest size, 32 MB, it merely lets more seeds into the join.
+# The Bloom filter is broadcast. At its largest, 32 MB, it merely lets more seeds into the join.
 MAX_FILTER_BITS = 2**28
 _FILTER_BITS_PER_SEED = 256
 _PROBE_SHIFTS = (8, 36)
@@ -81,11 +82,11 @@ def find_overlaps(
     """One row for each distinct text and each benchmark item that it overlaps.
 
     The columns are ``text_key``, ``item_id``, the number of verified ``hits``, the token positions
-    of the ``first_hit`` and the ``last_hit``, and the most ``matches`` in one window. A passage that
-    several items share word for word is credited to the least ``item_id``.
+    of the ``first_hit`` and the ``last_hit``, and the most ``matches`` in one window. A passage
+    that several items share word for word is credited to the least ``item_id``.
 
-    A Bloom filter of the benchmark's seeds discards nearly all seeds of the corpus as they are made,
-    so what is shuffled follows the contamination and not the corpus.
+    A Bloom filter of the benchmark's seeds discards nearly all seeds of the corpus as they are
+    made, so what is shuffled follows the contamination and not the corpus.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
     item_seeds = items.mapInArrow(

@@ -1,8 +1,8 @@
 """Identify languages by unigram models over one fixed vocabulary of word pieces.
 
-Each language has its own probability for each piece. A text's likelihood is the sum over all ways of
-cutting its words into pieces, which the forward algorithm takes in linear time, so no language is
-tied to the cuts that suit another. The probabilities are learned by expectation maximisation.
+Each language has its own probability for each piece. A text's likelihood is the sum over all ways
+of cutting its words into pieces, which the forward algorithm takes in linear time, so no language
+is tied to the cuts that suit another. The probabilities are learned by expectation maximisation.
 """
 
 from collections.abc import Callable, Iterator
@@ -98,7 +98,9 @@ def _word_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.values)
 
 
-def _lattices(vocabulary: Vocabulary, words: pa.Array, models: int) -> Iterator[tuple[slice, Lattice]]:
+def _lattices(
+    vocabulary: Vocabulary, words: pa.Array, models: int
+) -> Iterator[tuple[slice, Lattice]]:
     """Lattices of a bounded size. Each word gets the leading space by which pieces mark a start."""
     spaced = pc.binary_join_element_wise(b"", words.cast(pa.binary()), b" ")
     for some in blocks(np.asarray(pc.binary_length(spaced)), _LATTICE_CELLS // models):

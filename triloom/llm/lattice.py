@@ -59,7 +59,7 @@ class Lattice:
         self._arcs = list(_arcs(vocabulary, data, begins, ends))
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """For each word and each column of piece probabilities, the log of the sum over all cuts."""
+        """For each word and column of piece probabilities, the log of the sum over all cuts."""
         totals = self._forward(probabilities)[self._exits]
         return np.add.reduceat(np.log(totals), self._first_stretch)
 

@@ -63,8 +63,8 @@ def pack(
     ``end_id``. All but the prompt's bear loss. An example is cut only if it alone breaks a limit.
 
     A piece has ``doc_id``, its ``start`` and ``length`` among the example's ``doc_tokens``, binary
-    ``ids`` of which the last ``loss_tokens`` bear loss, its ``sequence_id`` and its ``offset`` there.
-    Sequence ids may have gaps.
+    ``ids`` of which the last ``loss_tokens`` bear loss, its ``sequence_id`` and its ``offset``
+    there. Sequence ids may have gaps.
 
     Null texts and prompts are empty. Rows with null or repeated ids are each packed, further
     columns are ignored, and an empty table gives no rows. Ties go to the least id.

@@ -63,7 +63,8 @@ class PiiDetector:
         """Learn from at most ``max_examples`` rows of a short ``text`` and all its ``spans``.
 
         Rows are drawn by hash. One with a null in either column is passed over, and a text of over
-        ``LONGEST_EXAMPLE`` characters is an error. A span that is no candidate is learned as outside.
+        ``LONGEST_EXAMPLE`` characters is an error. A span that is no candidate is learned as
+        outside.
         """
         too_long = F.raise_error(F.lit(f"cut examples to {LONGEST_EXAMPLE} characters"))
         text = F.when(F.length("text") > LONGEST_EXAMPLE, too_long).otherwise(F.col("text"))

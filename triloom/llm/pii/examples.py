@@ -20,8 +20,8 @@ LONGEST_EXAMPLE = 400
 # What the model calls each proven kind. Its own findings are likely, but not proven.
 _LEARNED_AS = {"email": "mailbox", "ip": "host", "card": "account", "phone": "telephone"}
 
-# In a template, <...> is the entity. # is a digit, ^ a hex digit, ~ a letter or digit and ! a capital.
-# {w} is a word of the corpus, {W} one with a capital, and {a|b} is a choice.
+# In a template, <...> is the entity. # is a digit, ^ a hex digit, ~ a letter or digit and ! a
+# capital. {w} is a word of the corpus, {W} one with a capital, and {a|b} is a choice.
 _DATES = "{##/##/19##|19##-0#-##|##.##.19##|# March 19##|June 1#, 19##|20##-1#-0#|1# May 20##}"
 _DOMAIN = "{com|org|net|de|fr|es}"
 ENTITY_TEMPLATES = {
@@ -79,7 +79,7 @@ _ALPHABETS = {
     "!": string.ascii_uppercase,
 }
 _ENDINGS = ["", "", "", "", "", ".", ".", ",", ",", "!!", ")", ";", "***", "%%%", " |"]
-_PLAIN_TEXT = "Please send the signed form to our office. We reply to all who write, and it is free."
+_PLAIN_TEXT = "Please send the signed form to our office. We reply to all, and it is free."
 
 
 def proven_examples(text: str) -> Iterator[Example]:

@@ -39,7 +39,10 @@ def _is_phone(match: str) -> bool:
 # A match that fails at the start of a run fails all along it. (*SKIP) says so, which keeps the
 # search linear in texts with very long runs.
 _PATTERNS = {
-    "email": (regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), bool),
+    "email": (
+        regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+        bool,
+    ),
     "ip": (regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]++){3}"), _is_ip),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),

@@ -1,8 +1,9 @@
 """A semi-Markov conditional random field, run on many passages at once.
 
 It labels whole segments, not tokens. A segmentation scores the sum of its segments' feature weights
-and of the transitions between their labels. Label 0 is a single token outside any entity, and scores
-nothing itself. Entities have a bounded length, so the dynamic programs are linear in the tokens.
+and of the transitions between their labels. Label 0 is a single token outside any entity, and
+scores nothing itself. Entities have a bounded length, so the dynamic programs are linear in the
+tokens.
 """
 
 from collections.abc import Iterable, Iterator

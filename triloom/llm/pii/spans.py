@@ -99,7 +99,7 @@ def candidates(batch: Sequence[Passage]) -> Candidates:
             (shape[first], digit_share),
             (word[last], digit_share),
         ]
-        hashes = [_mix(*parts, np.uint64(slot))[allowed[-1]] for slot, parts in enumerate(described)]
+        hashes = [_mix(*parts, np.uint64(n))[allowed[-1]] for n, parts in enumerate(described)]
         features.append(np.column_stack(hashes) >> np.uint64(64 - FEATURE_BITS))
     return Candidates(np.array(allowed), np.concatenate(features).astype(np.int64))
 

@@ -1,7 +1,7 @@
 """Quality rules as a ledger: read the texts once, and decide and redecide from bits.
 
-Each rule owns one bit of a document's ``failure_bits``. A policy is a pair of masks over these bits,
-so trying a new policy, or asking what each rule costs, needs only the small ledger.
+Each rule owns one bit of a document's ``failure_bits``. A policy is a pair of masks over these
+bits, so trying a new policy, or asking what each rule costs, needs only the small ledger.
 """
 
 from dataclasses import dataclass

@@ -2,8 +2,9 @@
 
 The ids of all documents form one stream in ascending ``doc_id`` order. Each task writes one *part*
 of it, cut into *chunks* of a fixed number of ids. A chunk is transposed into planes, where plane
-``k`` holds byte or bit ``k`` of every id, and each plane is one zstandard frame. The high planes are
-nearly constant and the others have skewed distributions of their own, so they compress better apart.
+``k`` holds byte or bit ``k`` of every id, and each plane is one zstandard frame. The high planes
+are nearly constant and the others have skewed distributions of their own, so they compress better
+apart.
 
 ======================  =========================================================================
 ``chunks/``             the planes, a checksum, and the stretches of documents in each chunk
@@ -35,7 +36,7 @@ from triloom.llm.tokens import ID_TYPE, Encoder, shared_encoder
 from triloom.operators.skew import NO_HOT_KEYS, lookup_join
 from triloom.sources.literals import literal_table
 
-# ``doc_start`` counts from the start of the part; ``length`` of the document's ids are in the chunk.
+# ``doc_start`` counts from the part's start; ``length`` of the document's ids are in the chunk.
 _STRETCH = pa.struct({name: pa.int64() for name in ("doc_id", "doc_start", "n_tokens", "length")})
 _CHUNKS = pa.schema(
     {
@@ -176,7 +177,8 @@ def _chunk_index(chunks: DataFrame) -> DataFrame:
         base += size
     one_per_part = literal_table(chunks.sparkSession, bases, "part int, base bigint")
     placed = lookup_join(chunks, one_per_part, "part", hot=NO_HOT_KEYS)
-    return placed.selectExpr("part", "part_offset", "base + part_offset AS start", "n_ids", "n_bytes")
+    start = F.expr("base + part_offset AS start")
+    return placed.select("part", "part_offset", start, "n_ids", "n_bytes")
 
 
 def _encode_part(

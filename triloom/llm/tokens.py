@@ -167,7 +167,7 @@ def _byte_set(characters: str) -> np.ndarray:
 
 
 def _follows(data: np.ndarray, places: np.ndarray, characters: str) -> np.ndarray:
-    """Whether the two bytes before each place are those that end one of the non-ASCII characters."""
+    """Whether the two bytes before each place end one of the non-ASCII characters."""
     endings = np.zeros((256, 256), bool)
     for character in characters:
         if not character.isascii():
