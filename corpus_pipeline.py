@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns that they were given, whatever further ones these include.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns that they were given, whatever further ones these include.
 
 Null, empty and very short texts go in the first stage, and repeated rows become one in the second.
 Null ids and nulls in other columns are carried along. Long texts are handled whole, and an empty
 table gives empty tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from triloom.llm.quality_rules import drop_low_quality
 from triloom.llm.queries import packed_documents
 from triloom.llm.simhash import drop_near_duplicates
 from triloom.scratch import materialize
+from triloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
