@@ -13,6 +13,14 @@ from triloom.session import build_session, configured
 from triloom.sinks.warehouse import Warehouse
 from triloom.sources.literals import literal_table
 
+_UNREAD_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -22,8 +30,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_UNREAD_EVENTS),
         # The tables are so small that the JVM's optimising compiler would never pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.defaultJavaOptions": "-Xss16m",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)

@@ -4,11 +4,11 @@ One query on small tables leaves most cores idle, so several run at a time, each
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.comparing import assert_matches_sql
 from tests.large_paths import LARGE_TABLE_SETTINGS, salting_small_tables
@@ -18,14 +18,32 @@ from triloom.session import configured
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
 
+def assert_scalable_plan(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checking_written_plans() -> Iterator[None]:
+    """Most of a job's work lies in the tables that it writes, so those plans are checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 def check(spark: SparkSession, name: str, data_dir: str, settings: Mapping[str, str]) -> None:
     with configured(spark, settings):
         before = spark.conf.getAll
         result = QUERIES[name](spark, data_dir)
         assert spark.conf.getAll == before
         assert_matches_sql(result, QUERIES[name], data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+        assert_scalable_plan(result)
 
 
 def check_selected(request, data_dir: str, settings: Mapping[str, str]) -> dict[str, Future]:
