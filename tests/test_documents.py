@@ -1,6 +1,7 @@
 """Conditions, edits and child collections."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from triloom.documents.conditions import Field
@@ -11,6 +12,7 @@ from triloom.documents.edits import (
     SetFields,
     apply_edits,
     patch_by_field,
+    replace_by_field,
 )
 from triloom.documents.nesting import Collection, search_children
 from triloom.documents.search import distinct_values, find
@@ -124,3 +126,39 @@ def test_children_with_different_fields_are_searched_together(table):
     ]
     found = search_children(collections, "classes", Field("grade").equals(None))
     assert_same_rows(found, [("plain", "a", None, 7)])
+
+
+@pytest.fixture(params=["set", "replace", "insert", "patch", "replace_in_bulk"])
+def edit_with(request, people, spark):
+    """``edit_with(fields)`` gives the people after one got the fields, and that one's id."""
+
+    def edit(fields: dict):
+        first_mo = Field("born").equals(1960)
+        single = {
+            "set": SetFields(first_mo, fields),
+            "replace": ReplaceDocument(first_mo, fields),
+            "insert": InsertDocuments([fields]),
+        }
+        if request.param in single:
+            edited = apply_edits(people, [single[request.param]]).documents
+            return edited, 6 if request.param == "insert" else 2
+        values = (F.lit(value).alias(name) for name, value in {"born": 1960, **fields}.items())
+        bulk = patch_by_field if request.param == "patch" else replace_by_field
+        return bulk(people, spark.range(1).select(*values), "born").drop("_change"), 2
+
+    return edit
+
+
+def test_a_field_in_another_case_changes_no_other_document(people, edit_with):
+    edited, doc_id = edit_with({"NAME": "Jo"})
+    assert edited.dtypes == people.dtypes
+    is_edited = F.col("doc_id") == doc_id
+    assert_same_rows(edited.where(is_edited).select("name"), [["Jo"]])
+    assert_same_rows(edited.where(~is_edited), people.where(~is_edited))
+
+
+def test_values_that_would_retype_a_field_or_change_an_id_are_refused(edit_with):
+    with pytest.raises(TypeError, match="name holds string"):
+        edit_with({"Name": 5})
+    with pytest.raises(ValueError, match="doc_id"):
+        edit_with({"DOC_ID": 3})

@@ -2,9 +2,12 @@
 
 Single edits are written out by hand and applied in order. Bulk edits come from a table and are
 applied by one join. Both mark the documents they touch in the column ``_change``.
+
+No edit alters a document that it does not match. A field's name may be spelled in any case, and a
+value that does not fit the field's stored type is refused before anything is written.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
@@ -15,7 +18,7 @@ from triloom.documents.conditions import Condition
 from triloom.functions.logic import column, holds
 from triloom.operators.changes import CHANGE, update_where
 from triloom.operators.ordering import ranked
-from triloom.operators.rows import union_all
+from triloom.operators.rows import as_stored, union_all
 from triloom.operators.skew import lookup_join
 from triloom.scratch import materialize
 
@@ -38,10 +41,15 @@ class InsertDocuments:
     def mark(self, documents: DataFrame) -> DataFrame:
         one_row = documents.sparkSession.range(1, numPartitions=1).drop("id")
         added = [
-            one_row.withColumns(_literals({**fields, DOC_ID: doc_id, CHANGE: "inserted"}))
+            one_row.withColumns(
+                {**_literals(fields), DOC_ID: F.lit(doc_id), CHANGE: F.lit("inserted")}
+            )
             for doc_id, fields in enumerate(self.documents, start=next_id(documents))
         ]
-        return union_all([documents.withColumn(CHANGE, F.lit(None).cast("string")), *added])
+        marked = documents.withColumn(CHANGE, F.lit(None).cast("string"))
+        for document in added:
+            marked = union_all([marked, as_stored(document, marked.schema)])
+        return marked
 
 
 @dataclass(frozen=True)
@@ -52,8 +60,7 @@ class ReplaceDocument:
     document: Mapping[str, Any]
 
     def mark(self, documents: DataFrame) -> DataFrame:
-        blank = {name: None for name in documents.columns if name != DOC_ID}
-        fields = _literals({**blank, **self.document})
+        fields = {**_blanks(documents, self.document), **_literals(self.document)}
         return update_where(documents, _is_first_match(documents, self.where), fields)
 
 
@@ -127,8 +134,7 @@ def replace_by_field(documents: DataFrame, replacements: DataFrame, on: str) ->
 
     ``replacements`` has one row for each value of ``on``. Fields that it lacks become null.
     """
-    lacking = [name for name in documents.columns if name not in (DOC_ID, *replacements.columns)]
-    whole = replacements.withColumns(_literals(dict.fromkeys(lacking)))
+    whole = replacements.withColumns(_blanks(documents, replacements.columns))
     return patch_by_field(documents, whole, on, multi=False)
 
 
@@ -139,7 +145,8 @@ def patch_by_field(
 
     ``patches`` has one row for each value of ``on``. The flags are those of ``SetFields``.
     """
-    fields = [name for name in patches.columns if name != on]
+    patches = as_stored(patches, documents.schema)
+    fields = _settable(name for name in patches.columns if name.lower() != on.lower())
     packed = patches.select(on, F.struct(*map(column, fields)).alias("_patch"))
     first_ids = documents.groupBy(on).agg(F.min(DOC_ID).alias(DOC_ID))
     if multi:
@@ -168,4 +175,17 @@ def _is_first_match(documents: DataFrame, where: Condition) -> Column:
 
 
 def _literals(values: Mapping[str, Any]) -> dict[str, Column]:
-    return {name: F.lit(value) for name, value in values.items()}
+    return {name: F.lit(values[name]) for name in _settable(values)}
+
+
+def _blanks(documents: DataFrame, given: Iterable[str]) -> dict[str, Column]:
+    """Null for every field but the id and the given ones."""
+    kept = {DOC_ID, *(name.lower() for name in given)}
+    return {name: F.lit(None) for name in documents.columns if name.lower() not in kept}
+
+
+def _settable(names: Iterable[str]) -> list[str]:
+    names = list(names)
+    if DOC_ID in map(str.lower, names):
+        raise ValueError(f"{DOC_ID} is given by the collection and cannot be set")
+    return names

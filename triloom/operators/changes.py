@@ -4,13 +4,13 @@ Where a change marks its rows, it does so in the column ``_change``. A warehouse
 back to the job that wrote it and keeps it out of the table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.functions.logic import column, first_that_applies, holds
-from triloom.operators.rows import conform
+from triloom.operators.rows import conform, stored_fields
 from triloom.operators.skew import HotKeys, Key, key_columns, lookup_join
 
 CHANGE = "_change"
@@ -19,10 +19,16 @@ CHANGE = "_change"
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set columns on the rows that match, and mark those ``updated``.
 
-    The condition and all values see the old row. A new column is null on the other rows.
+    The condition and all values see the old row. A new column is null on the other rows. A stored
+    column keeps its spelling and its type, and a value that does not fit that type is refused.
     """
-    old = {name: column(name) for name in rows.columns}
-    new = {name: F.when(condition, values[name]).otherwise(old.get(name)) for name in values}
+    given = rows.select(*(value.alias(name) for name, value in values.items())).schema
+    new = {
+        field.name: F.when(condition, value.cast(field.dataType)).otherwise(
+            column(field.name) if field.name in rows.columns else None
+        )
+        for field, value in zip(stored_fields(given, rows.schema), values.values())
+    }
     return rows.withColumns({**new, CHANGE: F.when(condition, "updated")})
 
 
@@ -44,23 +50,35 @@ def delete_entities(
     }
 
 
-def merge_by_key(stored: DataFrame, delivered: DataFrame, key: Key) -> DataFrame:
+def merge_by_key(
+    stored: DataFrame, delivered: DataFrame, key: Key, order: Sequence[str] = ()
+) -> DataFrame:
     """Let each delivered row replace or create the stored row of its key, nulls included.
 
-    Both sides have one row for each key. Rows are marked ``inserted``, ``updated``, ``unchanged``
-    (delivered, but equal) or ``kept`` (not delivered).
+    Both sides have one row for each key. A stored row stands if it is the greater by the columns in
+    ``order``, where null is least. Rows are marked ``inserted``, ``updated``, ``unchanged``
+    (delivered, and equal but for ``order``) or ``kept`` (nothing newer was delivered).
     """
     keys = key_columns(key)
-    body = F.struct(*(column(name) for name in stored.columns if name not in keys))
+    fields = [name for name in stored.columns if name not in keys]
+    body = F.struct(*map(column, fields))
     both = stored.select(*keys, body.alias("_old")).join(
         conform(delivered, stored.schema).select(*keys, body.alias("_new")), keys, "full"
     )
     old, new = F.col("_old"), F.col("_new")
+    content = [name for name in fields if name not in order]
+    old_age, new_age = (F.struct(F.lit(0), *(row[name] for name in order)) for row in (old, new))
+    old_content, new_content = (F.struct(*(row[name] for name in content)) for row in (old, new))
     action = first_that_applies(
-        {"inserted": old.isNull(), "kept": new.isNull(), "unchanged": old.eqNullSafe(new)},
+        {
+            "inserted": old.isNull(),
+            "kept": new.isNull() | (old_age > new_age),
+            "unchanged": old_content.eqNullSafe(new_content),
+        },
         otherwise="updated",
     )
-    merged = both.select(*keys, F.coalesce(new, old).alias("_body"), action.alias(CHANGE))
+    winner = F.when(action == "kept", old).otherwise(new)
+    merged = both.select(*keys, winner.alias("_body"), action.alias(CHANGE))
     return merged.select(*keys, "_body.*", CHANGE)
 
 

@@ -5,10 +5,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType
 
 from triloom.functions.logic import column
 
+# The types that hold every value of each numeric type exactly.
+_WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "double"),
+    "smallint": ("int", "bigint", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+}
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null."""
@@ -54,6 +62,36 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*values).toDF(*schema.names)
 
 
+def stored_fields(given: StructType, stored: StructType) -> list[StructField]:
+    """For each given field, the stored field that Spark would take it for, or itself if it is new.
+
+    Spark matches names in any case, and would retype a whole column to suit one value. So a field
+    that is given twice, or whose values the stored type cannot hold as they are, is refused.
+    """
+    known = {field.name.lower(): field for field in stored.toNullable()}
+    fields = [known.get(field.name.lower(), field) for field in given.toNullable()]
+    if len({field.name.lower() for field in fields}) < len(fields):
+        raise ValueError(f"some of {', '.join(given.names)} differ only in case")
+    for new, field in zip(given, fields):
+        if not _fits(new.dataType, field.dataType):
+            types = field.dataType.simpleString(), new.dataType.simpleString()
+            raise TypeError(f"{field.name} holds {types[0]}, and cannot take {types[1]}")
+    return fields
+
+
+def as_stored(rows: DataFrame, stored: StructType) -> DataFrame:
+    """The rows, with the spelling and the type of each column that a stored table has too."""
+    fields = zip(rows.columns, stored_fields(rows.schema, stored))
+    return rows.select(*(column(name).cast(to.dataType).alias(to.name) for name, to in fields))
+
+
+def _fits(given: DataType, stored: DataType) -> bool:
+    if isinstance(given, ArrayType) and isinstance(stored, ArrayType):
+        return _fits(given.elementType, stored.elementType)
+    name = given.simpleString()
+    return given == NullType() or stored.simpleString() in (name, *_WIDER_TYPES.get(name, ()))
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters use.
 
