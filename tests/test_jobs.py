@@ -29,6 +29,7 @@ from triloom.plans.texts import values, words
 from triloom.session import configured
 from triloom.sinks.warehouse import Append
 from triloom.sources.folders import csv_folder_lines
+from triloom.sources.json_feeds import NESTING_SETTING
 from triloom.sources.tables import SCHEMAS, read_table
 
 
@@ -176,6 +177,18 @@ def test_one_odd_value_changes_no_other_document(spark, warehouse):
     )
 
 
+def test_long_numbers_load_and_so_does_nesting_up_to_the_setting(spark, warehouse):
+    def landing(day: int, value: str):
+        return landing_of(spark, {"artists": [f'[{{"ULAN": "{day}", "ArtistBio": {value}}}]']}, day)
+
+    tower = '{"in": [' * 2_000 + "]}" * 2_000
+    load_artists(landing(1, "9" * 5_000).union(landing(2, tower)), warehouse)
+    with configured(spark, {NESTING_SETTING: "5000"}):
+        artists = load_artists(landing(3, tower), warehouse)
+    assert_same_rows(artists.select("ulan", "artist_bio"), [("1", None), ("3", None)])
+    assert_same_rows(warehouse.table("rejected_documents").select("file_name"), [["day2"]])
+
+
 def test_bulk_load_refuses_an_id_from_an_earlier_delivery(spark, warehouse):
     monday = landing_of(spark, {"categories": ["id,title", "c1,First", "c1,Second"]})
     tuesday = landing_of(spark, {"categories": ["id,title", "c1,Third", "c2,New"]}, day=2)

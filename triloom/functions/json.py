@@ -3,10 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark copies variants by recursion. With the JVM's usual stack, much more would end an executor.
+SAFE_NESTING = 1_000
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
 # How Spark's name for the type of a variant begins, and the JSON type that it stands for.
@@ -22,7 +26,7 @@ _JSON_TYPES = {
 }
 
 
-def json_array(text: Column) -> Column:
+def json_array(text: Column, max_nesting: int = SAFE_NESTING) -> Column:
     """The elements of a text that is exactly one JSON array, as variants; otherwise null.
 
     Spark stops reading after the first value and would overlook anything that follows it. So the
@@ -30,7 +34,8 @@ def json_array(text: Column) -> Column:
     """
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(",["), mark.cast("string"), F.lit("]]"))
-    parsed = F.from_json(wrapped, "array<array<variant>>", _STANDARD_JSON)
+    options = {**_STANDARD_JSON, "maxNestingDepth": str(max_nesting + 1)}
+    parsed = F.from_json(wrapped, "array<array<variant>>", options)
 
     def is_whole(parts: Column) -> Column:
         return (F.size(parts) == 2) & (F.get(F.get(parts, 1), 0).try_cast("bigint") == mark)
@@ -42,8 +47,7 @@ def json_array(text: Column) -> Column:
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("null"))
+    return F.coalesce(F.try_element_at(names, _outer_type(value)), F.lit("null"))
 
 
 def json_members(value: Column) -> Column:
@@ -69,10 +73,19 @@ def json_value(value: Column, data_type: str) -> Column:
     if data_type == "double":
         fits = json_type(value) == "number"
     else:
-        fits = F.schema_of_variant(value) == data_type.upper()
+        fits = _outer_type(value) == data_type.upper()
     return F.when(fits, value.try_cast(data_type))
 
 
 def json_record(*columns: Column | str) -> Column:
     """The columns as one JSON object on one line, with null members left out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+
+
+def _outer_type(value: Column) -> Column:
+    """How Spark's name for the value's type begins, found without descending into the value."""
+    return (
+        F.when(value.try_cast("array<variant>").isNotNull(), "ARRAY")
+        .when(json_members(value).isNotNull(), "OBJECT")
+        .otherwise(F.substring_index(F.schema_of_variant(value), "(", 1))
+    )

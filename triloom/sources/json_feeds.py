@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triloom.functions.json import json_array, json_members, json_value
+from triloom.functions.json import SAFE_NESTING, json_array, json_members, json_value
 from triloom.functions.logic import first_that_applies
 from triloom.operators.keyed import latest_per_key
 from triloom.operators.rows import computed_once
@@ -15,6 +15,8 @@ from triloom.scratch import materialize
 from triloom.session import configured
 
 WRITING_ORDER = ("written_at", "line_id", "position")
+# How deep a file may nest. Raise it along with the executors' stacks, by 2 KB a level.
+NESTING_SETTING = "spark.triloom.json.maxNesting"
 
 _EXACT_VARIANTS = {
     # Of a member that is repeated within an object, the last counts.
@@ -37,10 +39,11 @@ def array_elements(landing: DataFrame, *feeds: str) -> Iterator[DataFrame]:
     writes the elements has to run inside the ``with`` block.
     """
     files = landing.where(F.col("feed").isin(*feeds))
+    nesting = int(landing.sparkSession.conf.get(NESTING_SETTING, str(SAFE_NESTING)))
     origin = ["line_id", "feed", "file_name", "written_at"]
     broken_text = F.when(F.col("elements").isNull(), F.col("line")).alias("broken_text")
     elements = (
-        computed_once(files, "elements", json_array(F.col("line")))
+        computed_once(files, "elements", json_array(F.col("line"), nesting))
         .select(*origin, "elements", broken_text)
         .select(*origin, "broken_text", F.posexplode_outer("elements").alias("index", "document"))
     )
