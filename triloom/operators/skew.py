@@ -26,8 +26,9 @@ Weights = Mapping[int, int]
 
 SALT = "_salt"
 HOT_KEY_ROWS = 1_000
-# A key outside the heaviest thousand holds less than a thousandth of the rows, and needs no salt.
-MAX_HOT_KEYS = 1_000
+# A key outside the heaviest n holds under an nth of the rows. So with this many for each task, any
+# key that goes without salt is a small part of an average task.
+HOT_KEYS_PER_TASK = 4
 PROBED_SHARE = 0.02
 _MIN_SALT_LIMIT = 64
 _PLAIN_TYPES = (StringType, NumericType)
@@ -63,7 +64,8 @@ class HotKeys:
         weight = F.ceil(F.count("*") / PROBED_SHARE).alias("weight")
         weights = fingerprints.sample(PROBED_SHARE, seed=0).groupBy("fingerprint").agg(weight)
         hot = weights.where(F.col("weight") >= HOT_KEY_ROWS)
-        return dict(hot.orderBy(F.desc("weight")).take(MAX_HOT_KEYS))
+        most = HOT_KEYS_PER_TASK * _salt_limit(hot)
+        return dict(hot.orderBy(F.desc("weight"), "fingerprint").take(most))
 
 
 # For rows that are known to have few of each key.
@@ -84,7 +86,7 @@ def with_salt(
     Rows are dealt by the hash of ``spread_by``. Where no column tells a key's rows apart, they go
     by all their plain values and the partition they are read in. A retried task deals them alike.
     """
-    most = max(_MIN_SALT_LIMIT, shuffle_partitions(rows.sparkSession))
+    most = _salt_limit(rows)
     plain = (field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES))
     identity = key_columns(spread_by or [*map(column, plain), F.spark_partition_id()])
     salt = F.pmod(F.hash(*identity), _salt_count(key, dealt, most)) if dealt else F.lit(0)
@@ -149,6 +151,10 @@ def pair_join(
     return left.join(right, [*keys, SALT]).drop(SALT)
 
 
+def _salt_limit(rows: DataFrame) -> int:
+    return max(_MIN_SALT_LIMIT, shuffle_partitions(rows.sparkSession))
+
+
 def _fingerprint(key: Key) -> Column:
     return F.xxhash64(*key_columns(key))
 
