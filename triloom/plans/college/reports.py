@@ -35,7 +35,7 @@ def transcripts(tables: Tables, grade_points: Mapping[str, float]) -> DataFrame:
     """Each student's ``classes``, ``graded_credits`` and credit-weighted ``gpa``.
 
     A retake replaces the earlier attempt. Grades off the scale and classes without positive
-    credits count as classes, but not towards the average.
+    credits count as classes, but not towards the average. Credits beyond 64 bits are null.
     """
     class_rows = tables["class_rows"].drop("cname")
     spark = class_rows.sparkSession
@@ -52,7 +52,9 @@ def transcripts(tables: Tables, grade_points: Mapping[str, float]) -> DataFrame:
         )
     )
     students = model.of_people(tables["students"], "sid").select("sid").distinct()
-    return students.join(totals, "sid", "left").fillna(0, ["classes", "graded_credits"])
+    graded_credits = F.when(F.isnull("classes"), 0).otherwise(F.col("graded_credits"))
+    filled = {"classes": F.zeroifnull("classes"), "graded_credits": graded_credits}
+    return students.join(totals, "sid", "left").withColumns(filled)
 
 
 def teaching_load(tables: Tables) -> DataFrame:
