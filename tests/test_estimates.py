@@ -181,3 +181,16 @@ def test_nothing_is_suggested_without_labels(spark, awkward_data, warehouse):
     store["apps_categories"] = store["apps_categories"].limit(0)
     rows = suggestions.suggest_categories(store, warehouse).collect()
     assert {row[1:] for row in rows} == {(False, False, None, None)}
+
+
+def test_words_that_are_spread_over_many_categories_still_count(spark, warehouse):
+    apps = spark.range(20_000).selectExpr("string(id) AS app_id", "id % 1600 AS n")
+    store = {
+        "apps": apps.selectExpr("app_id AS id"),
+        "apps_categories": apps.selectExpr("app_id", "string(n) AS category_id"),
+        "key_benefits": apps.selectExpr(
+            "app_id", "'row' || (n div 40) AS title", "'column' || (n % 40) AS description"
+        ),
+    }
+    suggestions.suggest_categories(store, warehouse)
+    assert only_report(warehouse)["accuracy"] >= 0.9

@@ -1,9 +1,9 @@
 """Suggesting an app's category from the wording of its key benefits.
 
-The model is a sparse naive Bayes. A word is a cue for a category if the apps that use it are there
-clearly more often than the category's size explains. An app's words vote by their cues, each word
-once, so one very wordy app cannot sway the model. Votes are whole numbers, so they add up alike in
-any order and every run gives the same suggestions.
+The model is a naive Bayes that keeps every pair of word and category that it has seen. Smoothing
+towards the corpus as a whole damps rare words, and gives an unseen pair no votes, so the model
+stays sparse. Votes are whole numbers: they add up alike in any order, and every run gives the same
+rows.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from triloom.catalog import query
 from triloom.operators.keys import Tables
+from triloom.operators.ordering import top_per_group
 from triloom.operators.rows import union_all
 from triloom.operators.skew import HotKeys, lookup_join, pair_join
 from triloom.plans.app_store import model
@@ -23,14 +24,13 @@ from triloom.sinks.warehouse import Replace, Warehouse
 
 # One labelled app in this many is held out, chosen by the hash of its id.
 HOLD_OUT_ONE_IN = 5
-# A cue's category has at least this share of the word's uses, and this many times its usual share.
-LEAST_CUE_SHARE = 0.05
-LEAST_CUE_LIFT = 1.5
 
 _TERM = r"[\p{L}\p{N}]+"
-_VOTES_PER_LOG_LIFT = 1_000
-# Imagined further uses of each word by apps in general, which damps the cues of rare words.
-_SMOOTHING = 20
+_VOTES_PER_NAT = 1_000
+# Every app has the same weight, shared among its words, so that a wordy app cannot sway the model.
+_WEIGHT_PER_APP = 1_000_000
+# The weight of imagined further uses of each word by apps in general.
+_SMOOTHING = _WEIGHT_PER_APP
 
 
 @dataclass(frozen=True)
@@ -46,18 +46,16 @@ class CategoryModel:
         sizes, label_count = materialize_measuring(
             labels.groupBy("category_id").agg(F.count("*").alias("apps")), F.sum("apps")
         )
+        weight = F.ceil(_WEIGHT_PER_APP / F.count("*")).alias("weight")
+        weights = terms.groupBy("app_id").agg(weight)
+        labels = lookup_join(labels, weights, "app_id", spread_by="category_id")
         examples = pair_join(terms, labels, "app_id", spread_by=("term", "category_id"))
-        uses = materialize(examples.groupBy("term", "category_id").count())
-        totals = uses.groupBy("term").agg(F.sum("count").alias("total"))
-        hot = HotKeys.of(uses, "term", "category_id")
-        uses = lookup_join(uses, totals, "term", spread_by="category_id", hot=hot)
-        uses = lookup_join(uses, sizes, "category_id", spread_by="term", hot=hot)
-
-        usual_share = F.col("apps") / F.lit(label_count)
-        lift = (F.col("count") / usual_share + _SMOOTHING) / (F.col("total") + _SMOOTHING)
-        is_cue = (F.col("count") >= LEAST_CUE_SHARE * F.col("total")) & (lift >= LEAST_CUE_LIFT)
-        cues = uses.where(is_cue).select("term", "category_id", _as_votes(lift).alias("votes"))
-        return cls(cues, sizes)
+        use = F.sum("weight").alias("use")
+        uses = materialize(examples.groupBy("term", "category_id").agg(use))
+        imagined = _SMOOTHING * (F.col("apps") / F.lit(label_count))
+        votes = _as_votes(1 + F.col("use") / imagined).alias("votes")
+        cues = lookup_join(uses, sizes, "category_id", spread_by="term")
+        return cls(cues.select("term", "category_id", votes), sizes)
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "CategoryModel":
@@ -68,33 +66,37 @@ class CategoryModel:
         return self.open(warehouse)
 
     def suggest(self, apps: DataFrame, terms: DataFrame) -> DataFrame:
-        """Add each app's best ``category_id``, and its share of the votes as ``confidence``.
+        """Add each app's best ``category_id``, and as ``confidence`` its odds against the next.
 
-        A larger category has a head start, and the largest is a candidate even without a cue.
+        A larger category has a head start, and the largest two are candidates even without a cue.
         """
         cued = lookup_join(terms, self.cues, "term", spread_by="app_id")
         standing = [
             apps.select("app_id", F.lit(largest.category_id).alias("category_id"))
-            for largest in self.sizes.orderBy(F.desc("apps"), "category_id").take(1)
+            for largest in self.sizes.orderBy(F.desc("apps"), "category_id").take(2)
         ]
         tallies = (
             union_all([cued, *standing])
             .groupBy("app_id", "category_id")
             .agg(F.zeroifnull(F.sum("votes")).alias("votes"))
         )
-        score = F.col("votes") + _as_votes(F.col("apps"))
-        best = F.max(F.struct(score, "category_id", "votes"))
-        confidence = F.zeroifnull(F.try_divide(best["votes"], F.sum("votes")))
+        score = (F.col("votes") + _as_votes(F.col("apps"))).alias("score")
+        scored = lookup_join(tallies, self.sizes, "category_id", spread_by="app_id")
+        scored = scored.select("app_id", "category_id", score)
+        lead = (F.max("score") - F.min("score")) / _VOTES_PER_NAT
         winners = (
-            lookup_join(tallies, self.sizes, "category_id", spread_by="app_id")
+            top_per_group(scored, "app_id", 2, F.desc("score"), "category_id")
             .groupBy("app_id")
-            .agg(best["category_id"].alias("category_id"), confidence.alias("confidence"))
+            .agg(
+                F.min_by("category_id", "position").alias("category_id"),
+                (1 / (1 + F.exp(-lead))).alias("confidence"),
+            )
         )
         return apps.join(winners, "app_id", "left")
 
 
 def _as_votes(factor: Column) -> Column:
-    return F.ceil(_VOTES_PER_LOG_LIFT * F.log(factor))
+    return F.ceil(_VOTES_PER_NAT * F.log(factor))
 
 
 def _worded(key_benefits: DataFrame) -> DataFrame:

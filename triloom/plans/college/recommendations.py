@@ -1,22 +1,21 @@
 """Suggesting further classes from what other students took together.
 
-The model holds each class's closest companions with the share of its students who also took them.
-A student's classes vote for their companions, and the most-taken classes fill any places left.
-Votes are whole numbers, so they add up alike in any order and every run gives the same lists.
+Classes fall into groups that the same students take, such as programmes of study. The groups are
+learned from every enrolment by passing labels between classes and students, so no two classes are
+ever paired, and the model has a fixed size for each class. A class then scores by its popularity,
+both in general and within its group if the student takes that group's classes.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triloom.catalog import query
+from triloom.operators.communities import item_communities
 from triloom.operators.ordering import ranked, top_per_group
-from triloom.operators.overlap import top_partners
 from triloom.operators.rows import union_all
 from triloom.operators.skew import HotKeys, lookup_join
-from triloom.operators.tallies import leading_tallies, top_tallies
 from triloom.plans.college import model
 from triloom.scratch import materialize, materialize_measuring
 from triloom.session import concurrently
@@ -24,72 +23,79 @@ from triloom.sinks.warehouse import Replace, Warehouse
 from triloom.sources.tables import read_table
 
 SUGGESTIONS = 5
-COMPANIONS = 15
 MIN_CLASSES_TO_WITHHOLD = 3
 
-_VOTES_PER_CLASS = 1_000_000
-# The votes that a class casts on itself, which no number of other classes can make up for.
-_VETO = -(2**62)
-# Imagined further students of every class, which damps the chance pairings of tiny classes.
-_SHRINKAGE = 10
+# A group counts by the square of the student's classes in it, and general taste like four of them.
+_GENERAL_WEIGHT = 4**2
 
 
 @dataclass(frozen=True)
 class ClassRecommender:
-    """Two tables by ``cno``: arrays of ``companions`` with their ``votes``, and each ``rank``."""
+    """Lists of classes from the most ``takers`` down, end to end and numbered by ``rank``.
 
-    companions: DataFrame
-    popularity: DataFrame
+    The first has all classes and a null ``community``. One for each group follows.
+    """
+
+    lists: DataFrame
 
     @classmethod
     def fit(cls, enrolments: DataFrame) -> "ClassRecommender":
         """Learn from distinct pairs of ``sid`` and ``cno``."""
-        takers = enrolments.groupBy("cno").agg(F.count("*").alias("takers"))
         links = enrolments.select("sid", "cno").toDF("basket", "item")
-        popularity, partners = concurrently(
-            enrolments.sparkSession,
-            [
-                partial(ranked, takers, F.desc("takers"), "cno", name="rank"),
-                partial(top_partners, links, COMPANIONS),
-            ],
-        )
-        closest = F.sort_array(F.collect_list(F.struct("partner", "shared"))).alias("closest")
-        votes_each = _VOTES_PER_CLASS / (F.col("takers") + _SHRINKAGE)
-        votes = F.transform("closest.shared", lambda shared: F.ceil(shared * votes_each))
-        companions = (
-            partners.groupBy(F.col("item").alias("cno"))
-            .agg(closest)
-            .join(popularity, "cno")
-            .select("cno", F.col("closest.partner").alias("companions"), votes.alias("votes"))
-        )
-        return cls(companions, popularity)
+        grouped = item_communities(links).toDF("cno", "community", "takers")
+        entries = union_all([grouped, grouped.drop("community")])
+        return cls(ranked(entries, "community", F.desc("takers"), "cno", name="rank"))
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "ClassRecommender":
-        return cls(warehouse.table("class_companions"), warehouse.table("class_popularity"))
+        return cls(warehouse.table("class_lists"))
 
     def store(self, warehouse: Warehouse) -> "ClassRecommender":
-        warehouse.commit(
-            Replace("class_companions", self.companions),
-            Replace("class_popularity", self.popularity),
-        )
+        warehouse.commit(Replace("class_lists", self.lists))
         return self.open(warehouse)
 
     def suggest(self, enrolments: DataFrame) -> DataFrame:
-        """The best classes that each student has not taken, with ``position`` and ``score``."""
-        hot = HotKeys.of(enrolments, "sid", "cno")
-        voted = materialize(self._voted(enrolments, hot))
-        served = voted.where(F.col("position") == SUGGESTIONS).select("sid")
-        unserved, any_left = materialize_measuring(
-            lookup_join(enrolments, served, "sid", "anti", spread_by="cno", hot=hot), F.count("*")
+        """The best classes that each student has not taken, with ``position`` and ``score``.
+
+        Scores fall along every list. So the best five are among the first five untaken classes of
+        the lists that the student has a class on, and no other class needs a score.
+        """
+        enrolments, hot = enrolments.select("sid", "cno"), HotKeys.of(enrolments, "cno")
+        heads, total = materialize_measuring(
+            self.lists.groupBy("community").agg(
+                F.min("rank").alias("first"),
+                F.count("*").alias("classes"),
+                F.sum("takers").alias("enrolments"),
+            ),
+            F.max("enrolments"),
+        )
+        groups = self.lists.dropna(subset="community").select("cno", "community")
+        own = lookup_join(enrolments, groups, "cno", spread_by="sid", hot=hot)
+        # Within a struct, the null that stands for the list of all classes joins like any value.
+        key = F.struct("community").alias("list")
+        tastes = materialize(union_all([own, enrolments]).groupBy("sid", key).count())
+        tastes = lookup_join(tastes, heads.select(key, "*"), "list", spread_by="sid")
+
+        liking = F.when(F.isnotnull("community"), F.pow("count", 2) / F.col("enrolments"))
+        weight = (F.zeroifnull(liking) + _GENERAL_WEIGHT / (total or 1)).alias("weight")
+        depth = F.least(F.col("count") + SUGGESTIONS, "classes")
+        rank = F.explode(F.sequence("first", F.col("first") + depth - 1)).alias("rank")
+        wanted = materialize(tastes.select("sid", weight, rank))
+        scored = lookup_join(wanted, self.lists, "rank", spread_by="sid")
+        scored = scored.selectExpr("sid", "cno", "weight * takers AS score")
+        untaken = (
+            union_all([scored, enrolments])
+            .groupBy("sid", "cno")
+            .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+            .where("is_new")
         )
-        lists = [voted, self._fillers(unserved, voted)] if any_left else [voted]
-        score = (F.zeroifnull("votes") / _VOTES_PER_CLASS).alias("score")
-        return union_all(lists).select("sid", "position", "cno", score)
+        best = top_per_group(untaken, "sid", SUGGESTIONS, F.desc("score"), "cno")
+        return best.select("sid", "position", "cno", "score")
 
     def most_taken_hits(self, enrolments: DataFrame, wanted: DataFrame) -> DataFrame:
         """The students whose one ``wanted`` class is among the most-taken five that they lack."""
-        hot, ranks = HotKeys.of(enrolments, "sid", "cno"), self.popularity.select("cno", "rank")
+        hot = HotKeys.of(enrolments, "sid", "cno")
+        ranks = self.lists.where(F.isnull("community")).select("cno", "rank")
         goals = lookup_join(wanted, ranks, "cno", spread_by="sid", hot=hot)
         goals = goals.select("sid", F.col("rank").alias("goal"))
         own = lookup_join(enrolments, ranks, "cno", spread_by="sid", hot=hot)
@@ -100,46 +106,6 @@ class ClassRecommender:
             .where(F.col("goal") - F.col("passed_over") <= SUGGESTIONS)
         )
 
-    def _voted(self, enrolments: DataFrame, hot: HotKeys) -> DataFrame:
-        voters = lookup_join(enrolments, self.companions, "cno", "left", spread_by="sid", hot=hot)
-        ballots = voters.select(
-            F.col("sid").alias("owner"),
-            F.col("cno").alias("voter"),
-            F.array_append(F.coalesce("companions", F.array()), F.col("cno")).alias("names"),
-            F.array_append(F.coalesce("votes", F.array()), _VETO).alias("votes"),
-        )
-        best = top_tallies(leading_tallies(ballots, SUGGESTIONS), SUGGESTIONS)
-        return best.where(F.col("total") > 0).toDF("sid", "cno", "votes", "position")
-
-    def _fillers(self, enrolments: DataFrame, voted: DataFrame) -> DataFrame:
-        """The most-taken classes that complete the voted lists of these enrolments' students."""
-        begun = voted.join(enrolments.select("sid").distinct(), "sid", "semi")
-        candidates = (
-            union_all([begun, self._most_taken(enrolments)])
-            .groupBy("sid", "cno")
-            .agg(F.max("votes").alias("votes"), F.max("rank").alias("rank"))
-        )
-        order = F.desc_nulls_last("votes"), "rank"
-        return top_per_group(candidates, "sid", SUGGESTIONS, *order).where(F.col("votes").isNull())
-
-    def _most_taken(self, enrolments: DataFrame) -> DataFrame:
-        """Classes that each student lacks, among them the five of least ``rank``.
-
-        Each of those five is one of the top five, or at most five ranks behind a class of the
-        student's own. So no list has to grow with the number of classes that a student has.
-        """
-        ranks = self.popularity.select("cno", "rank")
-        own = lookup_join(enrolments, ranks, "cno", "left", spread_by="sid")
-        steps, rank = F.sequence(F.lit(1), F.lit(SUGGESTIONS)), F.zeroifnull("rank")
-        nearby = F.array_union(steps, F.sequence(rank, rank + SUGGESTIONS))
-        free = (
-            own.select("sid", rank.alias("own"), F.explode(nearby).alias("rank"))
-            .groupBy("sid", "rank")
-            .agg(F.bool_or(F.col("rank") == F.col("own")).alias("taken"))
-            .where(~F.col("taken"))
-        )
-        return lookup_join(free, ranks, "rank", spread_by="sid")
-
 
 def withhold_latest(class_rows: DataFrame) -> DataFrame:
     """The distinct enrolments. Of a student with at least three, the latest is ``withheld``."""
