@@ -4,12 +4,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.measuring import rows_moved
 from triloom.operators import overlap
 from triloom.operators.changes import delete_where, merge_by_key, update_where
+from triloom.operators.communities import item_communities
 from triloom.operators.keyed import gather, latest_per_key
 from triloom.operators.keys import ForeignKey, PrimaryKey
 from triloom.operators.ordering import ranked
@@ -129,7 +132,9 @@ def test_composite_keys(table):
     assert_same_rows(orphans, [(1, 2, 1, "missing_parent")])
 
 
-def test_union_sizes_equal_set_unions(table, at_scale):
+@pytest.mark.parametrize("popular", [0, 5, 99])
+def test_union_sizes_equal_set_unions(table, at_scale, monkeypatch, popular):
+    monkeypatch.setattr(overlap, "POPULAR_SET_OWNERS", popular)
     chance = random.Random(3)
     sets = {name: set(chance.sample(range(40), chance.randrange(20))) for name in range(12)}
     owned = {owner: {0, *chance.sample(range(14), chance.randrange(10))} for owner in range(15)}
@@ -148,6 +153,7 @@ def test_union_sizes_equal_set_unions(table, at_scale):
 @pytest.mark.parametrize("wide_baskets", [0, 3, 70], ids=["narrow", "few_wide", "more_than_bits"])
 def test_top_partners_equal_counting_all_pairs(table, at_scale, monkeypatch, wide_baskets):
     monkeypatch.setattr(overlap, "WIDE_BASKET_ITEMS", 6)
+    monkeypatch.setattr(overlap, "MASKS_PER_BLOCK", 25)
     chance, items = random.Random(wide_baskets), [f"i{number}" for number in range(90)]
     sizes = [chance.randint(1, 6) for _ in range(50)] + [15] * wide_baskets
     baskets = [chance.sample(items, size) for size in sizes]
@@ -164,6 +170,40 @@ def test_top_partners_equal_counting_all_pairs(table, at_scale, monkeypatch, wid
     assert_same_rows(overlap.top_partners(table("basket int, item string", *links), 3), expected)
 
 
+def test_large_sets_with_many_owners_are_listed_once(spark):
+    owned = spark.range(2_000).selectExpr("id AS owner", "explode(array(-1L, -2L, id)) AS set_id")
+    large = spark.range(200_000).selectExpr("-1 - id % 2 AS set_id", "id - id % 4 % 3 AS member")
+    members = large.distinct().union(spark.range(2_000).selectExpr("id", "-1 - id"))
+    expected = large.select("member").distinct().count() + 1
+    with rows_moved(spark) as rows:
+        sizes = overlap.union_sizes(owned, members).groupBy("distinct_members").count().collect()
+    assert_same_rows(sizes, [(expected, 2_000)])
+    assert 0 < rows["made"] < 1_000_000
+
+
+def test_pairs_within_wide_baskets_never_become_rows(spark):
+    cells = spark.range(63 * 2_000).selectExpr("id % 63 AS basket", "id div 63 AS item")
+    links = cells.where("xxhash64(basket, item) > 0")
+    with rows_moved(spark) as rows:
+        partners = overlap.top_partners(links, 5).collect()
+    assert 0 < rows["made"] < 1_000_000
+
+    holds = np.zeros((63, 2_000), int)
+    holds[tuple(np.array(links.collect()).T)] = 1
+    shared = holds.T @ holds * (1 - np.eye(2_000, dtype=int))
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
+    expected = [(a, b, shared[a, b], place + 1) for (a, place), b in np.ndenumerate(best)]
+    assert_same_rows(partners, expected)
+
+
+def test_communities_gather_items_that_share_baskets_and_no_others(table):
+    chance = random.Random(8)
+    links = [(b, 10 * (b % 4) + i) for b in range(200) for i in chance.sample(range(5), 4)]
+    found = item_communities(table("basket int, item int", *links), passes=5).collect()
+    communities = {row.community for row in found}
+    assert len({(row.item // 10, row.community) for row in found}) == len(communities) <= 8
+
+
 def test_row_logic_may_drop_and_multiply_rows(table):
     rows = table("n bigint", [None], [0], [2], [2**62 + 1])
     result = flat_map_rows(rows, lambda row: row["n"] and [row, row], "n bigint")

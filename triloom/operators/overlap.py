@@ -1,15 +1,21 @@
 """Exact measures of overlapping sets that avoid listing the pairs within the largest sets."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triloom.operators.ordering import top_per_group
+from triloom.operators.rows import union_all
 from triloom.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join, pair_join
 from triloom.operators.tallies import leading_tallies, top_tallies
-from triloom.scratch import materialize
+from triloom.scratch import materialize, materialize_measuring
 
+# A set with more owners than this is listed once for each cohort, not once for each owner.
+POPULAR_SET_OWNERS = 16
 # A basket with more items than this is never held as one array.
 WIDE_BASKET_ITEMS = 256
+MASKS_PER_BLOCK = 2_048
 _MASK_BITS = 63
 
 
@@ -20,36 +26,54 @@ def union_sizes(owned: DataFrame, members: DataFrame) -> DataFrame:
     ``set_id`` and ``member``. Both are read several times. The result has ``owner``,
     ``memberships`` and ``distinct_members`` for the owners with a member.
 
-    An owner's largest set counts by its size. Only the other sets are listed, to find the members
-    that it lacks, so a huge set that very many owners share is never multiplied by them.
+    An owner's largest set counts by its size, and only the others are listed. Owners with the same
+    largest set and the same popular sets form a cohort, which lists those sets once for all. So the
+    work is a small multiple of the input, unless popular sets come in very many combinations.
     """
     hot = HotKeys.of(owned, "set_id", "owner")
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    demand = owned.groupBy("set_id").agg((F.count("*") > POPULAR_SET_OWNERS).alias("popular"))
+    sets = sizes.join(demand, "set_id")
+    holdings = materialize(lookup_join(owned, sets, "set_id", spread_by="owner", hot=hot))
+    top = F.max(F.struct("size", "set_id"))
+    digest = (
+        F.bit_xor(F.when(F.col("popular"), F.xxhash64(F.lit(seed), "set_id"))) for seed in range(2)
+    )
     totals = materialize(
-        lookup_join(owned, sizes, "set_id", spread_by="owner", hot=hot)
-        .groupBy("owner")
-        .agg(F.sum("size").alias("memberships"), F.max(F.struct("size", "set_id")).alias("top"))
-        .select("owner", "memberships", "top.size", F.col("top.set_id").alias("largest"))
+        holdings.groupBy("owner").agg(
+            F.sum("size").alias("memberships"),
+            top["size"].alias("size"),
+            F.struct(top["set_id"].alias("largest"), *digest).alias("cohort"),
+        )
+    )
+    smaller_sets = (
+        lookup_join(holdings.drop("size"), totals, "owner", spread_by="set_id", hot=hot)
+        .where(F.col("set_id") != F.col("cohort.largest"))
+        .select("cohort", F.when(~F.col("popular"), F.col("owner")).alias("owner"), "set_id")
+        .distinct()
     )
-    smaller_sets = lookup_join(
-        owned, totals.select("owner", "largest"), "owner", spread_by="set_id", hot=hot
-    ).where(F.col("set_id") != F.col("largest"))
     listed = pair_join(
         smaller_sets,
         members,
         "set_id",
-        spread_by=("owner", "member"),
+        spread_by=(["cohort", "owner"], "member"),
         hot=(hot, HotKeys.of(members, "set_id")),
     )
-    further = (
-        listed.select("owner", F.col("largest").alias("set_id"), "member")
+    further = materialize(
+        listed.select("cohort", "owner", F.col("cohort.largest").alias("set_id"), "member")
         .distinct()
         .join(members, ["set_id", "member"], "anti")
-        .groupBy("owner")
-        .agg(F.count("*").alias("further"))
     )
-    distinct_members = (F.col("size") + F.zeroifnull("further")).alias("distinct_members")
-    return totals.join(further, "owner", "left").select("owner", "memberships", distinct_members)
+    common = further.where(F.isnull("owner"))
+    private = further.where(F.isnotnull("owner")).join(common, ["cohort", "member"], "anti")
+    by_cohort = common.groupBy("cohort").agg(F.count("*").alias("common"))
+    by_owner = private.groupBy("owner").agg(F.count("*").alias("private"))
+    distinct_members = F.col("size") + F.zeroifnull("common") + F.zeroifnull("private")
+    return (
+        lookup_join(totals, by_cohort, "cohort", "left", spread_by="owner")
+        .join(by_owner, "owner", "left")
+        .select("owner", "memberships", distinct_members.alias("distinct_members"))
+    )
 
 
 def top_partners(links: DataFrame, count: int) -> DataFrame:
@@ -60,30 +84,34 @@ def top_partners(links: DataFrame, count: int) -> DataFrame:
 
     An ordinary basket is sent to each of its items as one short array. The widest baskets become
     bits in a mask on each item instead, and two masks tell how many of those two items share.
+    Partners that share nothing else are looked for only where they could still enter the top.
     """
     wide = links.groupBy("basket").count().where(F.col("count") > WIDE_BASKET_ITEMS)
-    masked = [row.basket for row in wide.orderBy(F.desc("count")).take(_MASK_BITS)]
-    if not masked:
-        tallies = leading_tallies(_ballots_of_narrow(links), count)
-    else:
+    widest = wide.orderBy(F.desc("count"), "basket").take(_MASK_BITS + 1)
+    masked = [row.basket for row in widest[:_MASK_BITS]]
+    if masked:
         is_masked = F.col("basket").isin(masked)
-        bit = _bit(F.array_position(F.lit(masked), F.col("basket")) - 1)
+        place = (F.array_position(F.lit(masked), F.col("basket")) - 1).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
         masks = materialize(links.where(is_masked).groupBy("item").agg(F.bit_or(bit).alias("mask")))
-        others = lookup_join(links.where(~is_masked), masks, "item", "left", spread_by="basket")
-        ballots = _ballots_with_masks(others.fillna({"mask": 0}), wide)
-        tallies = leading_tallies(ballots, count).unionByName(_partners_by_mask(masks, count))
-    return top_tallies(tallies, count).toDF("item", "partner", "shared", "position")
+        links = lookup_join(links.where(~is_masked), masks, "item", "left", spread_by="basket")
+        links = links.fillna({"mask": 0})
+    visits = _visits_in_pieces(links, wide) if len(widest) > _MASK_BITS else _visits(links)
+    best = top_tallies(leading_tallies(_ballots(visits), count), count)
+    if masked:
+        best = _with_partners_by_mask(materialize(best), masks, count)
+    return best.toDF("item", "partner", "shared", "position")
 
 
-def _ballots_of_narrow(links: DataFrame) -> DataFrame:
-    """Only for links that were checked to have no wide basket, which bounds every array."""
-    baskets = links.groupBy("basket").agg(F.collect_list("item")).toDF("voter", "names")
-    ballots = baskets.withColumn("owner", F.explode("names"))
-    return ballots.withColumn("names", F.array_remove("names", F.col("owner")))
+def _visits(links: DataFrame) -> DataFrame:
+    """Each link beside all ``members`` of its basket. No basket may be wide."""
+    members = F.collect_list(F.struct(*links.drop("basket").columns)).alias("members")
+    baskets = links.groupBy(F.col("basket").alias("voter")).agg(members)
+    return baskets.select("*", F.inline("members"))
 
 
-def _ballots_with_masks(links: DataFrame, wide: DataFrame) -> DataFrame:
-    """The bonus is the masked baskets shared. A wide basket that got no bit travels in pieces."""
+def _visits_in_pieces(links: DataFrame, wide: DataFrame) -> DataFrame:
+    """Each link beside each piece of its basket, for when some wide baskets got no bit."""
     hot = HotKeys.of(links, "basket")
     pieces = F.ceil(F.coalesce("count", F.lit(1)) / WIDE_BASKET_ITEMS)
     baskets = (
@@ -94,43 +122,73 @@ def _ballots_with_masks(links: DataFrame, wide: DataFrame) -> DataFrame:
     visits = pair_join(
         links, baskets, "basket", spread_by=("item", "piece"), hot=(hot, NO_HOT_KEYS)
     )
-    partners = F.filter("members", lambda member: member["item"] != F.col("item"))
-    in_common = F.transform(partners["mask"], lambda mask: mask.bitwiseAND(F.col("mask")))
-    return visits.select(
-        F.col("item").alias("owner"),
-        F.struct("basket", "piece").alias("voter"),
-        partners["item"].alias("names"),
-        F.transform(in_common, lambda mask: F.bit_count(mask)).alias("bonuses"),
-    )
+    return visits.withColumn("voter", F.struct("basket", "piece"))
+
+
+def _ballots(visits: DataFrame) -> DataFrame:
+    """If the items have masks, a partner's bonus is the masked baskets that it shares."""
+    names = F.array_remove("members.item", F.col("item")).alias("names")
+    ballot = [F.col("item").alias("owner"), "voter", names]
+    if "mask" in visits.columns:
+        partners = "filter(members, member -> member.item <> item)"
+        ballot.append(F.expr(f"transform({partners}, p -> bit_count(p.mask & mask)) AS bonuses"))
+    return visits.select(*ballot)
 
 
-def _partners_by_mask(masks: DataFrame, count: int) -> DataFrame:
-    """The best partners of each item by masked baskets alone.
+def _with_partners_by_mask(best: DataFrame, masks: DataFrame, count: int) -> DataFrame:
+    """Complete the top partners with those that share only masked baskets.
 
-    Items with one mask are interchangeable here, so only the least few of them can win, and all of
-    them have the same winners. One more than ``count`` is kept, since it may be the item itself.
+    An item whose last partner so far shares more baskets than the item has bits is settled. Items
+    with one mask are interchangeable, so only the least few can win, and all have the same winners.
+    One more than ``count`` is kept, since it may be the item itself.
     """
-    leaders = top_per_group(masks, "mask", count + 1, "item").select(
-        F.col("item").alias("partner"), F.col("mask").alias("other"), _each_bit("mask")
-    )
-    kinds = masks.select("mask").distinct().select("mask", _each_bit("mask"))
-    common = F.col("mask").bitwiseAND(F.col("other"))
-    overlaps = (
-        pair_join(kinds, leaders, "bit", spread_by=("mask", "partner"))
-        .where(common.bitwiseAND(F.col("bit") - 1) == 0)
-        .select("mask", "partner", F.bit_count(common).cast("bigint").alias("shared"))
-    )
-    winners = top_per_group(overlaps, "mask", count + 1, F.desc("shared"), "partner")
-    partners = lookup_join(masks, winners, "mask", spread_by="item")
-    return partners.where(F.col("item") != F.col("partner")).selectExpr(
-        "item AS owner", "partner AS name", "0 AS votes", "shared AS bonus"
+    bars = best.where(F.col("position") == count).selectExpr("owner AS item", "total AS bar")
+    unsettled = masks.join(bars, "item", "left").where(F.bit_count("mask") >= F.zeroifnull("bar"))
+    leaders = top_per_group(masks, "mask", count + 1, "item").selectExpr("mask", "item AS name")
+    winners = _closest_masks(unsettled.select("mask").distinct(), leaders, count + 1)
+    found = lookup_join(unsettled, winners, "mask", spread_by="item", hot=HotKeys.of(masks, "mask"))
+    found = found.where("item <> name").selectExpr("item AS owner", "name", "total")
+    totals = union_all([best, found]).groupBy("owner", "name").agg(F.max("total").alias("total"))
+    return top_per_group(totals, "owner", count, F.desc("total"), "name")
+
+
+def _closest_masks(asking: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+    """For each asking ``mask``, the offered names with the greatest ``total`` of common bits.
+
+    Masks are compared block against block inside tasks, and only each block's best become rows.
+    """
+    asking, n_asking = materialize_measuring(asking, F.count("*"))
+    offered, n_offered = materialize_measuring(offered, F.count("*"))
+    rows, columns = (1 + size // MASKS_PER_BLOCK for size in (n_asking, n_offered))
+    tiles = union_all(
+        [
+            asking.selectExpr(
+                "*",
+                f"pmod(hash(mask), {rows}) AS tile_row",
+                f"explode(sequence(0, {columns - 1})) AS tile_column",
+            ),
+            offered.selectExpr(
+                "*",
+                f"explode(sequence(0, {rows - 1})) AS tile_row",
+                f"pmod(hash(name), {columns}) AS tile_column",
+            ),
+        ]
     )
 
+    def compare(tile: pa.Table) -> pa.Table:
+        return _best_in_tile(tile, count)
 
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    schema = offered.selectExpr("mask", "name", "bigint(NULL) AS total").schema
+    leading = tiles.groupBy("tile_row", "tile_column").applyInArrow(compare, schema)
+    return top_per_group(leading, "mask", count, F.desc("total"), "name").drop("position")
 
 
-def _each_bit(mask: str) -> Column:
-    bits = F.transform(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), _bit)
-    return F.explode(F.filter(bits, lambda bit: F.col(mask).bitwiseAND(bit) != 0)).alias("bit")
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
+    asking = tile.filter(tile["name"].is_null())["mask"].to_numpy()
+    offered = tile.filter(tile["name"].is_valid()).sort_by("name")
+    shared = np.bitwise_count(asking[:, None] & offered["mask"].to_numpy())
+    best = np.argsort(_MASK_BITS - shared, axis=1, kind="stable")[:, :count]
+    row, place = np.nonzero(np.take_along_axis(shared, best, axis=1))
+    column = best[row, place]
+    total = shared[row, column].astype(np.int64)
+    return pa.table({"mask": asking[row], "name": offered["name"].take(column), "total": total})
