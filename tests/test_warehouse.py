@@ -1,9 +1,12 @@
 """Commits, merged tables and the outside database."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from triloom.plans.app_store.loads import load_database
 from triloom.sinks.database import Database
 from triloom.sinks.merged import MergedTable
 from triloom.sinks.warehouse import Append, ConcurrentChangeError, Drop, Rename, Replace, Warehouse
@@ -55,6 +58,16 @@ def test_a_job_that_missed_a_commit_is_refused(spark, table, warehouse):
         warehouse.commit(Replace("t", table("a int", [2])))
 
 
+def test_manifests_stay_small_while_a_table_gains_folders(spark, table, warehouse, monkeypatch):
+    monkeypatch.setattr("triloom.sinks.warehouse._FOLDERS_PER_MANIFEST", 2)
+    for number in range(7):
+        warehouse.commit(Append("t", table("a int", [number])))
+    warehouse.commit(Rename("t", to="u"))
+    latest = max(Path(warehouse.root, "manifests").glob("0*.json"))
+    assert latest.read_text().count("tables/t-") <= 2
+    assert_same_rows(Warehouse(spark, warehouse.root).table("u"), [[number] for number in range(7)])
+
+
 def test_a_merged_table_is_rewritten_only_now_and_then(table, warehouse):
     totals = MergedTable("t", lambda rows: rows.groupBy("k").sum("n").toDF("k", "n"), max_pending=2)
     folders = []
@@ -82,3 +95,22 @@ def test_a_refused_row_undoes_the_whole_database_load(spark, table, tmp_path):
     with pytest.raises(Exception, match="duplicate key"):
         database.insert(tables, "monday")
     assert_same_rows(database.row_counts(tables), [("free", 0), ("keyed", 0)])
+
+
+def test_a_retried_database_load_doubles_nothing(spark, table, tmp_path):
+    database, rows = Database.embedded(spark, str(tmp_path)), [("p1", 1.5), ("p2", None)]
+    for ordered in (rows, rows[::-1]):
+        counts = load_database({"plans": table("id string, price double", *ordered)}, database)
+    assert_same_rows(counts, [("plans", 2, 0, 2)])
+
+
+def test_lost_rows_fail_a_database_load_and_leave_no_staging_table(spark, table, tmp_path):
+    database = Database.embedded(spark, str(tmp_path))
+    losing = 'CREATE TRIGGER losing AFTER INSERT ON lossy DELETE FROM lossy WHERE "id" = 1'
+    database.execute(['CREATE TABLE lossy ("id" INT)', losing])
+    with pytest.raises(RuntimeError, match="should have grown"):
+        database.insert({"lossy": table("id int", [1], [2])}, "monday")
+    unstorable = {"fine": table("id int", [1]), "bad": table("price double", [float("inf")])}
+    with pytest.raises(Exception, match="outside the range"):
+        database.insert(unstorable, "tuesday")
+    assert database.table("SYS.SYSTABLES").where("TABLENAME RLIKE '^STAGING'").isEmpty()

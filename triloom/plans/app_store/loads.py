@@ -1,7 +1,7 @@
 """Bulk loads of the app store: from CSV files into tables, and from tables into a database."""
 
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +52,10 @@ def bulk_load(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_database(tables: Tables, database: Database, load_id: str) -> DataFrame:
+def load_database(tables: Tables, database: Database, load_id: str | None = None) -> DataFrame:
     """Insert the tables into an outside database, all or none, and compare the row counts.
 
+    Without a ``load_id``, the rows themselves name the load, so a retry inserts nothing twice.
     SQL has no NaN or infinity, so such numbers are inserted as null; ``blanked_rows`` counts the
     rows that this touched. ``database_rows`` includes any rows that a table held before.
     """
@@ -64,7 +65,7 @@ def load_database(tables: Tables, database: Database, load_id: str) -> DataFrame
         storable[name] = rows.withColumns({column: _finite(column) for column in numbers})
         unchanged = F.array(*map(_finite, numbers)).eqNullSafe(F.array(*numbers))
         counted[name] = {"source_rows": rows, "blanked_rows": rows.where(~unchanged)}
-    database.insert(storable, load_id)
+    database.insert(storable, load_id or _content_id(storable))
     found = database.row_counts(tables).withColumnRenamed("row_count", "database_rows")
     return count_table("table_name", counted).join(found, "table_name")
 
@@ -83,6 +84,16 @@ def configured_database(spark: SparkSession) -> Database:
     return Database.embedded(spark, tempfile.mkdtemp(prefix="triloom-database-"))
 
 
+def _content_id(tables: Tables) -> str:
+    """The same for the same rows in any order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)").alias("hash")
+    hashes = union_all(
+        rows.select(F.lit(name).alias("name"), row_hash) for name, rows in tables.items()
+    )
+    sums = sorted(map(tuple, hashes.groupBy("name").agg(F.sum("hash").cast("string")).collect()))
+    return hashlib.sha256(repr(sums).encode()).hexdigest()
+
+
 def _finite(name: str) -> Column:
     return F.when(F.abs(name) < float("inf"), F.col(name))
 
@@ -98,4 +109,4 @@ def app_store_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_store_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the five store tables into a relational database, and count the rows found there."""
     tables = model.store_tables(spark, data_dir)
-    return load_database(tables, configured_database(spark), load_id=uuid.uuid4().hex)
+    return load_database(tables, configured_database(spark))

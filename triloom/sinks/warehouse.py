@@ -27,6 +27,9 @@ from triloom.session import concurrently
 
 logger = logging.getLogger(__name__)
 
+# Beyond this many folders of a table, a manifest refers to an earlier one instead of repeating it.
+_FOLDERS_PER_MANIFEST = 32
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed the warehouse after this one had opened it."""
@@ -191,6 +194,8 @@ class Warehouse:
                     tables[table] = {"schema": schema.jsonValue(), "folders": [], "shared": paths}
                 case Append(table) if table in tables:
                     old, new = tables[table], _without_marks(written[table])
+                    if len(old["folders"]) >= _FOLDERS_PER_MANIFEST:
+                        old = {"folders": [], "shared": [], "earlier": [self._version, table]}
                     folders = old["folders"] + new["folders"]
                     tables[table] = {**old, "schema": new["schema"], "folders": folders}
                 case Append(table) | Replace(table):
@@ -209,7 +214,12 @@ class Warehouse:
         return Location(self.spark, f"{self.root}/manifests/{version:012d}.json")
 
     def _paths(self, entry: dict) -> list[str]:
-        return [*entry["shared"], *(f"{self.root}/{folder}" for folder in entry["folders"])]
+        entries = [entry]
+        while "earlier" in entries[-1]:
+            version, table = entries[-1]["earlier"]
+            entries.append(json.loads(self._manifest_file(version).read_text())["tables"][table])
+        folders = (folder for part in reversed(entries) for folder in part["folders"])
+        return [*entries[-1]["shared"], *(f"{self.root}/{folder}" for folder in folders)]
 
     def _read(self, entry: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
