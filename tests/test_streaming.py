@@ -1,14 +1,18 @@
 """Streams give the same tables whatever the order of arrival, the batch sizes and the stops."""
 
+from datetime import datetime
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.measuring import rows_moved
 from triloom.plans.copies import warehouse_with
+from triloom.session import configured
 from triloom.sinks.merged import MergedTable
-from triloom.sinks.warehouse import Warehouse
-from triloom.sources.tables import stream_table, table_path
+from triloom.sinks.warehouse import Append, Warehouse
+from triloom.sources.tables import SCHEMAS, stream_table, table_path
 from triloom.streaming import app_store, college, totals
 
 # The named query, the job behind it, the table that it follows and the table that it keeps.
@@ -65,3 +69,30 @@ def test_shuffled_batches_and_stops(
     warehouse = Warehouse(spark, root)
     result = output.read(warehouse) if isinstance(output, MergedTable) else warehouse.table(output)
     assert_matches_sql(result.drop("written_at"), query, awkward_data)
+
+
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [
+        (college.check_enrolments, college.CHECKED_ENROLMENTS),
+        (app_store.match_plans, app_store.APP_PLANS),
+    ],
+    ids=["enrolments", "plans"],
+)
+def test_rows_read_per_batch_do_not_grow(spark, table, warehouse, tmp_path, job, output):
+    arrivals, moment = tmp_path / "landing_lines.parquet", datetime(2024, 1, 1)
+    arrivals.mkdir()
+    for n in range(50):
+        files = {"class": f"s,C{n},,,", "apps": f"a{n},,,,,,,", "pricing_plans": f"p,a{49 - n},,1"}
+        lines = [
+            (3 * n + index, feed, f"file{n}", 2, line, moment, moment)
+            for index, (feed, line) in enumerate(files.items())
+        ]
+        pq.write_table(table(SCHEMAS["landing_lines"], *lines).toArrow(), arrivals / f"{n}.parquet")
+    known = table("sid string, cno string", ("s", "C0"))
+    warehouse.commit(Append("students", known), Append("class_rows", known))
+    stream = stream_table(spark, str(tmp_path), "landing_lines", files_per_batch=1)
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}), rows_moved(spark) as rows:
+        job(stream, warehouse).awaitTermination()
+    assert 0 < rows["49"] <= rows["1"]
+    assert Warehouse(spark, warehouse.root).table(output).count() == 50

@@ -1,60 +1,44 @@
 """Matching pricing plans with their apps while both are still arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triloom.catalog import query
-from triloom.operators.rows import union_all
-from triloom.operators.skew import pair_join
 from triloom.plans.app_store.model import APPS_FEED, PLANS_FEED
-from triloom.sinks.loading import held
 from triloom.sinks.warehouse import Append, Warehouse
-from triloom.sources.csv_feeds import CsvDelivery, lines_of
+from triloom.sources.csv_feeds import CsvDelivery
 from triloom.sources.tables import stream_table
 from triloom.streaming.batches import Commit, start_stream
 
 APP_PLANS = "app_plans"
-ARRIVED_APPS = "arrived_apps"
-ARRIVED_PLANS = "arrived_plans"
+SALTS = 8
 
 
 def match_plans(
-    landing: DataFrame, warehouse: Warehouse, interval: str | None = None
+    landing: DataFrame, warehouse: Warehouse, interval: str | None = None, salts: int = SALTS
 ) -> StreamingQuery:
     """Append each pair of an app line and a plan line once, in the batch that completes it.
 
-    Either side may come first by any length of time, so both must be kept for good. They are kept
-    as tables rather than in a stream-stream join's state store, where one partition would hold
-    all the lines of a hot app.
+    Either side may come first by any length of time, so Spark's state store keeps both for good,
+    and a batch looks up only its own apps. A hot app's plans are dealt over ``salts`` tasks, at the
+    price of as many copies of each app. That number must stay the same when a stream resumes.
     """
-    feeds = [APPS_FEED, PLANS_FEED.requiring("app_id")]
+    apps, plans = (
+        CsvDelivery.of(landing, [feed]).records(feed.name, "line_id")
+        for feed in (APPS_FEED, PLANS_FEED.requiring("app_id"))
+    )
+    apps = apps.selectExpr("line_id AS app_line_id", "id AS app_id", "title AS app_title")
+    plans = plans.selectExpr("line_id AS plan_line_id", "app_id", "id AS plan_id", "price")
+    pairs = apps.withColumn("salt", F.explode(F.lit(list(range(salts))))).join(
+        plans.withColumn("salt", F.pmod(F.hash("plan_line_id"), F.lit(salts))), ["app_id", "salt"]
+    )
+    pairs = pairs.select("app_line_id", "plan_line_id", "app_id", "app_title", "plan_id", "price")
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        with held(CsvDelivery.of(batch, feeds)) as delivery:
-            apps = delivery.records("apps", "line_id").selectExpr(
-                "line_id AS app_line_id", "id AS app_id", "title AS app_title"
-            )
-            plans = delivery.records("pricing_plans", "line_id").selectExpr(
-                "line_id AS plan_line_id", "app_id", "id AS plan_id", "price"
-            )
-            if APP_PLANS in warehouse:
-                all_plans = warehouse.table(ARRIVED_PLANS).unionByName(plans)
-                pairs = [_pairs(apps, all_plans), _pairs(warehouse.table(ARRIVED_APPS), plans)]
-            else:
-                pairs = [_pairs(apps, plans)]
-            commit(
-                Append(ARRIVED_APPS, apps),
-                Append(ARRIVED_PLANS, plans),
-                Append(APP_PLANS, union_all(pairs)),
-            )
+        commit(Append(APP_PLANS, batch))
 
-    return start_stream(lines_of(landing, feeds), apply, warehouse, "app_plan_join", interval)
-
-
-def _pairs(apps: DataFrame, plans: DataFrame) -> DataFrame:
-    lines = ("app_line_id", "plan_line_id")
-    pairs = pair_join(apps, plans, "app_id", spread_by=lines)
-    return pairs.select(*lines, "app_id", "app_title", "plan_id", "price")
+    return start_stream(pairs, apply, warehouse, "app_plan_join", interval)
 
 
 @query

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triloom.sinks.warehouse import Warehouse
@@ -39,3 +40,15 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first has it. Use the update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate reduces them
+    first. Every batch has its own time, which Spark logs and replays, so a row is new as long as it
+    has been seen at only one time.
+    """
+    sighted = rows.withColumn("_seen_at", F.current_timestamp()).groupBy(*rows.columns)
+    is_new = (F.min("_seen_at") == F.max("_seen_at")).alias("_is_new")
+    return sighted.agg(is_new).where("_is_new").drop("_is_new")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triloom.catalog import query
 from triloom.functions.logic import first_that_applies
 from triloom.operators.keyed import fetch_by_key, keys_found
+from triloom.operators.rows import union_all
 from triloom.operators.skew import HotKeys
 from triloom.plans.college import model
 from triloom.plans.college.cleansing import INSTRUCTOR_COLUMNS, split_names
@@ -23,7 +24,7 @@ from triloom.sources.csv_feeds import (
     rejected_lines,
 )
 from triloom.sources.tables import stream_table
-from triloom.streaming.batches import Commit, start_stream
+from triloom.streaming.batches import Commit, first_sightings, start_stream
 
 ENROLMENTS = "ingested_enrolments"
 CHECKED_ENROLMENTS = "checked_enrolments"
@@ -68,23 +69,18 @@ def upsert_instructors(
 def check_enrolments(
     landing: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Check each arriving pair of student and class, once, against ``students`` and ``class_rows``.
+    """Check each arriving pair of student and class, once, against the stored tables.
 
-    A repeat may come at any time, so no watermark could bound the state of ``dropDuplicates``,
-    which also sends all copies of a pair to one task. Instead each batch is reduced to distinct
-    pairs, and the output table itself tells which of them were seen before.
+    These are ``students``, and ``class_rows`` or the ``takes`` that a remodel has made of it.
     """
     feed, pair = model.CLASS_FEED.requiring("sid", "cno"), ["sid", "cno"]
 
     def apply(batch: DataFrame, commit: Commit) -> None:
-        arrived = CsvDelivery.of(batch, [feed]).records(feed.name).select(*pair).distinct()
-        with cached(arrived) as pairs:
-            checked = pairs
-            if CHECKED_ENROLMENTS in warehouse:
-                seen = keys_found(pairs, warehouse.table(CHECKED_ENROLMENTS), pair)
-                checked = checked.join(seen, pair, "anti")
-            enrolled = keys_found(pairs, warehouse.table("class_rows"), pair)
-            checked = checked.join(enrolled.withColumn("enrolled", F.lit(True)), pair, "left")
+        names = [name for name in ("class_rows", "takes") if name in warehouse] or ["class_rows"]
+        stored = union_all(rows.select(*pair) for rows in warehouse.tables(*names).values())
+        with cached(batch) as pairs:
+            enrolled = keys_found(pairs, stored, pair).withColumn("enrolled", F.lit(True))
+            checked = pairs.join(enrolled, pair, "left")
             students = keys_found(pairs, warehouse.table("students"), "sid")
             hot = HotKeys.of(pairs, "sid")
             checked = fetch_by_key(checked, students, "sid", spread_by="cno", hot=hot)
@@ -94,7 +90,10 @@ def check_enrolments(
             )
             commit(Append(CHECKED_ENROLMENTS, checked.select(*pair, outcome.alias("outcome"))))
 
-    return start_stream(lines_of(landing, [feed]), apply, warehouse, "enrolment_check", interval)
+    arriving = CsvDelivery.of(landing, [feed]).records(feed.name).select(*pair)
+    return start_stream(
+        first_sightings(arriving), apply, warehouse, "enrolment_check", interval, "update"
+    )
 
 
 @query
