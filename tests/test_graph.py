@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.measuring import rows_moved
+from triloom.graph import traversal
 from triloom.graph.measures import connected_components, page_rank, reach_estimates
 from triloom.graph.model import PropertyGraph
 from triloom.graph.storage import delete_nodes, reload_graph, stored_graph
@@ -126,7 +128,8 @@ def test_distances_have_no_depth_limit(islands, table, at_scale, some):
 
 
 @pytest.mark.parametrize("length", [0, 1, 8, 9, 18])
-def test_shortest_path_along_a_chain(islands, table, at_scale, length):
+def test_shortest_path_along_a_chain(islands, table, at_scale, monkeypatch, length):
+    monkeypatch.setattr(traversal, "_STEPS_PER_STRETCH", 4)
     source, target = islands.nodes[-1], islands.nodes[-1 - length]
     path = shortest_path(islands.on_spark(table), F.col(NODE) == source, F.col(NODE) == target)
     assert_is_shortest_path(path, islands, source, target)
@@ -138,6 +141,20 @@ def test_no_path_gives_no_rows(islands, table, target):
     assert path.isEmpty()
 
 
+def test_a_search_leaves_the_surroundings_of_a_hub_unexplored(spark, table):
+    spokes = [(0, leaf) for leaf in range(10, 20)]
+    crowd = [(10 + number % 10, number) for number in range(100, 5_100)]
+    edges = dict(enumerate([*spokes, *crowd, (10, 1), (1, 2), (2, 3), (3, 4)]))
+    graph = PlainGraph(sorted({node for edge in edges.values() for node in edge}), edges)
+    shuffled = []
+    for target in (0, 4):
+        with rows_moved(spark) as rows:
+            path = shortest_path(graph.on_spark(table), F.col(NODE) == 0, F.col(NODE) == target)
+        assert_is_shortest_path(path, graph, 0, target)
+        shuffled.append(rows["shuffled"])
+    assert 0 < shuffled[1] - shuffled[0] < 200
+
+
 def test_components(islands, table, at_scale):
     assert_are_components(connected_components(islands.on_spark(table)), islands)
 

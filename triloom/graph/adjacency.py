@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triloom.graph.model import PropertyGraph
 from triloom.graph.patterns import oriented
 from triloom.operators.rows import union_all
-from triloom.operators.sizing import task_count
+from triloom.operators.sizing import is_broadcast_sized, task_count
 from triloom.operators.skew import SALT, HotKeys, with_salt
 from triloom.scratch import cached
 from triloom.session import configured
@@ -44,6 +44,13 @@ class Adjacency:
             outgoing = with_salt(outgoing, "sender", copied=self.hubs.weights)
         return self.routes.join(outgoing.hint("merge"), _route_key(self.hubs)).drop(SALT)
 
+    def leaving(self, frontier: DataFrame) -> DataFrame:
+        """Like ``send``, for a stored table. A small one is broadcast instead of shuffled."""
+        if not is_broadcast_sized(frontier):
+            return self.send(frontier)
+        senders = F.broadcast(frontier.withColumnRenamed("node_id", "sender"))
+        return self.routes.join(senders, "sender").drop(SALT)
+
     def around_each_node(self, *aggregates: Column) -> DataFrame:
         """Aggregate, for each ``node_id``, the ``neighbour`` over each ``edge_id`` and itself."""
         around = self.routes.selectExpr("sender AS node_id", "node_id AS neighbour", "edge_id")

@@ -3,8 +3,7 @@
 Each search keeps one row for each node, never one for each path.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,10 +13,13 @@ from triloom.graph.adjacency import Adjacency, adjacency_of, is_own
 from triloom.graph.model import PropertyGraph
 from triloom.operators.rows import union_all
 from triloom.scratch import materialize, materialize_measuring
+from triloom.session import configured
 from triloom.sources.literals import literal_table
 
-# Hops that run as one plan, before the result is stored and the search decides whether to go on.
-_HOPS_PER_STRETCH = 4
+# Hops of a bounded walk that run as one plan, before the result is stored.
+_HOPS_PER_PLAN = 4
+# A node carries at most this many of the last steps of its path.
+_STEPS_PER_STRETCH = 32
 
 
 def reachable(graph: PropertyGraph, starts: Column, max_hops: int) -> DataFrame:
@@ -43,104 +45,101 @@ def reachable(graph: PropertyGraph, starts: Column, max_hops: int) -> DataFrame:
                     F.max(F.coalesce("greatest", edge)).alias("greatest"),
                 )
             )
-            if hop % _HOPS_PER_STRETCH == 0 or hop == max_hops:
+            if hop % _HOPS_PER_PLAN == 0 or hop == max_hops:
                 reached = materialize(reached)
     return reached.dropna(subset="least").select("node_id")
 
 
 def distances(graph: PropertyGraph, starts: Column) -> DataFrame:
     """Every node's ``hops`` from the nearest start, at any depth; null where there is no path."""
-    seeds = graph.node_ids(starts).withColumn("side", F.lit(0))
+    search = _Search.of(graph.node_ids(starts))
     with adjacency_of(graph) as neighbours:
-        found = union_all(_search(neighbours, seeds, sides=1, trace=()))
-    return graph.node_ids().join(found.drop("side"), "node_id", "left")
+        while search.size:
+            search.advance(neighbours)
+    found = union_all(level.withColumn("hops", F.lit(n)) for n, level in enumerate(search.levels))
+    return graph.node_ids().join(found.select("node_id", "hops"), "node_id", "left")
 
 
 def shortest_path(graph: PropertyGraph, source: Column, target: Column) -> DataFrame:
     """One shortest path between the nodes of least id that match ``source`` and ``target``.
 
     The result has ``step`` from 0, ``node_id`` and the ``edge_id`` that led there. It is empty if
-    there is no path. The search runs from both ends, so each side goes only half as deep.
+    there is no path. The search runs from both ends and always extends the smaller frontier, so the
+    surroundings of a hub are not explored while the other end is cheap.
     """
+    fields = [graph.nodes.schema["node_id"], graph.edges.schema["edge_id"]]
+    no_steps = F.array().cast(f"array<{StructType(fields).simpleString()}>")
     ends = [graph.node_ids(where).orderBy("node_id").limit(1) for where in (source, target)]
-    seeds = union_all(end.withColumn("side", F.lit(side)) for side, end in enumerate(ends))
-    found, path = [], []
+    forward, backward = searches = [_Search.of(end.withColumn("trail", no_steps)) for end in ends]
+    meeting, path = forward.levels[0].join(backward.levels[0], "node_id", "semi").first(), []
     with adjacency_of(graph) as neighbours:
-        for stretch in _search(neighbours, seeds, sides=2, trace=("parent", "parent_edge")):
-            found.append(stretch)
-            meeting = _best_meeting(union_all(found[-2:]))
-            if meeting:
-                path = _trace_back(found, meeting)
-                break
-    step = StructField("step", IntegerType())
-    schema = StructType([step, graph.nodes.schema["node_id"], graph.edges.schema["edge_id"]])
-    rows = [(index, *node_and_edge) for index, node_and_edge in enumerate(path)]
-    return literal_table(graph.nodes.sparkSession, rows, schema.toNullable())
-
-
-def _search(
-    neighbours: Adjacency, seeds: DataFrame, sides: int, trace: Sequence[str]
-) -> Iterator[DataFrame]:
-    """Search breadth first from each ``side``'s seeds, until one side has run out of nodes.
-
-    Yields the nodes newly found in each stretch of hops. In an undirected graph a level borders
-    only on the levels next to it, so a stretch needs just the last two levels of the one before.
+        while meeting is None and forward.size and backward.size:
+            smaller, larger = sorted(searches, key=lambda search: search.size)
+            meeting = smaller.advance(neighbours, goal=larger.levels[-1])
+    if meeting is not None:
+        there, back = (search.steps_to(meeting.node_id) for search in searches)
+        nodes = [*(step.node_id for step in there), meeting.node_id]
+        nodes += [step.node_id for step in reversed(back)]
+        edges = [None, *(step.edge_id for step in [*there, *reversed(back)])]
+        path = list(zip(range(len(nodes)), nodes, edges))
+    schema = StructType([StructField("step", IntegerType()), *fields])
+    return literal_table(graph.nodes.sparkSession, path, schema.toNullable())
+
+
+@dataclass
+class _Search:
+    """A breadth-first search: the stored nodes at each distance, and how many are at the last.
+
+    If the nodes have a ``trail``, it holds the node left and the edge taken at their last steps.
     """
-    hops, own, visit = F.col("hops"), is_own(), _first_visit()
-    known = seeds.withColumn("hops", F.lit(0))
-    for depth in count(0, _HOPS_PER_STRETCH):
-        last = depth + _HOPS_PER_STRETCH
-        known = known.withColumns({"parent": F.lit(None), "parent_edge": F.lit(None)})
-        for hop in range(depth + 1, last + 1):
-            arrivals = neighbours.send(known).where(own | (hops == hop - 1))
-            known = arrivals.groupBy("side", "node_id").agg(*visit)
-        frontiers = [F.count_if((hops == last) & (F.col("side") == side)) for side in range(sides)]
-        stored, frontier_sizes = materialize_measuring(
-            known.select("side", "node_id", "hops", *trace), F.array(*frontiers)
+
+    levels: list[DataFrame]
+    size: int
+
+    @classmethod
+    def of(cls, starts: DataFrame) -> "_Search":
+        level, size = materialize_measuring(starts, F.count("*"))
+        return cls([level], size)
+
+    def advance(self, neighbours: Adjacency, goal: DataFrame | None = None) -> Row | None:
+        """Add the next level, and return the least of its nodes that is in ``goal``.
+
+        In an undirected graph a level borders only on the levels next to it, so the last two are
+        all that has to be ruled out.
+        """
+        frontier, kept = self.levels[-1], []
+        arrivals = neighbours.leaving(frontier.drop("is_goal"))
+        if "trail" in frontier.columns:
+            step = F.array(F.struct(F.col("sender").alias("node_id"), "edge_id"))
+            starts_stretch = (len(self.levels) - 1) % _STEPS_PER_STRETCH == 0
+            trail = step if starts_stretch else F.concat("trail", step)
+            kept = [F.min_by(trail, "edge_id").alias("trail")]
+        marks = [level.selectExpr("node_id", "'seen' AS mark") for level in self.levels[-2:]]
+        if goal is not None:
+            marks.append(goal.selectExpr("node_id", "'goal' AS mark"))
+        level = (
+            union_all([arrivals, *marks])
+            .groupBy("node_id")
+            .agg(
+                F.expr("count(edge_id) > 0 AND count_if(mark = 'seen') = 0 AS is_new"),
+                F.expr("count_if(mark = 'goal') > 0 AS is_goal"),
+                *kept,
+            )
+            .where("is_new")
+            .drop("is_new")
         )
-        yield stored.where(hops > depth) if depth else stored
-        if not all(frontier_sizes):
-            return
-        known = stored.where(hops >= last - 1)
-
-
-def _first_visit() -> list[Column]:
-    """Of all arrivals at a node: a known node keeps its row, a new one takes its least edge."""
-
-    def kept_or(name: str, new: Column) -> Column:
-        kept = F.max(F.when(is_own(), F.col(name)))
-        return F.when(F.bool_or(is_own()), kept).otherwise(new).alias(name)
-
-    return [
-        kept_or("hops", F.min("hops") + 1),
-        kept_or("parent", F.min_by("sender", "edge_id")),
-        kept_or("parent_edge", F.min("edge_id")),
-    ]
-
-
-def _best_meeting(visits: DataFrame) -> list[Row] | None:
-    """Both sides' visits to the node where their distances add up to the least."""
-    meetings = (
-        visits.groupBy("node_id")
-        .agg(F.count("*").alias("sides"), F.sum("hops").alias("length"))
-        .where(F.col("sides") == 2)
-    )
-    best = meetings.orderBy("length", "node_id").first()
-    return best and sorted(visits.where(F.col("node_id") == best.node_id).collect())
-
-
-def _trace_back(stretches: Sequence[DataFrame], meeting: list[Row]) -> list[tuple]:
-    """Follow parents from the meeting node to both ends, fetching one row for each step."""
-
-    def trail(visit: Row) -> list[Row]:
-        visits = [visit]
-        while visit.hops > 0:
-            stretch = stretches[max(visit.hops - 2, 0) // _HOPS_PER_STRETCH]
-            is_parent = (F.col("side") == visit.side) & (F.col("node_id") == visit.parent)
-            (visit,) = stretch.where(is_parent).collect()
-            visits.append(visit)
-        return visits
-
-    to_source, to_target = map(trail, meeting)
-    first_half = [(visit.node_id, visit.parent_edge) for visit in reversed(to_source)]
-    return first_half + [(visit.parent, visit.parent_edge) for visit in to_target[:-1]]
+        meeting = F.min(F.when(F.col("is_goal"), F.struct("node_id")))
+        # A level's size is not known beforehand, so Spark chooses its number of tasks.
+        with configured(level.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            level, (self.size, met) = materialize_measuring(level, F.struct(F.count("*"), meeting))
+        self.levels.append(level)
+        return met
+
+    def steps_to(self, node_id: int) -> list[Row]:
+        """The trail from the start to a node of the last level, fetched a stretch at a time."""
+        steps, depth = [], len(self.levels) - 1
+        while depth:
+            (visit,) = self.levels[depth].where(F.col("node_id") == node_id).collect()
+            steps, depth = visit.trail + steps, depth - len(visit.trail)
+            node_id = steps[0].node_id
+        return steps
