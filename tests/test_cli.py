@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows
+from tests.deliveries import landing_of
+from tests.measuring import rows_moved
 from triloom.catalog import all_queries
 from triloom.cli import main
 from triloom.plans.college.model import PERSON_COLUMNS
@@ -53,15 +55,58 @@ def test_a_table_is_created_and_rebuilt_from_queries(warehouse):
     assert_same_rows(warehouse.table("numbers"), [[2], [4]])
 
 
-def test_files_older_than_since_are_left_out(warehouse, folder):
-    root = folder("teaches", "tid,cno\nt1,C1\n")
-    old = Path(root, "old")
-    old.write_text("tid,cno\nt0,C0\n")
-    os.utime(old, (0, 0))
-    options = ["--since", "2020-01-01", "--warehouse", warehouse.root]
-    main(["load", "college-raw", f"teaches={root}", *options])
+def test_a_late_file_is_taken_and_loaded_files_stay_unread(spark, warehouse, folder):
+    root = folder("teaches", "tid,cno\n" + "t1,C1\n" * 5_000)
+    command = ["load", "college-raw", f"teaches={root}", "--warehouse", warehouse.root]
+    main(command)
+    late = Path(root, "late [1] 100%")
+    late.write_text("tid,cno\nt0,C0\n")
+    os.utime(late, (0, 0))
+    with rows_moved(spark) as rows:
+        main(command)
+        main(command)
+    assert 0 < rows["read"] < 1_000
     warehouse.refresh()
-    assert_same_rows(warehouse.table("raw_teaches").drop("line_id"), [("t1", "C1")])
+    loaded = warehouse.table("raw_teaches").groupBy("tid").count()
+    assert_same_rows(loaded, [("t0", 1), ("t1", 5_000)])
+
+
+def test_the_college_commands_work_in_sequence(spark, warehouse, folder, tmp_path):
+    files = {
+        "student": "sid,fname,lname,dob,status\ns1,Ann,Lee,,CUR\n",
+        "class": "sid,cno,cname,credits,grade\ns1,C1,Logic,3,A\n,C1,Old,3,\n,C2,Art,4,\n",
+        "instructor": "tid,name,dept\nt1,Mo Ray,Arts\n",
+        "teaches": "tid,cno\nt1,C1\n",
+    }
+    feeds = [f"{feed}={folder(feed, text)}" for feed, text in files.items()]
+
+    def run(*arguments: str) -> None:
+        main([*arguments, "--warehouse", warehouse.root])
+        warehouse.refresh()
+
+    run("load", "college-import", *feeds)
+    run("remodel")
+    assert_same_rows(warehouse.table("classes").select("cname"), [["Logic"], ["Old"], ["Art"]])
+    run("load", "college-import", "class=" + folder("more", "s1,C3,Law,2,B\n"))
+    run("remodel", "--outdated", "cname = 'Old'")
+    assert_same_rows(warehouse.table("classes").select("cname"), [["Logic"], ["Art"], ["Law"]])
+
+    run("load", "assignments", "teaches=" + folder("offers", "tid,cno\nt1,C2\nt9,C2\nt1,C9\n"))
+    assert_same_rows(warehouse.table("teaches"), [("t1", "C1"), ("t1", "C2")])
+    reasons = warehouse.table("rejected_lines").select("reason")
+    assert_same_rows(reasons, [["unknown_instructor"], ["unknown_class"]])
+
+    run("load", "college-documents", *feeds)
+    run("load", "student-merge", "student=" + folder("news", "header\ns1,Ann,Lee,,GRD\n"))
+    assert_same_rows(warehouse.table("student_documents").select("status"), [["GRD"]])
+
+    arriving = landing_of(spark, {"class": ["header", "s1,C1,,,", "s1,C2,,,", "s9,C1,,,"]})
+    arriving.write.parquet(table_path(str(tmp_path), "landing_lines"))
+    run("stream", "enrolment-check", "--data", str(tmp_path))
+    assert_same_rows(
+        warehouse.table("checked_enrolments"),
+        [("s1", "C1", "already_enrolled"), ("s1", "C2", "new"), ("s9", "C1", "unknown_student")],
+    )
 
 
 def test_import_by_position_needs_no_preparation(warehouse, folder):

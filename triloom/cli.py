@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,32 +13,43 @@ from triloom.catalog import all_queries
 from triloom.graph.storage import delete_nodes, reload_graph
 from triloom.plans.app_store import changes as store_changes
 from triloom.plans.app_store import loads as store_loads
-from triloom.plans.college import cleansing, documents, normalise, updates
+from triloom.plans.college import cleansing, document_store, documents, history, normalise, updates
 from triloom.plans.college import loads as college_loads
 from triloom.plans.deliveries import discovery
 from triloom.plans.movies.model import movie_graph
 from triloom.plans.museum import loads as museum_loads
 from triloom.plans.texts.words import count_words
 from triloom.session import build_session
+from triloom.sinks.loading import Ledger
 from triloom.sinks.warehouse import Replace, Warehouse
 from triloom.sources.folders import csv_folder_lines, json_folder_lines
 from triloom.sources.tables import stream_table
 from triloom.streaming import app_store, college, totals
 
-# Each load, and how it reads its folders.
+
+class Load(NamedTuple):
+    """A load, the name in its ledger of the files that need no second reading, and its reader."""
+
+    job: Callable[[DataFrame, Warehouse], DataFrame]
+    ledger: str | None
+    read_lines: Callable[..., DataFrame] = csv_folder_lines
+
+
 LOADS = {
-    "college-raw": (college_loads.load_raw, csv_folder_lines),
-    "college-clean": (college_loads.load_and_clean, csv_folder_lines),
-    "college-import": (college_loads.import_and_key, csv_folder_lines),
-    "student-reload": (college_loads.reload_students, csv_folder_lines),
-    "student-merge": (updates.merge_students, csv_folder_lines),
-    "assignments": (updates.insert_assignments, csv_folder_lines),
-    "class-catalog": (documents.upsert_catalog, csv_folder_lines),
-    "app-store": (store_loads.bulk_load, csv_folder_lines),
-    "new-apps": (store_changes.add_apps, csv_folder_lines),
-    "inferred": (discovery.load_inferred, csv_folder_lines),
-    "artists": (museum_loads.load_artists, json_folder_lines),
-    "artworks": (museum_loads.load_artworks, json_folder_lines),
+    "college-raw": Load(college_loads.load_raw, "load_raw"),
+    "college-clean": Load(college_loads.load_and_clean, "load_raw"),
+    "college-import": Load(college_loads.import_and_key, "import_and_key"),
+    "college-documents": Load(document_store.load_document_store, "load_document_store"),
+    "student-reload": Load(college_loads.reload_students, None),
+    "student-merge": Load(updates.merge_students, "merge_students"),
+    "assignments": Load(updates.insert_assignments, "insert_assignments"),
+    "class-catalog": Load(documents.upsert_catalog, "upsert_catalog"),
+    "class-history": Load(history.update_history, "update_history"),
+    "app-store": Load(store_loads.bulk_load, "bulk_load"),
+    "new-apps": Load(store_changes.add_apps, "add_apps"),
+    "inferred": Load(discovery.load_inferred, None),
+    "artists": Load(museum_loads.load_artists, "load_artists", json_folder_lines),
+    "artworks": Load(museum_loads.load_artworks, "load_artworks", json_folder_lines),
 }
 CLEANSING_JOBS = {
     "instructors": cleansing.clean_instructors,
@@ -81,10 +92,10 @@ def run_sql(options: argparse.Namespace) -> None:
 
 def run_load(options: argparse.Namespace) -> None:
     """Load folders of delivered files into a warehouse. After a stop, run it again."""
-    job, read_lines = LOADS[options.job]
-    warehouse = _warehouse(options)
-    landing = read_lines(warehouse.spark, dict(options.feeds), options.since)
-    _deliver(job(landing, warehouse), options)
+    load, warehouse = LOADS[options.job], _warehouse(options)
+    loaded = Ledger(warehouse, load.ledger).loaded_files() if load.ledger else None
+    landing = load.read_lines(warehouse.spark, dict(options.feeds), loaded)
+    _deliver(load.job(landing, warehouse), options)
 
 
 def run_cleansing(options: argparse.Namespace) -> None:
@@ -170,7 +181,6 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("load", run_load, "--warehouse", "--output")
     load.add_argument("job", choices=LOADS)
     load.add_argument("feeds", type=_pair, nargs="+", metavar="FEED=FOLDER")
-    load.add_argument("--since", type=datetime.fromisoformat, help="leave out older files unread")
 
     clean = command("clean", run_cleansing, "--warehouse")
     clean.add_argument("job", choices=CLEANSING_JOBS)

@@ -20,6 +20,12 @@ from triloom.sources.csv_feeds import CsvDelivery
 from triloom.sources.tables import read_table
 
 DEPARTING_DEVELOPER = "Brindlequay Labs"
+BUNDLE_OUTCOMES = "bundle_outcomes"
+BUNDLE_FEEDS = tuple(
+    feed.requiring(model.APP_COLUMNS[feed.name])
+    for feed in model.FEEDS
+    if feed.name in model.APP_COLUMNS
+)
 
 # The column that counts a bundle's lines of each feed.
 BUNDLE_COUNTS = {
@@ -72,24 +78,30 @@ def judge_bundles(delivery: CsvDelivery, store: Tables) -> DataFrame:
 
 
 def add_apps(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Insert each delivered app with all its rows, or quarantine them all; return the outcomes."""
-    feeds = [
-        feed.requiring(model.APP_COLUMNS[feed.name])
-        for feed in model.FEEDS
-        if feed.name in model.APP_COLUMNS
-    ]
-    ledger, is_inserted = Ledger(warehouse, "add_apps"), F.col("outcome") == "inserted"
-    with ledger.receive(landing, feeds) as arrived:
+    """Insert each delivered app with all its rows, or quarantine them all; return the outcomes.
+
+    The outcomes are committed with the rows, so a restart returns and reports the same ones.
+    """
+    ledger = Ledger(warehouse, "add_apps")
+    if not ledger.has_answered(landing, BUNDLE_FEEDS, BUNDLE_OUTCOMES):
+        _commit_bundles(landing, ledger)
+    bundles = warehouse.table(BUNDLE_OUTCOMES)
+    inserted = bundles.where(F.col("outcome") == "inserted")
+    totals = [F.zeroifnull(F.sum(count)).alias(table) for table, count in BUNDLE_COUNTS.items()]
+    warehouse.report("inserted_rows", inserted.agg(*totals).first().asDict())
+    return bundles
+
+
+def _commit_bundles(landing: DataFrame, ledger: Ledger) -> None:
+    warehouse = ledger.warehouse
+    with ledger.receive(landing, BUNDLE_FEEDS) as arrived:
         bundles = materialize(judge_bundles(arrived, warehouse.tables("apps", "pricing_plans")))
-        refusals = bundles.where(~is_inserted).select(F.col("app_id").alias("key"), "outcome")
+        refusals = bundles.where("outcome <> 'inserted'").selectExpr("app_id AS key", "outcome")
         lines = arrived.keyed_lines(model.APP_COLUMNS)
         lines = lookup_join(lines, refusals, "key", "left", spread_by="line_id")
         with held(arrived.judged_again(arrived.feeds, lines, F.col("outcome"))) as delivery:
             tables = [Append(feed, delivery.records(feed)) for feed in delivery.feeds]
-            warehouse.commit(*tables, *ledger.receipts(delivery))
-    totals = [F.zeroifnull(F.sum(count)).alias(table) for table, count in BUNDLE_COUNTS.items()]
-    warehouse.report("inserted_rows", bundles.where(is_inserted).agg(*totals).first().asDict())
-    return bundles
+            warehouse.commit(*tables, Replace(BUNDLE_OUTCOMES, bundles), *ledger.receipts(delivery))
 
 
 def remove_apps(store: Tables, where: Column, warehouse: Warehouse) -> DataFrame:

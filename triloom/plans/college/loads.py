@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,8 +11,8 @@ from triloom.operators.changes import delete_where
 from triloom.operators.keys import ForeignKey, PrimaryKey
 from triloom.operators.rows import count_table, union_all
 from triloom.operators.screening import is_header_row, quarantine_rows
-from triloom.plans.college import cleansing
-from triloom.plans.college.model import RAW_FEEDS, STUDENT_FEED
+from triloom.plans.college import cleansing, normalise, updates
+from triloom.plans.college.model import IMPORT_TABLES, RAW_FEEDS, STUDENT_FEED
 from triloom.plans.copies import warehouse_with
 from triloom.plans.key_checks import audit_keys
 from triloom.sinks.loading import LOADED_FILES, REJECTED_ROWS, Ledger, held
@@ -21,11 +21,12 @@ from triloom.sources.csv_feeds import CsvDelivery, Feed
 from triloom.sources.tables import read_table
 
 IMPORT_PRIMARY_KEYS = (
-    PrimaryKey("student", ["sid"]),
-    PrimaryKey("instructor", ["tid"]),
+    PrimaryKey("students", ["sid"]),
+    PrimaryKey("instructors", ["tid"]),
     PrimaryKey("teaches", ["tid", "cno"]),
 )
-IMPORT_FOREIGN_KEY = ForeignKey("teaches", ["tid"], "instructor")
+IMPORT_FOREIGN_KEY = ForeignKey("teaches", ["tid"], "instructors")
+DELETED_HEADERS = "deleted_headers"
 
 # Each clean table, and the feed that it is made from.
 CLEAN_TABLE_FEEDS = {
@@ -97,48 +98,74 @@ def reload_students(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
 def create_text_tables(warehouse: Warehouse) -> None:
     """Create, where it is missing, an empty table of text columns for each of the four feeds."""
     layouts = {
-        feed.name: ", ".join(f"{name} string" for name in feed.columns)
+        IMPORT_TABLES[feed.name]: ", ".join(f"{name} string" for name in feed.columns)
         for feed in RAW_FEEDS
-        if feed.name not in warehouse
+        if IMPORT_TABLES[feed.name] not in warehouse
     }
     warehouse.commit(*(Create(name, StructType.fromDDL(ddl)) for name, ddl in layouts.items()))
 
 
-def import_and_key(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Import new files by position into the feeds' existing tables, then check the keys.
+def import_files(landing: DataFrame, warehouse: Warehouse) -> Ledger:
+    """Import new files by position into the feeds' existing tables, and return the job's ledger.
 
-    Headers land as data, as with a database's plain CSV import, and are deleted in a second step.
-    Returns the counts for each feed.
+    Headers land as data, as with a database's plain CSV import. A second commit deletes them, and
+    notes each in the ledger.
     """
     create_text_tables(warehouse)
-    names = [feed.name for feed in RAW_FEEDS]
-    feeds = [Feed(name, dict(warehouse.table(name).dtypes)) for name in names]
+    feeds = [Feed(feed, dict(warehouse.table(name).dtypes)) for feed, name in IMPORT_TABLES.items()]
     ledger = Ledger(warehouse, "import_and_key")
     with ledger.receive(landing, feeds, every_line=True) as delivery:
-        appends = [Append(name, delivery.records(name)) for name in names]
-        imported = warehouse.commit(*appends, *ledger.receipts(delivery))
+        appends = [Append(name, delivery.records(feed)) for feed, name in IMPORT_TABLES.items()]
+        warehouse.commit(*appends, *ledger.receipts(delivery))
+
+    deletions, headers = [], []
+    for feed, name in IMPORT_TABLES.items():
+        rows = warehouse.table(name)
+        is_header = is_header_row(rows.columns[0])
+        deletions.append(Replace(name, delete_where(rows, is_header)))
+        headers.append(rows.where(is_header).select(F.lit(feed).alias("feed")))
+    warehouse.commit(*deletions, ledger.entry(DELETED_HEADERS, *headers))
+    return ledger
 
-    before = warehouse.tables(*names)
-    is_header = {name: is_header_row(rows.columns[0]) for name, rows in before.items()}
-    final = warehouse.commit(
-        *(Replace(name, delete_where(before[name], is_header[name])) for name in names)
-    )
 
+def import_and_key(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Import new files, check the keys, and return each feed's counts over all imports so far."""
+    ledger = import_files(landing, warehouse)
+    final = warehouse.tables(*IMPORT_TABLES.values())
     audit = audit_keys(final, [*IMPORT_PRIMARY_KEYS, IMPORT_FOREIGN_KEY], warehouse, keep_rows=True)
+    imported = dict(ledger.entries(LOADED_FILES).groupBy("feed").sum("loaded_rows").collect())
+    faults = {key.table: {"bad_key_rows": audit.bad_rows[key.name]} for key in IMPORT_PRIMARY_KEYS}
+    faults[IMPORT_FOREIGN_KEY.table]["orphan_rows"] = audit.bad_rows[IMPORT_FOREIGN_KEY.name]
     counted = {
-        name: {
-            "imported_rows": imported[name],
-            "header_rows": before[name].where(is_header[name]),
+        feed: {
+            "imported_rows": imported.get(feed, 0),
+            "header_rows": ledger.entries(DELETED_HEADERS).where(F.col("feed") == feed),
             "final_rows": final[name],
+            **faults.get(name, {}),
         }
-        for name in names
+        for feed, name in IMPORT_TABLES.items()
     }
-    for key in IMPORT_PRIMARY_KEYS:
-        counted[key.table]["bad_key_rows"] = audit.bad_rows[key.name]
-    counted[IMPORT_FOREIGN_KEY.table]["orphan_rows"] = audit.bad_rows[IMPORT_FOREIGN_KEY.name]
     return count_table("feed", counted)
 
 
+def build_database(
+    landing: DataFrame, outdated: Column, offered: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Import files, normalise them, and insert the ``offered`` assignments that keep all keys.
+
+    A stopped run is finished by running it again. Returns each table's rows and key faults, and how
+    many assignments were inserted and refused.
+    """
+    import_files(landing, warehouse)
+    normalise.split_wide_table(warehouse)
+    normalise.delete_variants(warehouse, outdated)
+    inserted, refused = updates.offer_assignments(offered, warehouse, batch="initial")
+    counted = normalise.check_keys(warehouse)
+    (refused_rows,) = refused.agg(F.zeroifnull(F.sum("row_count"))).first()
+    counted["teaches"].update(inserted_rows=inserted, refused_rows=refused_rows)
+    return count_table("table_name", counted)
+
+
 @query
 def college_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four college feeds into typed tables, and report on each file."""
@@ -165,3 +192,14 @@ def college_import_and_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the college files as plain text, delete their headers and count broken keys."""
     landing = read_table(spark, data_dir, "landing_lines")
     return import_and_key(landing, Warehouse.fresh(spark, "college_import_and_key"))
+
+
+@query
+def college_import_remodel_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the normalised college database from files, then add assignments under its keys."""
+    return build_database(
+        read_table(spark, data_dir, "landing_lines"),
+        normalise.is_variant(**normalise.OUTDATED_VARIANT),
+        read_table(spark, data_dir, "teaches"),
+        Warehouse.fresh(spark, "college_import_remodel_insert"),
+    )

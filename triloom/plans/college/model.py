@@ -18,6 +18,13 @@ TEACHES_FEED = Feed.of_text("teaches", ["tid", "cno"])
 CATALOG_FEED = Feed.of_text("catalog", ["cno", "cname", "credits"]).with_types(credits="bigint")
 RAW_FEEDS = (STUDENT_FEED, CLASS_FEED, INSTRUCTOR_FEED, TEACHES_FEED)
 
+# The table that each feed is imported into.
+IMPORT_TABLES = {
+    "student": "students",
+    "class": "class_rows",
+    "instructor": "instructors",
+    "teaches": "teaches",
+}
 # The imported tables, each with the column that names a person and came first in its files.
 PERSON_COLUMNS = {"students": "sid", "class_rows": "sid", "instructors": "tid", "teaches": "tid"}
 
@@ -38,6 +45,15 @@ CLASS_FOREIGN_KEYS = (
     ForeignKey("teaches", ["cno"], "classes"),
 )
 NORMALISED_KEYS = (*NORMALISED_PRIMARY_KEYS, *PERSON_FOREIGN_KEYS, *CLASS_FOREIGN_KEYS)
+# The reason given to a link that breaks each key. An enrolment cannot lack its class, since the
+# classes are made from the same rows.
+PARENT_CHECKS = {
+    "takes": {"unknown_student": ForeignKey("takes", ["sid"], "students")},
+    "teaches": {
+        "unknown_instructor": ForeignKey("teaches", ["tid"], "instructors"),
+        "unknown_class": ForeignKey("teaches", ["cno"], "classes"),
+    },
+}
 
 
 def imported_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

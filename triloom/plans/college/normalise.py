@@ -16,7 +16,7 @@ from triloom.plans.college import model
 from triloom.plans.copies import warehouse_with
 from triloom.plans.key_checks import audit_keys
 from triloom.scratch import cached, materialize
-from triloom.sinks.warehouse import Drop, Rename, Replace, Warehouse
+from triloom.sinks.warehouse import Append, Drop, Replace, Warehouse
 from triloom.sources.tables import read_table
 
 IMPORTED_PRIMARY_KEYS = (
@@ -30,15 +30,6 @@ IMPORTED_FOREIGN_KEYS = (
     ForeignKey("teaches", ["tid"], "instructors"),
     ForeignKey("teaches", ["cno"], "class_rows"),
 )
-# The reason given to a link that breaks each key. An enrolment cannot lack its class, since the
-# classes are made from the same rows.
-PARENT_CHECKS = {
-    "takes": {"unknown_student": ForeignKey("takes", ["sid"], "students")},
-    "teaches": {
-        "unknown_instructor": ForeignKey("teaches", ["tid"], "instructors"),
-        "unknown_class": ForeignKey("teaches", ["cno"], "classes"),
-    },
-}
 OUTDATED_VARIANT = {"cno": "GEN101", "cname": "Ways of Reckoning (Old)"}
 
 
@@ -47,26 +38,43 @@ def is_variant(cno: str, cname: str) -> Column:
 
 
 def remodel(warehouse: Warehouse, outdated: Column) -> DataFrame:
-    """Turn the stored wide table into ``classes`` and ``takes``, and check all nine keys.
+    """Split the wide table, delete the ``outdated`` class variants, and check all nine keys.
 
-    The class variants that match ``outdated`` are deleted on the way. Each step is committed under
-    a name, so a stopped run goes on where it was, and the wide table goes only after its
-    enrolments are safe. Returns the rows and the key faults of each table.
+    Every step can be repeated. So a stopped run is finished by the next, and a variant can be named
+    in a later run, after looking at the first. Returns the rows and the key faults of each table.
     """
-    if not warehouse.has_applied("remodel-split"):
-        tables = model.without_headers(warehouse.tables(*model.PERSON_COLUMNS))
-        wide = tables.pop("class_rows")
-        warehouse.commit(
-            Replace("new_classes", wide.select("cno", "cname", "credits").distinct()),
-            Replace("takes", wide.select("sid", "cno", "grade")),
-            *(Replace(name, rows) for name, rows in tables.items()),
-            change="remodel-split",
-        )
-    if not warehouse.has_applied("remodel-delete"):
-        classes = delete_where(warehouse.table("new_classes"), outdated)
-        warehouse.commit(Replace("new_classes", classes), change="remodel-delete")
-    warehouse.commit(Drop("class_rows"), Rename("new_classes", to="classes"), change="remodel-swap")
+    split_wide_table(warehouse)
+    delete_variants(warehouse, outdated)
+    return count_table("table_name", check_keys(warehouse))
 
+
+def split_wide_table(warehouse: Warehouse) -> None:
+    """Turn the stored ``class_rows`` into ``classes`` and ``takes``, in one commit.
+
+    Rows that are imported after a first split are added to those two tables by the next.
+    """
+    was_split = warehouse.has_applied("remodel-split")
+    if was_split and "class_rows" not in warehouse:
+        return
+    tables = model.without_headers(warehouse.tables(*model.PERSON_COLUMNS))
+    wide = tables.pop("class_rows")
+    known = [warehouse.table("classes")] if was_split else []
+    warehouse.commit(
+        Replace("classes", union_all([*known, wide.select("cno", "cname", "credits")]).distinct()),
+        (Append if was_split else Replace)("takes", wide.select("sid", "cno", "grade")),
+        Drop("class_rows"),
+        *(Replace(name, rows) for name, rows in tables.items()),
+        change=None if was_split else "remodel-split",
+    )
+
+
+def delete_variants(warehouse: Warehouse, outdated: Column) -> None:
+    """Delete the matching rows from the stored ``classes``."""
+    warehouse.commit(Replace("classes", delete_where(warehouse.table("classes"), outdated)))
+
+
+def check_keys(warehouse: Warehouse) -> dict[str, dict[str, DataFrame | int]]:
+    """Store what breaks the keys of the normalised tables; return cells for ``count_table``."""
     tables = warehouse.tables(*(key.table for key in model.NORMALISED_PRIMARY_KEYS))
     audit = audit_keys(tables, model.NORMALISED_KEYS, warehouse, keep_rows=True)
     counted = {name: {"row_count": rows} for name, rows in tables.items()}
@@ -78,7 +86,7 @@ def remodel(warehouse: Warehouse, outdated: Column) -> DataFrame:
     for fault, keys in faults.items():
         for key in keys:
             counted[key.table][fault] = audit.bad_rows[key.name]
-    return count_table("table_name", counted)
+    return counted
 
 
 def repair_keys(imported: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -108,7 +116,7 @@ def repair_keys(imported: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
         return find_orphans(tables[links], candidates, keys, hot=hot)
 
     with ExitStack() as held:
-        for name, keys in PARENT_CHECKS.items():
+        for name, keys in model.PARENT_CHECKS.items():
             links = held.enter_context(cached(judged(name, keys)))
             tables[name] = links.where(F.col("reason").isNull()).drop("reason")
             rejected.append(quarantine_rows(name, links.dropna(subset="reason")))

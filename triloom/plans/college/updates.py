@@ -7,6 +7,8 @@ from triloom.catalog import query
 from triloom.operators.changes import CHANGE, merge_by_key
 from triloom.operators.keyed import latest_per_key
 from triloom.operators.keys import ForeignKey, PrimaryKey, judge_inserts
+from triloom.operators.rows import union_all
+from triloom.operators.screening import Screened
 from triloom.plans.college import model
 from triloom.plans.copies import warehouse_with
 from triloom.scratch import materialize
@@ -16,6 +18,8 @@ from triloom.sources.csv_feeds import LINE_COLUMNS, WRITING_ORDER, rejected_line
 from triloom.sources.tables import read_table
 
 STUDENT_DOCUMENTS = "student_documents"
+ASSIGNMENT_OUTCOMES = "assignment_outcomes"
+REFUSED_ASSIGNMENTS = "refused_assignments"
 
 
 def insert_placeholders(class_rows: DataFrame, warehouse: Warehouse) -> dict[str, int]:
@@ -29,36 +33,71 @@ def insert_placeholders(class_rows: DataFrame, warehouse: Warehouse) -> dict[str
 def merge_students(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge new student files into the stored documents; return them, each with its ``action``.
 
-    Within the delivery, a student's line written last wins and replaces the document whole.
+    A student's line written last wins and replaces the document whole. Documents remember the line
+    that they came from, so a late old file overwrites nothing.
     """
     feed, ledger = model.STUDENT_FEED.requiring("sid"), Ledger(warehouse, "merge_students")
     with ledger.receive(landing, [feed]) as delivery:
         records = delivery.records(feed.name, *WRITING_ORDER)
-        delivered = latest_per_key(records, "sid", WRITING_ORDER).drop(*WRITING_ORDER)
-        merged = merge_by_key(warehouse.table(STUDENT_DOCUMENTS), delivered, "sid")
+        delivered = latest_per_key(records, "sid", WRITING_ORDER)
+        earlier = [warehouse.table(STUDENT_DOCUMENTS)] if STUDENT_DOCUMENTS in warehouse else []
+        stored = union_all([*earlier, delivered.limit(0)])
+        merged = merge_by_key(stored, delivered, "sid", WRITING_ORDER)
         written = warehouse.commit(Replace(STUDENT_DOCUMENTS, merged), *ledger.receipts(delivery))
-    return written[STUDENT_DOCUMENTS].withColumnRenamed(CHANGE, "action")
+    return written[STUDENT_DOCUMENTS].drop(*WRITING_ORDER).withColumnRenamed(CHANGE, "action")
 
 
 def insert_assignments(landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append delivered assignments to ``teaches``; return each valid line with its ``outcome``.
 
-    A line that would break the primary key or names an unknown instructor is quarantined.
+    A line that would break a key is quarantined. The outcomes are committed with the rows, so a
+    run without new files returns them again.
     """
     feed, ledger = model.TEACHES_FEED, Ledger(warehouse, "insert_assignments")
-    with ledger.receive(landing, [feed]) as delivery:
-        judged = judge_inserts(
-            delivery.records(feed.name, *LINE_COLUMNS),
-            warehouse.tables("teaches", "instructors"),
-            PrimaryKey("teaches", ["tid", "cno"]),
-            {"unknown_instructor": ForeignKey("teaches", ["tid"], "instructors")},
-            order="line_id",
+    if not ledger.has_answered(landing, [feed], ASSIGNMENT_OUTCOMES):
+        with ledger.receive(landing, [feed]) as delivery:
+            judged = _judged(delivery.records(feed.name, *LINE_COLUMNS), warehouse, "line_id")
+            is_inserted = F.col("outcome") == "inserted"
+            refused = rejected_lines(judged, F.when(~is_inserted, F.col("outcome")))
+            warehouse.commit(
+                Append("teaches", judged.where(is_inserted).select(*feed.columns)),
+                Replace(ASSIGNMENT_OUTCOMES, judged.select("line_id", *feed.columns, "outcome")),
+                *ledger.receipts(delivery, refused),
+            )
+    return warehouse.table(ASSIGNMENT_OUTCOMES)
+
+
+def offer_assignments(offered: DataFrame, warehouse: Warehouse, batch: str) -> Screened:
+    """Append rows of ``tid`` and ``cno`` to ``teaches``, once for each ``batch`` name.
+
+    Of equal rows, at most one is inserted. The others are counted in ``refused_assignments``.
+    """
+    change, actions = f"offer-assignments-{batch}", []
+    if not warehouse.has_applied(change):
+        pairs = offered.groupBy("tid", "cno").count().withColumn("pair", F.struct("tid", "cno"))
+        judged, is_inserted = _judged(pairs, warehouse, "pair"), F.col("outcome") == "inserted"
+        refused = judged.select(
+            "tid",
+            "cno",
+            F.when(is_inserted, "duplicate_key").otherwise(F.col("outcome")).alias("reason"),
+            (F.col("count") - is_inserted.cast("int")).alias("row_count"),
         )
-        judged, is_inserted = materialize(judged), F.col("outcome") == "inserted"
-        refused = rejected_lines(judged, F.when(~is_inserted, F.col("outcome")))
-        inserted = judged.where(is_inserted).select(*feed.columns)
-        warehouse.commit(Append("teaches", inserted), *ledger.receipts(delivery, refused))
-    return judged.select("line_id", *feed.columns, "outcome")
+        actions = [
+            Append("teaches", judged.where(is_inserted).select("tid", "cno")),
+            Append(REFUSED_ASSIGNMENTS, refused.where("row_count > 0")),
+        ]
+    written = warehouse.commit(*actions, change=change)
+    return Screened(written["teaches"], written[REFUSED_ASSIGNMENTS])
+
+
+def _judged(assignments: DataFrame, warehouse: Warehouse, order: str) -> DataFrame:
+    """Classes are checked as soon as a remodel has given them a table of their own."""
+    checks = model.PARENT_CHECKS["teaches"]
+    if "classes" not in warehouse:
+        checks = {reason: key for reason, key in checks.items() if key.parent != "classes"}
+    tables = warehouse.tables("teaches", *(key.parent for key in checks.values()))
+    primary_key = PrimaryKey("teaches", ["tid", "cno"])
+    return materialize(judge_inserts(assignments, tables, primary_key, checks, order))
 
 
 @query

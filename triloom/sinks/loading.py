@@ -18,7 +18,7 @@ from triloom.operators.rows import union_all
 from triloom.operators.skew import lookup_join
 from triloom.scratch import cached
 from triloom.sinks.warehouse import Append, Warehouse
-from triloom.sources.csv_feeds import CsvDelivery, Feed
+from triloom.sources.csv_feeds import CsvDelivery, Feed, lines_of
 from triloom.sources.json_feeds import JsonFeed, array_elements, documents_among, rejects_among
 
 LOADED_FILES = "loaded_files"
@@ -49,13 +49,22 @@ class Ledger:
         """This job's rows of a shared table, from all its runs."""
         return self.warehouse.table(table).where(F.col("job") == self.job).drop("job")
 
+    def loaded_files(self) -> DataFrame | None:
+        """The ``feed`` and ``file_name`` of each file that this job has loaded, if any job has."""
+        if LOADED_FILES not in self.warehouse:
+            return None
+        return self.entries(LOADED_FILES).select("feed", "file_name")
+
     def new_lines(self, landing: DataFrame) -> DataFrame:
         """The landing lines of the files that this job has not loaded yet."""
-        if LOADED_FILES not in self.warehouse:
+        loaded = self.loaded_files()
+        if loaded is None:
             return landing
-        file = ["feed", "file_name"]
-        loaded = self.entries(LOADED_FILES).select(*file)
-        return lookup_join(landing, loaded, file, "anti", spread_by="line_id")
+        return lookup_join(landing, loaded, loaded.columns, "anti", spread_by="line_id")
+
+    def has_answered(self, landing: DataFrame, feeds: Iterable[Feed], outcomes: str) -> bool:
+        """Whether no file of ``feeds`` has arrived since the table ``outcomes`` was committed."""
+        return outcomes in self.warehouse and self.new_lines(lines_of(landing, feeds)).isEmpty()
 
     def receive(
         self, landing: DataFrame, feeds: Iterable[Feed], *, every_line: bool = False

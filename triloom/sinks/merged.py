@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from triloom.operators.keyed import latest_per_key
+from triloom.operators.rows import union_all
 from triloom.operators.skew import Key
 from triloom.sinks.warehouse import Append, Replace, Warehouse, Write
 
@@ -23,16 +24,16 @@ class MergedTable:
     max_pending: int = 16
 
     @classmethod
-    def latest_wins(cls, name: str, key: Key, order: Key) -> "MergedTable":
+    def latest_wins(cls, name: str, key: Key, order: Key, **options: int) -> "MergedTable":
         """A table of upserts: the row with the greatest ``order`` stands, whenever it arrived."""
-        return cls(name, lambda rows: latest_per_key(rows, key, order))
+        return cls(name, lambda rows: latest_per_key(rows, key, order), **options)
 
     def update(self, warehouse: Warehouse, rows: DataFrame, *, one_per_key: bool = False) -> Write:
         """The action that merges ``rows`` into the table. ``one_per_key`` saves them a shuffle."""
         merged = rows if one_per_key else self.merge(rows)
         if len(warehouse.folders(self.name)) <= self.max_pending:
             return Append(self.name, merged)
-        return Replace(self.name, self.merge(warehouse.table(self.name).unionByName(merged)))
+        return Replace(self.name, self.merge(union_all([warehouse.table(self.name), merged])))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current row of every key."""

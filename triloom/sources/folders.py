@@ -3,12 +3,12 @@
 Every load takes landing lines: ``line_id``, ``feed``, ``file_name``, ``line_no``, ``line`` and
 ``written_at``. They come either from a landing table or, through this module, from plain files.
 
-A load passes over the files that it has taken before, but only after reading them. On a folder
-that keeps growing, ``since`` saves that work by leaving out the files last changed before then.
+Given the ``feed`` and ``file_name`` of the files that are ``loaded`` already, only the others are
+opened. Their times play no part, so a late file is taken however old it is.
 """
 
+import re
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,16 +17,18 @@ from triloom.operators.rows import union_all
 from triloom.scratch import materialize
 from triloom.sources.csv_feeds import LINE_COLUMNS
 
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+
 
 def csv_folder_lines(
-    spark: SparkSession, folders: Mapping[str, str], since: datetime | None = None
+    spark: SparkSession, folders: Mapping[str, str], loaded: DataFrame | None = None
 ) -> DataFrame:
     """The numbered lines of the files in each feed's folder.
 
     A large file is read in many blocks at once. Each block counts its own lines, and only those
     counts are added up along the file, so no task sees a whole file.
     """
-    text = _read_text(spark, folders, since, whole_files=False)
+    text = _read_text(spark, folders, loaded, whole_files=False)
     lines = materialize(text.withColumn("seq", F.monotonically_increasing_id()))
     block = ["feed", "file_name", "block_start"]
     along_file = Window.partitionBy("feed", "file_name").orderBy("block_start")
@@ -39,29 +41,36 @@ def csv_folder_lines(
 
 
 def json_folder_lines(
-    spark: SparkSession, folders: Mapping[str, str], since: datetime | None = None
+    spark: SparkSession, folders: Mapping[str, str], loaded: DataFrame | None = None
 ) -> DataFrame:
     """The files in each feed's folder, each whole as line 1, however it is laid out."""
-    files = _read_text(spark, folders, since, whole_files=True)
+    files = _read_text(spark, folders, loaded, whole_files=True)
     return _landing_lines(files, F.lit(1).cast("bigint"))
 
 
 def _read_text(
-    spark: SparkSession, folders: Mapping[str, str], since: datetime | None, whole_files: bool
+    spark: SparkSession, folders: Mapping[str, str], loaded: DataFrame | None, whole_files: bool
 ) -> DataFrame:
-    options = {"wholetext": whole_files, "recursiveFileLookup": True}
-    if since:
-        options["modifiedAfter"] = since.isoformat()
-    return union_all(
-        spark.read.text(folder, **options).select(
+    def read(feed: str, folder: str) -> DataFrame:
+        paths = [folder] if loaded is None else _new_files(spark, feed, folder, loaded)
+        text = spark.read.text(paths or folder, wholetext=whole_files, recursiveFileLookup=True)
+        return text.where(F.lit(bool(paths))).select(
             F.lit(feed).alias("feed"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
             F.col("value").alias("line"),
         )
-        for feed, folder in folders.items()
-    )
+
+    return union_all(read(feed, folder) for feed, folder in folders.items())
+
+
+def _new_files(spark: SparkSession, feed: str, folder: str, loaded: DataFrame) -> list[str]:
+    """The listing less the loaded files. Spark holds such a list of paths for any scan."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listing = files.select("path", F.col("_metadata.file_path").alias("file_name"))
+    new = listing.join(loaded.where(F.col("feed") == feed), "file_name", "anti")
+    return [_GLOB_SIGN.sub(r"\\\g<0>", row.path) for row in new.select("path").collect()]
 
 
 def _landing_lines(lines: DataFrame, line_no: Column) -> DataFrame:
