@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from triloom.llm.arrays import Parts, cut_bytes, flat_bytes, lines_of, words_of
+from triloom.llm.arrays import Parts, flat_bytes, lines_of, words_of
 from triloom.llm.tasks import from_texts
 
 REPEAT_WINDOW = 8
@@ -83,10 +83,14 @@ def _in_repeated_window(words: Parts) -> np.ndarray:
     is_inside = owner[:windows] == owner[REPEAT_WINDOW - 1 :]
     starts = np.flatnonzero(np.asarray(pc.is_in(hashes, repeated)) & is_inside)
 
-    members = starts[:, None] + np.arange(REPEAT_WINDOW)
-    spelled = np.column_stack([owner[starts].astype(np.uint32), codes[members]])
-    row_bounds = np.arange(len(starts) + 1) * spelled.itemsize * spelled.shape[1]
-    kinds = np.asarray(cut_bytes(spelled.tobytes(), row_bounds).dictionary_encode().indices)
-    covered = np.zeros(len(codes), bool)
-    covered[members[np.bincount(kinds)[kinds] > 1]] = True
+    spelled = np.empty((len(starts), 1 + REPEAT_WINDOW), np.uint32)
+    spelled[:, -1] = owner[starts]
+    for shift in range(REPEAT_WINDOW):
+        spelled[:, shift] = codes[starts + shift]
+    row_type = pa.binary(spelled.itemsize * spelled.shape[1])
+    rows = pa.Array.from_buffers(row_type, len(starts), [None, pa.py_buffer(spelled)])
+    kinds = np.asarray(rows.dictionary_encode().indices)
+    confirmed, covered = starts[np.bincount(kinds)[kinds] > 1], np.zeros(len(codes), bool)
+    for shift in range(REPEAT_WINDOW):
+        covered[confirmed + shift] = True
     return covered
