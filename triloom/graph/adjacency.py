@@ -83,10 +83,15 @@ def adjacency(
         yield Adjacency(held, hubs)
 
 
-def adjacency_of(graph: PropertyGraph, simple: bool = False) -> AbstractContextManager[Adjacency]:
-    """Hold the adjacency of a whole graph; if ``simple``, without loops and parallel edges."""
+def adjacency_of(
+    graph: PropertyGraph, simple: bool = False, weight: int = 1
+) -> AbstractContextManager[Adjacency]:
+    """Hold the adjacency of a whole graph; if ``simple``, without loops and parallel edges.
+
+    ``weight`` says how many times larger than a stored edge the values sent over it will be.
+    """
     edges = simple_edges(graph.whole_edges()) if simple else graph.whole_edges()
-    return adjacency(graph.node_ids(), edges, graph.hubs, task_count(graph.edges))
+    return adjacency(graph.node_ids(), edges, graph.hubs, task_count(graph.edges, weight))
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ _CONTRACTION_RADIUS = 4
 _STEPS_PER_PLAN = 10
 # 2^10 registers give a standard error of 3.3%.
 _REACH_PRECISION = 10
+# A sketch has a byte for each register, and a stored edge takes about eight.
+_SKETCH_WEIGHT = 2**_REACH_PRECISION // 8
 
 
 def connected_components(graph: PropertyGraph) -> DataFrame:
@@ -152,7 +154,7 @@ def reach_estimates(graph: PropertyGraph, hops: int) -> DataFrame:
     if hops < 1:
         raise ValueError("the reach needs at least one hop")
     nearest = F.hll_sketch_agg(F.xxhash64("neighbour"), _REACH_PRECISION).alias("sketch")
-    with adjacency_of(graph) as neighbours:
+    with adjacency_of(graph, weight=_SKETCH_WEIGHT) as neighbours:
         sketches = neighbours.around_each_node(nearest)
         for hop in range(2, hops + 1):
             merged = F.hll_union_agg("sketch").alias("sketch")

@@ -26,10 +26,10 @@ def is_broadcast_sized(rows: DataFrame) -> bool:
     return limit >= 0 and estimated_bytes(rows) <= limit
 
 
-def task_count(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer if the table is too small to fill them."""
+def task_count(rows: DataFrame, weight: int = 1) -> int:
+    """The session's shuffle partitions, or fewer if ``weight`` times the table cannot fill them."""
     spark = rows.sparkSession
-    useful = estimated_bytes(rows) // _USUAL_BYTES_PER_TASK
+    useful = weight * estimated_bytes(rows) // _USUAL_BYTES_PER_TASK
     return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, useful))
 
 
