@@ -132,3 +132,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = features.select("doc_id", is_held_out(), model.score())
     scored = scored.toDF("doc_id", "held_out", "score")
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+QUERIES = (
+    simhash_groups,
+    language_predictions,
+    quality_verdicts,
+    benchmark_contamination,
+    token_file_contents,
+    packing_layout,
+    token_counts,
+    personal_data_spans,
+    shard_assignment,
+    quality_scores,
+)
