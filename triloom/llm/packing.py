@@ -3,7 +3,7 @@
 An example asks for three things: tokens, one segment, and tokens that bear loss. A sequence is
 filled by taking, again and again, the example that still fits and whose demand has the greatest dot
 product with the room that is left. When loss-bearing room runs short, long prompts are preferred,
-and the other way round.
+and when it is ample, long answers.
 
 Examples are dealt by hash into pools of some thousand, which are packed side by side. Each pool is
 a fair sample of the corpus, and wastes at most its last sequence by being packed alone.

@@ -131,6 +131,7 @@ class Ledger:
 def drop_low_quality(documents: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The rows that the policy keeps, with all their columns, whatever these are called.
 
-    The ledger carries the documents, so that they need no join and no shuffle.
+    Odd rows are judged as ``Ledger.record`` says, and repeated rows stay or go together. The ledger
+    carries the documents, so that they need no join and no shuffle.
     """
     return Ledger.record(documents, carry=True).judged(policy).where("kept").select("row.*")

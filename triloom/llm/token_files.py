@@ -2,9 +2,8 @@
 
 The ids of all documents form one stream in ascending ``doc_id`` order. Each task writes one *part*
 of it, cut into *chunks* of a fixed number of ids. A chunk is transposed into planes, where plane
-``k`` holds byte or bit ``k`` of every id, and each plane is one zstandard frame. The high planes
-are nearly constant and the others have skewed distributions of their own, so they compress better
-apart.
+``k`` holds byte or bit ``k`` of every id, and each plane is one zstandard frame. Planes that the
+vocabulary leaves empty take no room, so one format serves vocabularies of any size.
 
 ======================  =========================================================================
 ``chunks/``             the planes, a checksum, and the stretches of documents in each chunk
