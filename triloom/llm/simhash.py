@@ -57,11 +57,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each group: that of the least id, with null counting as greatest.
 
-    Rows that share this id are decided by a hash of their content. Any further columns are kept.
+    Groups are those of ``near_duplicate_groups``, so one row stays for all null and empty texts.
+    Repeated rows become one, and rows that share the least id are decided by a hash of their
+    content. Further columns are kept whatever their names, and an empty table stays empty.
     """
     classes = _Grouping.of(documents, shingle_words, max_distance).classes
     leaders = classes.where("leader = first").select(F.col("leader").alias("rank"))
-    ranked = documents.select(_rank(text_key()).alias("rank"), whole_row(documents))
+    # With exactly the stored type, the join can use the grouping's shuffle.
+    rank = _rank(text_key()).cast(leaders.schema["rank"].dataType)
+    ranked = documents.select(rank.alias("rank"), whole_row(documents))
     # Identical rows, which may be very many, become one in each task before the shuffle.
     content = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     single = ranked.groupBy("rank").agg(F.min_by("row", content).alias("row"))
