@@ -12,7 +12,6 @@ import re
 import string
 import struct
 from collections.abc import Callable
-from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +26,9 @@ from triloom.llm.tasks import once_per_worker
 # Ids travel between Spark and Python as binaries of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 32
+_RARE_WORD_BYTES = 32
+_MOST_CHUNKS = 64
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # The two ways of preparing text for which cutting at white space is known to change nothing.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -99,7 +100,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.post_processor = None
         self._model = self._tokenizer.model
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _WORD_IDS.empty_table()
         self.normalises = self._tokenizer.normalizer is not None
         markers = self._tokenizer.get_added_tokens_decoder().values()
         self.longest_marker = max((len(marker.content) for marker in markers), default=0)
@@ -117,18 +118,26 @@ class Encoder:
         return ids if end_id is None else pc.binary_join_element_wise(ids, _packed([end_id]), b"")
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        ids = pa.array(list(map(self._remembered.get, np.asarray(words))), pa.binary())
-        new_words = words.filter(ids.is_null())
-        spellings = np.asarray(new_words)
+        """The ids of distinct words. Those that are new are encoded and remembered."""
+        matches = pc.index_in(self._remembered["word"], words)
+        known = self._remembered["ids"].filter(matches.is_valid())
+        places = np.full(len(words), -1)
+        places[np.asarray(matches.drop_null())] = np.arange(len(known))
+        new_words = words.filter(places < 0)
+        places[places < 0] = np.arange(len(known), len(words))
+
         is_plain = np.asarray(pc.match_substring_regex(new_words, _PLAIN_WORD)).tolist()
-        new_ids = list(map(self._encode_word, spellings, is_plain))
-        is_short = np.asarray(pc.binary_length(new_words)) <= _LONGEST_REMEMBERED_WORD
-        self._remembered.update(compress(zip(spellings, new_ids), is_short.tolist()))
-        # Common words are met early, so a full memory forgets its latest ones.
-        if len(self._remembered) > REMEMBERED_WORDS:
-            for _ in range(len(self._remembered) - REMEMBERED_WORDS * 3 // 4):
-                self._remembered.popitem()
-        return pc.replace_with_mask(ids, ids.is_null(), pa.array(new_ids, pa.binary()))
+        new_ids = pa.array(map(self._encode_word, np.asarray(new_words), is_plain), pa.binary())
+        self._remember(pa.table([new_words, new_ids], schema=_WORD_IDS))
+        return pa.concat_arrays([*known.chunks, new_ids]).take(places)
+
+    def _remember(self, new: pa.Table) -> None:
+        """Common words are met early, so a full memory forgets its latest ones."""
+        short = new.filter(pc.less(pc.binary_length(new["word"]), _RARE_WORD_BYTES))
+        words = pa.concat_tables([self._remembered, short])
+        if len(words) > REMEMBERED_WORDS:
+            words = words[: REMEMBERED_WORDS * 3 // 4]
+        self._remembered = words.combine_chunks() if words[0].num_chunks > _MOST_CHUNKS else words
 
     def _encode_word(self, word: str, is_plain: bool) -> bytes:
         """Plain words go straight to the merges, which is several times faster."""
