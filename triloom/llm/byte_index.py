@@ -102,11 +102,14 @@ def _link_cells(max_distance: int, batches: Batches) -> Iterator[pa.RecordBatch]
 def _count_filtered(
     entries: pa.RecordBatch, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of the pairs of rows in one cell that share enough bytes. All have the same mask."""
+    """Blocks of the pairs of rows in one cell that share enough bytes. All have the same mask.
+
+    A pair is found in the cell of its first shared bytes, so only later positions are tallied.
+    """
     mask, values = (np.asarray(entries[name]).astype("<i8") for name in ("mask", "fingerprint"))
     shared = np.flatnonzero(mask[:1].view(np.uint8) == 0xFF)[: _routing_bytes(max_distance)]
-    positions = np.setdiff1d(np.arange(_POSITIONS), shared)
-    width, needed = len(positions), len(positions) - max_distance
+    positions = np.arange(1 + shared.max(initial=-1), _POSITIONS)
+    width, needed = len(positions), _POSITIONS - max_distance - len(shared)
 
     cell, _ = expanded(np.diff(run_bounds(entries, "cell")))
     value_bytes = values.view(np.uint8).reshape(-1, _POSITIONS)[:, positions]
