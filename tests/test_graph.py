@@ -120,15 +120,17 @@ def test_reach_equals_listing_all_trails(islands, table, at_scale, most):
 
 
 @pytest.mark.parametrize("some", [True, False], ids=["several_starts", "no_start"])
-def test_distances_have_no_depth_limit(islands, table, at_scale, some):
+def test_distances_have_no_depth_limit(islands, table, at_scale, monkeypatch, some):
+    monkeypatch.setattr(traversal, "_NARROW", 3)
     starts = [islands.nodes[-1], 2001, 10, 11] if some else []
     hops = islands.hops_from(*starts)
     found = distances(islands.on_spark(table), F.col(NODE).isin(starts))
     assert_same_rows(found, [(node, hops.get(node)) for node in islands.nodes])
 
 
-@pytest.mark.parametrize("length", [0, 1, 8, 9, 18])
-def test_shortest_path_along_a_chain(islands, table, at_scale, monkeypatch, length):
+@pytest.mark.parametrize(("length", "narrow"), [(0, 9), (1, 9), (8, 9), (9, 1), (9, 9), (18, 9)])
+def test_shortest_path_along_a_chain(islands, table, at_scale, monkeypatch, length, narrow):
+    monkeypatch.setattr(traversal, "_NARROW", narrow)
     monkeypatch.setattr(traversal, "_STEPS_PER_STRETCH", 4)
     source, target = islands.nodes[-1], islands.nodes[-1 - length]
     path = shortest_path(islands.on_spark(table), F.col(NODE) == source, F.col(NODE) == target)
@@ -141,7 +143,8 @@ def test_no_path_gives_no_rows(islands, table, target):
     assert path.isEmpty()
 
 
-def test_a_search_leaves_the_surroundings_of_a_hub_unexplored(spark, table):
+def test_a_search_leaves_the_surroundings_of_a_hub_unexplored(spark, table, monkeypatch):
+    monkeypatch.setattr(traversal, "_NARROW", 1)
     spokes = [(0, leaf) for leaf in range(10, 20)]
     crowd = [(10 + number % 10, number) for number in range(100, 5_100)]
     edges = dict(enumerate([*spokes, *crowd, (10, 1), (1, 2), (2, 3), (3, 4)]))

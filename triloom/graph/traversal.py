@@ -4,8 +4,9 @@ Each search keeps one row for each node, never one for each path.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -13,13 +14,14 @@ from triloom.graph.adjacency import Adjacency, adjacency_of, is_own
 from triloom.graph.model import PropertyGraph
 from triloom.operators.rows import union_all
 from triloom.scratch import materialize, materialize_measuring
-from triloom.session import configured
 from triloom.sources.literals import literal_table
 
 # Hops of a bounded walk that run as one plan, before the result is stored.
 _HOPS_PER_PLAN = 4
 # A node carries at most this many of the last steps of its path.
 _STEPS_PER_STRETCH = 32
+# A frontier with at most this many nodes and edges is sent to the tasks as a filter.
+_NARROW = 128
 
 
 def reachable(graph: PropertyGraph, starts: Column, max_hops: int) -> DataFrame:
@@ -52,12 +54,15 @@ def reachable(graph: PropertyGraph, starts: Column, max_hops: int) -> DataFrame:
 
 def distances(graph: PropertyGraph, starts: Column) -> DataFrame:
     """Every node's ``hops`` from the nearest start, at any depth; null where there is no path."""
-    search = _Search.of(graph.node_ids(starts))
+    search = _Search([_Level.of(graph.node_ids(starts))])
     with adjacency_of(graph) as neighbours:
-        while search.size:
+        while search.frontier.size:
             search.advance(neighbours)
-    found = union_all(level.withColumn("hops", F.lit(n)) for n, level in enumerate(search.levels))
-    return graph.node_ids().join(found.select("node_id", "hops"), "node_id", "left")
+    found = union_all(
+        level.rows.selectExpr("node_id", f"{hops} AS hops")
+        for hops, level in enumerate(search.levels)
+    )
+    return graph.node_ids().join(found, "node_id", "left")
 
 
 def shortest_path(graph: PropertyGraph, source: Column, target: Column) -> DataFrame:
@@ -70,55 +75,121 @@ def shortest_path(graph: PropertyGraph, source: Column, target: Column) -> DataF
     fields = [graph.nodes.schema["node_id"], graph.edges.schema["edge_id"]]
     no_steps = F.array().cast(f"array<{StructType(fields).simpleString()}>")
     ends = [graph.node_ids(where).orderBy("node_id").limit(1) for where in (source, target)]
-    forward, backward = searches = [_Search.of(end.withColumn("trail", no_steps)) for end in ends]
-    meeting, path = forward.levels[0].join(backward.levels[0], "node_id", "semi").first(), []
+    first, last = (_Level.of(end.withColumn("trail", no_steps)) for end in ends)
+    searches, path = [_Search([first]), _Search([last])], []
+    meeting = last.least_among(list(first.trails))
     with adjacency_of(graph) as neighbours:
-        while meeting is None and forward.size and backward.size:
-            smaller, larger = sorted(searches, key=lambda search: search.size)
-            meeting = smaller.advance(neighbours, goal=larger.levels[-1])
+        while meeting is None and all(search.frontier.size for search in searches):
+            smaller, larger = sorted(searches, key=lambda search: search.frontier.size)
+            meeting = smaller.advance(neighbours, goal=larger.frontier)
     if meeting is not None:
-        there, back = (search.steps_to(meeting.node_id) for search in searches)
-        nodes = [*(step.node_id for step in there), meeting.node_id]
-        nodes += [step.node_id for step in reversed(back)]
-        edges = [None, *(step.edge_id for step in [*there, *reversed(back)])]
+        there, back = (search.steps_to(meeting) for search in searches)
+        nodes = [*(node for node, _ in there), meeting, *(node for node, _ in reversed(back))]
+        edges = [None, *(edge for _, edge in [*there, *reversed(back)])]
         path = list(zip(range(len(nodes)), nodes, edges))
     schema = StructType([StructField("step", IntegerType()), *fields])
     return literal_table(graph.nodes.sparkSession, path, schema.toNullable())
 
 
-@dataclass
-class _Search:
-    """A breadth-first search: the stored nodes at each distance, and how many are at the last.
+@dataclass(frozen=True)
+class _Level:
+    """The ``node_id`` of the nodes at one distance from a start, and perhaps their ``trail``.
 
-    If the nodes have a ``trail``, it holds the node left and the edge taken at their last steps.
+    A trail holds the node left and the edge taken at the last steps. A narrow level is a dictionary
+    of ``trails`` by node, and ``table`` then only gives its columns.
     """
 
-    levels: list[DataFrame]
+    table: DataFrame
     size: int
+    trails: dict[int, list] | None = None
 
     @classmethod
-    def of(cls, starts: DataFrame) -> "_Search":
-        level, size = materialize_measuring(starts, F.count("*"))
-        return cls([level], size)
-
-    def advance(self, neighbours: Adjacency, goal: DataFrame | None = None) -> Row | None:
-        """Add the next level, and return the least of its nodes that is in ``goal``.
-
-        In an undirected graph a level borders only on the levels next to it, so the last two are
-        all that has to be ruled out.
-        """
-        frontier, kept = self.levels[-1], []
-        arrivals = neighbours.leaving(frontier.drop("is_goal"))
+    def of(cls, table: DataFrame, size: int | None = None) -> "_Level":
+        few = [] if (size or 0) > _NARROW else table.orderBy("node_id").take(_NARROW + 1)
+        if max(size or 0, len(few)) > _NARROW:
+            return cls(table, size or table.count())
+        return cls(table, len(few), {row.node_id: row.asDict().get("trail", []) for row in few})
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        if self.trails is None:
+            return self.table
+        rows = [entry[: len(self.table.columns)] for entry in self.trails.items()]
+        return literal_table(self.table.sparkSession, rows, self.table.schema)
+
+    def least_among(self, node_ids: list[int]) -> int | None:
+        if self.trails is None:
+            shared = self.table.where(F.col("node_id").isin(node_ids))
+            return shared.agg(F.min("node_id")).first()[0]
+        return min(self.trails.keys() & node_ids, default=None)
+
+    def trail_of(self, node_id: int) -> list:
+        if self.trails is None:
+            return self.table.where(F.col("node_id") == node_id).collect()[0].trail
+        return self.trails[node_id]
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A breadth-first search.
+
+    In an undirected graph a level borders only on the levels next to it, so the last two are all
+    that a hop has to rule out. Of a new node's edges from the frontier, the least is taken.
+    """
+
+    levels: list[_Level]
+
+    @property
+    def frontier(self) -> _Level:
+        return self.levels[-1]
+
+    def advance(self, neighbours: Adjacency, goal: _Level | None = None) -> int | None:
+        """Add the next level, and return the least of its nodes that is in ``goal``."""
+        continues_stretch = (len(self.levels) - 1) % _STEPS_PER_STRETCH > 0
+        if level := self._by_filter(neighbours, continues_stretch):
+            meeting = goal and goal.least_among(list(level.trails))
+        else:
+            level, meeting = self._by_join(neighbours, continues_stretch, goal)
+        self.levels.append(level)
+        return meeting
+
+    def steps_to(self, node_id: int) -> list[tuple[int, int]]:
+        """The trail from the start to a node of the frontier, fetched a stretch at a time."""
+        steps, depth = [], len(self.levels) - 1
+        while depth:
+            trail = self.levels[depth].trail_of(node_id)
+            steps, depth, (node_id, _) = trail + steps, depth - len(trail), trail[0]
+        return steps
+
+    def _by_filter(self, neighbours: Adjacency, continues_stretch: bool) -> _Level | None:
+        """The next level by one scan without a shuffle, if the search is in a narrow passage."""
+        seen = [level.trails for level in self.levels[-2:]]
+        if None in seen:
+            return None
+        leaving = neighbours.routes.where(F.col("sender").isin(list(seen[-1])) & ~is_own())
+        edges = leaving.select("sender", "edge_id", "node_id").orderBy("edge_id").take(_NARROW + 1)
+        if len(edges) > _NARROW:
+            return None
+        trails = {}
+        for sender, edge_id, node_id in edges:
+            if not any(node_id in nodes for nodes in (*seen, trails)):
+                earlier = seen[-1][sender] if continues_stretch else []
+                trails[node_id] = [*earlier, (sender, edge_id)]
+        return _Level(self.frontier.table, len(trails), trails)
+
+    def _by_join(
+        self, neighbours: Adjacency, continues_stretch: bool, goal: _Level | None
+    ) -> tuple[_Level, int | None]:
+        frontier, kept = self.frontier.rows, []
         if "trail" in frontier.columns:
             step = F.array(F.struct(F.col("sender").alias("node_id"), "edge_id"))
-            starts_stretch = (len(self.levels) - 1) % _STEPS_PER_STRETCH == 0
-            trail = step if starts_stretch else F.concat("trail", step)
+            trail = F.concat("trail", step) if continues_stretch else step
             kept = [F.min_by(trail, "edge_id").alias("trail")]
-        marks = [level.selectExpr("node_id", "'seen' AS mark") for level in self.levels[-2:]]
-        if goal is not None:
-            marks.append(goal.selectExpr("node_id", "'goal' AS mark"))
-        level = (
-            union_all([arrivals, *marks])
+        marks = [level.rows.selectExpr("node_id", "'seen' AS mark") for level in self.levels[-2:]]
+        if goal:
+            marks.append(goal.rows.selectExpr("node_id", "'goal' AS mark"))
+        nodes = (
+            union_all([neighbours.leaving(frontier), *marks])
             .groupBy("node_id")
             .agg(
                 F.expr("count(edge_id) > 0 AND count_if(mark = 'seen') = 0 AS is_new"),
@@ -126,20 +197,7 @@ class _Search:
                 *kept,
             )
             .where("is_new")
-            .drop("is_new")
         )
-        meeting = F.min(F.when(F.col("is_goal"), F.struct("node_id")))
-        # A level's size is not known beforehand, so Spark chooses its number of tasks.
-        with configured(level.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            level, (self.size, met) = materialize_measuring(level, F.struct(F.count("*"), meeting))
-        self.levels.append(level)
-        return met
-
-    def steps_to(self, node_id: int) -> list[Row]:
-        """The trail from the start to a node of the last level, fetched a stretch at a time."""
-        steps, depth = [], len(self.levels) - 1
-        while depth:
-            (visit,) = self.levels[depth].where(F.col("node_id") == node_id).collect()
-            steps, depth = visit.trail + steps, depth - len(visit.trail)
-            node_id = steps[0].node_id
-        return steps
+        figures = F.struct(F.count("*"), F.min(F.when(F.col("is_goal"), F.col("node_id"))))
+        stored, (size, meeting) = materialize_measuring(nodes, figures)
+        return _Level.of(stored.select(*frontier.columns), size), meeting
