@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from triloom.llm.corpus import read_corpus_table, stratum_sizes, training_sample
 from triloom.llm.language_id import LanguageModel
-from triloom.llm.lattice import STRETCH_BYTES, Lattice, Vocabulary
+from triloom.llm.lattice import Lattice, Vocabulary
 from triloom.llm.queries import LANGUAGE_VOCABULARY, language_predictions
 from triloom.llm.tokens import tokenizer_file
 
 VOCABULARY = Vocabulary([b"ab", b"ba", b"aba", b"abab", b"bbbb", "é".encode()])
-WORDS = [b"a", b"abababa", b"bbbbbb", "abéba".encode(), b"xyz"]
+WORDS = [b"a", b"abababa", b"bbbbbb", "abéba".encode(), b"xyz", b"x" * 28 + b"ababab"]
 
 
 def segmentations(word: bytes) -> list[list[int]]:
@@ -34,7 +35,7 @@ def probabilities() -> np.ndarray:
 
 def test_the_forward_algorithm_sums_all_segmentations(probabilities):
     summed = [sum(probabilities[cut].prod(axis=0) for cut in segmentations(w)) for w in WORDS]
-    found = Lattice(VOCABULARY, pa.array(WORDS)).log_likelihoods(probabilities)
+    found = Lattice(VOCABULARY, pa.array(WORDS)).log_likelihoods(np.log(probabilities))
     assert found == pytest.approx(np.log(summed))
 
 
@@ -46,14 +47,20 @@ def test_expected_counts_weigh_all_segmentations(probabilities):
         total = sum(math.prod(model[cut]) for cut in cuts)
         for cut in cuts:
             np.add.at(expected, cut, weight * math.prod(model[cut]) / total)
-    found = Lattice(VOCABULARY, pa.array(WORDS)).expected_counts(model, weights)
+    found = Lattice(VOCABULARY, pa.array(WORDS)).expected_counts(np.log(model), weights)
     assert found == pytest.approx(expected)
 
 
-def test_a_very_long_word_is_scored_whole(probabilities):
-    words = pa.array([b"b" * STRETCH_BYTES, b"b" * STRETCH_BYTES * 1000])
-    short, long = Lattice(VOCABULARY, words).log_likelihoods(probabilities)
-    assert long == pytest.approx(1000 * short)
+def test_a_word_too_improbable_for_floats_keeps_all_its_segmentations(probabilities):
+    model, length = probabilities[:, 0], 30_000
+    one, four = (Decimal(model[VOCABULARY.pieces.index(piece)]) for piece in (b"b", b"bbbb"))
+    sums = [0, 0, 0, 1]
+    for _ in range(length):
+        sums.append(sums[-1] * one + sums[-4] * four)
+    lattice = Lattice(VOCABULARY, pa.array([b"b" * length]))
+    assert lattice.log_likelihoods(np.log(model)) == pytest.approx([float(sums[-1].ln())])
+    counts = lattice.expected_counts(np.log(model), np.ones(1))
+    assert counts @ list(map(len, VOCABULARY.pieces)) == pytest.approx(length)
 
 
 def test_the_sample_is_bounded_and_takes_copies_once(table):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from triloom.llm.arrays import Parts, blocks, without_punctuation, words_of
 from triloom.llm.corpus import stratum_sizes, training_sample, whole_row, whole_text
-from triloom.llm.lattice import LEAST_PROBABILITY, Lattice, Vocabulary, read_pieces
+from triloom.llm.lattice import Lattice, Vocabulary, read_pieces
 from triloom.llm.tasks import from_texts, once_per_worker, sum_over_batches
 from triloom.operators.sizing import on_all_cores
 from triloom.scratch import materialize
@@ -63,10 +63,10 @@ class LanguageModel:
         vocabulary = once_per_worker(spark, Vocabulary, pieces)
         probabilities = np.full((len(pieces), len(sizes)), 1 / len(pieces))
         for _ in range(iterations):
-            current = once_per_worker(spark, np.asfortranarray, probabilities)
+            current = once_per_worker(spark, np.asfortranarray, np.log(probabilities))
             expect = partial(_expected_counts, vocabulary, list(sizes), current)
             counts = sum_over_batches(words, expect, probabilities.shape) + SMOOTHING
-            probabilities = np.maximum(counts / counts.sum(axis=0), LEAST_PROBABILITY)
+            probabilities = counts / counts.sum(axis=0)
         priors = np.array([size / sum(sizes.values()) for size in sizes.values()])
         return cls(list(sizes), priors, pieces, probabilities)
 
@@ -74,14 +74,14 @@ class LanguageModel:
         """All rows with ``lang_pred`` and its posterior ``score``, from the whole ``text`` alone.
 
         A null text or one without a letter is ``und`` with the score 0, as is every text if no
-        language was learned. Ties go to the first language in the alphabet. Rows with null or
-        repeated ids are each predicted, columns of the two new names are replaced, and an empty
-        table gives no rows.
+        language was learned. Long texts and words are scored whole, and ties go to the first
+        language in the alphabet. Rows with null or repeated ids are each predicted, columns of the
+        two new names are replaced, and an empty table gives no rows.
         """
         spark = documents.sparkSession
         vocabulary = once_per_worker(spark, Vocabulary, self.pieces)
-        probabilities = once_per_worker(spark, np.ascontiguousarray, self.probabilities)
-        classify = partial(_classify, vocabulary, self.languages, self.priors, probabilities)
+        logs = once_per_worker(spark, np.log, self.probabilities)
+        classify = partial(_classify, vocabulary, self.languages, self.priors, logs)
         verdict = from_texts(classify, "lang_pred string, score double", whole_text())
         judged = on_all_cores(documents, "doc_id").select(whole_row(documents), verdict.alias("is"))
         row = F.col("row").withField("lang_pred", F.col("is.lang_pred"))
@@ -110,15 +110,15 @@ def _lattices(
 def _expected_counts(
     vocabulary: Callable[[], Vocabulary],
     languages: list[str],
-    probabilities: Callable[[], np.ndarray],
+    log_probabilities: Callable[[], np.ndarray],
     words: pa.RecordBatch,
 ) -> np.ndarray:
-    counts = np.zeros(probabilities().shape)
+    counts = np.zeros(log_probabilities().shape)
     for language in words["stratum"].unique().to_pylist():
         own, column = words.filter(pc.equal(words["stratum"], language)), languages.index(language)
         for some, lattice in _lattices(vocabulary(), own["word"], 1):
             weights = np.asarray(own["count"])[some]
-            counts[:, column] += lattice.expected_counts(probabilities()[:, column], weights)
+            counts[:, column] += lattice.expected_counts(log_probabilities()[:, column], weights)
     return counts
 
 
@@ -126,14 +126,14 @@ def _classify(
     vocabulary: Callable[[], Vocabulary],
     languages: list[str],
     priors: np.ndarray,
-    probabilities: Callable[[], np.ndarray],
+    log_probabilities: Callable[[], np.ndarray],
     texts: pa.Array,
 ) -> pa.StructArray:
     words = _letter_words(texts)
     choice, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
     if languages and len(words.values):
         lattices = _lattices(vocabulary(), words.distinct, len(languages))
-        by_word = np.concatenate([each.log_likelihoods(probabilities()) for _, each in lattices])
+        by_word = np.concatenate([one.log_likelihoods(log_probabilities()) for _, one in lattices])
         by_text = [np.bincount(words.owner, logs[words.codes], len(texts)) for logs in by_word.T]
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
         joint = np.column_stack(by_text)[has_letter] + np.log(priors)

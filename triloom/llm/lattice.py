@@ -2,6 +2,7 @@
 
 import base64
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +11,6 @@ import pyarrow as pa
 
 from triloom.llm.arrays import bounds_of, expanded, flat_bytes
 
-# Longer runs of letters are scored as successive stretches of this many bytes, a whole number of
-# characters in most scripts. With the floor below, no stretch's probability underflows.
-STRETCH_BYTES = 30
-LEAST_PROBABILITY = 1e-10
-
 
 def read_pieces(path: str) -> list[bytes]:
     """The pieces of a rank file, which has one in Base64 at the start of each line."""
@@ -43,61 +39,67 @@ class Vocabulary:
 
 
 class Lattice:
-    """The pieces in some non-empty words, as arcs between the gaps around their bytes."""
+    """The pieces in some non-empty words, as arcs between the gaps around their bytes.
+
+    All words advance together, one byte at a time. Sums are kept as logarithms, so that a word of
+    any length is summed over all its segmentations without underflow.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         data, bounds = flat_bytes(words)
-        stretches = -(-np.diff(bounds) // STRETCH_BYTES)
-        self._word, number = expanded(stretches)
-        self._first_stretch = bounds_of(stretches)[:-1]
-        begins = bounds[self._word] + number * STRETCH_BYTES
-        ends = np.minimum(begins + STRETCH_BYTES, bounds[self._word + 1])
-        # Each stretch has one gap more than it has bytes.
-        shift = np.arange(len(begins))
-        self._entries, self._exits = begins + shift, ends + shift
-        self._gaps = len(data) + len(begins)
-        self._arcs = list(_arcs(vocabulary, data, begins, ends))
-
-    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """For each word and column of piece probabilities, the log of the sum over all cuts."""
-        totals = self._forward(probabilities)[self._exits]
-        return np.add.reduceat(np.log(totals), self._first_stretch)
-
-    def expected_counts(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is used under one model, if the words occur ``weights`` times."""
-        forward = self._forward(probabilities)
-        backward, counts = np.zeros(self._gaps), np.zeros(len(probabilities))
-        backward[self._exits] = 1 / forward[self._exits]
-        weight_at = np.repeat(weights[self._word], self._exits - self._entries + 1)
-        for source, target, piece in reversed(self._arcs):
-            onward = probabilities[piece] * backward[target]
-            backward[source] += onward
-            np.add.at(counts, piece, forward[source] * onward * weight_at[source])
-        return counts
-
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        """For each gap, the summed probability of all ways to cut its stretch up to there."""
-        sums = np.zeros((self._gaps, *probabilities.shape[1:]))
-        sums[self._entries] = 1
-        for source, target, piece in self._arcs:
-            arriving = sums.take(source, axis=0) * probabilities.take(piece, axis=0)
-            sums[target] = sums.take(target, axis=0) + arriving
+        word, depth = expanded(np.diff(bounds))
+        found = _occurrences(vocabulary, data, np.argsort(depth, kind="stable"), bounds[word + 1])
+        first, last, piece = map(np.concatenate, zip(*found))
+        order = np.argsort((depth * len(words) + word)[last], kind="stable")
+        # Each word has one gap more than it has bytes.
+        gap_before = np.arange(len(data)) + word
+        self._source, self._target = gap_before[first[order]], gap_before[last[order]] + 1
+        self._piece = piece[order]
+        self._exits = bounds[1:] + np.arange(len(words))
+        self._gaps = len(data) + len(words)
+        self._target_bounds = np.flatnonzero(np.diff(self._target, prepend=-1, append=-1))
+        self._depth_bounds = bounds_of(np.bincount(depth))
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each word and each column, which is one model, the log of the sum over all cuts."""
+        return self._forward(log_probabilities)[self._exits]
+
+    def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each piece is used under one model, if the words occur ``weights`` times.
+
+        A word's weight flows back from its end, and divides among the arcs into each gap by their
+        shares of the forward sum there.
+        """
+        forward = self._forward(log_probabilities)
+        arriving = forward[self._source] + log_probabilities[self._piece]
+        uses, flow = np.exp(arriving - forward[self._target]), np.zeros(self._gaps)
+        flow[self._exits] = weights
+        for stop, start in pairwise(self._target_bounds[self._depth_bounds[::-1]]):
+            uses[start:stop] *= flow[self._target[start:stop]]
+            flow[self._source[start:stop]] += uses[start:stop]
+        return np.bincount(self._piece, uses, len(log_probabilities))
+
+    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each gap, the log of the summed probability of all ways to cut up to there."""
+        sums = np.zeros((self._gaps, *log_probabilities.shape[1:]))
+        for low, high in pairwise(self._depth_bounds):
+            firsts = self._target_bounds[low:high]
+            arcs = slice(firsts[0], self._target_bounds[high])
+            arriving = sums.take(self._source[arcs], axis=0)
+            arriving += log_probabilities.take(self._piece[arcs], axis=0)
+            sums[self._target[firsts]] = np.logaddexp.reduceat(arriving, firsts - arcs.start)
         return sums
 
 
-def _arcs(
-    vocabulary: Vocabulary, data: np.ndarray, begins: np.ndarray, ends: np.ndarray
+def _occurrences(
+    vocabulary: Vocabulary, data: np.ndarray, first: np.ndarray, word_ends: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Arrays of (source, target, piece), from left to right. None has two arcs in one stretch."""
-    for depth in range(STRETCH_BYTES):
-        stretch = np.flatnonzero(begins + depth < ends)
-        start, node, length = begins[stretch] + depth, np.zeros(len(stretch), np.int64), 0
-        while len(stretch):
-            node = vocabulary.step(node, data[start + length])
-            length += 1
-            piece = vocabulary.piece_at[node]
-            found = np.flatnonzero(piece >= 0)
-            source = start[found] + stretch[found]
-            yield source, source + length, piece[found]
-            going = np.flatnonzero((node > 0) & (start + length < ends[stretch]))
-            stretch, start, node = stretch[going], start[going], node[going]
+    """For each length in turn, the first byte, last byte and number of the pieces in the words."""
+    last, node = first, np.zeros(len(first), np.int64)
+    while len(first):
+        node = vocabulary.step(node, data[last])
+        piece = vocabulary.piece_at[node]
+        found = np.flatnonzero(piece >= 0)
+        yield first[found], last[found], piece[found]
+        going = np.flatnonzero((node > 0) & (last + 1 < word_ends[last]))
+        first, last, node = first[going], last[going] + 1, node[going]
