@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.odd_texts import ODD_ROWS, prose
+from tests.measuring import rows_moved
 from triloom.llm import decontamination
 from triloom.llm.corpus import read_corpus_table
 from triloom.llm.decontamination import Sensitivity, drop_contaminated, flag_contaminated
@@ -24,9 +25,14 @@ def overlaps(text: list[str], item: list[str]) -> bool:
     return any(np.convolve(same, np.ones(13)).max() >= min(11, len(item)) for same in alignments)
 
 
-@pytest.mark.parametrize("filter_bits", [2**28, 64], ids=["roomy_filter", "saturated_filter"])
-def test_flags_equal_trying_every_alignment(corpus, table, at_scale, monkeypatch, filter_bits):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"MAX_FILTER_BITS": 64}, {"CROWDED_CONTEXTS": 0}],
+    ids=["roomy_filter", "saturated_filter", "all_seeds_crowded"],
+)
+def test_flags_equal_trying_every_alignment(corpus, table, at_scale, monkeypatch, settings):
+    for name, value in settings.items():
+        monkeypatch.setattr(decontamination, name, value)
     chance = random.Random(2)
     items = [prose(size, size).split() for size in (7, 8, 10, 11, 12, 13, 14, 20, 30)]
     texts = []
@@ -44,6 +50,18 @@ def test_flags_equal_trying_every_alignment(corpus, table, at_scale, monkeypatch
     assert_same_rows(flagged, expected)
 
 
+def test_a_template_that_all_items_and_documents_share_does_not_pair_them(spark, table):
+    template, size = "which one of the following is true of", 2_000
+    items = [(n, f"{template} " + " ".join(f"item{n}x{k}" for k in range(5))) for n in range(size)]
+    texts = [(n, f"{template} {prose(n, 10)}") for n in range(size)]
+    texts[7] = (7, items[1_234][1].replace("item1234x1", "one").replace("item1234x3", "two"))
+    with rows_moved(spark) as rows:
+        documents = table("doc_id bigint, text string", *texts)
+        flagged = flag_contaminated(documents, table(ITEMS, *items)).where("contaminated")
+        assert_same_rows(flagged, [(7, True, 1, 1_234)])
+    assert rows["made"] < size * size / 10
+
+
 def test_disguises_fail_and_odd_rows_stay_whole(corpus, table):
     question, chinese = prose(77, 15), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     quoting = [

@@ -5,14 +5,19 @@ are chosen so that, wherever the changed words of a quotation fall, one of them
 these. Seeds of the corpus are joined to those of the benchmark, and the tokens around each hit are
 compared.
 
+Items made from one template share seeds, and a hit on such a seed would have to be compared with
+each of them. So a crowded seed is extended in every way that proves an overlap, and the extensions
+are joined instead. The same texts are flagged, with work that does not grow with the items.
+
 Tokens are runs of letters and digits in lower case, and single Chinese or Japanese characters, so
 case, punctuation and spacing hide nothing.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +30,20 @@ from triloom.llm.arrays import Parts, without_punctuation, words_of
 from triloom.llm.corpus import text_key, whole_row, whole_text
 from triloom.llm.tasks import Batches, text_slices
 from triloom.operators.sizing import on_all_cores
-from triloom.operators.skew import lookup_join
+from triloom.operators.skew import HotKeys, lookup_join
 from triloom.scratch import materialize, materialize_measuring
 
 # The Bloom filter is broadcast. At its largest, 32 MB, it merely lets more seeds into the join.
 MAX_FILTER_BITS = 2**28
+# A seed with more contexts than this in the benchmark is cheaper to extend than to compare.
+CROWDED_CONTEXTS = 64
 _FILTER_BITS_PER_SEED = 256
 _PROBE_SHIFTS = (8, 36)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS_AT_ONCE = 65_536
 # What a context holds beyond the ends of its text. No token hashes to either, so neither matches.
 _PAST_DOCUMENT, _PAST_ITEM = 0, 1
-_SEED_COLUMNS = "n_tokens bigint, position bigint, seed bigint, context array<int>"
+_SEED_COLUMNS = "n_tokens bigint, position bigint, mask int, seed bigint, context array<int>"
 
 
 def _selected(mask: str) -> list[int]:
@@ -75,6 +82,19 @@ class Sensitivity:
         """The places, relative to a seed's first token, of all windows that hold the seed."""
         return range(min(map(len, self.masks)) - self.window, self.window)
 
+    def extensions(self, mask: str) -> list[list[int]]:
+        """The least sets of places in a context that hold the seed and prove an overlap."""
+        seed = [place - self.context.start for place in _selected(mask)]
+
+        def stretches(size: int) -> list[range]:
+            return [range(start, start + size) for start in range(seed[-1] + 1 - size, seed[0] + 1)]
+
+        needed = self.window - self.substitutions
+        in_windows = (combinations(window, needed) for window in stretches(self.window))
+        whole_items = map(stretches, range(self.shortest_item, needed))
+        proofs = set(map(tuple, chain(*in_windows, *whole_items)))
+        return sorted(list(places) for places in proofs if set(seed) <= set(places))
+
 
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
@@ -83,7 +103,8 @@ def find_overlaps(
 
     The columns are ``text_key``, ``item_id``, the number of verified ``hits``, the token positions
     of the ``first_hit`` and the ``last_hit``, and the most ``matches`` in one window. A passage
-    that several items share word for word is credited to the least ``item_id``.
+    that several items share word for word is credited to the least ``item_id``, as is an extension
+    of a crowded seed.
 
     A Bloom filter of the benchmark's seeds discards nearly all seeds of the corpus as they are
     made, so what is shuffled follows the contamination and not the corpus.
@@ -95,14 +116,14 @@ def find_overlaps(
     needed = F.least("n_tokens", F.lit(sensitivity.window - sensitivity.substitutions))
     tests, n_seeds = materialize_measuring(
         item_seeds.where(F.col("n_tokens") >= sensitivity.shortest_item)
-        .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
+        .groupBy("mask", "seed", F.col("context").alias("item_context"), needed.alias("needed"))
         .agg(F.min("item_id").alias("item_id")),
         F.count("*"),
     )
     texts = on_all_cores(documents, "doc_id").select(text_key(), whole_text().alias("text"))
     sift = partial(_seeds, sensitivity, _PAST_DOCUMENT, _bloom_filter(tests, n_seeds))
     suspects = materialize(texts.mapInArrow(sift, f"text_key binary, {_SEED_COLUMNS}").distinct())
-    hits = lookup_join(suspects, tests, "seed", spread_by=["text_key", "position"])
+    hits = _hits(suspects, tests, sensitivity)
     verified = hits.withColumn("matches", _best_window(sensitivity)).where("matches >= needed")
     return verified.groupBy("text_key", "item_id").agg(
         F.count("*").alias("hits"),
@@ -143,6 +164,37 @@ def drop_contaminated(
     return lookup_join(keyed, tainted, "text_key", "anti").select("row.*")
 
 
+def _hits(suspects: DataFrame, tests: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The pairs of contexts to compare, of which each suspect seed has a bounded number."""
+    crowded, found = materialize_measuring(
+        tests.groupBy("seed").count().where(F.col("count") > CROWDED_CONTEXTS), F.count("*")
+    )
+    join = partial(lookup_join, spread_by=["text_key", "position"])
+    by_seed = partial(join, suspects, on="seed", hot=HotKeys.of(suspects, "seed"))
+    if not found:
+        return by_seed(tests.drop("mask"))
+    rare, common = (lookup_join(tests, crowded, "seed", how) for how in ("anti", "semi"))
+    proofs = materialize(
+        _extended(common, "item_context", sensitivity)
+        .where(F.size("places") == F.col("needed"))
+        .groupBy("extension")
+        .agg(F.min(F.struct("item_id", "needed", "item_context")).alias("least"))
+        .select("extension", "least.*")
+    )
+    extended = _extended(by_seed(crowded, how="semi"), "context", sensitivity).drop("places")
+    proven = join(extended, proofs, "extension").drop("extension").distinct()
+    return by_seed(rare.drop("mask")).unionByName(proven)
+
+
+def _extended(seeds: DataFrame, context: str, sensitivity: Sensitivity) -> DataFrame:
+    """One row for each set of ``places`` that extends a seed, and their hash as ``extension``."""
+    by_mask = json.dumps([sensitivity.extensions(mask) for mask in sensitivity.masks])
+    choices = F.from_json(F.lit(by_mask), "array<array<array<int>>>")[F.col("mask")]
+    tokens = F.transform("places", lambda place: F.col(context)[place])
+    placed = seeds.withColumn("places", F.explode(choices))
+    return placed.withColumn("extension", F.xxhash64("seed", "places", tokens))
+
+
 def _best_window(sensitivity: Sensitivity) -> Column:
     """The most equal tokens that the two contexts have in any one window."""
     size, window = len(sensitivity.context), sensitivity.window
@@ -207,6 +259,7 @@ def _seeds(
                         rows.column_names[0]: rows[0].take(owner),
                         "n_tokens": tokens.counts[owner],
                         "position": start - tokens.bounds[owner],
+                        "mask": np.full(len(start), number, np.int32),
                         "seed": seeds[start],
                         "context": _contexts(tokens, hashes, start, sensitivity.context, filler),
                     }
