@@ -1,5 +1,7 @@
 """Small files and listings on whatever file system Spark is configured to reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -39,9 +41,13 @@ class Location:
         """Give this file the target's name, unless that name is taken."""
         return not target.exists() and self._system.rename(self._path, target._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the JVM ends."""
+    def make_temporary_folder(self) -> Callable[[], bool]:
+        """Create this folder, which must be new, and have it removed when the JVM ends.
+
+        The function that is returned removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+        return lambda: self._system.delete(self._path, True)

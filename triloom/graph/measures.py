@@ -12,7 +12,7 @@ from triloom.graph.adjacency import Adjacency, adjacency, adjacency_of, simple_e
 from triloom.graph.model import ENDS, PropertyGraph
 from triloom.operators.sizing import task_count
 from triloom.operators.skew import HotKeys, lookup_join
-from triloom.scratch import materialize, materialize_measuring
+from triloom.scratch import LoopState, materialize, materialize_measuring
 
 # How far a label spreads before the nodes that share one are merged.
 _CONTRACTION_RADIUS = 4
@@ -100,7 +100,7 @@ def page_rank(graph: PropertyGraph, damping: float = 0.85, tolerance: float = 0.
     """
     target = tolerance * (1 - damping)
     gain_per_step = math.log(damping / (1 - math.sqrt(1 - damping**2)))
-    weights, steps = _chebyshev_weights(damping), _STEPS_PER_PLAN
+    weights, steps, state = _chebyshev_weights(damping), _STEPS_PER_PLAN, LoopState()
     with adjacency_of(graph, simple=True) as neighbours:
         degrees, mean_degree = materialize_measuring(
             neighbours.around_each_node(F.count("edge_id").alias("neighbours")),
@@ -112,7 +112,7 @@ def page_rank(graph: PropertyGraph, damping: float = 0.85, tolerance: float = 0.
             for weight in islice(weights, steps):
                 guesses = _rank_step(neighbours, guesses, damping, weight)
             miss = F.abs(F.col("score") - F.col("last_guess"))
-            guesses, worst = materialize_measuring(guesses, F.max(miss))
+            guesses, worst = materialize_measuring(guesses, F.max(miss), state.store)
             if worst is None or worst <= target:
                 return guesses.select("node_id", "neighbours", "score")
             steps = min(_STEPS_PER_PLAN, 1 + math.ceil(math.log(worst / target) / gain_per_step))
@@ -155,12 +155,12 @@ def reach_estimates(graph: PropertyGraph, hops: int) -> DataFrame:
         raise ValueError("the reach needs at least one hop")
     nearest = F.hll_sketch_agg(F.xxhash64("neighbour"), _REACH_PRECISION).alias("sketch")
     with adjacency_of(graph, weight=_SKETCH_WEIGHT) as neighbours:
-        sketches = neighbours.around_each_node(nearest)
+        sketches, state = neighbours.around_each_node(nearest), LoopState()
         for hop in range(2, hops + 1):
             merged = F.hll_union_agg("sketch").alias("sketch")
             sketches = neighbours.send(sketches).groupBy("node_id").agg(merged)
             if hop % _STEPS_PER_PLAN == 0:
-                sketches = materialize(sketches)
+                sketches = state.store(sketches)
         # A sketch's running estimate depends on the order of its inputs. Merging the sketch with
         # itself discards that, and leaves an estimate from the registers alone.
         estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from triloom.graph.adjacency import Adjacency, adjacency_of, is_own
 from triloom.graph.model import PropertyGraph
 from triloom.operators.rows import union_all
-from triloom.scratch import materialize, materialize_measuring
+from triloom.scratch import LoopState, materialize, materialize_measuring
 from triloom.sources.literals import literal_table
 
 # Hops of a bounded walk that run as one plan, before the result is stored.
@@ -36,6 +36,7 @@ def reachable(graph: PropertyGraph, starts: Column, max_hops: int) -> DataFrame:
     no_edge = F.lit(None).cast(graph.edges.schema["edge_id"].dataType)
     reached = graph.node_ids(starts).withColumns({"least": no_edge, "greatest": no_edge})
     turns_back = edge.eqNullSafe(F.col("least")) & edge.eqNullSafe(F.col("greatest"))
+    state = LoopState()
     with adjacency_of(graph) as neighbours:
         for hop in range(1, max_hops + 1):
             reached = (
@@ -48,7 +49,7 @@ def reachable(graph: PropertyGraph, starts: Column, max_hops: int) -> DataFrame:
                 )
             )
             if hop % _HOPS_PER_PLAN == 0 or hop == max_hops:
-                reached = materialize(reached)
+                reached = state.store(reached)
     return reached.dropna(subset="least").select("node_id")
 
 

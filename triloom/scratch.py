@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -45,16 +45,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``. Unlike a checkpoint, the table can be pruned by
     column and tells the planner its true size, so that joins against it are chosen well.
     """
-    spark = rows.sparkSession
-    folder = temporary_folder(spark, "scratch")
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, temporary_folder(rows.sparkSession, "scratch"))
 
 
-def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """``materialize`` the rows and, in the same pass, take one aggregate of them."""
+class LoopState:
+    """Materializes one state of an iteration after another, and keeps only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._remove_latest: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Once the rows are safely written, the table of the call before can no longer be read."""
+        folder = new_folder(rows.sparkSession, "state")
+        remove = Location(rows.sparkSession, folder).make_temporary_folder()
+        stored = _stored(rows, folder)
+        self._remove_latest()
+        self._remove_latest = remove
+        return stored
+
+
+def _stored(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.parquet(empty_folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
+
+
+def materialize_measuring(
+    rows: DataFrame, aggregate: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
+    """``store`` the rows and, in the same pass, take one aggregate of them."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    stored = store(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
 
 
