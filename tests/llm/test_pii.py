@@ -15,7 +15,7 @@ from triloom.llm.corpus import read_corpus_table
 from triloom.llm.pii.detector import PiiDetector, bootstrap_examples
 from triloom.llm.pii.patterns import PROVEN_KINDS, proven_spans
 from triloom.llm.pii.semi_crf import FEATURE_BITS, Segment, SemiCrf
-from triloom.llm.pii.spans import Passage, candidates
+from triloom.llm.pii.spans import Passage, candidates, may_hold_entity, passages
 from triloom.llm.queries import personal_data_spans
 
 PLAIN_PATTERNS = {
@@ -37,6 +37,13 @@ UNSEEN = [
     ("The host <2001:0db8:85a3:0000:0000:8a2e:0370:7334> is down.", "host"),
     ('Set token = "<9f86d081884c7d659a2feaa0c55ad015a3bf4f1b>" first.', "secret"),
 ]
+# Made up for the test, like those above, and without a digit or an at sign.
+WITHOUT_DIGITS = [
+    ("Log in with password: <kQzTrbWnXpLa> today.", "secret"),
+    ("Write to <edda [AT] example [DOT] org> today.", "mailbox"),
+    ("We spoke with MRS. <Edda Marsh> about it.", "name"),
+    ("We spoke with mrs. <Edda Marsh> about it.", "name"),
+]
 HARMLESS = [
     "In 1999 some 12,500 people paid $19.99 for version 3.1 of it.",
     "The meeting on 2021-10-04 ran from 10:30 to 11:45, see page 17 of 240.",
@@ -115,6 +122,35 @@ def test_unseen_entities_get_their_boundaries_and_kinds(detector, corpus):
     assert_same_rows(found, enumerate(expected + [[]] * len(HARMLESS)))
 
 
+def test_entities_far_from_any_digit_are_found(detector, corpus):
+    marked = [
+        (f"{'and ' * lead}{text}{' and' * 300}", kind)
+        for text, kind in WITHOUT_DIGITS
+        for lead in (0, *range(248, 257), 700)
+    ]
+    texts = [re.sub("[<>]", "", text) for text, _ in marked]
+    expected = [[(kind, text.index("<"), text.index(">") - 1)] for text, kind in marked]
+    found = detector.find(corpus(*enumerate(texts))).select("doc_id", "spans")
+    assert_same_rows(found, enumerate(expected))
+
+
+def test_each_token_is_in_the_core_of_one_window():
+    text = f" \n{prose(3, 900)} é👩\u00a0a_b\x1f(c)\t\n"
+    cores = [one.tokens[one.core.start : one.core.stop] for one in passages(text)]
+    assert sum(cores, []) == [match.span() for match in re.finditer(r"[^\W_]+|\S", text)]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_passage_with_an_entity_is_ruled_out(seed):
+    chance = np.random.default_rng(seed)
+    model = SemiCrf(chance.normal(-0.4, 0.7, (2**FEATURE_BITS, 3)), chance.normal(0, 1, (3, 3)))
+    words = [*FRAGMENTS, *prose(seed, 40).split(), "\n", "is"]
+    batch = [Passage.whole(" ".join(chance.choice(words, 1 + n % 4))) for n in range(2_000)]
+    with_entity = {entity.passage for entity in model.decode(candidates(batch))}
+    kept = set(np.flatnonzero(may_hold_entity(batch, model)))
+    assert set() < with_entity <= kept < set(range(len(batch)))
+
+
 def test_redaction_covers_whole_texts_and_leaves_other_rows_alone(detector, corpus, at_scale):
     filler, entry = prose(5, 20_000), "item 7 call (212) 555-0188 or "
     rows = [

@@ -4,7 +4,7 @@ import random
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from triloom.llm.corpus import stratum_sizes, training_sample, whole_text
 from triloom.llm.pii.examples import LONGEST_EXAMPLE, Example, invented_examples, proven_examples
-from triloom.llm.pii.patterns import PROVEN_KINDS, Span, proven_spans
+from triloom.llm.pii.patterns import IN_EVERY_MATCH, PROVEN_KINDS, Span, proven_spans
 from triloom.llm.pii.semi_crf import Candidates, Segment, SemiCrf
-from triloom.llm.pii.spans import ANCHOR, Passage, candidates, passages
+from triloom.llm.pii.spans import Passage, candidates, may_hold_entity, passages
 from triloom.llm.tasks import from_texts, once_per_worker
 from triloom.operators.sizing import on_all_cores
 from triloom.scratch import materialize_measuring
@@ -135,21 +135,25 @@ def _training_batch(
 
 
 def _tag(model: Callable[[], SemiCrf], kinds: tuple[str, ...], texts: pa.Array) -> list[list[Span]]:
-    """All spans of each text. Every pattern needs an anchor too, so other texts are not opened."""
-    rows = np.flatnonzero(np.asarray(pc.match_substring_regex(texts, ANCHOR))).tolist()
-    anchored = {row: texts[row].as_py() for row in rows}
-    learned: dict[int, list[Span]] = {row: [] for row in rows}
-    for batch in _similar_sizes([(row, one) for row in rows for one in passages(anchored[row])]):
+    """All spans of each text. Every window is scored, and decoded if an entity could win in it."""
+    plain, hopeful = texts.to_pylist(), []
+    windows = [(row, one) for row, text in enumerate(plain) for one in passages(text)]
+    for batch in _similar_sizes(windows):
+        hopeful += compress(batch, may_hold_entity([one for _, one in batch], model()))
+
+    learned: list[list[Span]] = [[] for _ in plain]
+    for batch in _similar_sizes(hopeful):
         for number, start, length, label in model().decode(candidates([one for _, one in batch])):
             row, passage = batch[number]
             if start in passage.core:
                 (begin, _), (_, end) = passage.tokens[start], passage.tokens[start + length - 1]
                 learned[row].append(Span(kinds[label - 1], begin, end))
 
-    found: list[list[Span]] = [[] for _ in range(len(texts))]
-    for row, text in anchored.items():
+    found: list[list[Span]] = [[] for _ in plain]
+    may_match = pc.match_substring_regex(texts, IN_EVERY_MATCH).to_pylist()
+    for row, text in enumerate(plain):
         is_covered = np.zeros(len(text), bool)
-        for span in proven_spans(text):
+        for span in proven_spans(text) if may_match[row] else ():
             found[row].append(span)
             is_covered[span.start : span.end] = True
         found[row] += sorted(s for s in learned[row] if not is_covered[s.start : s.end].all())
@@ -158,9 +162,9 @@ def _tag(model: Callable[[], SemiCrf], kinds: tuple[str, ...], texts: pa.Array)
 
 def _similar_sizes(waiting: list[tuple[int, Passage]]) -> Iterator[list[tuple[int, Passage]]]:
     """Batches of passages that need little padding, and hold a bounded number of tokens."""
-    waiting = sorted(waiting, key=lambda entry: len(entry[1].tokens))
+    waiting = sorted(waiting, key=lambda entry: len(entry[1].pieces))
     while waiting:
-        count = max(1, _TOKENS_AT_ONCE // len(waiting[-1][1].tokens))
+        count = max(1, _TOKENS_AT_ONCE // len(waiting[-1][1].pieces))
         yield waiting[-count:]
         del waiting[-count:]
 

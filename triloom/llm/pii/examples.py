@@ -12,23 +12,25 @@ from collections.abc import Iterator
 from zlib import crc32
 
 from triloom.llm.pii.patterns import Span, proven_spans
-from triloom.llm.pii.spans import CONTEXT_CHARS, has_anchor, regions
 
 Example = tuple[str, list[Span]]
 
 LONGEST_EXAMPLE = 400
+CONTEXT_CHARS = 48
+# Signs that a stretch may hold an entity, and so must not be taught as ordinary text.
+_ANCHOR = re.compile(r"[0-9@]+|(?i:[\[(]at[\])]|\b(?:Mrs?|Ms|Dr|Prof)[. ]|name is )")
 # What the model calls each proven kind. Its own findings are likely, but not proven.
 _LEARNED_AS = {"email": "mailbox", "ip": "host", "card": "account", "phone": "telephone"}
 
-# In a template, <...> is the entity. # is a digit, ^ a hex digit, ~ a letter or digit and ! a
-# capital. {w} is a word of the corpus, {W} one with a capital, and {a|b} is a choice.
+# In a template, <...> is the entity. # is a digit, ^ a hex digit, ~ a letter or digit, ? a letter
+# and ! a capital. {w} is a word of the corpus, {W} one with a capital, and {a|b} is a choice.
 _DATES = "{##/##/19##|19##-0#-##|##.##.19##|# March 19##|June 1#, 19##|20##-1#-0#|1# May 20##}"
 _DOMAIN = "{com|org|net|de|fr|es}"
 ENTITY_TEMPLATES = {
     "mailbox": [
         "<{w}.##@{w}#.{w}." + _DOMAIN + ">",
         "<{w}@{w}." + _DOMAIN + ">",
-        "<{w} [at] {w} [dot] " + _DOMAIN + ">",
+        "<{w} {[at] {w} [dot]|[AT] {w} [DOT]} " + _DOMAIN + ">",
         "<{w}.{w}(at){w}." + _DOMAIN + ">",
     ],
     "host": [
@@ -57,6 +59,7 @@ ENTITY_TEMPLATES = {
     "secret": [
         '{token|api_key|secret|password} = "<' + "^" * 32 + "{|^^^^^^^^}>\"",
         "{token|api_key|secret|password}{=|: }<~~#~~~~#~~{|~~~~~~|~~~~~~~~~~~~~~~~~~~~~~}>",
+        "{token|api_key|secret|password}{=|: }<????????{|????|????????}>",
     ],
 }
 HARMLESS_TEMPLATES = [
@@ -76,6 +79,7 @@ _ALPHABETS = {
     "#": string.digits,
     "^": string.hexdigits[:16],
     "~": string.ascii_letters + string.digits,
+    "?": string.ascii_letters,
     "!": string.ascii_uppercase,
 }
 _ENDINGS = ["", "", "", "", "", ".", ".", ",", ",", "!!", ")", ";", "***", "%%%", " |"]
@@ -84,14 +88,14 @@ _PLAIN_TEXT = "Please send the signed form to our office. We reply to all, and i
 
 def proven_examples(text: str) -> Iterator[Example]:
     """The short regions of a text whose every anchor lies in a proven span."""
-    for start, end in regions(text):
+    for start, end in _regions(text):
         if end - start > LONGEST_EXAMPLE:
             continue
         region = rest = text[start:end]
         spans = list(proven_spans(region))
         for span in spans:
             rest = rest[: span.start] + " " * (span.end - span.start) + rest[span.end :]
-        if spans and not has_anchor(rest):
+        if spans and not _ANCHOR.search(rest):
             yield region, [span._replace(kind=_LEARNED_AS[span.kind]) for span in spans]
 
 
@@ -101,7 +105,7 @@ def invented_examples(text: str) -> Iterator[Example]:
     while True:
         start = chance.randrange(max(1, len(text) - 2 * CONTEXT_CHARS))
         stretch = text[start : start + 2 * CONTEXT_CHARS]
-        if has_anchor(stretch) or " " not in stretch:
+        if _ANCHOR.search(stretch) or " " not in stretch:
             stretch = _PLAIN_TEXT
         words = re.findall(r"[^\W\d_]{2,12}", stretch.lower()) or _PLAIN_TEXT.split()[1:7]
         kind = chance.choice(list(ENTITY_TEMPLATES)) if chance.random() < 0.65 else None
@@ -118,6 +122,17 @@ def invented_examples(text: str) -> Iterator[Example]:
         yield before + lead + entity + tail + after, [Span(kind, begin, begin + len(entity))]
 
 
+def _regions(text: str) -> list[tuple[int, int]]:
+    """The stretches within ``CONTEXT_CHARS`` of an anchor."""
+    found = []
+    for match in _ANCHOR.finditer(text):
+        start, end = max(0, match.start() - CONTEXT_CHARS), match.end() + CONTEXT_CHARS
+        if found and start <= found[-1][1]:
+            start, _ = found.pop()
+        found.append((start, end))
+    return found
+
+
 def _fill(template: str, words: list[str], chance: random.Random) -> str:
     def choose(match: re.Match) -> str:
         if match[1] in ("w", "W"):

@@ -48,6 +48,7 @@ _PATTERNS = {
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 PROVEN_KINDS = tuple(_PATTERNS)
+IN_EVERY_MATCH = "[0-9@]"
 
 
 def proven_spans(text: str) -> Iterator[Span]:

@@ -8,6 +8,7 @@ tokens.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ OUTSIDE = 0
 _IMPOSSIBLE = -1e9
 _LEARNING_RATE = 0.5
 _DAMPING = 0.1
+# Far more than rounding can change a sum of weights by.
+_SLACK = 1e-2
 
 
 class Candidates(NamedTuple):
@@ -86,6 +89,32 @@ class SemiCrf:
                     yield Segment(passage, start, length, label)
                 start += length
 
+    def may_win(self, length: int, allowed: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+        """Which spans of one length could score more as an entity than as tokens outside.
+
+        If no span of a passage can, its best segmentation has no entity. Most spans fail even with
+        the best label's weight for each feature, and only the others are scored label by label.
+        """
+        best_weights, bonus = self._bounds
+        outside = length * self.transitions[OUTSIDE, OUTSIDE] - _SLACK
+        hopeful = allowed & (sum(map(best_weights.take, features)) > outside - bonus.max())
+        starts = np.flatnonzero(hopeful)
+        scores = sum(self.weights.take(feature[starts], axis=0) for feature in features)
+        hopeful[starts] = (scores > outside - bonus).any(axis=1)
+        return hopeful
+
+    @cached_property
+    def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each feature's best weight, and the most that transitions add to an entity, by label.
+
+        That is the way in from outside and back, plus any gain by directly following an entity.
+        """
+        moves, stay = self.transitions, self.transitions[OUTSIDE, OUTSIDE]
+        enter, leave = moves[OUTSIDE], moves[:, OUTSIDE]
+        bonus = enter + leave - stay + (moves - leave[:, None] - enter + stay).max(axis=0)
+        bonus[OUTSIDE] = _IMPOSSIBLE
+        return self.weights[:, OUTSIDE + 1 :].max(axis=1, initial=_IMPOSSIBLE), bonus
+
     def marginals(self, spans: Candidates) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each segment, and the expected count of each transition."""
         scores = self.scores(spans)

@@ -2,63 +2,58 @@
 
 import re
 import string
+import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from itertools import accumulate, chain
 from zlib import crc32
 
 import numpy as np
 
-from triloom.llm.pii.semi_crf import FEATURE_BITS, Candidates
+from triloom.llm.arrays import bounds_of, expanded
+from triloom.llm.pii.semi_crf import FEATURE_BITS, Candidates, SemiCrf
 
 LONGEST_ENTITY = 16
-CONTEXT_CHARS = 48
-# Every kind of entity holds one of these or follows one. Text far from all of them is outside.
-ANCHOR = r"[0-9@]+|[\[(]at[\])]|(?:Mrs?|Ms|Dr|Prof)[. ]|name is "
-_ANCHOR = re.compile(ANCHOR)
-_TOKEN = re.compile(r"[^\W_]+|\S")
+_PIECE = re.compile(r"\s*+(?:[^\W_]+|\S)")
 _WINDOW_TOKENS = 256
 _MARGIN_TOKENS = 2 * LONGEST_ENTITY
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GLUED, _SPACED, _NEW_LINE = range(3)
+_TRAITS = 9
 
 
 @dataclass(frozen=True)
 class Passage:
-    """The (start, end) of successive tokens. It answers for spans that start in its ``core``."""
+    """Successive tokens from ``offset`` on. It answers for spans that start in its ``core``.
 
-    text: str
-    tokens: list[tuple[int, int]]
+    Each of the ``pieces`` is a token with the white space before it.
+    """
+
+    offset: int
+    pieces: list[str]
     core: range
 
     @classmethod
     def whole(cls, text: str) -> "Passage":
-        tokens = [match.span() for match in _TOKEN.finditer(text)]
-        return cls(text, tokens, range(len(tokens)))
-
-
-def has_anchor(text: str) -> bool:
-    return _ANCHOR.search(text) is not None
+        pieces = _PIECE.findall(text.rstrip())
+        return cls(0, pieces, range(len(pieces)))
 
-
-def regions(text: str) -> list[tuple[int, int]]:
-    """The stretches within ``CONTEXT_CHARS`` of an anchor."""
-    found = []
-    for match in _ANCHOR.finditer(text):
-        start, end = max(0, match.start() - CONTEXT_CHARS), match.end() + CONTEXT_CHARS
-        if found and start <= found[-1][1]:
-            start, _ = found.pop()
-        found.append((start, end))
-    return found
+    @cached_property
+    def tokens(self) -> list[tuple[int, int]]:
+        """The (start, end) of each token in the text."""
+        _, *ends = accumulate(map(len, self.pieces), initial=self.offset)
+        return [(end - len(piece.lstrip()), end) for piece, end in zip(self.pieces, ends)]
 
 
 def passages(text: str) -> Iterator[Passage]:
-    """The regions as tokens. A long one is read through overlapping windows, to bound memory."""
-    for region in regions(text):
-        tokens = [match.span() for match in _TOKEN.finditer(text, *region)]
-        for first in range(0, len(tokens), _WINDOW_TOKENS):
-            lead = min(first, _MARGIN_TOKENS)
-            seen = tokens[first - lead : first + _WINDOW_TOKENS + _MARGIN_TOKENS]
-            yield Passage(text, seen, range(lead, lead + _WINDOW_TOKENS))
+    """All tokens of a text. A long one is read through overlapping windows, to bound memory."""
+    pieces, offset = Passage.whole(text).pieces, 0
+    for first in range(0, len(pieces), _WINDOW_TOKENS):
+        lead = min(first, _MARGIN_TOKENS)
+        seen = pieces[first - lead : first + _WINDOW_TOKENS + _MARGIN_TOKENS]
+        yield Passage(offset, seen, range(lead, lead + _WINDOW_TOKENS))
+        offset += sum(map(len, seen[: lead + _WINDOW_TOKENS - _MARGIN_TOKENS]))
 
 
 def candidates(batch: Sequence[Passage]) -> Candidates:
@@ -66,67 +61,101 @@ def candidates(batch: Sequence[Passage]) -> Candidates:
 
     It starts with a letter, digit, plus or bracket, and ends with a letter or digit.
     """
-    size = 1 + max(len(passage.tokens) for passage in batch)
-    table = np.zeros((1 + size + LONGEST_ENTITY, len(batch), 10), np.uint64)
-    for number, passage in enumerate(batch):
-        table[1 : 1 + len(passage.tokens), number] = np.reshape(list(_describe(passage)), (-1, 10))
-    gap, cue, word, kind, shape, digits, chars, marks, opens, closes = np.moveaxis(table, 2, 0)
+    described, sizes = _describe(batch)
+    passage, place = expanded(sizes)
+    table = np.zeros((len(described), sizes.max(), len(batch)), np.uint64)
+    table[:, place, passage] = described
+    allowed, features = [], []
+    for marked, hashes in _spans(table):
+        allowed.append(marked)
+        features.append(np.column_stack([feature[marked] for feature in hashes]))
+    return Candidates(np.array(allowed), np.concatenate(features))
+
+
+def may_hold_entity(batch: Sequence[Passage], model: SemiCrf) -> np.ndarray:
+    """False for each passage in which the model's weights prove that decoding finds nothing."""
+    table, sizes = _describe(batch)
+    hopeful = [model.may_win(length, *spans) for length, spans in enumerate(_spans(table), 1)]
+    return np.logical_or.reduceat(np.any(hopeful, axis=0), bounds_of(sizes)[:-1])
+
+
+def _spans(table: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """For each length in turn, the tokens that start a candidate, and each feature by start."""
+    size = table.shape[1]
+    padded = np.zeros((len(table), 1 + size + LONGEST_ENTITY, *table.shape[2:]), np.uint64)
+    padded[:, 1 : 1 + size] = table
+    cue, gap, word, kind, shape, digits, chars, marks, opens, closes = padded
 
     before, first = slice(0, size), slice(1, size + 1)
     shapes = kinds = n_digits = n_chars = n_gaps = all_marks = np.zeros_like(gap[first])
     is_open = opens[first] == 1
-    allowed, features = [], []
+    openings = [
+        _feature(5, cue[first]),
+        _feature(7, kind[before], gap[first]),
+        _feature(8, kind[before], gap[first], kind[first]),
+    ]
+    endings = _feature(9, kind[:-1], gap[1:], kind[1:])
     for length in range(1, LONGEST_ENTITY + 1):
-        last, after = slice(length, size + length), slice(length + 1, size + length + 1)
+        last = slice(length, size + length)
         inner_gap = gap[last] * (length > 1)
         shapes, kinds = _mix(shapes, inner_gap, shape[last]), _mix(kinds, inner_gap, kind[last])
         n_digits, n_chars = n_digits + digits[last], n_chars + chars[last]
         n_gaps, all_marks = np.minimum(n_gaps + inner_gap, 6), all_marks | marks[last]
         digit_share = 4 * n_digits // np.maximum(n_chars, 1) + (n_digits > 0)
-        is_open = is_open & (inner_gap != _NEW_LINE)
-        allowed.append(is_open & (closes[last] == 1))
-        described = [
-            (shapes,),
-            (kinds,),
-            (np.minimum(n_digits, 24), digit_share),
-            (np.minimum(n_chars // 4, 12), n_gaps, digit_share),
-            (all_marks, n_gaps),
-            (cue[first],),
-            (cue[first], digit_share),
-            (kind[before], gap[first]),
-            (kind[before], gap[first], kind[first]),
-            (kind[last], gap[after], kind[after]),
-            (shape[first], digit_share),
-            (word[last], digit_share),
+        is_open = is_open & (inner_gap != _NEW_LINE) & (chars[last] > 0)
+        features = [
+            _feature(0, shapes),
+            _feature(1, kinds),
+            _feature(2, np.minimum(n_digits, 24), digit_share),
+            _feature(3, np.minimum(n_chars // 4, 12), n_gaps, digit_share),
+            _feature(4, all_marks, n_gaps),
+            _feature(6, cue[first], digit_share),
+            _feature(10, shape[first], digit_share),
+            _feature(11, word[last], digit_share),
         ]
-        hashes = [_mix(*parts, np.uint64(n))[allowed[-1]] for n, parts in enumerate(described)]
-        features.append(np.column_stack(hashes) >> np.uint64(64 - FEATURE_BITS))
-    return Candidates(np.array(allowed), np.concatenate(features).astype(np.int64))
+        yield is_open & (closes[last] == 1), [*features, *openings, endings[last]]
+
+
+def _feature(number: int, *parts: np.ndarray) -> np.ndarray:
+    return (_mix(*parts, np.uint64(number)) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
 def _mix(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     mixed = first * _MIXER
     for other in others:
-        mixed = ((mixed ^ (mixed >> np.uint64(29))) + other + np.uint64(1)) * _MIXER
+        mixed ^= mixed >> np.uint64(29)
+        mixed += other + np.uint64(1)
+        mixed *= _MIXER
     return mixed
 
 
-def _describe(passage: Passage) -> Iterator[tuple[int, ...]]:
-    """For each token, the gap and the cue before it, followed by its own traits.
+def _describe(batch: Sequence[Passage]) -> tuple[np.ndarray, np.ndarray]:
+    """A column for each token, with the cue and gap before it and its traits; and their counts.
 
-    The cue is the last word before the token. "Is" and "on" are joined to the word before them,
-    so that "name is" and "born on" are cues of their own.
+    A column of zeros ends each passage. The cue is the last word before the token. "Is" and "on"
+    are joined to the word before them, so that "name is" and "born on" are cues of their own.
     """
-    previous_end, last_word, cue = None, "", ""
-    for start, end in passage.tokens:
-        between = " " if previous_end is None else passage.text[previous_end:start]
-        gap = _NEW_LINE if "\n" in between else _SPACED if between else _GLUED
-        token = passage.text[start:end]
-        yield gap, crc32(cue.encode()), *_traits(token)
-        if token.isalnum():
-            word = token.lower()
-            cue, last_word = f"{last_word} {word}" if word in ("is", "on") else word, word
-        previous_end = end
+    runs = [[*(" " + p.lstrip() for p in one.pieces[:1]), *one.pieces[1:], ""] for one in batch]
+    pieces = list(chain.from_iterable(runs))
+    traits = np.frombuffer(b"".join(map(_packed, pieces)), np.uint64).reshape(-1, _TRAITS).T
+    _, word, _, _, _, chars, _, _, is_word = traits
+
+    # The end of a passage counts as an empty word, so no cue reaches into the next one.
+    is_cue = (is_word == 1) | (chars == 0)
+    places, cues = np.flatnonzero(is_cue), word[is_cue]
+    for n in np.flatnonzero((cues == crc32(b"is")) | (cues == crc32(b"on"))):
+        earlier, own = (pieces[places[k]].lstrip().lower() for k in (n - 1, n))
+        cues[n] = crc32(f"{earlier} {own}".encode())
+    cue = cues[np.cumsum(is_cue) - is_cue - 1] * (chars > 0)
+    return np.vstack([cue, traits]), np.array([len(run) for run in runs])
+
+
+@lru_cache(maxsize=2**18)
+def _packed(piece: str) -> bytes:
+    """The gap before a token and its traits, or zeros for the empty piece."""
+    gap = _NEW_LINE if "\n" in piece else _SPACED if piece[:1].isspace() else _GLUED
+    described = (gap, *_traits(piece.lstrip())) if piece else [0] * _TRAITS
+    return struct.pack(f"{_TRAITS}Q", *described)
 
 
 def _traits(token: str) -> tuple[int, ...]:
