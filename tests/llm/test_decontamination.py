@@ -62,6 +62,16 @@ def test_a_template_that_all_items_and_documents_share_does_not_pair_them(spark,
     assert rows["made"] < size * size / 10
 
 
+@pytest.mark.parametrize("size", [64, 65])
+def test_all_items_of_a_long_template_count_and_the_quoted_one_is_named(corpus, table, size):
+    template, other = " ".join(f"word{k}" for k in range(40)), prose(9, 12)
+    items = [(n, f"{template} " + " ".join(f"item{n}x{k}" for k in range(4))) for n in range(size)]
+    documents = corpus((1, template), (2, items[37][1]), (3, f"{other} {template}"), (4, other))
+    flagged = flag_contaminated(documents, table(ITEMS, *items, (None, other)))
+    expected = [(1, size, 0), (2, size, 37), (3, size + 1, 0), (4, 1, None)]
+    assert_same_rows(flagged.select("doc_id", "n_items", "item_id"), expected)
+
+
 def test_disguises_fail_and_odd_rows_stay_whole(corpus, table):
     question, chinese = prose(77, 15), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     quoting = [

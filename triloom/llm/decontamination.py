@@ -28,6 +28,7 @@ from xxhash import xxh32_intdigest
 
 from triloom.llm.arrays import Parts, without_punctuation, words_of
 from triloom.llm.corpus import text_key, whole_row, whole_text
+from triloom.llm.item_credit import credit_items
 from triloom.llm.tasks import Batches, text_slices
 from triloom.operators.sizing import on_all_cores
 from triloom.operators.skew import HotKeys, lookup_join
@@ -98,13 +99,11 @@ class Sensitivity:
 
 def find_overlaps(
     documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
-) -> DataFrame:
-    """One row for each distinct text and each benchmark item that it overlaps.
+) -> tuple[DataFrame, DataFrame]:
+    """The verified hits of each distinct text, and the benchmark items that hold their passages.
 
-    The columns are ``text_key``, ``item_id``, the number of verified ``hits``, the token positions
-    of the ``first_hit`` and the ``last_hit``, and the most ``matches`` in one window. A passage
-    that several items share word for word is credited to the least ``item_id``, as is an extension
-    of a crowded seed.
+    A hit has a ``text_key``, the ``position`` and ``mask`` of its seed, and the ``passage`` that it
+    matches. The second table has every ``item_id`` of each ``passage``.
 
     A Bloom filter of the benchmark's seeds discards nearly all seeds of the corpus as they are
     made, so what is shuffled follows the contamination and not the corpus.
@@ -114,23 +113,19 @@ def find_overlaps(
         partial(_seeds, sensitivity, _PAST_ITEM, None), f"item_id bigint, {_SEED_COLUMNS}"
     )
     needed = F.least("n_tokens", F.lit(sensitivity.window - sensitivity.substitutions))
-    tests, n_seeds = materialize_measuring(
+    holders = materialize(
         item_seeds.where(F.col("n_tokens") >= sensitivity.shortest_item)
-        .groupBy("mask", "seed", F.col("context").alias("item_context"), needed.alias("needed"))
-        .agg(F.min("item_id").alias("item_id")),
-        F.count("*"),
+        .withColumn("needed", needed)
+        .select("item_id", "mask", "seed", F.col("context").alias("item_context"), "needed")
+        .withColumn("passage", F.xxhash64("seed", "item_context", "needed"))
     )
+    tests, n_seeds = materialize_measuring(holders.drop("item_id").distinct(), F.count("*"))
     texts = on_all_cores(documents, "doc_id").select(text_key(), whole_text().alias("text"))
     sift = partial(_seeds, sensitivity, _PAST_DOCUMENT, _bloom_filter(tests, n_seeds))
     suspects = materialize(texts.mapInArrow(sift, f"text_key binary, {_SEED_COLUMNS}").distinct())
-    hits = _hits(suspects, tests, sensitivity)
-    verified = hits.withColumn("matches", _best_window(sensitivity)).where("matches >= needed")
-    return verified.groupBy("text_key", "item_id").agg(
-        F.count("*").alias("hits"),
-        F.min("position").alias("first_hit"),
-        F.max("position").alias("last_hit"),
-        F.max("matches").alias("matches"),
-    )
+    hits, holders = _hits(suspects, tests, holders, sensitivity)
+    verified = hits.where(_best_window(sensitivity) >= F.col("needed"))
+    return verified.drop("seed", "context", "item_context"), holders
 
 
 def flag_contaminated(
@@ -143,9 +138,10 @@ def flag_contaminated(
     judged by their own texts, and further columns are ignored. No documents give no rows, and an
     empty benchmark flags nothing.
     """
-    strongest = F.min_by("item_id", F.struct(-F.col("hits"), "item_id"))
-    overlaps = find_overlaps(documents, benchmark, sensitivity).groupBy("text_key")
-    found = materialize(overlaps.agg(F.count("*").alias("n_items"), strongest.alias("item_id")))
+    hits, holders = find_overlaps(documents, benchmark, sensitivity)
+    hit = F.struct("position", "mask").alias("hit")
+    credited = credit_items(hits.select(F.col("text_key").alias("subject"), hit, "passage"), holders)
+    found = materialize(credited.withColumnRenamed("subject", "text_key"))
     return lookup_join(documents.select("doc_id", text_key()), found, "text_key", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -158,49 +154,62 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` clears, with all their columns, whatever their names."""
-    overlaps = find_overlaps(documents, benchmark, sensitivity)
-    tainted = materialize(overlaps.select("text_key").distinct())
+    hits, _ = find_overlaps(documents, benchmark, sensitivity)
+    tainted = materialize(hits.select("text_key").distinct())
     keyed = documents.select(text_key(), "doc_id", whole_row(documents))
     return lookup_join(keyed, tainted, "text_key", "anti").select("row.*")
 
 
-def _hits(suspects: DataFrame, tests: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """The pairs of contexts to compare, of which each suspect seed has a bounded number."""
+def _hits(
+    suspects: DataFrame, tests: DataFrame, holders: DataFrame, sensitivity: Sensitivity
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of contexts to compare, a bounded number for each seed, and the passages' items."""
     crowded, found = materialize_measuring(
         tests.groupBy("seed").count().where(F.col("count") > CROWDED_CONTEXTS), F.count("*")
     )
     join = partial(lookup_join, spread_by=["text_key", "position"])
     by_seed = partial(join, suspects, on="seed", hot=HotKeys.of(suspects, "seed"))
+    held = holders.select("passage", "item_id")
     if not found:
-        return by_seed(tests.drop("mask"))
+        return by_seed(tests.drop("mask")), held
     rare, common = (lookup_join(tests, crowded, "seed", how) for how in ("anti", "semi"))
     proofs = materialize(
-        _extended(common, "item_context", sensitivity)
-        .where(F.size("places") == F.col("needed"))
-        .groupBy("extension")
-        .agg(F.min(F.struct("item_id", "needed", "item_context")).alias("least"))
-        .select("extension", "least.*")
+        _proofs(common, sensitivity)
+        .groupBy("passage")
+        .agg(F.min(F.struct("needed", "item_context")).alias("example"))
+        .select("passage", "example.*")
     )
     extended = _extended(by_seed(crowded, how="semi"), "context", sensitivity).drop("places")
-    proven = join(extended, proofs, "extension").drop("extension").distinct()
-    return by_seed(rare.drop("mask")).unionByName(proven)
+    hits = by_seed(rare.drop("mask")).unionByName(join(extended, proofs, "passage"))
+    proven = _proofs(lookup_join(holders, crowded, "seed", "semi"), sensitivity)
+    return hits, held.union(proven.select(held.columns))
+
+
+def _proofs(item_seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The extensions that have as many places as their item needs."""
+    extended = _extended(item_seeds, "item_context", sensitivity)
+    return extended.where(F.size("places") == F.col("needed"))
 
 
 def _extended(seeds: DataFrame, context: str, sensitivity: Sensitivity) -> DataFrame:
-    """One row for each set of ``places`` that extends a seed, and their hash as ``extension``."""
+    """One row for each set of ``places`` that extends a seed, and their hash as ``passage``."""
     by_mask = json.dumps([sensitivity.extensions(mask) for mask in sensitivity.masks])
     choices = F.from_json(F.lit(by_mask), "array<array<array<int>>>")[F.col("mask")]
     tokens = F.transform("places", lambda place: F.col(context)[place])
     placed = seeds.withColumn("places", F.explode(choices))
-    return placed.withColumn("extension", F.xxhash64("seed", "places", tokens))
+    return placed.withColumn("passage", F.xxhash64("seed", "places", tokens))
 
 
 def _best_window(sensitivity: Sensitivity) -> Column:
-    """The most equal tokens that the two contexts have in any one window."""
+    """The most equal tokens that the two contexts have in any one window that holds the seed."""
     size, window = len(sensitivity.context), sensitivity.window
     equal = [f"int(context[{place}] = item_context[{place}])" for place in range(size)]
-    windows = (" + ".join(equal[start : start + window]) for start in range(size - window + 1))
-    return F.greatest(F.lit(0), *map(F.expr, windows))
+    seed_end = F.lit([len(mask) - sensitivity.context.start for mask in sensitivity.masks])
+    windows = (
+        F.when(seed_end[F.col("mask")] <= end, F.expr(" + ".join(equal[end - window : end])))
+        for end in range(window, size + 1)
+    )
+    return F.greatest(F.lit(0), *windows)
 
 
 def _bloom_filter(tests: DataFrame, n_seeds: int) -> Callable[[np.ndarray], np.ndarray]:
