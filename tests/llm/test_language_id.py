@@ -103,3 +103,16 @@ def test_held_out_languages_are_right_though_their_labels_are_hidden(spark, medi
     rows = language_predictions(spark, str(tmp_path)).where("held_out").collect()
     assert sorted(row.doc_id for row in rows) == sorted(held_out)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows]) >= 0.98
+
+
+def test_copies_and_empty_texts_do_not_thin_out_the_sample(table):
+    def drawn(*texts: str | None) -> list[str]:
+        documents = table("lang string, text string", *(("en", text) for text in texts))
+        sizes = stratum_sizes(documents, F.col("lang"))
+        sample = training_sample(documents, F.col("lang"), sizes, 40)
+        return sorted(row.text for row in sample.collect())
+
+    texts = [f"text {number}" for number in range(100)]
+    among_copies = drawn(*texts, *[texts[0], None, ""] * 1_000)
+    assert len(among_copies) == 40
+    assert among_copies == drawn(*texts)

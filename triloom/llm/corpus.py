@@ -47,14 +47,20 @@ def stratum_sizes(documents: DataFrame, stratum: Column) -> dict[str, int]:
 def training_sample(
     documents: DataFrame, stratum: Column, sizes: dict[str, int], most: int
 ) -> DataFrame:
-    """At most ``most`` distinct values of ``text`` for each ``stratum``, drawn by their hash.
+    """For each ``stratum``, the ``most`` distinct non-empty values of ``text`` of the least hash.
 
-    ``sizes`` sets each stratum's rate, so that only about ``most`` of its texts leave the scan. The
-    draw depends on neither ids nor partitioning.
+    Where ``sizes`` counts more rows than that, a first pass over hashes alone finds the last one
+    to draw, so copies weigh nothing and only drawn texts leave the scan. The draw depends on
+    neither ids nor partitioning.
     """
-    rates = (F.lit(x) for name, size in sizes.items() for x in (name, most / size))
-    lot = F.pmod(F.xxhash64("text"), F.lit(_LOTS)) / _LOTS
+    lot = F.pmod(F.xxhash64("text"), F.lit(_LOTS))
     texts = documents.select(stratum.alias("stratum"), whole_text().alias("text"))
-    rate = F.create_map(*rates).cast("map<string, double>")[F.col("stratum")]
-    drawn = texts.where(lot < rate).distinct()
+    texts = texts.where(F.col("text") != "")
+    large = [name for name, size in sizes.items() if size > most]
+    lots = texts.where(F.col("stratum").isin(large)).select("stratum", lot.alias("lot")).distinct()
+    last = top_per_group(lots, "stratum", most, "lot").groupBy("stratum").agg(F.max("lot"))
+    limits = dict.fromkeys(sizes, _LOTS) | dict(collect_few(last, MAX_STRATA, "classes to learn"))
+    entries = (F.lit(x) for entry in limits.items() for x in entry)
+    limit = F.create_map(*entries).cast("map<string, bigint>")[F.col("stratum")]
+    drawn = texts.where(lot <= limit).distinct()
     return top_per_group(drawn, "stratum", most, lot, "text").drop("position")
