@@ -19,10 +19,11 @@ ITEMS = "item_id int, text string"
 
 def overlaps(text: list[str], item: list[str]) -> bool:
     if len(item) < 8:
-        return False
+        return text == item
     equal = np.equal.outer(np.array(text), np.array(item))
     alignments = (equal.diagonal(shift) for shift in range(1 - len(text), len(item)))
-    return any(np.convolve(same, np.ones(13)).max() >= min(11, len(item)) for same in alignments)
+    needed = min(11, len(item) - 1)
+    return any(np.convolve(same, np.ones(13)).max() >= needed for same in alignments)
 
 
 @pytest.mark.parametrize(
@@ -47,7 +48,8 @@ def test_flags_equal_trying_every_alignment(corpus, table, at_scale, monkeypatch
     found = [[n for n, item in enumerate(items) if overlaps(text, item)] for text in texts]
     assert 40 < sum(map(bool, found)) < 110
     expected = [(n, bool(own), len(own), min(own, default=None)) for n, own in enumerate(found)]
-    assert_same_rows(flagged, expected)
+    short = [int(f" {' '.join(items[0])} " in f" {' '.join(text)} ") for text in texts]
+    assert_same_rows(flagged, [(*row, count) for row, count in zip(expected, short)])
 
 
 def test_a_template_that_all_items_and_documents_share_does_not_pair_them(spark, table):
@@ -58,7 +60,7 @@ def test_a_template_that_all_items_and_documents_share_does_not_pair_them(spark,
     with rows_moved(spark) as rows:
         documents = table("doc_id bigint, text string", *texts)
         flagged = flag_contaminated(documents, table(ITEMS, *items)).where("contaminated")
-        assert_same_rows(flagged, [(7, True, 1, 1_234)])
+        assert_same_rows(flagged, [(7, True, 1, 1_234, 0)])
     assert rows["made"] < size * size / 10
 
 
@@ -72,6 +74,27 @@ def test_all_items_of_a_long_template_count_and_the_quoted_one_is_named(corpus,
     assert_same_rows(flagged.select("doc_id", "n_items", "item_id"), expected)
 
 
+def test_one_changed_word_does_not_hide_an_item_of_8_to_11_tokens(corpus, table):
+    items = {size: [f"item{size}x{k}" for k in range(size)] for size in range(8, 12)}
+    texts = [
+        (size, " ".join(["so", *words[:place], "other", *words[place + 1 :], "then"]))
+        for size, words in items.items()
+        for place in range(size)
+    ]
+    benchmark = table(ITEMS, *((size, " ".join(words)) for size, words in items.items()))
+    expected = [(size, True, 1, size, 0) for size, _ in texts]
+    assert_same_rows(flag_contaminated(corpus(*texts), benchmark), expected)
+
+
+def test_short_items_are_counted_apart_and_drop_only_their_equals(corpus, table):
+    benchmark = table(ITEMS, (1, "Who built the old mill?"), (2, "granite"))
+    kept = [(2, "so who built the old mill of granite, all granite"), (3, "who built the new mill")]
+    documents = corpus((1, "who built the OLD mill"), *kept)
+    expected = [(1, True, 1, 1, 1), (2, False, 0, None, 2), (3, False, 0, None, 0)]
+    assert_same_rows(flag_contaminated(documents, benchmark), expected)
+    assert_same_rows(drop_contaminated(documents, benchmark), corpus(*kept))
+
+
 def test_disguises_fail_and_odd_rows_stay_whole(corpus, table):
     question, chinese = prose(77, 15), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     quoting = [
@@ -85,7 +108,7 @@ def test_disguises_fail_and_odd_rows_stay_whole(corpus, table):
 
 def test_empty_tables(corpus, odd_corpus, table):
     assert flag_contaminated(corpus(), table(ITEMS, (1, prose(1, 20)))).isEmpty()
-    clean = [(doc_id, False, 0, None) for doc_id, _ in ODD_ROWS]
+    clean = [(doc_id, False, 0, None, 0) for doc_id, _ in ODD_ROWS]
     assert_same_rows(flag_contaminated(odd_corpus, table(ITEMS)), clean)
 
 

@@ -14,10 +14,11 @@ case, punctuation and spacing hide nothing.
 """
 
 import json
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,9 @@ def _selected(mask: str) -> list[int]:
 class Sensitivity:
     """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ.
 
-    An item with too few tokens for that must appear whole. One with fewer than ``shortest_item``
-    could appear by chance, and is no evidence. Masks that could miss an overlap are refused.
+    An item with too few tokens for that may differ in one. One with fewer than ``shortest_item``
+    must appear whole. As it could do so by chance, it is counted apart, and is evidence only
+    against a text that holds nothing else. Masks that could miss an overlap are refused.
     """
 
     masks: tuple[str, ...] = ("11101111", "1100110111", "11101001011")
@@ -77,23 +79,47 @@ class Sensitivity:
                 raise ValueError(f"no mask steps over changes at the positions {changed}")
         if min(map(len, self.masks)) > self.shortest_item:
             raise ValueError("no mask fits into the shortest item")
+        if self.shortest_item > self.window:
+            raise ValueError("the shortest item must fit into the window")
+
+    @property
+    def seeding(self) -> list[tuple[str, range]]:
+        """Every mask, with the numbers of tokens of the items that it serves.
+
+        Each gap of the middle masks, placed at an item's first or second token, steps over one
+        changed word. The last masks cover the items under ``shortest_item`` whole.
+        """
+        size = self.shortest_item - 1
+        long = max(size, self.window - self.substitutions) + 1
+        gapped = [f"{'1' * gap}0".ljust(size, "1").rstrip("0") for gap in range(1, max(2, size), 2)]
+        return [
+            *((mask, range(long, sys.maxsize)) for mask in self.masks),
+            *((mask, range(self.shortest_item, long)) for mask in gapped),
+            *(("1" * n, range(n, n + 1)) for n in range(1, self.shortest_item)),
+        ]
 
     @property
     def context(self) -> range:
         """The places, relative to a seed's first token, of all windows that hold the seed."""
-        return range(min(map(len, self.masks)) - self.window, self.window)
+        lead = max(min(sizes.stop - 1, self.window) - len(mask) for mask, sizes in self.seeding)
+        return range(-lead, self.window)
 
-    def extensions(self, mask: str) -> list[list[int]]:
+    def needed(self, n_tokens: int) -> int:
+        """How many equal tokens in one window prove an overlap with an item of this size."""
+        if n_tokens < self.shortest_item:
+            return n_tokens
+        return min(n_tokens - min(1, self.substitutions), self.window - self.substitutions)
+
+    def extensions(self, mask: str, sizes: range) -> list[list[int]]:
         """The least sets of places in a context that hold the seed and prove an overlap."""
         seed = [place - self.context.start for place in _selected(mask)]
-
-        def stretches(size: int) -> list[range]:
-            return [range(start, start + size) for start in range(seed[-1] + 1 - size, seed[0] + 1)]
-
-        needed = self.window - self.substitutions
-        in_windows = (combinations(window, needed) for window in stretches(self.window))
-        whole_items = map(stretches, range(self.shortest_item, needed))
-        proofs = set(map(tuple, chain(*in_windows, *whole_items)))
+        stretches = [self.window] if sizes.stop == sys.maxsize else sizes
+        proofs = {
+            places
+            for size in stretches
+            for start in range(seed[-1] + 1 - size, seed[0] + 1)
+            for places in combinations(range(start, start + size), self.needed(size))
+        }
         return sorted(list(places) for places in proofs if set(seed) <= set(places))
 
 
@@ -103,29 +129,33 @@ def find_overlaps(
     """The verified hits of each distinct text, and the benchmark items that hold their passages.
 
     A hit has a ``text_key``, the ``position`` and ``mask`` of its seed, and the ``passage`` that it
-    matches. The second table has every ``item_id`` of each ``passage``.
+    matches. ``is_short`` marks those on items under ``shortest_item``, and ``is_evidence`` those
+    that contaminate the text. The second table has every ``item_id`` of each ``passage``.
 
     A Bloom filter of the benchmark's seeds discards nearly all seeds of the corpus as they are
     made, so what is shuffled follows the contamination and not the corpus.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    item_seeds = items.mapInArrow(
-        partial(_seeds, sensitivity, _PAST_ITEM, None), f"item_id bigint, {_SEED_COLUMNS}"
-    )
-    needed = F.least("n_tokens", F.lit(sensitivity.window - sensitivity.substitutions))
+    all_seeds = partial(_seeds, sensitivity, range(len(sensitivity.seeding)), _PAST_ITEM, None)
+    needed = F.lit([sensitivity.needed(size) for size in range(sensitivity.window + 1)])
     holders = materialize(
-        item_seeds.where(F.col("n_tokens") >= sensitivity.shortest_item)
-        .withColumn("needed", needed)
+        items.mapInArrow(all_seeds, f"item_id bigint, {_SEED_COLUMNS}")
+        .withColumn("needed", needed[F.least("n_tokens", F.lit(sensitivity.window)).cast("int")])
         .select("item_id", "mask", "seed", F.col("context").alias("item_context"), "needed")
         .withColumn("passage", F.xxhash64("seed", "item_context", "needed"))
     )
-    tests, n_seeds = materialize_measuring(holders.drop("item_id").distinct(), F.count("*"))
+    tests = materialize(holders.drop("item_id").distinct())
+    by_mask = dict(tests.groupBy("mask").count().collect())
+    possible = _bloom_filter(tests, sum(by_mask.values()))
     texts = on_all_cores(documents, "doc_id").select(text_key(), whole_text().alias("text"))
-    sift = partial(_seeds, sensitivity, _PAST_DOCUMENT, _bloom_filter(tests, n_seeds))
+    sift = partial(_seeds, sensitivity, sorted(by_mask), _PAST_DOCUMENT, possible)
     suspects = materialize(texts.mapInArrow(sift, f"text_key binary, {_SEED_COLUMNS}").distinct())
     hits, holders = _hits(suspects, tests, holders, sensitivity)
     verified = hits.where(_best_window(sensitivity) >= F.col("needed"))
-    return verified.drop("seed", "context", "item_context"), holders
+    short = [sizes.start < sensitivity.shortest_item for _, sizes in sensitivity.seeding]
+    is_short = F.lit(short)[F.col("mask")]
+    kinds = {"is_short": is_short, "is_evidence": ~is_short | F.expr("n_tokens = needed")}
+    return verified.withColumns(kinds).drop("seed", "context", "item_context"), holders
 
 
 def flag_contaminated(
@@ -133,6 +163,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """One row for each document: ``doc_id``, ``contaminated``, ``n_items`` and ``item_id``.
 
+    A last column, ``n_short_items``, counts the items under ``shortest_item`` that it holds whole.
+
     ``item_id`` is the item with the most hits, on a tie the least. Null and empty texts overlap
     nothing, in either table, and long ones are searched whole. Rows with null or repeated ids are
     judged by their own texts, and further columns are ignored. No documents give no rows, and an
@@ -140,13 +172,24 @@ def flag_contaminated(
     """
     hits, holders = find_overlaps(documents, benchmark, sensitivity)
     hit = F.struct("position", "mask").alias("hit")
-    credited = credit_items(hits.select(F.col("text_key").alias("subject"), hit, "passage"), holders)
-    found = materialize(credited.withColumnRenamed("subject", "text_key"))
+    tallies = F.array(F.when(F.col("is_evidence"), False), F.when(F.col("is_short"), True))
+    hits = hits.withColumn("apart", F.explode(F.array_compact(tallies)))
+    hits = hits.select(F.struct("text_key", "apart").alias("subject"), hit, "passage")
+    apart = F.col("subject.apart")
+    found = materialize(
+        credit_items(hits, holders)
+        .groupBy(F.col("subject.text_key").alias("text_key"))
+        .agg(
+            *(F.max(F.when(~apart, F.col(name))).alias(name) for name in ("n_items", "item_id")),
+            F.max(F.when(apart, F.col("n_items"))).alias("n_short_items"),
+        )
+    )
     return lookup_join(documents.select("doc_id", text_key()), found, "text_key", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "item_id",
+        F.coalesce("n_short_items", F.lit(0)).alias("n_short_items"),
     )
 
 
@@ -155,7 +198,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` clears, with all their columns, whatever their names."""
     hits, _ = find_overlaps(documents, benchmark, sensitivity)
-    tainted = materialize(hits.select("text_key").distinct())
+    tainted = materialize(hits.where("is_evidence").select("text_key").distinct())
     keyed = documents.select(text_key(), "doc_id", whole_row(documents))
     return lookup_join(keyed, tainted, "text_key", "anti").select("row.*")
 
@@ -193,7 +236,7 @@ def _proofs(item_seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
 
 def _extended(seeds: DataFrame, context: str, sensitivity: Sensitivity) -> DataFrame:
     """One row for each set of ``places`` that extends a seed, and their hash as ``passage``."""
-    by_mask = json.dumps([sensitivity.extensions(mask) for mask in sensitivity.masks])
+    by_mask = json.dumps([sensitivity.extensions(*entry) for entry in sensitivity.seeding])
     choices = F.from_json(F.lit(by_mask), "array<array<array<int>>>")[F.col("mask")]
     tokens = F.transform("places", lambda place: F.col(context)[place])
     placed = seeds.withColumn("places", F.explode(choices))
@@ -204,7 +247,7 @@ def _best_window(sensitivity: Sensitivity) -> Column:
     """The most equal tokens that the two contexts have in any one window that holds the seed."""
     size, window = len(sensitivity.context), sensitivity.window
     equal = [f"int(context[{place}] = item_context[{place}])" for place in range(size)]
-    seed_end = F.lit([len(mask) - sensitivity.context.start for mask in sensitivity.masks])
+    seed_end = F.lit([len(mask) - sensitivity.context.start for mask, _ in sensitivity.seeding])
     windows = (
         F.when(seed_end[F.col("mask")] <= end, F.expr(" + ".join(equal[end - window : end])))
         for end in range(window, size + 1)
@@ -249,6 +292,7 @@ def _tokens(texts: pa.Array) -> tuple[Parts, np.ndarray]:
 
 def _seeds(
     sensitivity: Sensitivity,
+    masks: Iterable[int],
     filler: int,
     possible: Callable[[np.ndarray], np.ndarray] | None,
     batches: Batches,
@@ -256,9 +300,14 @@ def _seeds(
     """The seeds of each ``text`` with their contexts, beside the first column of its row."""
     for rows in text_slices(batches, "text"):
         tokens, hashes = _tokens(rows["text"])
-        for number, mask in enumerate(sensitivity.masks):
+        for number in masks:
+            mask, sizes = sensitivity.seeding[number]
             seeds = _masked_hashes(hashes, mask, number)
-            starts = possible(seeds) if possible else np.arange(len(seeds))
+            if possible:
+                starts = possible(seeds)
+            else:
+                is_served = (tokens.counts >= sizes.start) & (tokens.counts < sizes.stop)
+                starts = np.flatnonzero(is_served[tokens.owner[: len(seeds)]])
             for first in range(0, len(starts), _SEEDS_AT_ONCE):
                 start = starts[first : first + _SEEDS_AT_ONCE]
                 start = start[tokens.owner[start] == tokens.owner[start + len(mask) - 1]]
