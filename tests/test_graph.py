@@ -17,6 +17,7 @@ from triloom.graph.storage import delete_nodes, reload_graph, stored_graph
 from triloom.graph.traversal import distances, reachable, shortest_path
 from triloom.plans.movies import connections, credits
 from triloom.plans.movies.model import DISTANT_ACTOR, HUB_ACTOR, movie_graph
+from triloom.session import configured
 from triloom.sources.tables import SCHEMAS
 
 NODE = "node_id"
@@ -172,6 +173,12 @@ def test_page_rank_is_within_its_tolerance(islands, table, at_scale):
     assert_are_ranks(page_rank(islands.on_spark(table)), islands)
 
 
+def test_a_large_hub_keeps_all_its_edges_in_a_session_of_many_partitions(spark, table, at_scale):
+    star = PlainGraph(list(range(301)), {leaf: (0, leaf) for leaf in range(1, 301)})
+    with configured(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert_are_ranks(page_rank(star.on_spark(table)), star)
+
+
 def test_reach_estimates(islands, table, at_scale):
     assert_are_reach_estimates(reach_estimates(islands.on_spark(table), 4), islands)
 

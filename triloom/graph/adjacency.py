@@ -68,8 +68,6 @@ def adjacency(
             node_ids.withColumn("sender", F.col("node_id")),
         ]
     )
-    if hubs.weights:
-        routes = with_salt(routes, "sender", dealt=hubs.weights, spread_by="edge_id")
     key = _route_key(hubs)
     settings = {
         # Each step's result must stay partitioned like the routes, or it would be shuffled again.
@@ -78,9 +76,12 @@ def adjacency(
         # Like steps then share one generated class, which the JVM has to warm up only once.
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    arranged = routes.repartition(tasks, *key).sortWithinPartitions(*key)
-    with configured(edges.sparkSession, settings), cached(arranged) as held:
-        yield Adjacency(held, hubs)
+    with configured(edges.sparkSession, settings):
+        # A hub's number of salts depends on the settings, and must be the same here as in ``send``.
+        if hubs.weights:
+            routes = with_salt(routes, "sender", dealt=hubs.weights, spread_by="edge_id")
+        with cached(routes.repartition(tasks, *key).sortWithinPartitions(*key)) as held:
+            yield Adjacency(held, hubs)
 
 
 def adjacency_of(
