@@ -14,7 +14,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     """After the block, the counter holds the rows that tasks ``read`` and that they ``shuffled``.
 
     ``made`` is the most rows that any one step of a plan put out. A stream's rows read are also
-    counted under the number of their batch.
+    counted under the number of their batch. ``bytes`` is the size of the shuffled rows.
     """
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     flush, counts = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty, Counter()
@@ -30,6 +30,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
                 read = metrics["Input Metrics"]["Records Read"]
                 counts.update({"read": read, batch: read})
                 counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                counts["bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 for metric in event["Task Info"]["Accumulables"]:
                     if metric.get("Name") == "number of output rows":
                         by_step[metric["ID"]] += int(metric["Update"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.measuring import rows_moved
 from triloom.graph import traversal
+from triloom.graph.adjacency import adjacency_of
 from triloom.graph.measures import connected_components, page_rank, reach_estimates
 from triloom.graph.model import PropertyGraph
 from triloom.graph.storage import delete_nodes, reload_graph, stored_graph
@@ -183,6 +184,22 @@ def test_reach_estimates(islands, table, at_scale):
     assert_are_reach_estimates(reach_estimates(islands.on_spark(table), 4), islands)
 
 
+def test_reach_estimates_equal_those_of_plain_sketches_and_shuffle_far_less(spark, table):
+    chance, nodes = random.Random(3), list(range(20_000))
+    edges = {edge: tuple(chance.sample(nodes, 2)) for edge in range(50_000)}
+    graph = PlainGraph(nodes, edges).on_spark(table)
+    with rows_moved(spark) as plain, adjacency_of(graph) as neighbours:
+        nearest = F.hll_sketch_agg(F.xxhash64("neighbour"), 10).alias("sketch")
+        sketches, merged = neighbours.around_each_node(nearest), F.hll_union_agg("sketch")
+        for _ in range(3):
+            sketches = neighbours.send(sketches).groupBy(NODE).agg(merged.alias("sketch"))
+        estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+        expected = sketches.select(NODE, estimate).collect()
+    with rows_moved(spark) as packed:
+        assert_same_rows(reach_estimates(graph, 4), expected)
+    assert packed["bytes"] < 0.8 * plain["bytes"]
+
+
 def test_reach_estimates_do_not_depend_on_partitioning(spark, medium_data, request):
     first = connections.approx_reach_sizes(spark, medium_data).collect()
     request.getfixturevalue("at_scale")

@@ -6,6 +6,7 @@ import pytest
 
 from triloom.catalog import all_queries
 from triloom.graph.adjacency import adjacency_of
+from triloom.operators.sizing import estimated_bytes, task_count
 from triloom.operators.user_logic import map_rows
 from triloom.plans.movies.model import movie_graph
 from triloom.scratch import cached, materialize, shared_folder
@@ -56,6 +57,13 @@ def test_a_graph_step_is_one_shuffle_and_leaves_the_edges_in_place(spark, small_
     assert shuffles == 1 + 3
 
 
+def test_heavy_work_on_a_stored_table_gets_tasks_in_proportion(spark):
+    stored = materialize(spark.range(100)).where("id > 0")
+    weight = 2**30 // estimated_bytes(stored) + 1
+    assert [task_count(stored, times * weight) for times in (1, 6)] == [16, 96]
+    assert task_count(stored.join(stored, "id"), weight) <= 4
+
+
 def test_a_cache_is_filled_once_before_its_first_use(spark):
     reads = spark.sparkContext.accumulator(0)
     rows = map_rows(spark.range(10), lambda row: reads.add(1) or row, "id bigint")

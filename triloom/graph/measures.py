@@ -8,8 +8,14 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triloom.graph.adjacency import Adjacency, adjacency, adjacency_of, simple_edges
+from triloom.graph.adjacency import Adjacency, adjacency, adjacency_of, is_own, simple_edges
 from triloom.graph.model import ENDS, PropertyGraph
+from triloom.operators.packed_sketches import (
+    holds_one_value,
+    merge_sketches,
+    sketch_estimate,
+    sketch_of_one,
+)
 from triloom.operators.sizing import task_count
 from triloom.operators.skew import HotKeys, lookup_join
 from triloom.scratch import LoopState, materialize, materialize_measuring
@@ -18,10 +24,8 @@ from triloom.scratch import LoopState, materialize, materialize_measuring
 _CONTRACTION_RADIUS = 4
 # The most steps that run as one plan before the nodes' values are stored.
 _STEPS_PER_PLAN = 10
-# 2^10 registers give a standard error of 3.3%.
-_REACH_PRECISION = 10
-# A sketch has a byte for each register, and a stored edge takes about eight.
-_SKETCH_WEIGHT = 2**_REACH_PRECISION // 8
+# An edge carries two packed sketches of about 256 bytes, and is stored in about eight.
+_SKETCH_WEIGHT = 2 * 256 // 8
 
 
 def connected_components(graph: PropertyGraph) -> DataFrame:
@@ -153,15 +157,14 @@ def reach_estimates(graph: PropertyGraph, hops: int) -> DataFrame:
     """
     if hops < 1:
         raise ValueError("the reach needs at least one hop")
-    nearest = F.hll_sketch_agg(F.xxhash64("neighbour"), _REACH_PRECISION).alias("sketch")
+    itself = sketch_of_one(F.xxhash64("node_id")).alias("sketch")
+    # Once a node has heard from its neighbours, their sketches hold all that its own does.
+    is_needed = ~is_own() | holds_one_value("sketch")
     with adjacency_of(graph, weight=_SKETCH_WEIGHT) as neighbours:
-        sketches, state = neighbours.around_each_node(nearest), LoopState()
-        for hop in range(2, hops + 1):
-            merged = F.hll_union_agg("sketch").alias("sketch")
-            sketches = neighbours.send(sketches).groupBy("node_id").agg(merged)
+        sketches, state = graph.node_ids().groupBy("node_id").agg(itself), LoopState()
+        for hop in range(1, hops + 1):
+            sketches = merge_sketches(neighbours.send(sketches).where(is_needed), "node_id")
             if hop % _STEPS_PER_PLAN == 0:
                 sketches = state.store(sketches)
-        # A sketch's running estimate depends on the order of its inputs. Merging the sketch with
-        # itself discards that, and leaves an estimate from the registers alone.
-        estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-        return materialize(sketches.select("node_id", estimate.alias("reach_estimate")))
+        estimate = sketch_estimate("sketch").alias("reach_estimate")
+        return materialize(sketches.select("node_id", estimate))

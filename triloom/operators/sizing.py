@@ -7,6 +7,7 @@ from triloom.session import shuffle_partitions
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 256 * 1024
 _USUAL_BYTES_PER_TASK = 16 * 1024 * 1024
+_MOST_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,10 +28,19 @@ def is_broadcast_sized(rows: DataFrame) -> bool:
 
 
 def task_count(rows: DataFrame, weight: int = 1) -> int:
-    """The session's shuffle partitions, or fewer if ``weight`` times the table cannot fill them."""
-    spark = rows.sparkSession
-    useful = weight * estimated_bytes(rows) // _USUAL_BYTES_PER_TASK
-    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, useful))
+    """The session's shuffle partitions, or fewer if ``weight`` times the table cannot fill them.
+
+    Rows of one stored table, whose size is known, get more if that many tasks would have to spill.
+    """
+    spark, size = rows.sparkSession, weight * estimated_bytes(rows)
+    useful = max(spark.sparkContext.defaultParallelism, size // _USUAL_BYTES_PER_TASK)
+    needed = size // _MOST_BYTES_PER_TASK if _reads_one_table(rows) else 0
+    return max(needed, min(shuffle_partitions(spark), useful))
+
+
+def _reads_one_table(rows: DataFrame) -> bool:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return leaves.size() == 1 and len(rows._jdf.inputFiles()) > 0
 
 
 def on_all_cores(rows: DataFrame, spread_by: str, size: int | None = None) -> DataFrame:
