@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, bag, duck
+from tests.measuring import rows_moved
 from triloom.operators.sketches import frequent_values
 from triloom.plans import inventory
 from triloom.plans.app_store import suggestions
@@ -17,6 +18,8 @@ from triloom.plans.college import recommendations
 from triloom.plans.college.model import imported_tables
 from triloom.plans.college.reports import class_records_export
 from triloom.plans.texts.words import approx_frequent_words
+from triloom.scratch import materialize
+from triloom.session import configured
 from triloom.sources.tables import read_table
 
 
@@ -143,6 +146,16 @@ def test_short_lists_are_filled_with_the_most_taken_classes(table, warehouse):
     checked_hits(class_rows, recommendations.recommend_classes(class_rows, warehouse))
 
 
+def test_recommendations_shuffle_few_rows_for_each_enrolment(spark, warehouse):
+    columns = "id AS row_no", "string(id div 20) AS sid", "string(pmod(hash(id), 1000)) AS cno"
+    class_rows = materialize(spark.range(20_000).selectExpr(*columns))
+    unbroadcast = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with unbroadcast, rows_moved(spark) as rows:
+        suggested = recommendations.recommend_classes(class_rows, warehouse)
+    checked_hits(class_rows, suggested)
+    assert rows["shuffled"] < 19 * 20_000
+
+
 def test_category_suggestions_beat_every_constant_despite_wordy_apps(spark, medium_data, warehouse):
     store = store_tables(spark, medium_data)
     wordy = [row.app_id for row in store["apps_categories"].dropna().sort("app_id").take(3)]

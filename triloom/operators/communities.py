@@ -1,13 +1,23 @@
 """Groups of items that lie in the same baskets, found without pairing any two items."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triloom.operators.skew import HotKeys, lookup_join
-from triloom.scratch import materialize, materialize_measuring
+from triloom.operators.sizing import task_count
+from triloom.operators.skew import SALT, HotKeys, lookup_join, reduce_per_key, with_salt
+from triloom.scratch import cached, materialize, materialize_measuring
+from triloom.session import configured
 
 PASSES = 3
 
+# About how many times larger a link's tally is in memory than the stored link.
+_TALLY_WEIGHT = 16
+
+Send = Callable[[DataFrame], DataFrame]
+
 
 def item_communities(links: DataFrame, passes: int = PASSES) -> DataFrame:
     """Each ``item`` with its ``community`` and its ``degree``, the number of its baskets.
@@ -17,30 +27,51 @@ def item_communities(links: DataFrame, passes: int = PASSES) -> DataFrame:
     exceeds what chance would give among their links. A pass costs one row for each link, however
     large a basket is. Ties go by a hash, so every run gives the same communities.
     """
-    hot = HotKeys.of(links, "basket", "item")
-    baskets = links.groupBy("basket").agg(F.count("*").alias("basket_degree"))
+    hot = {side: HotKeys.of(links, side) for side in ("basket", "item")}
+    tasks = task_count(links, _TALLY_WEIGHT)
+    baskets = links.groupBy("basket").agg(F.count("*").alias("degree"))
     items, total = materialize_measuring(
         links.groupBy("item").agg(F.count("*").alias("degree")), F.sum("degree")
     )
-    links = lookup_join(links, baskets, "basket", spread_by="item", hot=hot)
-    sizes = items.withColumnRenamed("degree", "item_degree")
-    links = materialize(lookup_join(links, sizes, "item", spread_by="basket", hot=hot))
-
-    def adopt(labels: DataFrame, giver: str, taker: str, seed: int) -> DataFrame:
-        shares = labels.groupBy("community").agg((F.sum("degree") / F.lit(total)).alias("share"))
-        offers = lookup_join(labels.drop("degree"), shares, "community", spread_by=giver)
-        degree = F.max(f"{taker}_degree")
-        surplus = F.round(F.count("*") - degree * F.max("share")).cast("bigint").alias("surplus")
-        tallies = (
-            lookup_join(links, offers, giver, spread_by=taker, hot=hot)
-            .groupBy(taker, "community")
-            .agg(surplus, degree.alias("degree"))
-        )
-        merit = F.struct("surplus", F.xxhash64(taker, "community", F.lit(seed)))
-        chosen = F.max_by("community", merit).alias("community")
-        return materialize(tallies.groupBy(taker).agg(chosen, F.max("degree").alias("degree")))
-
-    labels = items.select("item", F.xxhash64("item").alias("community"), "degree")
-    for seed in range(passes):
-        labels = adopt(adopt(labels, "item", "basket", seed), "basket", "item", seed)
+
+    def adopt(labels: DataFrame, send: Send, giver: str, taker: str, seed: int) -> DataFrame:
+        def choose(offers: DataFrame) -> DataFrame:
+            degree, share = F.max("degree"), F.max("volume") / F.lit(total)
+            surplus = F.round(F.count("*") - degree * share).cast("bigint").alias("surplus")
+            tallies = offers.groupBy(taker, "community").agg(surplus, degree.alias("degree"))
+            merit = F.struct("surplus", F.xxhash64(taker, "community", F.lit(seed)))
+            chosen = F.max_by("community", merit).alias("community")
+            return tallies.groupBy(taker).agg(chosen, degree.alias("degree"))
+
+        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+        offered = lookup_join(labels.drop("degree"), volumes, "community", spread_by=giver)
+        received = send(offered).select(taker, "degree", "community", "volume")
+        return materialize(reduce_per_key(received, taker, choose, hot[taker], tasks))
+
+    sized = lookup_join(links, baskets, "basket", spread_by="item", hot=hot["basket"])
+    with _held_by(sized, "item", "basket", hot["item"], tasks) as to_baskets:
+        back = to_baskets(items.toDF("item", "size")).selectExpr("basket", "item", "size AS degree")
+        with _held_by(back, "basket", "item", hot["basket"], tasks) as to_items:
+            labels = items.select("item", F.xxhash64("item").alias("community"), "degree")
+            for seed in range(passes):
+                labels = adopt(labels, to_baskets, "item", "basket", seed)
+                labels = adopt(labels, to_items, "basket", "item", seed)
     return labels
+
+
+@contextmanager
+def _held_by(links: DataFrame, giver: str, taker: str, hot: HotKeys, tasks: int) -> Iterator[Send]:
+    """Cache the links by ``giver``, so that joining values to them shuffles only the values."""
+    salted = with_salt(links, giver, dealt=hot.weights, spread_by=taker) if hot.weights else links
+    key = [giver, SALT] if hot.weights else [giver]
+    arranged = salted.repartition(tasks, *key).sortWithinPartitions(*key)
+
+    def send(values: DataFrame) -> DataFrame:
+        copies = with_salt(values, giver, copied=hot.weights) if hot.weights else values
+        return arranged.join(copies.hint("merge"), key).drop(SALT)
+
+    with ExitStack() as holding:
+        # Later plans can rely on a cache's partitioning only if it is not planned adaptively.
+        with configured(links.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            holding.enter_context(cached(arranged))
+        yield send

@@ -9,7 +9,7 @@ other rows join as usual, and without hot keys the plan is a plain join.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -151,6 +151,21 @@ def pair_join(
     return left.join(right, [*keys, SALT]).drop(SALT)
 
 
+def reduce_per_key(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], hot: HotKeys, tasks: int
+) -> DataFrame:
+    """Run ``reduce``, a chain of groupings that all include ``key``, behind a single shuffle.
+
+    Each of the ``tasks`` then holds the groups of its own keys only. The rows of hot keys are not
+    brought together first: there each grouping shuffles for itself, after a partial aggregation.
+    """
+    if not hot.weights:
+        return reduce(rows.repartition(tasks, key))
+    is_hot = _fingerprint(key).isin(sorted(hot.weights))
+    usual = reduce(rows.where(~is_hot).repartition(tasks, key))
+    return usual.unionByName(reduce(rows.where(is_hot)))
+
+
 def _salt_limit(rows: DataFrame) -> int:
     return max(_MIN_SALT_LIMIT, shuffle_partitions(rows.sparkSession))
 

@@ -15,7 +15,8 @@ from triloom.catalog import query
 from triloom.operators.communities import item_communities
 from triloom.operators.ordering import ranked, top_per_group
 from triloom.operators.rows import union_all
-from triloom.operators.skew import HotKeys, lookup_join
+from triloom.operators.sizing import task_count
+from triloom.operators.skew import HotKeys, lookup_join, reduce_per_key
 from triloom.plans.college import model
 from triloom.scratch import materialize, materialize_measuring
 from triloom.session import concurrently
@@ -27,6 +28,11 @@ MIN_CLASSES_TO_WITHHOLD = 3
 
 # A group counts by the square of the student's classes in it, and general taste like four of them.
 _GENERAL_WEIGHT = 4**2
+# The most classes of a list that travel to a student in one row.
+_CLASSES_PER_ROW = 256
+# About how many times larger than the stored enrolments their pairs and candidates are in memory.
+_PAIR_WEIGHT = 16
+_CANDIDATE_WEIGHT = 48
 
 
 @dataclass(frozen=True)
@@ -58,8 +64,10 @@ class ClassRecommender:
         """The best classes that each student has not taken, with ``position`` and ``score``.
 
         Scores fall along every list. So the best five are among the first five untaken classes of
-        the lists that the student has a class on, and no other class needs a score.
+        the lists that the student has a class on, and no other class needs a score. Students who
+        have equally many classes on a list get the same offer from it, which is made only once.
         """
+        spread = HotKeys.of(enrolments, "sid"), task_count(enrolments, _CANDIDATE_WEIGHT)
         enrolments, hot = enrolments.select("sid", "cno"), HotKeys.of(enrolments, "cno")
         heads, total = materialize_measuring(
             self.lists.groupBy("community").agg(
@@ -74,47 +82,70 @@ class ClassRecommender:
         # Within a struct, the null that stands for the list of all classes joins like any value.
         key = F.struct("community").alias("list")
         tastes = materialize(union_all([own, enrolments]).groupBy("sid", key).count())
-        tastes = lookup_join(tastes, heads.select(key, "*"), "list", spread_by="sid")
+        kinds = tastes.select("list", "count").distinct()
+        kinds = kinds.join(heads.select(key, "*"), "list")
 
         liking = F.when(F.isnotnull("community"), F.pow("count", 2) / F.col("enrolments"))
         weight = (F.zeroifnull(liking) + _GENERAL_WEIGHT / (total or 1)).alias("weight")
         depth = F.least(F.col("count") + SUGGESTIONS, "classes")
         rank = F.explode(F.sequence("first", F.col("first") + depth - 1)).alias("rank")
-        wanted = materialize(tastes.select("sid", weight, rank))
-        scored = lookup_join(wanted, self.lists, "rank", spread_by="sid")
-        scored = scored.selectExpr("sid", "cno", "weight * takers AS score")
-        untaken = (
-            union_all([scored, enrolments])
-            .groupBy("sid", "cno")
-            .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
-            .where("is_new")
+        offers = materialize(
+            kinds.select("list", "count", "first", weight, rank)
+            .join(self.lists, "rank")
+            .groupBy("list", "count", "weight", F.expr(f"(rank - first) div {_CLASSES_PER_ROW}"))
+            .agg(F.collect_list(F.struct("cno", "takers")).alias("offer"))
+            .select("list", "count", "weight", "offer.cno", "offer.takers")
         )
-        best = top_per_group(untaken, "sid", SUGGESTIONS, F.desc("score"), "cno")
-        return best.select("sid", "position", "cno", "score")
+        offered = lookup_join(tastes, offers, ["list", "count"], spread_by="sid")
+        choices = union_all([offered.drop("list", "count"), enrolments.toDF("sid", "taken")])
+        return reduce_per_key(choices, "sid", _best_untaken, *spread)
 
     def most_taken_hits(self, enrolments: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The students whose one ``wanted`` class is among the most-taken five that they lack."""
+        """The students whose one ``wanted`` class is among the most-taken five that they lack.
+
+        No student passes over more classes than the keenest one takes, so lower ranks cannot hit.
+        """
         hot = HotKeys.of(enrolments, "sid", "cno")
-        ranks = self.lists.where(F.isnull("community")).select("cno", "rank")
+        (most,) = enrolments.groupBy("sid").count().agg(F.zeroifnull(F.max("count"))).first()
+        within_reach = F.isnull("community") & (F.col("rank") <= most + SUGGESTIONS)
+        ranks = materialize(self.lists.where(within_reach).select("cno", "rank"))
         goals = lookup_join(wanted, ranks, "cno", spread_by="sid", hot=hot)
         goals = goals.select("sid", F.col("rank").alias("goal"))
-        own = lookup_join(enrolments, ranks, "cno", spread_by="sid", hot=hot)
+        own = lookup_join(enrolments, ranks, "cno", "left", spread_by="sid", hot=hot)
+        own = own.select("sid", "rank").distinct()
         return (
-            lookup_join(own, goals, "sid", spread_by="cno", hot=hot)
+            lookup_join(own, goals, "sid", spread_by="rank", hot=hot)
             .groupBy("sid", "goal")
             .agg(F.count_if(F.col("rank") < F.col("goal")).alias("passed_over"))
             .where(F.col("goal") - F.col("passed_over") <= SUGGESTIONS)
         )
 
 
+def _best_untaken(choices: DataFrame) -> DataFrame:
+    """Each student's best classes, from rows that hold an offer or a class that is ``taken``."""
+    offer = F.inline_outer(F.arrays_zip("cno", "takers"))
+    entries = choices.select("sid", "weight", "taken", offer)
+    untaken = (
+        entries.selectExpr("sid", "coalesce(cno, taken) AS cno", "weight * takers AS score")
+        .groupBy("sid", "cno")
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
+    )
+    best = top_per_group(untaken, "sid", SUGGESTIONS, F.desc("score"), "cno")
+    return best.select("sid", "position", "cno", "score")
+
+
 def withhold_latest(class_rows: DataFrame) -> DataFrame:
     """The distinct enrolments. Of a student with at least three, the latest is ``withheld``."""
     rows = model.of_people(class_rows, "sid").where(F.col("cno").isNotNull())
-    pairs = rows.groupBy("sid", "cno").agg(F.max("row_no").alias("row_no"))
+    rows, hot = rows.select("sid", "cno", "row_no"), HotKeys.of(rows, "sid")
+
+    def latest_rows(some: DataFrame) -> DataFrame:
+        return some.groupBy("sid", "cno").agg(F.max("row_no").alias("row_no"))
+
+    pairs = reduce_per_key(rows, "sid", latest_rows, hot, task_count(rows, _PAIR_WEIGHT))
     latest = F.when(F.count("*") >= MIN_CLASSES_TO_WITHHOLD, F.max("row_no")).alias("latest")
-    marked = lookup_join(
-        pairs, pairs.groupBy("sid").agg(latest), "sid", spread_by="cno", hot=HotKeys.of(rows, "sid")
-    )
+    marked = lookup_join(pairs, pairs.groupBy("sid").agg(latest), "sid", spread_by="cno", hot=hot)
     withheld = F.col("row_no").eqNullSafe(F.col("latest")).alias("withheld")
     return marked.select("sid", "cno", withheld)
 
