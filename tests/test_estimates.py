@@ -207,3 +207,16 @@ def test_words_that_are_spread_over_many_categories_still_count(spark, warehouse
     }
     suggestions.suggest_categories(store, warehouse)
     assert only_report(warehouse)["accuracy"] >= 0.9
+
+
+def test_the_tallies_of_an_app_stay_in_one_task(spark):
+    apps = spark.range(500).selectExpr("string(id) AS app_id")
+    words = spark.range(8).selectExpr("string(id) AS term")
+    sizes = spark.range(100).selectExpr("string(id) AS category_id", "5L AS apps")
+    cues = words.crossJoin(sizes).selectExpr("term", "category_id", "bigint(category_id) AS votes")
+    learned = suggestions.CategoryModel(materialize(cues), materialize(sizes))
+    terms = materialize(apps.crossJoin(words).repartition(4, "app_id", "term"))
+    with rows_moved(spark) as rows:
+        suggested = learned.suggest(apps, terms).collect()
+    assert [row.category_id for row in suggested] == ["99"] * 500
+    assert rows["shuffled"] < 2 * 500 * 8

@@ -16,11 +16,13 @@ from triloom.catalog import query
 from triloom.operators.keys import Tables
 from triloom.operators.ordering import top_per_group
 from triloom.operators.rows import union_all
-from triloom.operators.skew import HotKeys, lookup_join, pair_join
+from triloom.operators.sizing import is_broadcast_sized, task_count
+from triloom.operators.skew import HotKeys, lookup_join, pair_join, reduce_per_key
 from triloom.plans.app_store import model
 from triloom.scratch import materialize, materialize_measuring
 from triloom.session import concurrently
 from triloom.sinks.warehouse import Replace, Warehouse
+from triloom.sources.literals import literal_table
 
 # One labelled app in this many is held out, chosen by the hash of its id.
 HOLD_OUT_ONE_IN = 5
@@ -31,6 +33,11 @@ _VOTES_PER_NAT = 1_000
 _WEIGHT_PER_APP = 1_000_000
 # The weight of imagined further uses of each word by apps in general.
 _SMOOTHING = _WEIGHT_PER_APP
+# No word is empty, so this term can stand for what all apps have in common.
+_ANY_APP = ""
+# About how many times larger in memory terms are than stored texts, and tallies than stored terms.
+_TERM_WEIGHT = 64
+_TALLY_WEIGHT = 32
 
 
 @dataclass(frozen=True)
@@ -69,22 +76,32 @@ class CategoryModel:
         """Add each app's best ``category_id``, and as ``confidence`` its odds against the next.
 
         A larger category has a head start, and the largest two are candidates even without a cue.
+        An app's votes are counted in one task, or every task would keep tallies for all apps.
         """
-        cued = lookup_join(terms, self.cues, "term", spread_by="app_id")
-        standing = [
-            apps.select("app_id", F.lit(largest.category_id).alias("category_id"))
-            for largest in self.sizes.orderBy(F.desc("apps"), "category_id").take(2)
-        ]
-        tallies = (
-            union_all([cued, *standing])
-            .groupBy("app_id", "category_id")
-            .agg(F.zeroifnull(F.sum("votes")).alias("votes"))
-        )
+        largest = self.sizes.orderBy(F.desc("apps"), "category_id").select("category_id")
+        standing = literal_table(apps.sparkSession, largest.take(2), largest.schema.toDDL())
+        any_app = F.lit(_ANY_APP).alias("term")
+        cues = union_all([self.cues, standing.select(any_app, "category_id")])
+        words = union_all([terms, apps.select("app_id", any_app)])
+
+        def cued(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, cues, "term", spread_by="app_id").drop("term")
+
+        spread = HotKeys.of(terms, "app_id"), task_count(terms, _TALLY_WEIGHT)
+        if is_broadcast_sized(cues):
+            best = reduce_per_key(words, "app_id", lambda rows: self._winners(cued(rows)), *spread)
+        else:
+            best = reduce_per_key(cued(words), "app_id", self._winners, *spread)
+        return apps.join(best, "app_id", "left")
+
+    def _winners(self, cued: DataFrame) -> DataFrame:
+        votes = F.zeroifnull(F.sum("votes")).alias("votes")
+        tallies = cued.groupBy("app_id", "category_id").agg(votes)
         score = (F.col("votes") + _as_votes(F.col("apps"))).alias("score")
         scored = lookup_join(tallies, self.sizes, "category_id", spread_by="app_id")
         scored = scored.select("app_id", "category_id", score)
         lead = (F.max("score") - F.min("score")) / _VOTES_PER_NAT
-        winners = (
+        return (
             top_per_group(scored, "app_id", 2, F.desc("score"), "category_id")
             .groupBy("app_id")
             .agg(
@@ -92,7 +109,6 @@ class CategoryModel:
                 (1 / (1 + F.exp(-lead))).alias("confidence"),
             )
         )
-        return apps.join(winners, "app_id", "left")
 
 
 def _as_votes(factor: Column) -> Column:
@@ -107,7 +123,10 @@ def app_terms(key_benefits: DataFrame) -> DataFrame:
     """Each distinct lower-case ``term`` in the benefits of each ``app_id``."""
     text = F.lower(F.concat_ws(" ", "title", "description"))
     term = F.explode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("term")
-    return _worded(key_benefits).select("app_id", term).distinct()
+    # A task holds the words of all its texts, so it must get fewer texts than a scan gives it.
+    texts = _worded(key_benefits).select("app_id", "title", "description")
+    dealt = texts.repartition(task_count(texts, _TERM_WEIGHT), *texts.columns)
+    return dealt.select("app_id", term).distinct()
 
 
 def described_apps(store: Tables) -> DataFrame:
