@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_same_rows
 from tests.llm.odd_texts import ODD_ROWS, prose
 from triloom.llm.corpus import read_corpus_table
+from triloom.llm.pii import spans as span_features
 from triloom.llm.pii.detector import PiiDetector, bootstrap_examples
 from triloom.llm.pii.patterns import PROVEN_KINDS, proven_spans
 from triloom.llm.pii.semi_crf import FEATURE_BITS, Segment, SemiCrf
@@ -151,6 +152,19 @@ def test_no_passage_with_an_entity_is_ruled_out(seed):
     assert set() < with_entity <= kept < set(range(len(batch)))
 
 
+def test_hopeless_spans_are_not_described_in_full(monkeypatch):
+    model = SemiCrf(np.full((2**FEATURE_BITS, 3), -1.0), np.zeros((3, 3)))
+    passage, feature, hashed = Passage.whole("so it goes, " * 500), span_features._feature, []
+
+    def counted(number: int, *parts: np.ndarray) -> np.ndarray:
+        hashed.append(parts[0].size)
+        return feature(number, *parts)
+
+    monkeypatch.setattr(span_features, "_feature", counted)
+    assert not may_hold_entity([passage], model).any()
+    assert sum(hashed) < 4 * span_features.LONGEST_ENTITY * len(passage.pieces)
+
+
 def test_redaction_covers_whole_texts_and_leaves_other_rows_alone(detector, corpus, at_scale):
     filler, entry = prose(5, 20_000), "item 7 call (212) 555-0188 or "
     rows = [

@@ -89,19 +89,23 @@ class SemiCrf:
                     yield Segment(passage, start, length, label)
                 start += length
 
-    def may_win(self, length: int, allowed: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+    def may_win(self, length: int, features: list[np.ndarray]) -> np.ndarray:
         """Which spans of one length could score more as an entity than as tokens outside.
 
-        If no span of a passage can, its best segmentation has no entity. Most spans fail even with
-        the best label's weight for each feature, and only the others are scored label by label.
+        If no span of a passage can, its best segmentation has no entity.
         """
-        best_weights, bonus = self._bounds
-        outside = length * self.transitions[OUTSIDE, OUTSIDE] - _SLACK
-        hopeful = allowed & (sum(map(best_weights.take, features)) > outside - bonus.max())
-        starts = np.flatnonzero(hopeful)
-        scores = sum(self.weights.take(feature[starts], axis=0) for feature in features)
-        hopeful[starts] = (scores > outside - bonus).any(axis=1)
-        return hopeful
+        scores = sum(self.weights.take(feature, axis=0) for feature in features)
+        return (scores > self.bars(length)).any(axis=1)
+
+    def bars(self, length: int) -> np.ndarray:
+        """The score, by label, that a span of this length must exceed to have a chance."""
+        _, bonus = self._bounds
+        return length * self.transitions[OUTSIDE, OUTSIDE] - _SLACK - bonus
+
+    def ceiling(self, features: list[np.ndarray]) -> np.ndarray:
+        """The most that these features add to each span's score, whatever its label."""
+        best_weights, _ = self._bounds
+        return sum(map(best_weights.take, features))
 
     @cached_property
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,9 @@ import string
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property
 from itertools import accumulate, chain
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -21,6 +22,10 @@ _MARGIN_TOKENS = 2 * LONGEST_ENTITY
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GLUED, _SPACED, _NEW_LINE = range(3)
 _TRAITS = 9
+_REMEMBERED_PIECES = 2**18
+_ZERO = np.zeros(1, np.uint64)
+_MOST_GAPS = 6
+_MOST_WIDTH = 12
 
 
 @dataclass(frozen=True)
@@ -66,54 +71,128 @@ def candidates(batch: Sequence[Passage]) -> Candidates:
     table = np.zeros((len(described), sizes.max(), len(batch)), np.uint64)
     table[:, place, passage] = described
     allowed, features = [], []
-    for marked, hashes in _spans(table):
-        allowed.append(marked)
-        features.append(np.column_stack([feature[marked] for feature in hashes]))
+    for spans in _spans(_padded(table)):
+        allowed.append(spans.allowed)
+        features.append(np.column_stack(spans.features(spans.allowed)))
     return Candidates(np.array(allowed), np.concatenate(features))
 
 
 def may_hold_entity(batch: Sequence[Passage], model: SemiCrf) -> np.ndarray:
-    """False for each passage in which the model's weights prove that decoding finds nothing."""
+    """False for each passage in which the model's weights prove that decoding finds nothing.
+
+    Most spans have no digit, and fail even with the best label's weight for each feature. Eight of
+    their twelve features depend on one end alone, and are weighed once for all lengths. Only the
+    other spans are described in full and scored label by label.
+    """
     table, sizes = _describe(batch)
-    hopeful = [model.may_win(length, *spans) for length, spans in enumerate(_spans(table), 1)]
-    return np.logical_or.reduceat(np.any(hopeful, axis=0), bounds_of(sizes)[:-1])
+    tokens, hopeful = _padded(table), np.zeros(table.shape[1], bool)
+    cue, gap, word, kind, shape, *_ = tokens
+    first = slice(1, len(hopeful) + 1)
+    openings = _openings(kind[: len(hopeful)], gap[first], kind[first], cue[first])
+    plain = [_feature(2, _ZERO, _ZERO), _feature(6, cue, _ZERO), _feature(10, shape, _ZERO)]
+    by_first = model.ceiling(openings) + model.ceiling(plain)[first]
+    by_last = model.ceiling([_feature(11, word[:-1], _ZERO), _ending(kind[:-1], gap[1:], kind[1:])])
+    for spans in _spans(tokens):
+        last = slice(spans.length, spans.length + len(hopeful))
+        ceiling = by_first + by_last[last] + model.ceiling(spans.inner_features_without_digits())
+        is_in_doubt = (ceiling > model.bars(spans.length).min()) | (spans.n_digits > 0)
+        starts = np.flatnonzero(spans.allowed & is_in_doubt)
+        if len(starts):
+            hopeful[starts] |= model.may_win(spans.length, spans.features(starts))
+    return np.logical_or.reduceat(hopeful, bounds_of(sizes)[:-1])
+
+
+class _Spans(NamedTuple):
+    """The spans of one ``length`` among padded ``tokens``. The other arrays go by first token."""
+
+    tokens: np.ndarray
+    length: int
+    allowed: np.ndarray
+    shapes: np.ndarray
+    kinds: np.ndarray
+    n_digits: np.ndarray
+    n_chars: np.ndarray
+    n_gaps: np.ndarray
+    marks: np.ndarray
+
+    def features(self, at: np.ndarray) -> list[np.ndarray]:
+        """Every feature of the allowed spans that a mask or some indices pick."""
+
+        def token(trait: np.ndarray, place: int) -> np.ndarray:
+            return trait[place : place + len(self.allowed)][at]
+
+        cue, gap, word, kind, shape, *_ = self.tokens
+        n_digits, n_chars, n_gaps = self.n_digits[at], self.n_chars[at], self.n_gaps[at]
+        digit_share, last = 4 * n_digits // n_chars + (n_digits > 0), self.length
+        return [
+            _feature(0, self.shapes[at]),
+            _feature(1, self.kinds[at]),
+            _feature(2, np.minimum(n_digits, 24), digit_share),
+            _feature(3, _width(n_chars), n_gaps, digit_share),
+            _feature(4, self.marks[at], n_gaps),
+            _feature(6, token(cue, 1), digit_share),
+            _feature(10, token(shape, 1), digit_share),
+            _feature(11, token(word, last), digit_share),
+            *_openings(token(kind, 0), token(gap, 1), token(kind, 1), token(cue, 1)),
+            _ending(token(kind, last), token(gap, last + 1), token(kind, last + 1)),
+        ]
+
+    def inner_features_without_digits(self) -> list[np.ndarray]:
+        """Of all spans, the features that neither end decides alone, as if none had a digit."""
+        extent = _width(self.n_chars) * (_MOST_GAPS + 1) + self.n_gaps
+        return [
+            _feature(0, self.shapes),
+            _feature(1, self.kinds),
+            _plain_extents().take(extent.view(np.int64)),
+            _feature(4, self.marks, self.n_gaps),
+        ]
 
 
-def _spans(table: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each length in turn, the tokens that start a candidate, and each feature by start."""
+def _padded(table: np.ndarray) -> np.ndarray:
+    """The tokens, with an empty one before them and enough for the longest span after them."""
     size = table.shape[1]
     padded = np.zeros((len(table), 1 + size + LONGEST_ENTITY, *table.shape[2:]), np.uint64)
     padded[:, 1 : 1 + size] = table
-    cue, gap, word, kind, shape, digits, chars, marks, opens, closes = padded
-
-    before, first = slice(0, size), slice(1, size + 1)
-    shapes = kinds = n_digits = n_chars = n_gaps = all_marks = np.zeros_like(gap[first])
-    is_open = opens[first] == 1
-    openings = [
-        _feature(5, cue[first]),
-        _feature(7, kind[before], gap[first]),
-        _feature(8, kind[before], gap[first], kind[first]),
-    ]
-    endings = _feature(9, kind[:-1], gap[1:], kind[1:])
+    return padded
+
+
+def _spans(tokens: np.ndarray) -> Iterator[_Spans]:
+    """The spans of each length in turn."""
+    _, gap, _, kind, shape, digits, chars, marks, opens, closes = tokens
+    size = len(gap) - 1 - LONGEST_ENTITY
+    shapes = kinds = n_digits = n_chars = n_gaps = all_marks = inner_gap = np.zeros_like(gap[:size])
+    is_open, may_close = opens[1 : size + 1] == 1, closes == 1
+    goes_on = (gap != _NEW_LINE) & (chars > 0)
     for length in range(1, LONGEST_ENTITY + 1):
         last = slice(length, size + length)
-        inner_gap = gap[last] * (length > 1)
+        if length > 1:
+            inner_gap, is_open = gap[last], is_open & goes_on[last]
         shapes, kinds = _mix(shapes, inner_gap, shape[last]), _mix(kinds, inner_gap, kind[last])
         n_digits, n_chars = n_digits + digits[last], n_chars + chars[last]
-        n_gaps, all_marks = np.minimum(n_gaps + inner_gap, 6), all_marks | marks[last]
-        digit_share = 4 * n_digits // np.maximum(n_chars, 1) + (n_digits > 0)
-        is_open = is_open & (inner_gap != _NEW_LINE) & (chars[last] > 0)
-        features = [
-            _feature(0, shapes),
-            _feature(1, kinds),
-            _feature(2, np.minimum(n_digits, 24), digit_share),
-            _feature(3, np.minimum(n_chars // 4, 12), n_gaps, digit_share),
-            _feature(4, all_marks, n_gaps),
-            _feature(6, cue[first], digit_share),
-            _feature(10, shape[first], digit_share),
-            _feature(11, word[last], digit_share),
-        ]
-        yield is_open & (closes[last] == 1), [*features, *openings, endings[last]]
+        n_gaps, all_marks = np.minimum(n_gaps + inner_gap, _MOST_GAPS), all_marks | marks[last]
+        allowed = is_open & may_close[last]
+        yield _Spans(tokens, length, allowed, shapes, kinds, n_digits, n_chars, n_gaps, all_marks)
+
+
+def _openings(
+    kind_before: np.ndarray, gap: np.ndarray, kind: np.ndarray, cue: np.ndarray
+) -> list[np.ndarray]:
+    return [_feature(5, cue), _feature(7, kind_before, gap), _feature(8, kind_before, gap, kind)]
+
+
+def _ending(kind: np.ndarray, gap_after: np.ndarray, kind_after: np.ndarray) -> np.ndarray:
+    return _feature(9, kind, gap_after, kind_after)
+
+
+def _width(n_chars: np.ndarray) -> np.ndarray:
+    return np.minimum(n_chars >> 2, _MOST_WIDTH)
+
+
+@cache
+def _plain_extents() -> np.ndarray:
+    """The feature of each width and number of gaps, for a span without digits."""
+    extents = np.indices((_MOST_WIDTH + 1, _MOST_GAPS + 1), np.uint64)
+    return _feature(3, *extents, _ZERO).ravel()
 
 
 def _feature(number: int, *parts: np.ndarray) -> np.ndarray:
@@ -137,7 +216,8 @@ def _describe(batch: Sequence[Passage]) -> tuple[np.ndarray, np.ndarray]:
     """
     runs = [[*(" " + p.lstrip() for p in one.pieces[:1]), *one.pieces[1:], ""] for one in batch]
     pieces = list(chain.from_iterable(runs))
-    traits = np.frombuffer(b"".join(map(_packed, pieces)), np.uint64).reshape(-1, _TRAITS).T
+    packed = b"".join(map(_known_pieces().__getitem__, pieces))
+    traits = np.frombuffer(packed, np.uint64).reshape(-1, _TRAITS).T
     _, word, _, _, _, chars, _, _, is_word = traits
 
     # The end of a passage counts as an empty word, so no cue reaches into the next one.
@@ -150,7 +230,21 @@ def _describe(batch: Sequence[Passage]) -> tuple[np.ndarray, np.ndarray]:
     return np.vstack([cue, traits]), np.array([len(run) for run in runs])
 
 
-@lru_cache(maxsize=2**18)
+class _KnownPieces(dict):
+    """Packed pieces. Emptying a full dictionary is cheaper than tracking each entry's last use."""
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= _REMEMBERED_PIECES:
+            self.clear()
+        return self.setdefault(piece, _packed(piece))
+
+
+@cache
+def _known_pieces() -> _KnownPieces:
+    """One for each process, kept from task to task."""
+    return _KnownPieces()
+
+
 def _packed(piece: str) -> bytes:
     """The gap before a token and its traits, or zeros for the empty piece."""
     gap = _NEW_LINE if "\n" in piece else _SPACED if piece[:1].isspace() else _GLUED
@@ -171,5 +265,5 @@ def _traits(token: str) -> tuple[int, ...]:
         shape = f"mixed {min(len(token).bit_length(), 6)}"
     else:
         kind = shape = "small" if token.islower() else "title" if token.istitle() else "capitals"
-    hashes = (crc32(name.encode()) for name in (token.lower(), kind, shape))
+    hashes = crc32(token.lower().encode()), crc32(kind.encode()), crc32(shape.encode())
     return *hashes, digits, len(token), mark, is_word or token in "+(", is_word
