@@ -2,7 +2,10 @@
 
 import hashlib
 import re
+import string
 import time
+from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -26,6 +29,8 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"a@.-+ (_1é٣", "0.", "1.2.", "256", "0007", "@b.c", "4" + "1" * 15, "+49 30 123456"]
+# Made up for the test: unusual letters, digits and spaces, cues, and a very long word.
+ODD_PIECES = [*FRAGMENTS, *"\n\t\0\x1f\u00a0İßǅ²½中", " is", " ON", " Ann", " eBay", " so", "y" * 300]
 # Each sentence with its entity in angle brackets, and the kind of that entity.
 UNSEEN = [
     ("Reach us on <(212) 555-0188> after noon.", "telephone"),
@@ -70,6 +75,57 @@ def plain_spans(text: str) -> list[tuple]:
     ]
 
 
+def plain_candidates(text: str):
+    """The length, start and features of each candidate span, worked out one span at a time."""
+
+    def mix(first: int, *others: int) -> int:
+        mixed = first * 0x9E3779B97F4A7C15 % 2**64
+        return mix((mixed ^ mixed >> 29) + others[0] + 1, *others[1:]) if others else mixed
+
+    def kind_and_shape(token: str) -> tuple[str, str]:
+        if not token.isalnum():
+            return token, token
+        if token.isdigit():
+            return "number", f"{min(len(token), 24)} digits"
+        if any(map(str.isdigit, token)):
+            return "mixed", f"mixed {min(len(token).bit_length(), 6)}"
+        return ("small" if token.islower() else "title" if token.istitle() else "capitals",) * 2
+
+    spaces, tokens = zip(*re.findall(r"(\s*)([^\W_]+|\S)", " " + text.lstrip()), ("", ""))
+    gaps = [2 if "\n" in space else len(space[:1]) for space in spaces]
+    kinds, shapes = zip(*([crc32(x.encode()) for x in kind_and_shape(one)] for one in tokens))
+    for start, opening in enumerate(tokens[:-1]):
+        words = ["", "", *(token.lower() for token in tokens[:start] if token.isalnum())]
+        cue = crc32(" ".join(words[-2:] if words[-1] in ("is", "on") else words[-1:]).encode())
+        all_shapes = all_kinds = 0
+        for last in range(start, min(start + span_features.LONGEST_ENTITY, len(tokens) - 1)):
+            inside, inner_gaps = tokens[start : last + 1], [0, *gaps[start + 1 : last + 1]]
+            all_shapes = mix(all_shapes, inner_gaps[-1], shapes[last])
+            all_kinds = mix(all_kinds, inner_gaps[-1], kinds[last])
+            chars, n_gaps = "".join(inside), min(sum(inner_gaps), 6)
+            digits = sum(map(str.isdigit, chars))
+            share = 4 * digits // len(chars) + (digits > 0)
+            marks = sum({1 << 1 + string.punctuation.find(x) for x in inside if not x.isalnum()})
+            parts = {
+                0: [all_shapes],
+                1: [all_kinds],
+                2: [min(digits, 24), share],
+                3: [min(len(chars) // 4, 12), n_gaps, share],
+                4: [marks, n_gaps],
+                6: [cue, share],
+                10: [shapes[start], share],
+                11: [crc32(tokens[last].lower().encode()), share],
+                5: [cue],
+                7: [kinds[start - 1], gaps[start]],
+                8: [kinds[start - 1], gaps[start], kinds[start]],
+                9: [kinds[last], gaps[last + 1], kinds[last + 1]],
+            }
+            if (opening.isalnum() or opening in "+(") and inside[-1].isalnum():
+                if 2 not in inner_gaps:
+                    features = [mix(*own, n) >> 64 - FEATURE_BITS for n, own in parts.items()]
+                    yield len(inside), start, features
+
+
 def all_segmentations(scores: np.ndarray, transitions: np.ndarray, start=0, before=0):
     """The score and the entities of every way to cut one passage."""
     if start == scores.shape[1]:
@@ -165,6 +221,50 @@ def test_hopeless_spans_are_not_described_in_full(monkeypatch):
     assert sum(hashed) < 4 * span_features.LONGEST_ENTITY * len(passage.pieces)
 
 
+def test_prose_is_screened_with_few_hashes_for_each_word_and_span(monkeypatch):
+    model = SemiCrf(np.full((2**FEATURE_BITS, 3), -1.0), np.zeros((3, 3)))
+    words = ["qz" + "".join(letters) for letters in product("abcdéfgH", repeat=4)]
+    mix, mixed, checksums = span_features._mix, [], []
+    monkeypatch.setattr(span_features, "_mix", lambda *a: mixed.append(a[0].size) or mix(*a))
+    monkeypatch.setattr(span_features, "crc32", lambda data: checksums.append(data) or crc32(data))
+    assert not may_hold_entity([Passage.whole(" ".join(words))], model).any()
+    assert len(checksums) < 1.1 * len(words)
+    assert sum(mixed) < 4 * span_features.LONGEST_ENTITY * len(words)
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(ODD_PIECES), max_size=22).map("".join), min_size=1))
+def test_candidates_equal_describing_each_span_alone(texts):
+    spans = candidates([Passage.whole(text) for text in texts])
+    found = dict(zip(map(tuple, np.argwhere(spans.allowed).tolist()), spans.features.tolist()))
+    assert found == {
+        (length - 1, start, number): features
+        for number, text in enumerate(texts)
+        for length, start, features in plain_candidates(text)
+    }
+
+
+def test_screening_in_blocks_equals_scoring_every_span(monkeypatch):
+    monkeypatch.setattr(span_features, "_TOKENS_PER_BLOCK", 20)
+    monkeypatch.setattr(span_features, "_STARTS_SCORED_AT_ONCE", 3)
+    chance = np.random.default_rng(7)
+    model = SemiCrf(chance.normal(-0.4, 0.7, (2**FEATURE_BITS, 3)), np.zeros((3, 3)))
+    batch = [Passage.whole("".join(chance.choice(ODD_PIECES, n % 40))) for n in range(400)]
+    spans = candidates(batch)
+    row, _, passage = np.nonzero(spans.allowed)
+    expected = set(passage[model.may_win(row + 1, list(spans.features.T))])
+    assert set(np.flatnonzero(may_hold_entity(batch, model))) == expected
+    assert 50 < len(expected) < 350
+
+
+def test_blank_and_repeated_rows_are_each_searched(detector, corpus):
+    blank = [(1, None), (2, ""), (None, " \n ")]
+    assert_same_rows(detector.find(corpus(*blank)).select("spans"), [[[]]] * 3)
+    found = detector.find(corpus(*blank, *[(1, "We spoke with Mrs. Edda Marsh about it.")] * 2))
+    expected = [(doc_id, []) for doc_id, _ in blank] + [(1, [("name", 19, 29)])] * 2
+    assert_same_rows(found.select("doc_id", "spans"), expected)
+
+
 def test_redaction_covers_whole_texts_and_leaves_other_rows_alone(detector, corpus, at_scale):
     filler, entry = prose(5, 20_000), "item 7 call (212) 555-0188 or "
     rows = [

op8_pii: screen texts with less work for each word and span

Symptom: Finding personal data took 1,176 CPU seconds a GB, 1,014 of them in the Python workers.
Evidence: The tagging stage held 109 task seconds. In its profile, most time went to describing each new word in Python and to hashing every span five times, allowed or not.
Fix: Describe a batch's distinct words together, bound only allowed spans from one running hash, and score those still in doubt for all lengths at once. Features, model and spans are unchanged.
Effect: at 0.6 GB of input CPU 785 -> 450 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 56 -> 29 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5881 -> 3198 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 126 -> 71 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 325 -> 273 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triloom.llm.arrays import blocks
 from triloom.llm.corpus import stratum_sizes, training_sample, whole_text
 from triloom.llm.pii.examples import LONGEST_EXAMPLE, Example, invented_examples, proven_examples
 from triloom.llm.pii.patterns import IN_EVERY_MATCH, PROVEN_KINDS, Span, proven_spans
@@ -27,6 +28,7 @@ CARRIER_TEXTS = 500
 EPOCHS = 2
 _EXAMPLES_PER_STEP = 40
 _TOKENS_AT_ONCE = 8_192
+_TOKENS_SCREENED_AT_ONCE = 2**18
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _SPAN_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -138,7 +140,9 @@ def _tag(model: Callable[[], SemiCrf], kinds: tuple[str, ...], texts: pa.Array)
     """All spans of each text. Every window is scored, and decoded if an entity could win in it."""
     plain, hopeful = texts.to_pylist(), []
     windows = [(row, one) for row, text in enumerate(plain) for one in passages(text)]
-    for batch in _similar_sizes(windows):
+    sizes = np.array([len(one.pieces) for _, one in windows], np.int64)
+    for block in blocks(sizes, _TOKENS_SCREENED_AT_ONCE):
+        batch = windows[block]
         hopeful += compress(batch, may_hold_entity([one for _, one in batch], model()))
 
     learned: list[list[Span]] = [[] for _ in plain]

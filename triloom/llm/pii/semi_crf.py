@@ -64,7 +64,7 @@ class SemiCrf:
     def scores(self, spans: Candidates) -> np.ndarray:
         """The score of each segment, by [length - 1, start, passage, label]."""
         scores = np.full((*spans.allowed.shape, len(self.transitions)), _IMPOSSIBLE)
-        scores[spans.allowed] = sum(self.weights[column] for column in spans.features.T)
+        scores[spans.allowed] = sum(self.weights.take(one, axis=0) for one in spans.features.T)
         scores[..., OUTSIDE] = _IMPOSSIBLE
         scores[0, ..., OUTSIDE] = 0
         return scores
@@ -89,15 +89,15 @@ class SemiCrf:
                     yield Segment(passage, start, length, label)
                 start += length
 
-    def may_win(self, length: int, features: list[np.ndarray]) -> np.ndarray:
-        """Which spans of one length could score more as an entity than as tokens outside.
+    def may_win(self, lengths: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+        """Which spans of these lengths could score more as an entity than as tokens outside.
 
         If no span of a passage can, its best segmentation has no entity.
         """
         scores = sum(self.weights.take(feature, axis=0) for feature in features)
-        return (scores > self.bars(length)).any(axis=1)
+        return (scores > self.bars(lengths[:, None])).any(axis=1)
 
-    def bars(self, length: int) -> np.ndarray:
+    def bars(self, length: int | np.ndarray) -> np.ndarray:
         """The score, by label, that a span of this length must exceed to have a chance."""
         _, bonus = self._bounds
         return length * self.transitions[OUTSIDE, OUTSIDE] - _SLACK - bonus
@@ -107,6 +107,12 @@ class SemiCrf:
         best_weights, _ = self._bounds
         return sum(map(best_weights.take, features))
 
+    @cached_property
+    def greatest_weight(self) -> np.floating:
+        """The most that any one feature adds to a span's score."""
+        best_weights, _ = self._bounds
+        return best_weights.max()
+
     @cached_property
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
         """Each feature's best weight, and the most that transitions add to an entity, by label.

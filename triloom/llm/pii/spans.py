@@ -2,17 +2,18 @@
 
 import re
 import string
-import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import accumulate, chain
-from typing import NamedTuple
+from itertools import accumulate
+from operator import add, and_, or_
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from triloom.llm.arrays import bounds_of, expanded
+from triloom.llm.arrays import blocks, bounds_of
 from triloom.llm.pii.semi_crf import FEATURE_BITS, Candidates, SemiCrf
 
 LONGEST_ENTITY = 16
@@ -21,11 +22,11 @@ _WINDOW_TOKENS = 256
 _MARGIN_TOKENS = 2 * LONGEST_ENTITY
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GLUED, _SPACED, _NEW_LINE = range(3)
-_TRAITS = 9
-_REMEMBERED_PIECES = 2**18
 _ZERO = np.zeros(1, np.uint64)
 _MOST_GAPS = 6
 _MOST_WIDTH = 12
+_TOKENS_PER_BLOCK = 32_768
+_STARTS_SCORED_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -66,112 +67,123 @@ def candidates(batch: Sequence[Passage]) -> Candidates:
 
     It starts with a letter, digit, plus or bracket, and ends with a letter or digit.
     """
-    described, sizes = _describe(batch)
-    passage, place = expanded(sizes)
-    table = np.zeros((len(described), sizes.max(), len(batch)), np.uint64)
-    table[:, place, passage] = described
-    allowed, features = [], []
-    for spans in _spans(_padded(table)):
-        allowed.append(spans.allowed)
-        features.append(np.column_stack(spans.features(spans.allowed)))
-    return Candidates(np.array(allowed), np.concatenate(features))
+    described = _Described(batch)
+    tokens, sizes = described.tokens(slice(0, len(batch))), described.sizes
+    # A short passage is padded with its empty last token, at which no span starts.
+    starts = described.bounds[:-1] + np.minimum(np.arange(sizes.max())[:, None], sizes - 1)
+    allowed = _allowed(tokens).take(starts, axis=1)
+    return Candidates(allowed, np.column_stack(_features(tokens, starts, allowed)))
 
 
 def may_hold_entity(batch: Sequence[Passage], model: SemiCrf) -> np.ndarray:
     """False for each passage in which the model's weights prove that decoding finds nothing.
 
+    Only the spans that a cheap bound leaves in doubt are described in full and scored label by
+    label. A large batch repeats more of its words, and is worked through in small blocks.
+    """
+    described, hopeful = _Described(batch), np.zeros(len(batch), bool)
+    for block in blocks(described.sizes, _TOKENS_PER_BLOCK):
+        tokens, ends = described.tokens(block), described.sizes[block].cumsum()
+        in_doubt = _in_doubt(tokens, model)
+        doubtful = np.flatnonzero(in_doubt.any(axis=0))
+        for done in range(0, len(doubtful), _STARTS_SCORED_AT_ONCE):
+            starts = doubtful[done : done + _STARTS_SCORED_AT_ONCE]
+            wanted = in_doubt.take(starts, axis=1)
+            row, column = np.nonzero(wanted)
+            may_win = model.may_win(row + 1, _features(tokens, starts, wanted))
+            hopeful[block.start + np.searchsorted(ends, starts[column[may_win]], "right")] = True
+    return hopeful
+
+
+def _in_doubt(tokens: np.ndarray, model: SemiCrf) -> np.ndarray:
+    """The allowed spans, by [length - 1, start], that have a digit or might score enough.
+
     Most spans have no digit, and fail even with the best label's weight for each feature. Eight of
-    their twelve features depend on one end alone, and are weighed once for all lengths. Only the
-    other spans are described in full and scored label by label.
+    their twelve features depend on one end alone, and are weighed once for all lengths. Their kinds
+    equal their shapes, and their marks are weighed only where the greatest weight would be enough.
     """
-    table, sizes = _describe(batch)
-    tokens, hopeful = _padded(table), np.zeros(table.shape[1], bool)
-    cue, gap, word, kind, shape, *_ = tokens
-    first = slice(1, len(hopeful) + 1)
-    openings = _openings(kind[: len(hopeful)], gap[first], kind[first], cue[first])
+    cue, gap, word, chars, kind, shape, digits, marks, _, _ = tokens
+    allowed, size = _allowed(tokens), len(gap) - 1 - LONGEST_ENTITY
+    first = slice(1, size + 1)
+    openings = _openings(kind[:size], gap[first], kind[first], cue[first])
     plain = [_feature(2, _ZERO, _ZERO), _feature(6, cue, _ZERO), _feature(10, shape, _ZERO)]
     by_first = model.ceiling(openings) + model.ceiling(plain)[first]
     by_last = model.ceiling([_feature(11, word[:-1], _ZERO), _ending(kind[:-1], gap[1:], kind[1:])])
-    for spans in _spans(tokens):
-        last = slice(spans.length, spans.length + len(hopeful))
-        ceiling = by_first + by_last[last] + model.ceiling(spans.inner_features_without_digits())
-        is_in_doubt = (ceiling > model.bars(spans.length).min()) | (spans.n_digits > 0)
-        starts = np.flatnonzero(spans.allowed & is_in_doubt)
-        if len(starts):
-            hopeful[starts] |= model.may_win(spans.length, spans.features(starts))
-    return np.logical_or.reduceat(hopeful, bounds_of(sizes)[:-1])
-
-
-class _Spans(NamedTuple):
-    """The spans of one ``length`` among padded ``tokens``. The other arrays go by first token."""
-
-    tokens: np.ndarray
-    length: int
-    allowed: np.ndarray
-    shapes: np.ndarray
-    kinds: np.ndarray
-    n_digits: np.ndarray
-    n_chars: np.ndarray
-    n_gaps: np.ndarray
-    marks: np.ndarray
-
-    def features(self, at: np.ndarray) -> list[np.ndarray]:
-        """Every feature of the allowed spans that a mask or some indices pick."""
-
-        def token(trait: np.ndarray, place: int) -> np.ndarray:
-            return trait[place : place + len(self.allowed)][at]
-
-        cue, gap, word, kind, shape, *_ = self.tokens
-        n_digits, n_chars, n_gaps = self.n_digits[at], self.n_chars[at], self.n_gaps[at]
-        digit_share, last = 4 * n_digits // n_chars + (n_digits > 0), self.length
-        return [
-            _feature(0, self.shapes[at]),
-            _feature(1, self.kinds[at]),
-            _feature(2, np.minimum(n_digits, 24), digit_share),
-            _feature(3, _width(n_chars), n_gaps, digit_share),
-            _feature(4, self.marks[at], n_gaps),
-            _feature(6, token(cue, 1), digit_share),
-            _feature(10, token(shape, 1), digit_share),
-            _feature(11, token(word, last), digit_share),
-            *_openings(token(kind, 0), token(gap, 1), token(kind, 1), token(cue, 1)),
-            _ending(token(kind, last), token(gap, last + 1), token(kind, last + 1)),
-        ]
-
-    def inner_features_without_digits(self) -> list[np.ndarray]:
-        """Of all spans, the features that neither end decides alone, as if none had a digit."""
-        extent = _width(self.n_chars) * (_MOST_GAPS + 1) + self.n_gaps
-        return [
-            _feature(0, self.shapes),
-            _feature(1, self.kinds),
-            _plain_extents().take(extent.view(np.int64)),
-            _feature(4, self.marks, self.n_gaps),
-        ]
-
-
-def _padded(table: np.ndarray) -> np.ndarray:
-    """The tokens, with an empty one before them and enough for the longest span after them."""
-    size = table.shape[1]
-    padded = np.zeros((len(table), 1 + size + LONGEST_ENTITY, *table.shape[2:]), np.uint64)
-    padded[:, 1 : 1 + size] = table
-    return padded
-
-
-def _spans(tokens: np.ndarray) -> Iterator[_Spans]:
-    """The spans of each length in turn."""
-    _, gap, _, kind, shape, digits, chars, marks, opens, closes = tokens
-    size = len(gap) - 1 - LONGEST_ENTITY
-    shapes = kinds = n_digits = n_chars = n_gaps = all_marks = inner_gap = np.zeros_like(gap[:size])
-    is_open, may_close = opens[1 : size + 1] == 1, closes == 1
-    goes_on = (gap != _NEW_LINE) & (chars > 0)
-    for length in range(1, LONGEST_ENTITY + 1):
-        last = slice(length, size + length)
-        if length > 1:
-            inner_gap, is_open = gap[last], is_open & goes_on[last]
-        shapes, kinds = _mix(shapes, inner_gap, shape[last]), _mix(kinds, inner_gap, kind[last])
-        n_digits, n_chars = n_digits + digits[last], n_chars + chars[last]
-        n_gaps, all_marks = np.minimum(n_gaps + inner_gap, _MOST_GAPS), all_marks | marks[last]
-        allowed = is_open & may_close[last]
-        yield _Spans(tokens, length, allowed, shapes, kinds, n_digits, n_chars, n_gaps, all_marks)
+    by_extent = model.ceiling([_plain_extents()])
+
+    # Widths and gaps count only up to a limit, so small integers hold them.
+    n_chars = _running(add, _at_ends(np.minimum(chars, 4 * _MOST_WIDTH).astype(np.uint16)))
+    n_gaps = np.minimum(_running(add, _inner_gaps(_at_ends(gap.astype(np.uint8)))), _MOST_GAPS)
+    extents = _width(n_chars) * (_MOST_GAPS + 1) + n_gaps
+
+    in_doubt = allowed & _running(or_, _at_ends(digits > 0))
+    shapes = all_marks = np.zeros(size, np.uint64)
+    for row, length in enumerate(range(1, LONGEST_ENTITY + 1)):
+        last, bar = slice(length, length + size), model.bars(length).min()
+        shapes = _mix(shapes, gap[last] if length > 1 else _ZERO, shape[last])
+        all_marks = all_marks | marks[last]
+        starts = np.flatnonzero(allowed[row])
+        own_shapes = shapes[starts]
+        ceiling = (by_first + by_last[last] + by_extent.take(extents[row]))[starts]
+        ceiling += model.ceiling([_feature(0, own_shapes), _feature(1, own_shapes)])
+        close = np.flatnonzero(ceiling + model.greatest_weight > bar)
+        starts, ceiling = starts[close], ceiling[close]
+        ceiling += model.ceiling([_feature(4, all_marks[starts], n_gaps[row][starts])])
+        in_doubt[row, starts[ceiling > bar]] = True
+    return in_doubt
+
+
+def _allowed(tokens: np.ndarray) -> np.ndarray:
+    """The spans that are candidates, by [length - 1, start]."""
+    _, gap, _, chars, *_, opens, closes = tokens
+    fits = _at_ends((gap != _NEW_LINE) & (chars > 0)).copy()
+    fits[0] = _at_ends(opens)[0]
+    return _running(and_, fits) & _at_ends(closes == 1)
+
+
+def _features(tokens: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+    """Every feature of the allowed spans that ``wanted[length - 1]`` picks among the ``starts``."""
+    cue, gap, word, chars, kind, shape, digits, marks, _, _ = tokens
+    places = np.add.outer(np.arange(1, LONGEST_ENTITY + 1), starts)
+    picked, inner_gaps = np.flatnonzero(wanted), _inner_gaps(gap[places])
+    first, last = places.take(picked % starts.size), places.take(picked)
+
+    def sequence(trait: np.ndarray) -> np.ndarray:
+        mixed = [np.zeros(starts.shape, np.uint64)]
+        for inner_gap, own in zip(inner_gaps, trait[places]):
+            mixed.append(_mix(mixed[-1], inner_gap, own))
+        return np.take(mixed[1:], picked)
+
+    n_digits, n_chars = (_running(add, trait[places]).take(picked) for trait in (digits, chars))
+    n_gaps = np.minimum(_running(add, inner_gaps).take(picked), _MOST_GAPS)
+    digit_share = 4 * n_digits // n_chars + (n_digits > 0)
+    return [
+        _feature(0, sequence(shape)),
+        _feature(1, sequence(kind)),
+        _feature(2, np.minimum(n_digits, 24), digit_share),
+        _feature(3, _width(n_chars), n_gaps, digit_share),
+        _feature(4, _running(or_, marks[places]).take(picked), n_gaps),
+        _feature(6, cue[first], digit_share),
+        _feature(10, shape[first], digit_share),
+        _feature(11, word[last], digit_share),
+        *_openings(kind[first - 1], gap[first], kind[first], cue[first]),
+        _ending(kind[last], gap[last + 1], kind[last + 1]),
+    ]
+
+
+def _at_ends(trait: np.ndarray) -> np.ndarray:
+    """The trait of each span's last token, by [length - 1, start]."""
+    return sliding_window_view(trait[1:-1], LONGEST_ENTITY).T
+
+
+def _inner_gaps(gaps: np.ndarray) -> np.ndarray:
+    """The gap before a span's first token is no part of it."""
+    return np.array([np.zeros_like(gaps[0]), *gaps[1:]])
+
+
+def _running(combine: Callable, by_length: np.ndarray) -> np.ndarray:
+    """Each row combined with all before it. NumPy's own ``accumulate`` is slow on short columns."""
+    return np.array(list(accumulate(by_length, combine)))
 
 
 def _openings(
@@ -208,51 +220,74 @@ def _mix(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _describe(batch: Sequence[Passage]) -> tuple[np.ndarray, np.ndarray]:
-    """A column for each token, with the cue and gap before it and its traits; and their counts.
-
-    A column of zeros ends each passage. The cue is the last word before the token. "Is" and "on"
-    are joined to the word before them, so that "name is" and "born on" are cues of their own.
-    """
-    runs = [[*(" " + p.lstrip() for p in one.pieces[:1]), *one.pieces[1:], ""] for one in batch]
-    pieces = list(chain.from_iterable(runs))
-    packed = b"".join(map(_known_pieces().__getitem__, pieces))
-    traits = np.frombuffer(packed, np.uint64).reshape(-1, _TRAITS).T
-    _, word, _, _, _, chars, _, _, is_word = traits
-
-    # The end of a passage counts as an empty word, so no cue reaches into the next one.
-    is_cue = (is_word == 1) | (chars == 0)
-    places, cues = np.flatnonzero(is_cue), word[is_cue]
-    for n in np.flatnonzero((cues == crc32(b"is")) | (cues == crc32(b"on"))):
-        earlier, own = (pieces[places[k]].lstrip().lower() for k in (n - 1, n))
-        cues[n] = crc32(f"{earlier} {own}".encode())
-    cue = cues[np.cumsum(is_cue) - is_cue - 1] * (chars > 0)
-    return np.vstack([cue, traits]), np.array([len(run) for run in runs])
-
-
-class _KnownPieces(dict):
-    """Packed pieces. Emptying a full dictionary is cheaper than tracking each entry's last use."""
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        return self.setdefault(piece, _packed(piece))
-
-
-@cache
-def _known_pieces() -> _KnownPieces:
-    """One for each process, kept from task to task."""
-    return _KnownPieces()
-
-
-def _packed(piece: str) -> bytes:
-    """The gap before a token and its traits, or zeros for the empty piece."""
-    gap = _NEW_LINE if "\n" in piece else _SPACED if piece[:1].isspace() else _GLUED
-    described = (gap, *_traits(piece.lstrip())) if piece else [0] * _TRAITS
-    return struct.pack(f"{_TRAITS}Q", *described)
-
-
-def _traits(token: str) -> tuple[int, ...]:
+class _Described:
+    """The tokens of some passages, with an empty one after each. Equal pieces are studied once."""
+
+    def __init__(self, batch: Sequence[Passage]):
+        pieces = []
+        for one in batch:
+            pieces += one.pieces
+            pieces.append("")
+        self.sizes = np.array([len(one.pieces) + 1 for one in batch])
+        self.bounds = bounds_of(self.sizes)
+        for first in self.bounds[:-1][self.sizes > 1]:
+            pieces[first] = " " + pieces[first].lstrip()
+        self._codes, self._distinct = _encoded(pieces)
+        self._traits = _traits(self._distinct)
+
+    def tokens(self, block: slice) -> np.ndarray:
+        """A column for each token of a run of passages: the cue and gap before it, and its traits.
+
+        One empty column stands before them, and enough for the longest span after them. The cue is
+        the last word before the token. "Is" and "on" are joined to the word before them, so that
+        "name is" and "born on" are cues of their own.
+        """
+        codes = self._codes[self.bounds[block.start] : self.bounds[block.stop]]
+        traits = self._traits.take(codes, axis=0).T
+        tokens = np.zeros((1 + len(traits), 1 + len(codes) + LONGEST_ENTITY), np.uint64)
+        tokens[1:, 1:-LONGEST_ENTITY] = traits
+        cue, _, word, chars, *_, is_word = tokens[:, 1:-LONGEST_ENTITY]
+
+        # The end of a passage counts as an empty word, so no cue reaches into the next one.
+        is_cue = (is_word == 1) | (chars == 0)
+        words, cues = codes[is_cue], word[is_cue]
+        joined = np.flatnonzero((cues == crc32(b"is")) | (cues == crc32(b"on")))
+        pairs = zip(self._lowered(words[joined - 1]), self._lowered(words[joined]))
+        cues[joined] = [crc32(f"{earlier} {own}".encode()) for earlier, own in pairs]
+        cue[:] = cues[np.cumsum(is_cue) - is_cue - 1] * (chars > 0)
+        return tokens
+
+    def _lowered(self, codes: np.ndarray) -> list[str]:
+        return [self._distinct[code].lstrip().lower() for code in codes.tolist()]
+
+
+def _encoded(texts: list[str]) -> tuple[np.ndarray, list[str]]:
+    """The place of each text among the distinct ones, and those."""
+    encoded = pa.array(texts, pa.large_string()).dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+
+def _traits(pieces: list[str]) -> np.ndarray:
+    """A row for each piece: the gap before its token and that token's traits, or zeros if empty."""
+    tokens = list(map(str.lstrip, pieces))
+    chars = np.fromiter(map(len, tokens), np.uint64)
+    word = np.fromiter(map(crc32, map(str.encode, map(str.lower, tokens))), np.uint64)
+    gap = np.where(np.fromiter(map(len, pieces), np.uint64) > chars, _SPACED, _GLUED)
+    gap[[place for place, piece in enumerate(pieces) if "\n" in piece]] = _NEW_LINE
+    # The form of a word of letters follows from its case alone, so three words stand for them all.
+    alike = [
+        ("a" if token.islower() else "A" if token.istitle() else "AA") if token.isalpha() else token
+        for token in tokens
+    ]
+    codes, examples = _encoded(alike)
+    forms = np.array(list(map(_form, examples)), np.uint64).take(codes, axis=0)
+    traits = np.column_stack([gap.astype(np.uint64), word, chars, forms])
+    traits[chars == 0] = 0
+    return traits
+
+
+def _form(token: str) -> tuple[int, ...]:
+    """A token's kind, shape, digits and mark, and whether it may open and close a span."""
     digits, mark, is_word = sum(map(str.isdigit, token)), 0, token.isalnum()
     if not is_word:
         kind = shape = token
@@ -265,5 +300,5 @@ def _traits(token: str) -> tuple[int, ...]:
         shape = f"mixed {min(len(token).bit_length(), 6)}"
     else:
         kind = shape = "small" if token.islower() else "title" if token.istitle() else "capitals"
-    hashes = crc32(token.lower().encode()), crc32(kind.encode()), crc32(shape.encode())
-    return *hashes, digits, len(token), mark, is_word or token in "+(", is_word
+    opens = is_word or token in "+("
+    return crc32(kind.encode()), crc32(shape.encode()), digits, mark, opens, is_word
