@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.deliveries import landing_of
+from tests.measuring import rows_moved
 from triloom.operators.rows import row_counts
 from triloom.plans.app_store import changes as store_changes
 from triloom.plans.app_store.loads import bulk_load
 from triloom.plans.app_store.model import APP_COLUMNS, store_copy
 from triloom.plans.app_store.reports import store_by_rating
 from triloom.plans.college import cleansing, documents, loads, normalise, updates
-from triloom.plans.college.model import PERSON_COLUMNS
+from triloom.plans.college.model import NORMALISED_KEYS, PERSON_COLUMNS
+from triloom.plans.college.reports import classes_taken_together
 from triloom.plans.copies import warehouse_with
 from triloom.plans.deliveries.discovery import load_inferred
 from triloom.plans.key_checks import audit_keys
@@ -117,6 +119,63 @@ def test_key_repair_sets_aside_what_it_drops(table, warehouse):
     )
 
 
+def test_key_repair_reads_each_enrolment_at_most_seven_times(spark, table, tmp_path, at_scale):
+    rows = {
+        "students": [(n, f"s{n}", None, None, None, None) for n in range(100)],
+        "instructors": [(1, "t1", None, None)],
+        "class_rows": [(n, f"s{n // 50}", f"C{n % 50}", "Logic", 3, "A") for n in range(5_000)],
+        "teaches": [("t1", "C1")],
+    }
+    for name in rows:
+        table(SCHEMAS[name], *rows[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with rows_moved(spark) as moved:
+        assert len(normalise.college_key_repair(spark, str(tmp_path)).collect()) == 5_001
+    assert moved["read"] < 7.5 * 5_000
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_key_repair_sets_aside_every_copy_of_a_row_without_a_key(table, warehouse, copies):
+    enrolments = [("s1", None), (None, None), (None, "C1"), ("sid", None), ("sid", "C2"), ("", "")]
+    rows = {
+        "students": [(1, None, None, None, None, None), (2, "", None, None, None, None)],
+        "instructors": [(1, "t1", None, None)],
+        "class_rows": [(n, *pair, None, None, None) for n, pair in enumerate(enrolments)],
+        "teaches": [("t1", None), ("t1", "C1"), ("t1", "C2")],
+    }
+    imported = {name: table(SCHEMAS[name], *rows[name] * copies) for name in rows}
+    written, once = normalise.repair_keys(imported, warehouse), min(copies, 1)
+    unkeyed = [
+        ("classes", "null_key", '{"row_no":0}'),
+        ("classes", "null_key", '{"row_no":1}'),
+        ("takes", "null_key", '{"row_no":0,"sid":"s1"}'),
+        ("takes", "null_key", '{"row_no":1}'),
+        ("takes", "null_key", '{"row_no":2,"cno":"C1"}'),
+        ("students", "null_key", '{"row_no":1}'),
+        ("teaches", "null_key", '{"tid":"t1"}'),
+    ]
+    orphans = [("teaches", "unknown_class", '{"tid":"t1","cno":"C2"}')]
+    assert_same_rows(warehouse.table("key_repair_rejects"), unkeyed * copies + orphans * once)
+    assert_same_rows(written["classes"].select("cno"), [["C1"], [""]] * once)
+    assert_same_rows(written["takes"], [("", "", None)] * once)
+    assert_same_rows(written["teaches"], [("t1", "C1")] * once)
+
+
+def test_foreign_keys_that_share_a_scan_are_judged_apart(table, warehouse):
+    links = [("a", "a"), ("a", "a"), ("b", "b"), ("b", None), (None, "a"), (None, None)]
+    tables = {
+        "students": table("sid string", ["a"]),
+        "instructors": table("tid string"),
+        "classes": table("cno string", ["b"]),
+        "takes": table("sid string, cno string", *links),
+        "teaches": table("tid string, cno string"),
+    }
+    faults = audit_keys(tables, NORMALISED_KEYS, warehouse).values
+    assert_same_rows(
+        faults.where("reason = 'missing_parent'").select("key_name", "key_values", "row_count"),
+        [("takes(sid) -> students", ["b"], 2), ("takes(cno) -> classes", ["a"], 3)],
+    )
+
+
 def test_each_key_is_reported_as_passed_or_failed(table, warehouse):
     tables = {
         "students": table("sid string", ["a"], ["a"], [None], ["b"]),

@@ -4,9 +4,11 @@ A check groups the rows that use a value with the rows that provide it. So it ne
 number of keys share one shuffle, and a hot value costs one row for each task.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -85,14 +87,27 @@ TableKey = PrimaryKey | ForeignKey
 
 
 def violating_values(tables: Tables, keys: Sequence[TableKey]) -> DataFrame:
-    """One row for each key and value that breaks it; the value's parts are given as text."""
-    parts = [f"part_{place}" for place in range(max(len(key.columns) for key in keys))]
-
-    def numbered_uses(number: int, key: TableKey) -> DataFrame:
-        texts = [F.col(name).cast("string").alias(part) for name, part in zip(key.columns, parts)]
-        return key.uses(tables).select("_role", F.lit(number).alias("key"), *texts)
+    """One row for each key and value that breaks it; the value's parts are given as text.
 
-    faulty = _faulty_values(union_all(numbered_uses(*entry) for entry in enumerate(keys)))
+    Foreign keys that are parts of their table's primary key share one scan of it. Other keys do
+    not, since a task would then hold more values than it does for any one key.
+    """
+    parts = [f"part_{place}" for place in range(max(len(key.columns) for key in keys))]
+    primary = {key.table: set(key.columns) for key in keys if isinstance(key, PrimaryKey)}
+    uses, references = [], defaultdict(list)
+    for number, key in enumerate(keys):
+        named = zip_longest(map(F.col, key.columns), parts, fillvalue=F.lit(None))
+        value = [F.lit(number).alias("key"), *(own.cast("string").alias(to) for own, to in named)]
+        if isinstance(key, ForeignKey) and set(key.columns) < primary.get(key.table, set()):
+            uses.append(key.parent_values(tables).select(F.lit(_PARENT).alias("_role"), *value))
+            references[key.table].append(F.when(~has_null(key.columns), F.struct(*value)))
+        else:
+            uses.append(key.uses(tables).select("_role", *value))
+    for table, values in references.items():
+        children = tables[table].select(F.lit(_CHILD).alias("_role"), F.inline(F.array(*values)))
+        uses.append(children.dropna(subset="key"))
+
+    faulty = _faulty_values(union_all(uses))
     key_columns = F.lit([list(key.columns) for key in keys])[F.col("key")]
     return faulty.select(
         F.lit([key.name for key in keys])[F.col("key")].alias("key_name"),

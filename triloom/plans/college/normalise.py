@@ -1,6 +1,5 @@
 """Checking the college's keys, and reshaping its tables so that keys can hold."""
 
-from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,35 +88,34 @@ def check_keys(warehouse: Warehouse) -> dict[str, dict[str, DataFrame | int]]:
     return counted
 
 
-def repair_keys(imported: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
+def repair_keys(
+    imported: Tables, warehouse: Warehouse, hot: HotKeys | None = None
+) -> dict[str, DataFrame]:
     """Write five normalised tables on which all keys hold, prove that, and return them.
 
     Of the rows with one key, the one loaded last stands. Rows with a null key or a missing parent
-    are quarantined.
+    are quarantined. Pass ``hot_link_ids`` as ``hot`` to share that search with later joins.
     """
-    source = model.without_headers(imported)
-    wide = source["class_rows"]
-    candidates = {
-        "students": source["students"],
-        "instructors": source["instructors"],
-        "classes": wide.select("row_no", "cno", "cname", "credits"),
-        "takes": wide.select("row_no", "sid", "cno", "grade"),
-        "teaches": source["teaches"],
-    }
+    source, hot = model.without_headers(imported), hot or hot_link_ids(imported)
+    candidates = _candidates(source)
+    # One scan of the wide table finds the null keys of both tables that are made from it.
+    incomplete = materialize(source["class_rows"].where(has_null(["sid", "cno"])))
+    suspects = _candidates({**source, "class_rows": incomplete})
     tables, rejected = {}, []
     for key in model.NORMALISED_PRIMARY_KEYS:
-        keyed, unkeyed = screen(candidates[key.table], ~has_null(key.columns), "null_key")
+        has_key = ~has_null(key.columns)
+        keyed = candidates[key.table].where(has_key)
+        unkeyed = screen(suspects[key.table], has_key, "null_key").rejected
         ordered = "row_no" in keyed.columns
         tables[key.table] = model.latest_rows(keyed, *key.columns) if ordered else keyed.distinct()
         rejected.append(quarantine_rows(key.table, unkeyed))
-
-    def judged(links: str, keys: Mapping[str, ForeignKey]) -> DataFrame:
-        hot = HotKeys.of(candidates[links], *(key.columns for key in keys.values()))
-        return find_orphans(tables[links], candidates, keys, hot=hot)
+    # The classes are needed twice, as a table and as parents, and each time would cost that scan.
+    tables["classes"] = materialize(tables["classes"])
+    parents = {**candidates, "classes": tables["classes"]}
 
     with ExitStack() as held:
         for name, keys in model.PARENT_CHECKS.items():
-            links = held.enter_context(cached(judged(name, keys)))
+            links = held.enter_context(cached(find_orphans(tables[name], parents, keys, hot=hot)))
             tables[name] = links.where(F.col("reason").isNull()).drop("reason")
             rejected.append(quarantine_rows(name, links.dropna(subset="reason")))
         replacements = [Replace(name, rows) for name, rows in tables.items()]
@@ -128,6 +126,27 @@ def repair_keys(imported: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
     return written
 
 
+def hot_link_ids(imported: Tables) -> HotKeys:
+    """The people and classes with very many links, found in one scan of each table of links."""
+    ids = union_all(
+        imported[name].select(F.explode(F.array(model.PERSON_COLUMNS[name], "cno")).alias("id"))
+        for name in ("class_rows", "teaches")
+    )
+    return HotKeys.of(ids.dropna(), "id")
+
+
+def _candidates(source: Tables) -> dict[str, DataFrame]:
+    """The imported rows that each normalised table is made from."""
+    wide = source["class_rows"]
+    return {
+        "students": source["students"],
+        "instructors": source["instructors"],
+        "classes": wide.select("row_no", "cno", "cname", "credits"),
+        "takes": wide.select("row_no", "sid", "cno", "grade"),
+        "teaches": source["teaches"],
+    }
+
+
 @query
 def college_remodel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise a copy of the college database, and count the rows that still break its keys."""
@@ -139,12 +158,14 @@ def college_remodel(spark: SparkSession, data_dir: str) -> DataFrame:
 def college_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrolments and teaching assignments that remain once all keys are made to hold."""
     warehouse = Warehouse.fresh(spark, "college_key_repair")
-    tables = repair_keys(model.imported_tables(spark, data_dir), warehouse)
+    imported = model.imported_tables(spark, data_dir)
+    hot = hot_link_ids(imported)
+    tables = repair_keys(imported, warehouse, hot)
     links = union_all(
         tables[name].withColumnRenamed(person, "person_id").withColumn("link_table", F.lit(name))
         for name, person in (("takes", "sid"), ("teaches", "tid"))
     )
-    described = lookup_join(links, tables["classes"], "cno", spread_by="person_id")
+    described = lookup_join(links, tables["classes"], "cno", spread_by="person_id", hot=hot)
     return described.select("link_table", "person_id", "cno", "cname", "credits", "grade")
 
 
