@@ -30,7 +30,8 @@ PLAIN_PATTERNS = {
 }
 FRAGMENTS = [*"a@.-+ (_1é٣", "0.", "1.2.", "256", "0007", "@b.c", "4" + "1" * 15, "+49 30 123456"]
 # Made up for the test: unusual letters, digits and spaces, cues, and a very long word.
-ODD_PIECES = [*FRAGMENTS, *"\n\t\0\x1f\u00a0İßǅ²½中", " is", " ON", " Ann", " eBay", " so", "y" * 300]
+ODD_PIECES = [*FRAGMENTS, *"\n\t\0\x1f\u00a0İßǅ²½中"]
+ODD_PIECES += [" is", " ON", " Ann", " eBay", " so", "y" * 300]
 # Each sentence with its entity in angle brackets, and the kind of that entity.
 UNSEEN = [
     ("Reach us on <(212) 555-0188> after noon.", "telephone"),
